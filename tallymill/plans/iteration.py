@@ -1,0 +1,60 @@
+"""Iteration over tables: a step is repeated and its changes are upserted into a keyed result."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.functions.columns import as_list
+from tallymill.operators.aggregates import newest_per_key
+from tallymill.plans.snapshot import Snapshot
+
+Step = Callable[[DataFrame, Snapshot], tuple[DataFrame, DataFrame]]
+
+_LAYERS_BEFORE_MERGE = 8
+
+
+def iterate_delta(
+    solution: DataFrame,
+    workset: DataFrame,
+    step: Step,
+    key: str | Sequence[str],
+    max_iterations: int | None = None,
+) -> DataFrame:
+    """Repeat ``step`` until the work set is empty or ``max_iterations`` is reached.
+
+    ``step(solution, workset)`` returns ``(changes, next_workset)``, which may be one DataFrame. It
+    gets the work set as a measured snapshot, ready for ``lookup``. Each change replaces the row of
+    the solution with the same key, or is added; keys must be unique within both.
+
+    An iteration writes only its changes. They are merged into the solution when it is read, and
+    for good once several have piled up, so plans stay short however long the iteration runs.
+    """
+    if max_iterations is not None and max_iterations < 0:
+        raise ValueError("max_iterations must not be negative")
+    key = as_list(key)
+    layers = [Snapshot(solution)]
+    work = layers[0] if workset is solution else Snapshot(workset)
+    for iteration in itertools.count():
+        if work.n_rows == 0 or iteration == max_iterations:
+            break
+        changes, next_workset = step(_upserted(layers, key), work)
+        layers.append(Snapshot(changes))
+        written = {work, *layers}
+        work = layers[-1] if next_workset is changes else Snapshot(next_workset)
+        if len(layers) > _LAYERS_BEFORE_MERGE and work.n_rows:
+            layers = [Snapshot(_upserted(layers, key))]
+        for unused in written - {work, *layers}:
+            unused.discard()
+    return _upserted(layers, key)
+
+
+def _upserted(layers: Sequence[Snapshot], key: list[str]) -> DataFrame:
+    if len(layers) == 1:
+        return layers[0].df
+    numbered = [layer.df.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
+    return newest_per_key(reduce(DataFrame.unionByName, numbered), key, "_layer")

@@ -1,0 +1,38 @@
+"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError if the path is taken, before a job spends time or writes anything."""
+    if exists(spark, path):
+        raise FileExistsError(f"Output {path} already exists.")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder is missing."""
+    filesystem, location = locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, failing if it exists."""
+    filesystem, location = locate(spark, path)
+    filesystem.create(location, False).close()
