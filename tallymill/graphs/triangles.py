@@ -80,7 +80,7 @@ def estimate_triangles(graph: Graph, relative_error: float = 0.01) -> DataFrame:
     rate = min(1.0, 8 * n_wanted / (lists.metrics["n_triads"] or 1))
     while True:
         # Whole weights keep the sum independent of the order of adding.
-        steps = _steps(lists.df).withColumn("weight", F.expr(f"greatest(1, floor(1 / ({rate} * size(rest))))"))
+        steps = _steps(lists.df).withColumn("weight", F.expr(f"greatest(1, floor(1 / ({rate}D * size(rest))))"))
         sampled = _with_lists_of_mid(graph, steps.where("pmod(xxhash64(apex, mid), weight) = 0"), lists)
         estimate = sampled.agg(F.expr("sum(weight * size(array_intersect(rest, after_mid)))")).first()[0] or 0
         if rate == 1 or estimate * rate >= n_wanted:

@@ -27,12 +27,14 @@ def heavy_urls(lines: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("_group")
         .agg(F.expr(f"approx_top_k_accumulate(url, {n_counters}) AS sketch"), F.expr("count(*) AS hits"))
     )
-    return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch", "sum(hits) AS total_hits")
-        .where("total_hits > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_reported})) AS (url, estimated_hits)", "total_hits")
-        .where(F.col("estimated_hits") >= F.col("total_hits") * (0.75 * share))
+    # A constant key instead of a global aggregate: Spark cannot combine zero sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.expr("sum(hits) AS total_hits")
+    )
+    estimates = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {n_reported})) AS (url, estimated_hits)", "total_hits"
     )
+    return estimates.where(F.col("estimated_hits") >= F.col("total_hits") * (0.75 * share))
 
 
 def size_percentiles(

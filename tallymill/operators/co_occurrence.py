@@ -31,9 +31,10 @@ def meetings(
 ) -> DataFrame:
     """``group, first, second`` for two different members of a group, in both orders.
 
-    Repeated memberships count once. Only those that satisfy ``second_if`` appear as ``second``.
-    A known bound on the group sizes, ``largest_group``, can save the pass that measures them.
+    Repeated memberships count once, and a null is no group. Only those that satisfy ``second_if``
+    appear as ``second``. A known bound on the group sizes can save the pass that measures them.
     """
+    memberships = memberships.where(f"{group} IS NOT NULL")
     is_tiled = largest_group is None or largest_group > tile_size(memberships.sparkSession)
     if is_tiled:
         large = Snapshot(large_groups(memberships, group))

@@ -54,14 +54,16 @@ def run_weblog_analysis(
     ranks_path: str,
     visits_path: str,
     output: str,
-    criteria: Criteria = Criteria(),
+    keywords: Sequence[str] = Criteria.keywords,
+    rank_above: int = Criteria.rank_above,
+    year: int = Criteria.year,
     escaped: bool = False,
 ) -> int:
     """Find the unvisited pages in pipe-separated files and write their rank rows the same way.
 
     Existing output is replaced. Returns the number of lines kept aside in ``OUTPUT_rejected``.
     """
-    dialect = Dialect("|", escaped=escaped)
+    criteria, dialect = Criteria(keywords, rank_above, year), Dialect("|", escaped=escaped)
 
     def report(documents: DataFrame, ranks: DataFrame, visits: DataFrame) -> None:
         write_delimited(unvisited_pages(documents, ranks, visits, criteria), output, dialect, overwrite=True)

@@ -6,7 +6,7 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -18,6 +18,8 @@ from tallymill.plans import limits
 # With these, small tables take the paths meant for huge ones: no broadcast, salting, tiles.
 CLUSTER_SCALE = {limits.BROADCAST_BYTES: "0", limits.HOT_KEY_ROWS: "10", limits.TILE_SIZE: "6"}
 
+LOG_START = datetime(2011, 2, 22)
+
 
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -94,6 +96,24 @@ def line_table(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
 
 
+def log_line(seconds: int = 0, url: str = "/a", host: str = "h", status: int = 200) -> str:
+    """A made-up access-log line, some seconds after ``LOG_START``."""
+    time = LOG_START + timedelta(seconds=seconds)
+    return f'{host} - - [{time:%d/%b/%Y:%H:%M:%S} +0000] "GET {url} HTTP/1.1" {status} 10'
+
+
+def order_line(key: int | str, customer: int = 1, status: str = "F", day: str = "1995-01-01") -> str:
+    """A made-up line of the orders export."""
+    return f"{key}|{customer}|{status}|1.00|{day}|LOW|Desk|0||"
+
+
+def item_line(
+    key: int, price: float | str = 1, day: str = "1996-06-01", discount: str = "0.1", flag: str = "R"
+) -> str:
+    """A made-up line of the line-item export."""
+    return f"{key}|1|1|1|1|{price}|{discount}|0|{flag}|F|{day}|{day}|{day}|NONE|ROAD||"
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
