@@ -2,20 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.itemsets import last_item, prefix
 from tallymill.operators.co_occurrence import meetings
+from tallymill.plans.sizing import Sized, row_bytes
+from tallymill.plans.snapshot import Snapshot
+
+_FEW_CANDIDATES = 8192
+
+
+class Level(Snapshot):
+    """Frequent sets, of which those with ``size`` items are to be grown.
+
+    Sets that differ only in their largest item are a *family*. Every larger frequent set is the
+    union of some members of one family.
+    """
+
+    def __init__(self, frequent: DataFrame, size: int) -> None:
+        in_family = F.count("*").over(Window.partitionBy(prefix("items")))
+        super().__init__(
+            frequent.withColumn("family_size", F.when(F.size("items") == size, in_family)),
+            largest_family="coalesce(max(family_size), 0)",
+            n_unions="sum(pow(2, family_size) / family_size)",
+            widest=f"max({row_bytes(frequent.schema)})",
+        )
+        self._growing = self.df.where(f"size(items) = {size}")
+        self.df = self.df.drop("family_size")
+        self.has_candidates = self.metrics["largest_family"] > 1
+        self.has_few_descendants = self.has_candidates and self.metrics["n_unions"] <= _FEW_CANDIDATES
+
+    def candidates(self) -> Sized:
+        """The sets with one more item to count. Pruning takes a join, so only many are pruned."""
+        largest = self.metrics["largest_family"]
+        # A candidate is no larger than its two parents, and a set has fewer than ``largest`` partners.
+        joined = Sized(join_candidates(self._growing, largest), self.n_bytes * largest)
+        if joined.fits_broadcast:
+            return joined
+        return Snapshot(prune_candidates(joined.df, self._growing).select("items"))
+
+    def descendants(self, max_size: float) -> Sized:
+        """The candidates of all larger sizes at once. Only for a level that has few descendants."""
+        families = self._growing.groupBy(prefix("items").alias("prefix"))
+        families = families.agg(F.sort_array(F.collect_list(last_item("items"))).alias("endings"))
+        unions = families.selectExpr("*", "explode(sequence(1, shiftleft(1, size(endings)) - 1)) AS choice")
+        unions = unions.where("bit_count(choice) > 1").selectExpr(
+            "concat(prefix, filter(endings, (item, i) -> bit_get(choice, i) = 1)) AS items"
+        )
+        # A union is no larger than its members together.
+        n_bytes = math.ceil(self.metrics["n_unions"]) * self.metrics["largest_family"] * self.metrics["widest"]
+        return Sized(unions.where(F.size("items") <= max_size), n_bytes)
 
 
-def join_candidates(frequent: DataFrame, n_items: int | None = None) -> DataFrame:
+def join_candidates(frequent: DataFrame, largest_family: int | None = None) -> DataFrame:
     """The ``items`` made of two frequent sets of one size that differ only in their largest item.
 
-    ``n_items``, the number of frequent items, bounds the sets per prefix and may save a pass.
+    A known bound on the number of sets with one prefix may save a pass.
     """
     endings = frequent.select(prefix("items").alias("prefix"), last_item("items").alias("item"))
-    siblings = meetings(endings, "prefix", "item", largest_group=n_items).where("first < second")
+    siblings = meetings(endings, "prefix", "item", largest_group=largest_family).where("first < second")
     return siblings.selectExpr("concat(prefix, array(first, second)) AS items")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tallymill.baskets.grouping import baskets_of, complete_rows
 from tallymill.functions.itemsets import reaches_support
 from tallymill.operators.joins import lookup, salted_join
-from tallymill.plans.sizing import Sized, collect_if_small
+from tallymill.plans.sizing import Sized, collect_if_small, rows_of
 from tallymill.plans.skew import hot_keys
 from tallymill.plans.snapshot import Snapshot, snapshots
 
@@ -28,7 +28,7 @@ _SETS_PER_STEP = 512
 
 def match_itemsets(baskets: DataFrame, itemsets: DataFrame | Sized) -> DataFrame:
     """One row per basket and itemset that it contains, with the columns of both but ``items``."""
-    sets = itemsets.df if isinstance(itemsets, Sized) else itemsets
+    sets = rows_of(itemsets)
     basket_fields, set_fields = baskets.drop("items").schema, sets.drop("items").schema
     table = collect_if_small(itemsets)
     if table is None:
@@ -52,7 +52,7 @@ def count_support(baskets: DataFrame, itemsets: DataFrame | Sized) -> DataFrame:
 
     Each basket stands for ``weight`` equal ones.
     """
-    sets = itemsets.df if isinstance(itemsets, Sized) else itemsets
+    sets = rows_of(itemsets)
     table = collect_if_small(itemsets)
     if table is None:
         return _match_by_rarest_item(baskets, sets).groupBy("items").agg(F.expr("sum(weight) AS frequency"))

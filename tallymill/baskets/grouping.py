@@ -10,6 +10,8 @@ from tallymill.operators.joins import lookup
 from tallymill.operators.relational import count_repeats
 from tallymill.plans.sizing import Sized
 
+BASKET_ITEMS = "bid bigint, item bigint"
+
 
 def complete_rows(basket_items: DataFrame) -> DataFrame:
     """The ``bid, item`` rows without a null, repeats included."""

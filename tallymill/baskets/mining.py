@@ -3,23 +3,26 @@
 The rows are shuffled once, into baskets that keep only the items that can be frequent, and equal
 baskets are merged. After that each level is one scan in which tasks count their own baskets and
 only counts are shuffled, so neither a very popular item nor a very long basket overloads a task.
+Once few candidates are left, all remaining levels share one scan.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.baskets.candidates import join_candidates, prune_candidates, with_each_item_left_out
+from tallymill.baskets.candidates import Level, with_each_item_left_out
 from tallymill.baskets.containment import count_support
 from tallymill.baskets.grouping import baskets_of, complete_rows
 from tallymill.functions.itemsets import reaches_support
 from tallymill.operators.relational import union_all
+from tallymill.plans.concurrency import run_together
 from tallymill.plans.sizing import Sized
-from tallymill.plans.snapshot import Snapshot
+from tallymill.plans.snapshot import Snapshot, narrowed
 
 _SAMPLING_RISK = 1e-9
 _HASH_RANGE = 2**40
@@ -50,29 +53,36 @@ def mine_itemsets(
     if max_size is not None and max_size < 1:
         raise ValueError("max_size must be at least 1")
     rows = complete_rows(basket_items)
-    n_baskets = rows.select("bid").distinct().count()
+    n_baskets, scans = run_together(
+        rows.sparkSession,
+        rows.select("bid").distinct().count,
+        lambda: Snapshot(rows.groupBy("item").agg(F.expr("count(*) AS frequency"))),
+    )
     is_frequent = reaches_support("frequency", n_baskets, support)
+    max_size = max_size or math.inf
 
     # No more than (mean basket size / support) items have enough rows, whatever the catalogue.
-    popular = Snapshot(rows.groupBy("item").agg(F.expr("count(*) AS frequency")).where(is_frequent))
+    popular = narrowed(scans, is_frequent)
     merged = baskets_of(rows, popular).groupBy("items")
-    baskets = Snapshot(merged.agg(F.expr("min(bid) AS bid"), F.expr("count(*) AS weight")))
+    baskets = merged.agg(F.expr("min(bid) AS bid"), F.expr("count(*) AS weight"))
+    if max_size > 2:
+        baskets = Snapshot(baskets).df
 
-    smallest = _count_singles_and_pairs(baskets.df, with_pairs=max_size != 1)
+    smallest = _count_singles_and_pairs(baskets, with_pairs=max_size > 1)
     if count_repeated_items:
         smallest = smallest.where("size(items) = 2").union(popular.df.selectExpr("array(item)", "frequency"))
-    levels = [Snapshot(smallest.where(is_frequent), n_pairs=F.expr("count_if(size(items) = 2)"))]
-
-    size, n_sets = 2, levels[0].metrics["n_pairs"]
-    # A frequent set with one more item needs size + 1 frequent subsets.
-    while size < (max_size or math.inf) and n_sets > size:
-        candidates = _next_candidates(levels[-1].where(f"size(items) = {size}"), popular.n_rows)
-        size += 1
-        counts = count_support(baskets.df.where(f"size(items) >= {size}"), candidates)
-        levels.append(Snapshot(counts.where(is_frequent)))
-        n_sets = levels[-1].n_rows
-    baskets.discard()
-    return Itemsets(union_all(*[level.df for level in levels]), sum(level.n_bytes for level in levels), n_baskets)
+    found: list[Sized] = [Level(smallest.where(is_frequent), 2)]
+    for size in itertools.count(3):
+        level = found[-1]
+        if size > max_size or not level.has_candidates:
+            break
+        long_enough = baskets.where(f"size(items) >= {size}")
+        if size == max_size or level.has_few_descendants:
+            candidates = level.candidates() if size == max_size else level.descendants(max_size)
+            found.append(Snapshot(count_support(long_enough, candidates).where(is_frequent)))
+            break
+        found.append(Level(count_support(long_enough, level.candidates()).where(is_frequent), size))
+    return Itemsets(union_all(*[part.df for part in found]), sum(part.n_bytes for part in found), n_baskets)
 
 
 def estimate_itemsets(basket_items: DataFrame, support: float = 0.05, error: float = 0.01) -> DataFrame:
@@ -114,12 +124,3 @@ def _count_singles_and_pairs(baskets: DataFrame, with_pairs: bool) -> DataFrame:
     seconds = firsts.withColumn("second", F.explode("items") if with_pairs else F.col("first"))
     counts = seconds.where("first <= second").groupBy("first", "second").agg(F.expr("sum(weight) AS frequency"))
     return counts.selectExpr("array_distinct(array(first, second)) AS items", "frequency")
-
-
-def _next_candidates(level: Sized, n_items: int) -> DataFrame | Sized:
-    """The next level's candidates. Pruning takes a join, which pays off only if they may be many."""
-    # A candidate is no larger than its two parents, and a set is the parent of fewer than n_items.
-    candidates = Sized(join_candidates(level.df, n_items), level.n_bytes * n_items)
-    if candidates.fits_broadcast:
-        return candidates
-    return Snapshot(prune_candidates(candidates.df, level.df).select("items"))

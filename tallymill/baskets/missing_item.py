@@ -95,8 +95,8 @@ class MissingItemModel:
             baseline.join(self.suggest(visible, count), "bid", "left")
             .withColumn("suggestions", F.expr("coalesce(suggestions, array())"))
             .withColumn("is_hit", F.expr("array_contains(suggestions, hidden_item)")),
-            hit_rate=F.expr("avg(int(is_hit))"),
-            baseline_hit_rate=F.expr("avg(int(is_baseline_hit))"),
+            hit_rate="avg(int(is_hit))",
+            baseline_hit_rate="avg(int(is_baseline_hit))",
         )
         logger.info("Hit rate %(hit_rate)s, against %(baseline_hit_rate)s for the baseline", cases.metrics)
         return Evaluation(cases.df.select("bid", "hidden_item", "suggestions", "is_hit"), **cases.metrics)

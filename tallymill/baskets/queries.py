@@ -16,7 +16,11 @@ from tallymill.sources.tables import read_table
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "basket_items")
+    return read_table(spark, data_dir, "basket_items", grouping.BASKET_ITEMS)
+
+
+def _given_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "candidate_sets", "set_id bigint, item bigint")
 
 
 def _with_text(itemsets: DataFrame) -> DataFrame:
@@ -54,13 +58,13 @@ def pruned_quadruples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many baskets contain each of the given sets, and whether that is 5% of them."""
-    counts = containment.support_of_sets(_items(spark, data_dir), read_table(spark, data_dir, "candidate_sets"))
+    counts = containment.support_of_sets(_items(spark, data_dir), _given_sets(spark, data_dir))
     return _with_text(counts).select("set_id", "itemset", "frequency", "is_frequent")
 
 
 def contained_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each basket with every given set that it contains."""
-    return containment.containment_join(_items(spark, data_dir), read_table(spark, data_dir, "candidate_sets"))
+    return containment.containment_join(_items(spark, data_dir), _given_sets(spark, data_dir))
 
 
 def low_support_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.baskets.grouping import BASKET_ITEMS
 from tallymill.baskets.mining import Itemsets, mine_itemsets
 from tallymill.baskets.rules import prefix_rules
 from tallymill.functions.itemsets import prefix
@@ -13,7 +14,6 @@ from tallymill.plans.concurrency import run_together
 from tallymill.sources.delimited import Dialect, read_delimited
 from tallymill.sources.text import write_formatted
 
-TILL_RECORDS = "bid bigint, item bigint"
 TILL_DIALECT = Dialect("\t", escaped=False, null_text="")
 
 # The line formats of the two reports, and the prefix that stands for the empty set.
@@ -51,15 +51,16 @@ def run_mining(
     scan of an item counts towards its own frequency. An empty field is a null; any other line that
     is not two integers raises BadLineError.
     """
-    records = read_delimited(spark, data_path, TILL_RECORDS, TILL_DIALECT).staged().strict()
+    records = read_delimited(spark, data_path, BASKET_ITEMS, TILL_DIALECT).staged().strict()
     itemsets = mine_itemsets(records, threshold, max_size, count_repeated_items=True)
 
-    def write(report: DataFrame, template: str, fields: list[str], path: str) -> None:
+    def write(report: DataFrame, template: str, path: str) -> None:
+        fields = report.drop("set_size").columns
         write_formatted(report.orderBy("set_size", *fields), template, fields, path, overwrite=True)
 
     run_together(
         spark,
-        lambda: write(itemset_report(itemsets), ITEMSET_LINE, ["itemset", "prefix", "frequency"], f"{output}.txt"),
-        lambda: write(rule_report(itemsets), RULE_LINE, ["antecedent", "consequent", "confidence"], f"{output}_assoc.txt"),
+        lambda: write(itemset_report(itemsets), ITEMSET_LINE, f"{output}.txt"),
+        lambda: write(rule_report(itemsets), RULE_LINE, f"{output}_assoc.txt"),
     )
     return itemsets

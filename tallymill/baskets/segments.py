@@ -64,7 +64,7 @@ class SegmentModel:
             for number, segment in enumerate(self.segments)
         ]
         row_type = "struct<segment: int, size: bigint, features: array<bigint>, mean: array<double>>"
-        write_table(spark.tvf.inline(_constant(rows, f"array<{row_type}>")), path, overwrite=overwrite)
+        write_table(spark.sql(f"SELECT inline({_constant(rows, f'array<{row_type}>')})"), path, overwrite=overwrite)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SegmentModel:
@@ -82,22 +82,19 @@ def _features(rows: DataFrame, support: float) -> list[int]:
 
 def _vectors(rows: DataFrame, features: Sequence[int]) -> DataFrame:
     """``bid, ones``: the positions of the features that each basket holds."""
-    position = F.array_position(_constant(features, "array<bigint>"), F.col("item")).cast("int")
-    ones = F.sort_array(F.collect_set(F.nullif(position - 1, F.lit(-1))))
-    return rows.groupBy("bid").agg(ones.alias("ones"))
+    position = f"int(nullif(array_position({_constant(features, 'array<bigint>')}, item), 0)) - 1"
+    return rows.groupBy("bid").agg(F.expr(f"sort_array(collect_set({position})) AS ones"))
 
 
 def _nearest(segments: Sequence[Segment]) -> Column:
     """The squared distance from a 0/1 vector to m is |m|^2 plus 1 - 2 m[i] for each of its ones."""
     centres = [{"norm": sum(share * share for share in s.mean), "mean": s.mean} for s in segments]
-    distances = F.transform(
-        _constant(centres, "array<struct<norm: double, mean: array<double>>>"),
-        lambda centre, number: F.struct(
-            F.aggregate("ones", centre["norm"], lambda total, one: total + 1 - 2 * centre["mean"][one]),
-            number.alias("segment"),
-        ),
-    )
-    return F.array_min(distances)["segment"]
+    return F.expr(f"""array_min(transform(
+        {_constant(centres, "array<struct<norm: double, mean: array<double>>>")},
+        (centre, number) -> struct(
+            aggregate(ones, centre.norm, (total, one) -> total + 1 - 2 * centre.mean[one]), number AS segment
+        )
+    )).segment""")
 
 
 def _summarise(vectors: DataFrame, segment: Column, n_features: int) -> list[Segment]:
@@ -113,6 +110,6 @@ def _summarise(vectors: DataFrame, segment: Column, n_features: int) -> list[Seg
     ]
 
 
-def _constant(value: Sequence, data_type: str) -> Column:
-    """A nested literal. Spark folds it once, so generated code is the same in every iteration."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _constant(numbers: Sequence, data_type: str) -> str:
+    """SQL for a nested literal. Spark folds it, so generated code is the same in every iteration."""
+    return f"from_json('{json.dumps(numbers)}', '{data_type}')"

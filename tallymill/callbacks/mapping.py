@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.udf import UserDefinedFunction
 
 from tallymill.callbacks.records import Record, as_record, read_records, to_values, write_batches
 from tallymill.functions.columns import Fields, as_list, resolve
@@ -87,15 +88,25 @@ def computed(df: DataFrame, function: Callable[[Record], Any], data_type: str, f
 
     The record has the given ``fields``, by default all. Only those are sent to Python.
     """
+    return _batched(function, data_type)(_record_of(df, fields))
+
+
+def filter_records(df: DataFrame, predicate: Callable[[Record], Any], fields: Fields = ()) -> DataFrame:
+    """Keep the rows for which ``predicate`` is true of ``fields``, by default the whole record."""
+    # As a deterministic function Spark could move it ahead of the filters that protect it.
+    test = _batched(lambda record: bool(predicate(record)), "boolean").asNondeterministic()
+    return df.where(test(_record_of(df, fields)))
+
+
+def _record_of(df: DataFrame, fields: Fields) -> Column:
+    return as_record(resolve(df, as_list(fields) or df.columns))
+
+
+def _batched(function: Callable[[Record], Any], data_type: str) -> UserDefinedFunction:
     spark_type = T.DataType.fromDDL(data_type)
     arrow_type = to_arrow_type(spark_type)
 
     def on_batch(records: pa.Array) -> pa.Array:
         return pa.array([function(record) for record in to_values(records)], arrow_type)
 
-    return F.arrow_udf(on_batch, spark_type)(as_record(resolve(df, as_list(fields) or df.columns)))
-
-
-def filter_records(df: DataFrame, predicate: Callable[[Record], Any], fields: Fields = ()) -> DataFrame:
-    """Keep the rows for which ``predicate`` is true of ``fields``, by default the whole record."""
-    return df.where(computed(df, lambda record: bool(predicate(record)), "boolean", fields))
+    return F.arrow_udf(on_batch, spark_type)

@@ -7,15 +7,40 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import SparkSession
+
 from tallymill.baskets.report import run_mining
 from tallymill.functions.dates import require_date
 from tallymill.graphs.triangles import run_triangles
 from tallymill.logs.url_counts import run_url_counts, run_url_counts_merge
 from tallymill.orders.revenue import run_order_revenue, run_returned_item_revenue, run_shipping_priority
+from tallymill.plans.snapshot import temporary_snapshots
+from tallymill.reports import REPORTS, describe_reports, run_report
 from tallymill.session import build_session
+from tallymill.sources.line_tables import run_import_lines
+from tallymill.streaming.arrivals import arriving_lines
+from tallymill.streaming.counts import HourlyTraffic, UrlCounts, WordCounts
+from tallymill.streaming.sessions import HostSessions
 from tallymill.text.word_count import run_word_count
 from tallymill.web.unvisited import run_weblog_analysis
 
+_LINE_STREAMS = {
+    "url-counts": UrlCounts,
+    "word-counts": WordCounts,
+    "hourly-traffic": HourlyTraffic,
+    "sessions": HostSessions,
+}
+
+
+def run_line_stream(spark: SparkSession, name: str, inbox: str, path: str, every: str | None = None) -> None:
+    """Bring a stored result up to date with the text files that arrive in a folder."""
+    job, lines = _LINE_STREAMS[name](spark, path), arriving_lines(spark, inbox)
+    if every is None:
+        job.catch_up(lines)
+    else:
+        job.start(lines, every=every)
+        spark.streams.awaitAnyTermination()
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job. Its options are the parameters of the job's function."""
@@ -25,7 +50,11 @@ def build_parser() -> argparse.ArgumentParser:
     def job(name: str, function: Callable, *required: str) -> argparse.ArgumentParser:
         text = inspect.getdoc(function)
         command = commands.add_parser(
-            name, help=text.splitlines()[0], description=text, argument_default=argparse.SUPPRESS
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            argument_default=argparse.SUPPRESS,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(function=function)
         for option in required:
@@ -63,6 +92,17 @@ def build_parser() -> argparse.ArgumentParser:
     command = job("triangles", run_triangles, "--edges-path")
     command.add_argument("--output")
     command.add_argument("--delimiter")
+
+    job("import-lines", run_import_lines, "--text-path", "--output")
+
+    command = job("report", run_report, "--data-dir")
+    command.add_argument("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
+    command.add_argument("--output")
+    command.epilog = describe_reports()
+
+    command = job("stream", run_line_stream, "--inbox", "--path")
+    command.add_argument("name", choices=_LINE_STREAMS)
+    command.add_argument("--every", help='keep running with a batch this often, such as "1 minute"')
     return parser
 
 
@@ -71,4 +111,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    options.pop("function")(build_session(), **options)
+    with temporary_snapshots():
+        options.pop("function")(build_session(), **options)

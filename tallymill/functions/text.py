@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import all_of, as_column
 
 # A run of anything but Unicode white space and the ASCII separators U+001C to U+001F.
-_WORD = r"[^\x1c-\x20\t-\r\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+_WORD = r"[^\p{Z}\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85]+"
 
 
 def words(text: str | Column) -> Column:

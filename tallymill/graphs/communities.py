@@ -55,7 +55,7 @@ def _volumes(links: DataFrame, total: int) -> Snapshot:
         F.expr("sum(weight) AS volume"), F.expr("sum(if(group = other, weight, 0)) AS inside")
     )
     squares = "double(sum(cast(volume AS decimal(18)) * volume))"
-    return Snapshot(groups, modularity=F.expr(f"sum(inside) / {total} - {squares} / {total} / {total}"))
+    return Snapshot(groups, modularity=f"sum(inside) / {total} - {squares} / {total} / {total}")
 
 
 def _choose_merges(links: DataFrame, volumes: Sized, total: int) -> Sized | None:

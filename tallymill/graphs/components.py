@@ -29,7 +29,7 @@ def connected_components(edge_list: DataFrame) -> DataFrame:
     contractions = [_contract(links)]
     while contractions[-1].metrics["n_links"]:
         links = contractions[-1].df.selectExpr("explode(other_labels) AS v1", "label AS v2")
-        contractions.append(_contract(links.distinct().repartition("v1").sortWithinPartitions("v1")))
+        contractions.append(_contract(links.distinct().repartition("v1")))
 
     roots = contractions.pop().select("vertex", "label")
     for contraction in reversed(contractions):
@@ -41,14 +41,15 @@ def connected_components(edge_list: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame) -> Snapshot:
     """``vertex, label, other_labels``: the first of the labels that blocks gave a vertex, and the rest."""
-    ranked = links.selectExpr("v1", "v2", "xxhash64(v1) AS rank1", "xxhash64(v2) AS rank2")
+    # Sorting makes a retried task cut the same blocks, so that its labels agree with its first try.
+    ranked = links.sortWithinPartitions("v1", "v2").selectExpr("v1", "v2", "xxhash64(v1)", "xxhash64(v2)")
     labels = (
         ranked.mapInArrow(_label_blocks, "vertex bigint, label bigint")
         .groupBy("vertex")
         .agg(F.expr("min_by(label, xxhash64(label)) AS label"), F.expr("collect_set(label) AS labels"))
         .selectExpr("vertex", "label", "array_remove(labels, label) AS other_labels")
     )
-    return Snapshot(labels, n_links=F.expr("sum(size(other_labels))"))
+    return Snapshot(labels, n_links="sum(size(other_labels))")
 
 
 def _label_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

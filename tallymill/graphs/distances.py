@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graphs.graph import Graph
 from tallymill.plans.iteration import iterate_delta
+from tallymill.plans.sizing import Sized
 from tallymill.plans.snapshot import Snapshot
 
+_SHRINKAGE_BEFORE_PRUNING = 4
+
 
 def hop_distances(graph: Graph, start: int | None = None, max_hops: int | None = None) -> DataFrame:
     """``vertex, hops, previous_vertex`` for every vertex; both are null where it is not reached.
@@ -16,21 +21,43 @@ def hop_distances(graph: Graph, start: int | None = None, max_hops: int | None =
     The default start is the vertex of greatest degree. ``previous_vertex`` is the smallest
     neighbour that is one hop nearer, so following it gives a shortest path.
     """
+    start = graph.degrees.metrics["top_vertex"] if start is None else start
+    vertices = graph.degrees.df.select("vertex")
+    origin = vertices.where(F.col("vertex") == start).selectExpr(
+        "vertex", "0 AS hops", "nullif(vertex, vertex) AS previous_vertex"
+    )
+    reached = iterate_delta(origin, origin, _Search(graph).advance, "vertex", max_hops)
+    return vertices.join(reached, "vertex", "left")
+
+
+class _Search:
+    """The step of the search.
+
+    A few hops reach most of a graph, and the many hops along its thin tails reach little. So that
+    those cost little too, arcs into reached vertices are dropped once most of the rest is reached.
+    """
 
-    def advance(reached: DataFrame, frontier: Snapshot) -> tuple[DataFrame, DataFrame]:
-        offers = graph.attach(graph.arcs, frontier.select("vertex", "hops"), "vertex")
+    def __init__(self, graph: Graph) -> None:
+        self._graph, self._arcs = graph, graph.arcs
+        self._n_unreached = self._n_unreached_when_pruned = graph.degrees.n_rows
+        self._last_levels: list[DataFrame] = []
+
+    def advance(self, reached: DataFrame, frontier: Snapshot) -> tuple[DataFrame, DataFrame]:
+        self._n_unreached -= frontier.n_rows
+        if self._n_unreached * _SHRINKAGE_BEFORE_PRUNING < self._n_unreached_when_pruned:
+            heads = Sized(reached.selectExpr("vertex AS neighbour"), self._graph.degrees.n_bytes)
+            self._arcs = Snapshot(self._graph.attach(self._arcs, heads, "neighbour", "left_anti")).df
+            self._n_unreached_when_pruned = self._n_unreached
+
+        # Edges are undirected, so a reached neighbour of the frontier is in one of the last two levels.
+        self._last_levels = [*self._last_levels[-1:], frontier.df.selectExpr("vertex", "0", "NULL")]
+        offers = self._graph.attach(self._arcs, frontier, "vertex").selectExpr(
+            "neighbour AS vertex", "hops + 1 AS hops", "vertex AS previous_vertex"
+        )
         found = (
-            offers.selectExpr("neighbour AS vertex", "hops + 1 AS hops", "vertex AS previous_vertex")
-            .union(reached.selectExpr("vertex", "0", "NULL"))
+            reduce(DataFrame.union, self._last_levels, offers)
             .groupBy("vertex")
             .agg(F.expr("min(hops) AS hops"), F.expr("min(previous_vertex) AS previous_vertex"))
             .where("hops > 0")
         )
         return found, found
-
-    start = graph.degrees.metrics["top_vertex"] if start is None else start
-    vertices = graph.degrees.df.select("vertex")
-    origin = vertices.where(F.col("vertex") == start).selectExpr(
-        "vertex", "0 AS hops", "nullif(vertex, vertex) AS previous_vertex"
-    )
-    return vertices.join(iterate_delta(origin, origin, advance, "vertex", max_hops), "vertex", "left")

@@ -13,6 +13,8 @@ from tallymill.plans.sizing import Sized
 from tallymill.plans.skew import hot_keys
 from tallymill.plans.snapshot import Snapshot
 
+EDGE_LIST = "src bigint, dst bigint"
+
 
 def canonical_edges(edge_list: DataFrame) -> DataFrame:
     """The first two columns as ``v1 < v2``, without self-loops and null ends. Repeats stay."""
@@ -42,8 +44,8 @@ class Graph:
         """``vertex, degree``, with ``max_degree`` and the smallest such ``top_vertex`` as metrics."""
         return Snapshot(
             self.arcs.groupBy("vertex").agg(F.expr("count(*) AS degree")),
-            max_degree=F.expr("coalesce(max(degree), 0)"),
-            top_vertex=F.expr("min(struct(-degree, vertex)).vertex"),
+            max_degree="coalesce(max(degree), 0)",
+            top_vertex="min(struct(-degree, vertex)).vertex",
         )
 
     @cached_property

@@ -24,45 +24,54 @@ _FEATURES = (
 )
 
 # Resource is passed in whole units, so that its sums do not depend on the order of adding.
-_UNITS = 10**12
+_UNITS = 2**40
+_MAX_SKIPPED = 8
 
 
-def candidate_links(graph: Graph) -> DataFrame:
-    """All unlinked ``v1 < v2`` with two or more ``shared`` neighbours, with both degrees.
+def candidate_links(graph: Graph, min_resource: float = 1 / 16) -> DataFrame:
+    """All unlinked ``v1 < v2`` with two or more ``shared`` neighbours and enough ``resource``.
 
-    ``resource`` sums 1 / degree over the shared neighbours. Two vertices that share two neighbours
-    share one that is the busiest neighbour of neither. So pairs are looked for without each
-    vertex's busiest neighbour, which loses none and spares the pairs around hubs. At most one
-    shared neighbour is missed that way, the lesser of the two left out, and it is checked after.
+    Resource sums 1 / degree over the shared neighbours, so a vertex has at most degree /
+    ``min_resource`` such partners. Each vertex *skips* its busiest neighbours, as far as they stay
+    below ``min_resource`` together. A pair that shares only neighbours that both skip cannot
+    qualify, so such pairs are never made, which spares those around hubs and loses none. For the
+    other pairs the commonly skipped neighbours are added from two short lists.
     """
     arcs = graph.attach(graph.arcs, graph.degrees.select("vertex AS neighbour", "degree"), "neighbour")
     arcs = arcs.selectExpr("vertex", "struct(degree, neighbour) AS via")
-    vertices = Snapshot(arcs.groupBy("vertex").agg(F.expr("count(*) AS degree"), F.expr("max(via) AS busiest")))
-    lesser = graph.attach(arcs, vertices.select("vertex", "busiest"), "vertex").where("via != busiest")
+    to_hubs = arcs.where(F.col("via.degree") > _MAX_SKIPPED / min_resource)
+    skips = first_per_group(to_hubs, "vertex", _MAX_SKIPPED, F.desc("via")).groupBy("vertex")
+    skips = skips.agg(F.expr("collect_list(via) AS skipped"))
+    vertices = graph.degrees.df.join(skips, "vertex", "left")
+    vertices = Snapshot(vertices.withColumn("skipped", F.expr("coalesce(skipped, array())")))
+
+    members = graph.attach(arcs, vertices.select("vertex", "skipped"), "vertex").selectExpr(
+        "via", "struct(array_contains(skipped, via) AS skips, vertex) AS member"
+    )
+    largest = graph.degrees.metrics["max_degree"]
     pairs = (
-        meetings(lesser, "via", "vertex", largest_group=graph.degrees.metrics["max_degree"])
-        .where("first < second")
-        .groupBy(F.expr("first AS v1"), F.expr("second AS v2"))
+        meetings(members, "via", "member", second_if="NOT member.skips", largest_group=largest)
+        .where("first > second")
+        .groupBy(
+            F.expr("least(first.vertex, second.vertex) AS v1"), F.expr("greatest(first.vertex, second.vertex) AS v2")
+        )
         .agg(F.expr("count(*) AS shared"), F.expr(f"sum({_UNITS} DIV via.degree) AS units"))
         .join(graph.edges, ["v1", "v2"], "left_anti")
     )
     for end in "12":
-        columns = f"vertex AS v{end}", f"degree AS degree{end}", f"busiest AS busiest{end}"
+        columns = f"vertex AS v{end}", f"degree AS degree{end}", f"skipped AS skipped{end}"
         pairs = graph.attach(pairs, vertices.select(*columns), f"v{end}")
-    probes = pairs.withColumn("via", F.least("busiest1", "busiest2")).selectExpr(
-        "*", "if(busiest1 < busiest2, v2, v1) AS vertex", "via.neighbour"
-    )
     return (
-        probes.join(graph.arcs.withColumn("extra", F.lit(1)), ["vertex", "neighbour"], "left")
+        pairs.withColumn("both", F.array_intersect("skipped1", "skipped2"))
         .selectExpr(
             "v1",
             "v2",
             "degree1",
             "degree2",
-            "shared + coalesce(extra, 0) AS shared",
-            f"(units + coalesce(extra, 0) * {_UNITS} DIV via.degree) / {_UNITS} AS resource",
+            "shared + size(both) AS shared",
+            f"aggregate(both, units, (total, via) -> total + {_UNITS} DIV via.degree) / {_UNITS} AS resource",
         )
-        .where("shared >= 2")
+        .where((F.col("shared") >= 2) & (F.col("resource") >= min_resource))
     )
 
 
@@ -82,7 +91,7 @@ class LinkModel:
         labelled = candidate_links(Graph(graph.edges.where(~is_hidden))).join(hidden, ["v1", "v2"], "left")
         examples = Snapshot(
             labelled.selectExpr(f"array({', '.join(_FEATURES)}) AS features", "coalesce(label, 0) AS label"),
-            n_positive=F.expr("count_if(label = 1)"),
+            n_positive="count_if(label = 1)",
         )
         if not 0 < examples.metrics["n_positive"] < examples.n_rows:
             return cls()

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tallymill.graphs.graph import Graph
 from tallymill.graphs.triangles import triangles
+from tallymill.operators.aggregates import first_per_group
 from tallymill.operators.joins import lookup
-from tallymill.plans.sizing import Sized, row_bytes
-from tallymill.plans.snapshot import Snapshot
+from tallymill.plans.sizing import Sized
+from tallymill.plans.snapshot import Snapshot, narrowed
+
+_CORNERS = ["a", "b", "c"]
+_EDGE = ["v1", "v2"]
 
 
 def k_core(graph: Graph, k: int = 5) -> DataFrame:
@@ -17,45 +21,57 @@ def k_core(graph: Graph, k: int = 5) -> DataFrame:
 
     Each pass follows only the edges of the vertices that are leaving.
     """
-    state = graph.degrees.df.withColumn("core_degree", F.col("degree"))
-    leaving = graph.degrees.where(f"degree < {k}").select("vertex")
-    leaving_bytes = F.sum(F.when(F.col("core_degree") < k, row_bytes(leaving.df)))
-    previous = None
-    while leaving.n_bytes:
+
+    def peeled(state: Sized) -> Snapshot:
+        leaving = narrowed(state, f"core_degree < {k}").select("vertex")
         losses = graph.attach(graph.arcs, leaving, "vertex", "left_semi").selectExpr("neighbour", "NULL", "-1")
-        remaining = Snapshot(
-            state.where(f"core_degree >= {k}")
+        remaining = (
+            state.df.where(f"core_degree >= {k}")
             .union(losses)
             .groupBy("vertex")
             .agg(F.expr("max(degree) AS degree"), F.expr("sum(core_degree) AS core_degree"))
-            .where("degree IS NOT NULL"),
-            leaving_bytes=leaving_bytes,
         )
-        if previous:
-            previous.discard()
-        state, previous = remaining.df, remaining
-        leaving = Sized(state.where(f"core_degree < {k}").select("vertex"), remaining.metrics["leaving_bytes"] or 0)
-    return state
+        return Snapshot(remaining.where("degree IS NOT NULL"), n_leaving=f"count_if(core_degree < {k})")
+
+    degrees = graph.degrees
+    core = peeled(Sized(degrees.df.withColumn("core_degree", F.col("degree")), 2 * degrees.n_bytes))
+    while core.metrics["n_leaving"]:
+        core, before = peeled(core), core
+        before.discard()
+    return core.df
 
 
 def k_truss(graph: Graph, min_triangles: int = 2) -> DataFrame:
     """``v1, v2, n_triangles`` for the largest set of edges that each lie in enough of its triangles.
 
-    Triangles are listed once. Each pass then drops those with an edge known to be too weak.
+    Triangles are listed once; one with a weak edge is doomed. Each pass recounts only the edges of
+    the triangles just doomed, so the long tail of small passes scans but hardly shuffles. The list
+    is rewritten only when the doomed have become too many to broadcast.
     """
     if min_triangles < 1:
         raise ValueError("min_triangles must be at least 1")
-    corners = ["least(apex, lo) AS a", "greatest(lo, least(apex, hi)) AS b", "greatest(apex, hi) AS c"]
-    alive = Snapshot(triangles(graph).selectExpr(*corners))
-    while True:
-        sides = alive.df.selectExpr("*", "stack(3, a, b, a, c, b, c) AS (v1, v2)")
-        support = sides.groupBy("v1", "v2").agg(F.expr("count(*) AS n_triangles"))
-        weak = Snapshot(support.where(f"n_triangles < {min_triangles}").select("v1", "v2"))
-        if not weak.n_rows:
-            return support
-        rest = alive.df
-        for side in (["a", "b"], ["a", "c"], ["b", "c"]):
-            rest = lookup(rest, weak.select(f"v1 AS {side[0]}", f"v2 AS {side[1]}"), side, "left_anti", skewed_like=alive.df)
-        alive, before = Snapshot(rest), alive
+
+    def with_weak_edge(sides: DataFrame) -> DataFrame:
+        few = first_per_group(sides, _EDGE, min_triangles).selectExpr("*", "count(*) OVER (PARTITION BY v1, v2) AS n")
+        return few.where(f"n < {min_triangles}").selectExpr(*_CORNERS, "true AS is_new")
+
+    by_id = ["least(apex, lo) AS a", "greatest(lo, least(apex, hi)) AS b", "greatest(apex, hi) AS c"]
+    listed = Snapshot(triangles(graph).selectExpr(*by_id))
+    doomed = Snapshot(with_weak_edge(_sides(listed.df)), n_new="count_if(is_new)")
+    while doomed.metrics["n_new"]:
+        alive = lookup(listed.df, doomed, _CORNERS, "left_anti")
+        touched = _sides(doomed.df.where("is_new")).select(_EDGE)
+        earlier = doomed.df.selectExpr(*_CORNERS, "false").hint("rebalance")
+        if not doomed.fits_broadcast:
+            listed, before = Snapshot(alive), listed
+            before.discard()
+            alive, touched, earlier = listed.df, touched.distinct(), earlier.limit(0)
+        recounted = lookup(_sides(alive), Sized(touched, 3 * doomed.n_bytes), _EDGE, "left_semi")
+        doomed, before = Snapshot(with_weak_edge(recounted).union(earlier), n_new="count_if(is_new)"), doomed
         before.discard()
-        weak.discard()
+    alive = lookup(listed.df, doomed, _CORNERS, "left_anti")
+    return _sides(alive).groupBy(_EDGE).agg(F.expr("count(*) AS n_triangles"))
+
+
+def _sides(triangles_by_id: DataFrame) -> DataFrame:
+    return triangles_by_id.selectExpr(*_CORNERS, "stack(3, a, b, a, c, b, c) AS (v1, v2)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.graphs import components, distances, peeling, ranking, triangles
 from tallymill.graphs.communities import find_communities
-from tallymill.graphs.graph import Graph
+from tallymill.graphs.graph import EDGE_LIST, Graph
 from tallymill.graphs.link_prediction import LinkModel, candidate_links
 from tallymill.plans.concurrency import run_together
 from tallymill.plans.snapshot import Snapshot
@@ -14,7 +14,7 @@ from tallymill.sources.tables import read_table
 
 
 def _edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "graph_edges").select("src", "dst")
+    return read_table(spark, data_dir, "graph_edges", EDGE_LIST)
 
 
 def _graph(spark: SparkSession, data_dir: str) -> Graph:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill.graphs.graph import Graph
 from tallymill.operators.joins import salted_join
-from tallymill.plans.snapshot import Snapshot
+from tallymill.plans.limits import tile_size
+from tallymill.plans.snapshot import Snapshot, narrowed
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -15,16 +16,25 @@ _ITERATIONS_PER_PLAN = 5
 def vertex_ranks(graph: Graph, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """``vertex, score`` after passing scores along the edges ``iterations`` times. They add up to 1.
 
-    Several iterations form one plan, in which the edges are shuffled once and each iteration moves
-    only sums per vertex. The edges of hubs are split over tasks.
+    Several iterations form one plan, in which the neighbour lists are shuffled once and each
+    iteration moves only sums per vertex. A hub's list is cut into tiles and spread over tasks.
     """
     n_vertices = max(graph.degrees.n_rows, 1)
+    lists = _neighbour_lists(graph)
     scores = graph.degrees.df.withColumn("score", F.lit(1 / n_vertices))
     score = ((1 - damping) / n_vertices + damping * F.sum("share")).alias("score")
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             scores = Snapshot(scores).df
         shares = scores.selectExpr("vertex", "score / degree AS share").hint("merge")
-        passed = salted_join(graph.arcs, shares, "vertex", hot_left=graph.hubs)
-        scores = passed.groupBy(F.expr("neighbour AS vertex")).agg(F.expr("count(*) AS degree"), score)
+        passed = salted_join(lists, shares, "vertex", hot_left=graph.hubs)
+        received = passed.selectExpr("explode(neighbours) AS vertex", "share").groupBy("vertex")
+        scores = received.agg(F.expr("count(*) AS degree"), score)
     return scores.select("vertex", "score")
+
+
+def _neighbour_lists(graph: Graph) -> DataFrame:
+    size = tile_size(graph.edges.sparkSession)
+    arcs = graph.attach(graph.arcs, narrowed(graph.degrees, f"degree > {size}"), "vertex", "left")
+    tiles = arcs.groupBy("vertex", F.expr(f"pmod(hash(neighbour), ceil(degree / {size})) AS tile"))
+    return Snapshot(tiles.agg(F.expr("collect_list(neighbour) AS neighbours")).drop("tile")).df

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.graphs.graph import Graph
+from tallymill.graphs.graph import EDGE_LIST, Graph
 from tallymill.operators.joins import JoinKind
 from tallymill.plans.snapshot import Snapshot
 from tallymill.sources.delimited import Dialect, read_delimited
@@ -31,9 +31,9 @@ def triads(graph: Graph) -> DataFrame:
     """``apex, lo, hi, is_closed`` for each two later neighbours of a vertex."""
     lists = _later_neighbours(graph)
     steps = _with_lists_of_mid(graph, _steps(lists.df), lists, "left")
-    outcomes = "stack(2, true, array_intersect(rest, after_mid), false, array_except(rest, coalesce(after_mid, array())))"
+    closed, unclosed = "array_intersect(rest, after_mid)", "array_except(rest, coalesce(after_mid, array()))"
     return (
-        steps.selectExpr("apex", "mid", f"{outcomes} AS (is_closed, lasts)")
+        steps.selectExpr("apex", "mid", f"stack(2, true, {closed}, false, {unclosed}) AS (is_closed, lasts)")
         .withColumn("last", F.explode("lasts"))
         .selectExpr(*_CORNERS, "is_closed")
     )
@@ -98,7 +98,7 @@ def run_triangles(spark: SparkSession, edges_path: str, output: str | None = Non
     field is a null; any other line that is not two integers raises BadLineError.
     """
     dialect = Dialect(delimiter, escaped=False, null_text="")
-    edge_list = read_delimited(spark, edges_path, "src bigint, dst bigint", dialect).staged().strict()
+    edge_list = read_delimited(spark, edges_path, EDGE_LIST, dialect).staged().strict()
     found = triangles(Graph.from_edge_list(edge_list))
     if output is None:
         print_records(found)
@@ -117,7 +117,7 @@ def _later_neighbours(graph: Graph, *more_columns: str) -> Snapshot:
         .agg(F.expr(f"sort_array(collect_list(struct({entry}))) AS sorted"))
         .selectExpr("apex", "sorted.head.vertex AS later", *more_columns)
     )
-    return Snapshot(lists, n_triads=F.expr("sum(double(size(later)) * (size(later) - 1) / 2)"))
+    return Snapshot(lists, n_triads="sum(double(size(later)) * (size(later) - 1) / 2)")
 
 
 def _steps(lists: DataFrame) -> DataFrame:

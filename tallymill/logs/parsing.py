@@ -47,6 +47,6 @@ def parse_requests(lines: DataFrame, carry: Sequence[str] = ()) -> Parsed:
         "requested_at",
         F.nullif(request_url("line"), F.lit("")).alias("url"),
         F.expr("try_cast(left(substring_index(line, ' ', -2), 3) AS int) AS status"),
-        F.expr("try_cast(substring_index(line, ' ', -1) AS bigint) AS n_bytes"),
+        F.expr("try_cast(nullif(substring_index(line, ' ', -1), '-') AS bigint) AS n_bytes"),
     ]
     return Parsed(timed.withColumn(REASON, reason), fields, lines.columns)

@@ -12,17 +12,18 @@ from tallymill.logs.checksum import checksum
 from tallymill.logs.loading import load_requests
 from tallymill.logs.parsing import parse_requests
 from tallymill.operators import ordering
+from tallymill.operators.partitioning import use_all_cores
 from tallymill.plans.scratch import scratch_path
 from tallymill.plans.snapshot import Snapshot
 from tallymill.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+    return read_table(spark, data_dir, "access_log", "line_id bigint, log_file string, line string")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_requests(_lines(spark, data_dir), carry=["line_id"]).accepted
+    return parse_requests(use_all_cores(_lines(spark, data_dir)), carry=["line_id"]).accepted
 
 
 def loaded_requests(spark: SparkSession, data_dir: str) -> DataFrame:

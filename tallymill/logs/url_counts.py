@@ -54,9 +54,15 @@ def merge_url_counts(lines: DataFrame, store_path: str) -> int:
 
 
 def run_url_counts_merge(spark: SparkSession, log_path: str, store_path: str) -> int:
-    """Add the log files not yet loaded to a stored count table. A file is known by its name."""
-    lines = read_lines(spark, log_path).selectExpr("substring_index(file, '/', -1) AS log_file", "line")
-    return merge_url_counts(lines, store_path)
+    """Add the log files not yet loaded to a stored count table.
+
+    A file is known by its name, and known ones are not even opened.
+    """
+    name = F.expr("substring_index(file, '/', -1) AS log_file")
+    listing = spark.read.format("binaryFile").load(log_path).selectExpr("path", "_metadata.file_path AS file")
+    loaded = Store(spark, store_path, _TABLES).read("loaded_files")
+    paths = [path for _, path in listing.select(name, "path").join(loaded, "log_file", "left_anti").collect()]
+    return merge_url_counts(read_lines(spark, paths).select(name, "line"), store_path) if paths else 0
 
 
 def stored_url_counts(spark: SparkSession, store_path: str) -> DataFrame:

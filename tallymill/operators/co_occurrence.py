@@ -15,10 +15,15 @@ from tallymill.plans.limits import shuffle_partitions, tile_size
 from tallymill.plans.snapshot import Snapshot
 
 
-def large_groups(memberships: DataFrame, group: str) -> DataFrame:
-    """The groups that need more than one tile, with ``n_tiles``."""
-    n_tiles = F.expr(f"int(ceil(count(*) / {tile_size(memberships.sparkSession)})) AS n_tiles")
-    return memberships.groupBy(group).agg(n_tiles).where("n_tiles > 1")
+def large_groups(memberships: DataFrame, group: str, **subsets: str) -> DataFrame:
+    """The groups that need more than one tile, with ``n_tiles``.
+
+    Each keyword adds the number of tiles for the members that satisfy a SQL condition.
+    """
+    size = tile_size(memberships.sparkSession)
+    counts = {"n_tiles": "true", **subsets}
+    n_tiles = [F.expr(f"int(ceil(count_if({which}) / {size})) AS {name}") for name, which in counts.items()]
+    return memberships.groupBy(group).agg(*n_tiles).where("n_tiles > 1")
 
 
 def meetings(
@@ -35,21 +40,14 @@ def meetings(
     appear as ``second``. A known bound on the group sizes can save the pass that measures them.
     """
     memberships = memberships.where(f"{group} IS NOT NULL")
-    is_tiled = largest_group is None or largest_group > tile_size(memberships.sparkSession)
-    if is_tiled:
-        large = Snapshot(large_groups(memberships, group))
-        is_tiled = large.n_rows > 0
-    if is_tiled:
-        rows = lookup(memberships, large, group, "left").fillna({"n_tiles": 1})
+    may_be_large = largest_group is None or largest_group > tile_size(memberships.sparkSession)
+    large = Snapshot(large_groups(memberships, group, n_second_tiles=second_if)) if may_be_large else None
+    if large and large.n_rows:
+        marked = lookup(memberships, large, group, "left")
+        blocks = _whole_groups(marked.where("n_tiles IS NULL"), group, member, second_if)
+        blocks = blocks.union(_tile_grid(marked.where("n_second_tiles > 0"), group, member, second_if))
     else:
-        rows = memberships.withColumn("n_tiles", F.lit(1))
-    tiles = rows.groupBy(group, "n_tiles", F.expr(f"pmod(hash({member}), n_tiles) AS tile")).agg(
-        F.expr(f"collect_set({member}) AS firsts"),
-        F.expr(f"collect_set(if({second_if}, {member}, NULL)) AS seconds"),
-    )
-    blocks = tiles.select(group, "firsts", "seconds")
-    if is_tiled:
-        blocks = blocks.union(_across_tiles(tiles.where("n_tiles > 1"), group))
+        blocks = _whole_groups(memberships, group, member, second_if)
     return (
         blocks.selectExpr(group, "explode(firsts) AS first", "seconds")
         .selectExpr(group, "first", "explode(seconds) AS second")
@@ -65,11 +63,25 @@ def count_together(
     return pairs.groupBy("first", "second").agg(F.expr("count(*) AS together"))
 
 
-def _across_tiles(tiles: DataFrame, group: str) -> DataFrame:
-    cell = [group, "first_tile", "second_tile"]
-    width = shuffle_partitions(tiles.sparkSession)
-    other_tiles = "explode(array_remove(sequence(0, n_tiles - 1), tile))"
-    firsts = tiles.selectExpr(group, "tile AS first_tile", f"{other_tiles} AS second_tile", "firsts")
-    seconds = tiles.selectExpr(group, f"{other_tiles} AS first_tile", "tile AS second_tile", "seconds")
-    blocks = firsts.repartition(width, *cell).join(seconds.repartition(width, *cell), cell)
-    return blocks.select(group, "firsts", "seconds")
+def _whole_groups(memberships: DataFrame, group: str, member: str, second_if: str) -> DataFrame:
+    return memberships.groupBy(group).agg(
+        F.expr(f"collect_set({member}) AS firsts"),
+        F.expr(f"collect_set(if({second_if}, {member}, NULL)) AS seconds"),
+    )
+
+
+def _tile_grid(memberships: DataFrame, group: str, member: str, second_if: str) -> DataFrame:
+    """Each tile of a group's firsts next to each tile of its seconds."""
+    cell = [group, "row", "column"]
+
+    def copies(rows: DataFrame, name: str, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        return (
+            rows.groupBy(group, n_other, F.expr(f"pmod(hash({member}), {n_own}) AS {own}"))
+            .agg(F.expr(f"collect_set({member}) AS {name}"))
+            .selectExpr(group, own, name, f"explode(sequence(0, {n_other} - 1)) AS {other}")
+            .repartition(shuffle_partitions(rows.sparkSession), *cell)
+        )
+
+    firsts = copies(memberships, "firsts", "row", "n_tiles", "column", "n_second_tiles")
+    seconds = copies(memberships.where(second_if), "seconds", "column", "n_second_tiles", "row", "n_tiles")
+    return firsts.join(seconds.hint("merge"), cell).select(group, "firsts", "seconds")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Fields, as_list, resolve_key
-from tallymill.plans.sizing import Sized, measure
+from tallymill.plans.sizing import Sized, is_small, rows_of
 from tallymill.plans.skew import copy_hot_rows, hot_keys, split_hot_rows
 from tallymill.plans.snapshot import Snapshot
 
@@ -78,26 +78,22 @@ def anti_join(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataF
 
 
 def join_pairs(
-    first: DataFrame,
-    second: DataFrame,
-    first_key: Fields,
-    second_key: Fields,
-    *,
-    small: Side | None = None,
+    first: DataFrame | Sized, second: DataFrame | Sized, first_key: Fields, second_key: Fields
 ) -> DataFrame:
     """Pair the records with equal keys, as two struct columns ``first`` and ``second``.
 
-    A key is one or more names, positions or expressions; nulls match nothing. ``small`` names a
-    side that is expected to be small. It is broadcast only if measuring it confirms that.
+    A key is one or more names, positions or expressions; nulls match nothing. Pass a side that is
+    expected to be small as ``measure(side)``: it is broadcast if it really is. Otherwise the join
+    is a shuffle in which the hot keys of both sides are split.
     """
     if len(as_list(first_key)) != len(as_list(second_key)):
         raise ValueError("Both keys need the same number of fields.")
-    left, right = _keyed(first, first_key, "first"), _keyed(second, second_key, "second")
+    left, right = _keyed(rows_of(first), first_key, "first"), _keyed(rows_of(second), second_key, "second")
     on = left.columns[:-1]
-    if small == "first" and measure(first).fits_broadcast:
-        pairs = F.broadcast(left).join(right, on)
-    elif small == "second" and measure(second).fits_broadcast:
+    if is_small(second):
         pairs = left.join(F.broadcast(right), on)
+    elif is_small(first):
+        pairs = F.broadcast(left).join(right, on)
     else:
         pairs = salted_join(left, right, on, hot_left=hot_keys(left, on), hot_right=hot_keys(right, on))
     return pairs.select("first", "second")

@@ -28,6 +28,15 @@ def rebalance(df: DataFrame, n_partitions: int | None = None) -> DataFrame:
     return df.repartition(n_partitions or shuffle_partitions(df.sparkSession))
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Rebalance a scan that has too few splits to keep the cores busy, ahead of costly row work.
+
+    That is the case for a few gzip files or Parquet row groups. Larger inputs are left alone.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if 3 * scan.rdd.getNumPartitions() < n_cores else scan
+
+
 def sort_into_ranges(
     df: DataFrame, order: Fields, n_partitions: int | None = None, tiebreak: Fields = ()
 ) -> DataFrame:

@@ -7,26 +7,25 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import Side
 from tallymill.plans.limits import shuffle_partitions
-from tallymill.plans.sizing import measure
+from tallymill.plans.sizing import Sized, is_small, rows_of
 
 
-def product(first: DataFrame, second: DataFrame, *, small: Side | None = None) -> DataFrame:
+def product(first: DataFrame | Sized, second: DataFrame | Sized) -> DataFrame:
     """Pair every record of one table with every record of the other, as ``first`` and ``second``.
 
-    If the side named in ``small`` is measured to be small, it is unpacked next to each row of the
-    other side, which is not shuffled. Otherwise the product is cut into a grid with one cell per
-    task, so that no task needs either table whole.
+    Pass a side that is expected to be small as ``measure(side)``. If it really is, it is unpacked
+    next to each row of the other side, which is not shuffled. Otherwise the product is cut into a
+    grid with about one cell per task, so that no task needs either table whole.
     """
-    left = first.select(F.struct("*").alias("first"))
-    right = second.select(F.struct("*").alias("second"))
-    if small == "first" and measure(first).fits_broadcast:
-        pairs = _with_each(right, left)
-    elif small == "second" and measure(second).fits_broadcast:
+    left = rows_of(first).select(F.struct("*").alias("first"))
+    right = rows_of(second).select(F.struct("*").alias("second"))
+    if is_small(second):
         pairs = _with_each(left, right)
+    elif is_small(first):
+        pairs = _with_each(right, left)
     else:
-        side = math.isqrt(shuffle_partitions(first.sparkSession) - 1) + 1
+        side = math.isqrt(shuffle_partitions(left.sparkSession) - 1) + 1
         rows, columns = _on_grid(left, "_row", "_column", side), _on_grid(right, "_column", "_row", side)
         pairs = rows.join(columns.hint("merge"), ["_row", "_column"])
     return pairs.select("first", "second")

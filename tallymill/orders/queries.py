@@ -7,26 +7,53 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.baskets.mining import mine_itemsets
 from tallymill.baskets.rules import prefix_rules
 from tallymill.functions.rendering import render_list
+from tallymill.operators.joins import join_pairs, project_pairs
+from tallymill.operators.relational import project
 from tallymill.orders import affinities, audit, supply
-from tallymill.orders.exports import load_export
+from tallymill.orders.exports import CUSTOMERS, EXPORT, LINE_ITEMS, NATIONS, ORDERS, load_export
 from tallymill.plans.scratch import scratch_path
-from tallymill.plans.snapshot import Snapshot
+from tallymill.plans.sizing import measure
+from tallymill.plans.snapshot import Snapshot, snapshots
+from tallymill.sources.delimited import parse_lines
+from tallymill.sources.line_tables import LINE_TABLE
 from tallymill.sources.tables import read_table
 
 
+def _sound(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    return parse_lines(read_table(spark, data_dir, name, LINE_TABLE), schema, EXPORT).accepted
+
+
 def loaded_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the line-item export into a typed table, and return that table."""
     folder = scratch_path(spark, "line-items")
-    lines = read_table(spark, data_dir, "lineitem_tbl")
+    lines = read_table(spark, data_dir, "lineitem_tbl", LINE_TABLE)
     return load_export(lines, f"{folder}/table", f"{folder}/quarantine").rows
 
 
 def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each export are sound, broken, repeated or orphaned."""
-    exports = {name: read_table(spark, data_dir, name) for name in audit.TABLE_NAMES}
+    exports = {name: read_table(spark, data_dir, name, LINE_TABLE) for name in audit.TABLE_NAMES}
     return audit.audit_exports(exports, scratch_path(spark, "audit-findings"))
 
 
+def customers_with_nation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sound customer line with the name of its nation."""
+    customers = project(_sound(spark, data_dir, "customer_tbl", CUSTOMERS), 0, 1, 6, 3)
+    nations = project(_sound(spark, data_dir, "nation_tbl", NATIONS), 0, 1)
+    pairs = join_pairs(customers, measure(nations), "nationkey", "nationkey")
+    return pairs.selectExpr("first.*", "second.name AS nation_name")
+
+
+def lines_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sound line item with the customer and date of its order."""
+    line_items, orders = snapshots(
+        _sound(spark, data_dir, "lineitem_tbl", LINE_ITEMS).select("orderkey", "linenumber", "shipdate"),
+        _sound(spark, data_dir, "orders_tbl", ORDERS).select("orderkey", "custkey", "orderdate"),
+    )
+    pairs = join_pairs(line_items, orders, "orderkey", "orderkey")
+    return project_pairs(pairs, ("second", "custkey"), "first", ("second", "orderdate"))
+
+
 def revenue_under_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's revenue under discount caps from 0% to 10%."""
     return supply.revenue_under_caps(read_table(spark, data_dir, "lineitem"), [0, 2, 4, 6, 8, 10])

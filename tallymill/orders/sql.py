@@ -34,8 +34,8 @@ def sound_lines(table: str, *names: str) -> str:
     ) WHERE COLUMNS(*) IS NOT NULL)"""
 
 
-def _verdicts(table: str, key: str, parent_table: str | None = None, parent_key: str | None = None) -> str:
-    is_orphan = f"{parent_key} NOT IN (SELECT {parent_key} FROM {sound_lines(parent_table)})" if parent_table else "false"
+def _verdicts(table: str, key: str, parent: str | None = None, parent_key: str | None = None) -> str:
+    is_orphan = f"{parent_key} NOT IN (SELECT {parent_key} FROM {sound_lines(parent)})" if parent else "false"
     return f"""
     SELECT '{table}' AS table_name, line_id,
            CASE WHEN NOT {_has_all_fields(table)} THEN 'field_count' WHEN copy_no IS NULL THEN 'bad_value'
@@ -57,6 +57,16 @@ FROM (
 ) GROUP BY ALL
 """
 
+CUSTOMERS_WITH_NATION = f"""
+SELECT custkey, customers.name, mktsegment, nationkey, nations.name AS nation_name
+FROM {sound_lines("customer_tbl")} AS customers JOIN {sound_lines("nation_tbl")} AS nations USING (nationkey)
+"""
+
+LINES_WITH_ORDER = f"""
+SELECT custkey, orderkey, linenumber, shipdate, orderdate
+FROM {sound_lines("lineitem_tbl")} JOIN {sound_lines("orders_tbl")} USING (orderkey)
+"""
+
 REVENUE_UNDER_CAPS = """
 SELECT l_suppkey, cap_percent,
        sum(l_extendedprice * (1 - least(l_discount, cap_percent / 100))) AS revenue,

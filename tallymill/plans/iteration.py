@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tallymill.plans.snapshot import Snapshot
 
 Step = Callable[[DataFrame, Snapshot], tuple[DataFrame, DataFrame]]
 
-_LAYERS_BEFORE_MERGE = 8
+_LAYERS_BEFORE_MERGE = 16
 
 
 def iterate_delta(
@@ -28,33 +27,42 @@ def iterate_delta(
     """Repeat ``step`` until the work set is empty or ``max_iterations`` is reached.
 
     ``step(solution, workset)`` returns ``(changes, next_workset)``, which may be one DataFrame. It
-    gets the work set as a measured snapshot, ready for ``lookup``. Each change replaces the row of
-    the solution with the same key, or is added; keys must be unique within both.
+    gets the work set as a measured snapshot, ready for ``lookup``, and may read it again in the
+    next call. Each change replaces the row of the solution with the same key, or is added; keys
+    must be unique within both.
 
     An iteration writes only its changes. They are merged into the solution when it is read, and
     for good once several have piled up, so plans stay short however long the iteration runs.
     """
     if max_iterations is not None and max_iterations < 0:
         raise ValueError("max_iterations must not be negative")
-    key = as_list(key)
-    layers = [Snapshot(solution)]
-    work = layers[0] if workset is solution else Snapshot(workset)
+    result = _Layers(Snapshot(solution), as_list(key))
+    work = result.layers[0] if workset is solution else Snapshot(workset)
+    written = {work}
     for iteration in itertools.count():
         if work.n_rows == 0 or iteration == max_iterations:
-            break
-        changes, next_workset = step(_upserted(layers, key), work)
-        layers.append(Snapshot(changes))
-        written = {work, *layers}
-        work = layers[-1] if next_workset is changes else Snapshot(next_workset)
-        if len(layers) > _LAYERS_BEFORE_MERGE and work.n_rows:
-            layers = [Snapshot(_upserted(layers, key))]
-        for unused in written - {work, *layers}:
+            return result.merged()
+        if len(result.layers) > _LAYERS_BEFORE_MERGE:
+            result = _Layers(Snapshot(result.merged()), result.key)
+        changes, next_workset = step(result.merged(), work)
+        result.add(Snapshot(changes))
+        work, previous_work = result.layers[-1] if next_workset is changes else Snapshot(next_workset), work
+        in_use = {work, previous_work, *result.layers}
+        for unused in written - in_use:
             unused.discard()
-    return _upserted(layers, key)
+        written = in_use
 
 
-def _upserted(layers: Sequence[Snapshot], key: list[str]) -> DataFrame:
-    if len(layers) == 1:
-        return layers[0].df
-    numbered = [layer.df.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
-    return newest_per_key(reduce(DataFrame.unionByName, numbered), key, "_layer")
+class _Layers:
+    """A keyed table as a base and later changes, of which the newest counts."""
+
+    def __init__(self, base: Snapshot, key: list[str]) -> None:
+        self.layers, self.key = [base], key
+        self._rows = base.df.withColumn("_layer", F.lit(0))
+
+    def add(self, changes: Snapshot) -> None:
+        self._rows = self._rows.unionByName(changes.df.withColumn("_layer", F.lit(len(self.layers))))
+        self.layers.append(changes)
+
+    def merged(self) -> DataFrame:
+        return newest_per_key(self._rows, self.key, "_layer") if len(self.layers) > 1 else self.layers[0].df

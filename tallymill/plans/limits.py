@@ -21,7 +21,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def tile_size(spark: SparkSession) -> int:
     """How many members of a group are kept in one row when members must meet each other."""
-    return int(spark.conf.get(TILE_SIZE, "256"))
+    return int(spark.conf.get(TILE_SIZE, "512"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymill.functions.columns import quoted
@@ -31,11 +30,21 @@ class Sized:
         """Keep or rename ("a AS b") columns. The bound still holds."""
         return Sized(self.df.selectExpr(*columns), self.n_bytes)
 
-    def where(self, condition: str) -> Sized:
+    def where(self, condition: str | Column) -> Sized:
         """Keep some of the rows. The bound still holds."""
         return Sized(self.df.where(condition), self.n_bytes)
 
 
+def rows_of(table: DataFrame | Sized) -> DataFrame:
+    """The DataFrame of a table that may have been measured."""
+    return table.df if isinstance(table, Sized) else table
+
+
+def is_small(table: DataFrame | Sized) -> bool:
+    """Whether the table has been measured and may be broadcast."""
+    return isinstance(table, Sized) and table.fits_broadcast
+
+
 def _value_bytes(value: str, data_type: T.DataType) -> str:
     match data_type:
         case T.StringType() | T.BinaryType():
@@ -52,15 +61,14 @@ def _value_bytes(value: str, data_type: T.DataType) -> str:
     return f"{_WORD}L + coalesce({payload}, 0)"
 
 
-def row_bytes(df: DataFrame) -> Column:
-    """The uncompressed size of a row: a word for the row and each value, plus variable contents."""
-    sizes = [_value_bytes(quoted(field.name), field.dataType) for field in df.schema]
-    return F.expr(" + ".join([f"{_WORD}L", *sizes]))
+def row_bytes(schema: T.StructType) -> str:
+    """SQL for a row's uncompressed size: a word for it and each value, plus variable contents."""
+    return " + ".join([f"{_WORD}L", *(_value_bytes(quoted(f.name), f.dataType) for f in schema)])
 
 
 def measure(df: DataFrame) -> Sized:
     """Measure ``df`` in one pass. A table that is costly to compute is better made a snapshot."""
-    return Sized(df, df.agg(F.sum(row_bytes(df))).first()[0] or 0)
+    return Sized(df, df.selectExpr(f"sum({row_bytes(df.schema)})").first()[0] or 0)
 
 
 def collect_if_small(table: DataFrame | Sized) -> pa.Table | None:

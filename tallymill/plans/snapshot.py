@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
@@ -12,36 +14,57 @@ from tallymill.plans.concurrency import run_together
 from tallymill.plans.scratch import scratch_path
 from tallymill.plans.sizing import Sized, row_bytes
 from tallymill.sources.filesystem import locate
-from tallymill.sources.tables import write_table
+
+_scopes: list[set[Snapshot]] = []
 
 
 class Snapshot(Sized):
     """A DataFrame computed once, written to the shared folder and measured in the same pass.
 
     ``df`` reads the written table, so its plan is short and Spark knows its true size.
-    Each keyword names an aggregate over the rows, whose value is put in ``metrics``.
+    Each keyword names a SQL aggregate over the rows, whose value is put in ``metrics``.
     """
 
-    def __init__(self, df: DataFrame, **metrics: Column) -> None:
-        observation = Observation()
-        measured = df.observe(
-            observation,
-            F.expr("count(*) AS _n_rows"),
-            F.sum(row_bytes(df)).alias("_n_bytes"),
-            *[metric.alias(name) for name, metric in metrics.items()],
-        )
-        self._folder = scratch_path(df.sparkSession, "snapshot")
-        written = write_table(measured, self._folder)
+    def __init__(self, df: DataFrame, **metrics: str) -> None:
+        spark, observation = df.sparkSession, Observation()
+        wanted = {"_n_rows": "count(*)", "_n_bytes": f"sum({row_bytes(df.schema)})", **metrics}
+        measured = df.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in wanted.items()])
+        self._folder = scratch_path(spark, "snapshot")
+        measured.write.parquet(self._folder)
+        written = spark.read.schema(df.schema).parquet(self._folder)
         self.metrics: dict[str, Any] = dict(observation.get)
         self.n_rows: int = self.metrics.pop("_n_rows")
         super().__init__(written, self.metrics.pop("_n_bytes") or 0)
+        if _scopes:
+            _scopes[-1].add(self)
 
     def discard(self) -> None:
         """Remove the folder that this snapshot wrote. Plans built on ``df`` stop working."""
         filesystem, folder = locate(self.df.sparkSession, self._folder)
         filesystem.delete(folder, True)
+        for scope in _scopes:
+            scope.discard(self)
 
 
 def snapshots(*tables: DataFrame) -> list[Snapshot]:
     """Snapshots of independent DataFrames, computed at the same time."""
     return run_together(tables[0].sparkSession, *[partial(Snapshot, table) for table in tables])
+
+
+def narrowed(table: Sized, condition: str | Column) -> Sized:
+    """The rows that satisfy a condition, measured anew if the whole is too large to broadcast."""
+    return table.where(condition) if table.fits_broadcast else Snapshot(table.df.where(condition))
+
+
+@contextmanager
+def temporary_snapshots() -> Iterator[None]:
+    """Discard every snapshot that this process makes during the block, when the block ends.
+
+    Results may still read snapshots, so write them out inside the block.
+    """
+    _scopes.append(set())
+    try:
+        yield
+    finally:
+        for snapshot in _scopes.pop():
+            snapshot.discard()

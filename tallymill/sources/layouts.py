@@ -10,6 +10,8 @@ from tallymill.operators.joins import lookup
 from tallymill.operators.partitioning import bucket_of, sort_into_ranges
 from tallymill.sources.tables import write_table
 
+_MAX_FILES_PER_TASK = 32
+
 
 def write_sorted(
     df: DataFrame,
@@ -59,10 +61,14 @@ def write_buckets(
 ) -> DataFrame:
     """Write one folder per ``bucket_no``, with all rows of a key in one bucket; return the table.
 
-    The bucket depends on the key alone. A bucket that holds a hot key is written by several tasks.
+    The bucket depends on the key alone. Up to a few dozen buckets, each task writes its own rows
+    into all of them and nothing is shuffled. More would make tiny files, so rows are then brought
+    together first; a bucket with a hot key is still written by several tasks.
     """
     columns = resolve_key(df, key)
-    rows = df.withColumn("bucket_no", bucket_of(columns, n_buckets)).hint("rebalance", "bucket_no")
+    rows = df.withColumn("bucket_no", bucket_of(columns, n_buckets))
+    if n_buckets > _MAX_FILES_PER_TASK:
+        rows = rows.hint("rebalance", "bucket_no")
     if sort_by_key:
         rows = rows.sortWithinPartitions("bucket_no", *columns)
     return write_table(rows, path, partition_by=["bucket_no"], overwrite=overwrite)

@@ -33,6 +33,8 @@ class Parsed:
     fields: Sequence[str | Column]
     source_columns: Sequence[str]
     wanted: Column = field(default_factory=lambda: F.lit(True))
+    n_rejected: int | None = None
+    """Known once the lines are staged."""
 
     @property
     def accepted(self) -> DataFrame:
@@ -55,12 +57,13 @@ class Parsed:
         """
         source = F.expr(f"if({REASON} IS NULL, NULL, struct({', '.join(self.source_columns)})) AS _source")
         is_needed = F.col(REASON).isNotNull() | self.wanted
-        table = Snapshot(self.checked.select(*self.fields, REASON, source).where(is_needed)).df
-        return Parsed(table, [quoted(name) for name in table.columns[:-2]], ["_source.*"])
+        needed = self.checked.select(*self.fields, REASON, source).where(is_needed)
+        table = Snapshot(needed, n_rejected=f"count({REASON})")
+        return Parsed(table.df, [quoted(name) for name in needed.columns[:-2]], ["_source.*"], **table.metrics)
 
     def strict(self) -> DataFrame:
         """The accepted rows, after checking that no line was rejected."""
-        bad = self.rejected.first()
+        bad = None if self.n_rejected == 0 else self.rejected.first()
         if bad is not None:
             raise BadLineError(f"Rejected line ({bad.reason}): {bad.line!r}")
         return self.accepted

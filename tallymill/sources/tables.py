@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tallymill.sources.filesystem import require_absent
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``NAME.parquet`` of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """The table ``NAME.parquet`` of a data folder. Declaring the columns saves a job to find them."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def writer(df: DataFrame, path: str, overwrite: bool) -> DataFrameWriter:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymill.baskets.grouping import complete_rows
+from tallymill.baskets.grouping import BASKET_ITEMS, complete_rows
 from tallymill.functions.itemsets import reaches_support
 from tallymill.operators.joins import lookup
 from tallymill.plans.concurrency import run_together
@@ -26,12 +26,14 @@ class FrequentPairs(StreamingJob):
     counts are exact. A batch otherwise regroups only the baskets that it touches.
     """
 
+    # Every basket also holds the null item, whose frequency is therefore the number of baskets.
     tables = {
-        "members": Table("bid bigint, item bigint"),
-        # The row with a null item counts the baskets.
+        "members": Table(BASKET_ITEMS),
         "items": Table("item bigint, frequency bigint", key=["item"], additive=True),
         "tracked": Table("item bigint"),
-        "pairs": Table("item_a bigint, item_b bigint, frequency bigint", key=["item_a", "item_b"], additive=True),
+        "pairs": Table(
+            "item_a bigint, item_b bigint, frequency bigint", key=["item_a", "item_b"], additive=True
+        ),
     }
 
     def __init__(self, spark: SparkSession, path: str, support: float = 0.01) -> None:
@@ -42,63 +44,57 @@ class FrequentPairs(StreamingJob):
         return {"result": self._updating(complete_rows(records), self._add)}
 
     def result(self) -> DataFrame:
-        store = self._store(self.spark)
-        return (
-            store.read("pairs")
-            .withColumn("n_baskets", _n_baskets(store.read("items")))
-            .where(reaches_support("frequency", F.col("n_baskets"), self.support))
-            .selectExpr("item_a", "item_b", "frequency", "frequency / n_baskets AS support")
-        )
+        store = self._open_store()
+        n_baskets = _count_baskets(store)
+        frequent = store.read("pairs").where(reaches_support("frequency", n_baskets, self.support))
+        return frequent.withColumn("support", F.col("frequency") / n_baskets)
 
     def _add(self, records: DataFrame, store: Store, write: Write) -> None:
-        members = store.read("members")
-        touched = Snapshot(_whole_baskets(records, members))
-        growth = _item_growth(touched.df)
+        members, bids = store.read("members"), records.select("bid").distinct()
+        touched, n_before = run_together(
+            self.spark,
+            lambda: _whole_baskets(records, members.join(bids, "bid", "left_semi")),
+            lambda: _count_baskets(store),
+        )
+        new = touched.df.where("is_new").drop("is_new")
+        growth = new.groupBy("item").agg(F.expr("count(*) AS frequency"))
 
         def update_pairs() -> None:
-            tracked = self._tracked_items(store.read("items").union(growth), store.read("tracked"))
+            counts = store.read("items").union(growth)
+            tracked = self._tracked(counts, n_before + touched.metrics["n_new_baskets"], store.read("tracked"))
             baskets = touched.df
-            if tracked.metrics["n_new"]:
-                write("tracked", tracked.df.where("is_new_item").select("item"))
-                holders = lookup(members, tracked.where("is_new_item"), "item").select("bid").distinct()
-                untouched = holders.join(records.select("bid").distinct(), "bid", "left_anti")
-                baskets = baskets.unionByName(members.join(untouched, "bid").withColumn("is_new", F.lit(False)))
+            if tracked.metrics["n_new_items"]:
+                newly_tracked = tracked.where("is_new_item").select("item")
+                write("tracked", newly_tracked.df)
+                others = lookup(members, newly_tracked, "item").select("bid").subtract(bids)
+                baskets = baskets.union(members.join(others, "bid").selectExpr("bid", "item", "false"))
             write("pairs", _new_pairs(lookup(baskets, tracked, "item")))
             tracked.discard()
 
-        run_together(
-            records.sparkSession,
-            update_pairs,
-            lambda: write("items", growth),
-            lambda: write("members", touched.df.where("is_new").drop("is_new")),
-        )
+        run_together(self.spark, update_pairs, lambda: write("items", growth), lambda: write("members", new))
         touched.discard()
 
-    def _tracked_items(self, counts: DataFrame, tracked_before: DataFrame) -> Snapshot:
+    def _tracked(self, counts: DataFrame, n_baskets: int, tracked_before: DataFrame) -> Snapshot:
         """``item, is_new_item`` for the items that are frequent now or were so before."""
-        totals = counts.groupBy("item").agg(F.expr("sum(frequency) AS frequency"))
-        frequent = totals.where(reaches_support("frequency", _n_baskets(totals), self.support)).dropna()
-        tracked = frequent.selectExpr("item", "true AS is_new").union(tracked_before.selectExpr("item", "false"))
-        return Snapshot(
-            tracked.groupBy("item").agg(F.expr("every(is_new) AS is_new_item")), n_new=F.count_if("is_new_item")
+        tracked = (
+            counts.unionByName(tracked_before, allowMissingColumns=True)
+            .where("item IS NOT NULL")
+            .groupBy("item")
+            .agg(F.expr("sum(frequency) AS frequency"), F.expr("every(frequency IS NOT NULL) AS is_new_item"))
+            .where(~F.col("is_new_item") | reaches_support("frequency", n_baskets, self.support))
         )
+        return Snapshot(tracked.drop("frequency"), n_new_items="count_if(is_new_item)")
 
 
-def _n_baskets(item_counts: DataFrame) -> Column:
-    return item_counts.where("item IS NULL").select("frequency").scalar()
-
-
-def _whole_baskets(records: DataFrame, members: DataFrame) -> DataFrame:
-    """``bid, item, is_new`` for all items, stored or just arrived, of the baskets in ``records``."""
-    known = members.join(records.select("bid").distinct(), "bid", "left_semi")
-    rows = records.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-    return rows.groupBy("bid", "item").agg(F.expr("every(is_new) AS is_new"))
+def _count_baskets(store: Store) -> int:
+    return sum(row.frequency for row in store.read("items").where("item IS NULL").take(1))
 
 
-def _item_growth(touched: DataFrame) -> DataFrame:
-    new_baskets = touched.groupBy("bid").agg(F.expr("every(is_new) AS is_new")).selectExpr("NULL", "is_new")
-    counted = touched.select("item", "is_new").union(new_baskets).where("is_new")
-    return counted.groupBy("item").agg(F.expr("count(*) AS frequency"))
+def _whole_baskets(records: DataFrame, known: DataFrame) -> Snapshot:
+    """``bid, item, is_new`` for the arrived records and the known members of their baskets."""
+    arrived = records.selectExpr("bid", "explode(array(item, NULL)) AS item", "true AS is_new")
+    members = arrived.union(known.selectExpr("bid", "item", "false")).groupBy("bid", "item")
+    return Snapshot(members.agg(F.expr("every(is_new) AS is_new")), n_new_baskets="count_if(is_new AND item IS NULL)")
 
 
 def _new_pairs(tracked_members: DataFrame) -> DataFrame:

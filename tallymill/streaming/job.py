@@ -29,7 +29,7 @@ class StreamingJob(ABC):
 
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
-        return self._store(self.spark).read("result")
+        return self._open_store().read("result")
 
     def start(self, *streams: DataFrame, every: str = "1 minute") -> list[StreamingQuery]:
         """Keep running, with a batch at the given interval."""
@@ -51,14 +51,14 @@ class StreamingJob(ABC):
             for name, sink in self.sinks(*streams).items()
         ]
 
-    def _store(self, spark: SparkSession) -> Store:
-        return Store(spark, f"{self.path}/tables", self.tables)
+    def _open_store(self) -> Store:
+        return Store(self.spark, f"{self.path}/tables", self.tables)
 
     def _updating(self, stream: DataFrame, update: BatchUpdate) -> DataStreamWriter:
         """A sink that makes one commit per batch, and none for a batch that is replayed."""
+        store = self._open_store()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            store = self._store(batch.sparkSession)
             if batch_id == store.n_commits:
                 with store.commit() as write:
                     update(batch, store, write)

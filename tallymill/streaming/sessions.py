@@ -52,5 +52,6 @@ class HostSessions(StreamingJob):
         changes = sessions.where("has_changed").withColumn(
             "started_at", F.expr("explode(array_union(array(start), stored_starts))")
         )
-        write("result", changes.selectExpr("host", "started_at", "ended_at", "requests", f"started_at != start AS {DELETED}"))
+        is_superseded = f"started_at != start AS {DELETED}"
+        write("result", changes.selectExpr("host", "started_at", "ended_at", "requests", is_superseded))
         new.discard()

@@ -55,7 +55,7 @@ class UnvisitedPages(StreamingJob):
         return {"result": self._updating(visits.select("url", "visit_date"), self._strike_off)}
 
     def result(self) -> DataFrame:
-        return super().result() if self._store(self.spark).n_commits else self._pages
+        return super().result() if self._open_store().n_commits else self._pages
 
     def _strike_off(self, visits: DataFrame, store: Store, write: Write) -> None:
         visited = self.criteria.visited_urls(visits)

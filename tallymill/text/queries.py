@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources.line_tables import LINE_TABLE
 from tallymill.sources.tables import read_table
 from tallymill.text.characters import profile_characters
 from tallymill.text.stop_words import remove_stop_words
@@ -11,9 +12,9 @@ from tallymill.text.stop_words import remove_stop_words
 
 def lines_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line without the fifty most common words of the corpus."""
-    return remove_stop_words(read_table(spark, data_dir, "text_lines"))
+    return remove_stop_words(read_table(spark, data_dir, "text_lines", LINE_TABLE))
 
 
 def character_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each code point occurs, and in how many lines."""
-    return profile_characters(read_table(spark, data_dir, "text_lines"))
+    return profile_characters(read_table(spark, data_dir, "text_lines", LINE_TABLE))

@@ -7,29 +7,30 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import partitioning
 from tallymill.operators.aggregates import aggregate
-from tallymill.operators.joins import join_pairs
+from tallymill.operators.joins import anti_join, join_pairs, semi_join
 from tallymill.operators.ordering import sort_partitions
 from tallymill.operators.relational import union_all
 from tallymill.plans.scratch import scratch_path
+from tallymill.plans.sizing import measure
 from tallymill.sources.delimited import read_delimited, write_delimited
 from tallymill.sources.layouts import with_file_positions, write_buckets, write_sorted
 from tallymill.sources.tables import read_table, write_table
 from tallymill.sources.text import read_lines, write_records
 from tallymill.text.inverted_index import InvertedIndex
 from tallymill.web import pages, ranks, searches, traffic, visitors
-from tallymill.web.schemas import DOCUMENTS
+from tallymill.web.schemas import DOCUMENTS, RANKS, VISITS
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_documents")
+    return read_table(spark, data_dir, "web_documents", DOCUMENTS)
 
 
 def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_ranks")
+    return read_table(spark, data_dir, "web_ranks", RANKS)
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "web_visits")
+    return read_table(spark, data_dir, "web_visits", VISITS)
 
 
 def visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +88,14 @@ def top_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.top_visitors(_visits(spark, data_dir), _ranks(spark, data_dir), year=2007)
 
 
+def returns_to_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that a visitor came back to in the following year."""
+    return visitors.returns_to_pages(_visits(spark, data_dir))
+
+
 def visits_from_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits from the blocks 10.16.0.0/12 and 192.0.2.0/24."""
-    visits = _visits(spark, data_dir).select("source_ip", "url", "visit_date")
+    visits = partitioning.use_all_cores(_visits(spark, data_dir).select("source_ip", "url", "visit_date"))
     return visitors.from_networks(visits, ["10.16.0.0/12", "192.0.2.0/24"])
 
 
@@ -114,6 +120,17 @@ def reconciled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.reconcile(_ranks(spark, data_dir), _visits(spark, data_dir))
 
 
+def crawled_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranks of the pages that were crawled."""
+    return semi_join(_ranks(spark, data_dir), _documents(spark, data_dir), "url")
+
+
+def unranked_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits to URLs that the ranker does not know."""
+    visits = _visits(spark, data_dir).select("source_ip", "url", "visit_date")
+    return anti_join(visits, _ranks(spark, data_dir), "url")
+
+
 def best_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that no other page beats on both rank and duration."""
     return ranks.best_pages(_ranks(spark, data_dir))
@@ -129,16 +146,22 @@ def index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return InvertedIndex.build(_documents(spark, data_dir), scratch_path(spark, "index")).entries()
 
 
+def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the index, and find through it the pages with both "editors" and "oscillations"."""
+    index = InvertedIndex.build(_documents(spark, data_dir), scratch_path(spark, "index"))
+    return index.search(["editors", "oscillations"])
+
+
 def url_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a URL, with the table it comes from."""
     origins = ["documents", "ranks", "visits"]
-    tables = [read_table(spark, data_dir, f"web_{origin}") for origin in origins]
+    tables = [read_table(spark, data_dir, f"web_{origin}", "url string") for origin in origins]
     return union_all(*[t.select(F.lit(origin).alias("origin"), "url") for origin, t in zip(origins, tables)])
 
 
 def rank_visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each rank with each visit of its page as nested tuple text, and return the lines."""
-    pairs = join_pairs(_ranks(spark, data_dir), _visits(spark, data_dir), "url", "url", small="first")
+    pairs = join_pairs(measure(_ranks(spark, data_dir)), _visits(spark, data_dir), "url", "url")
     output = scratch_path(spark, "rank-visit-pairs")
     visit = F.struct("second.source_ip", "second.visit_date", "second.duration_s")
     write_records(pairs.withColumn("second", visit), output)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallymill.callbacks.mapping import map_pairs
 from tallymill.callbacks.records import Record
 from tallymill.operators.aggregates import aggregate
-from tallymill.operators.joins import join_pairs
-from tallymill.plans.limits import tile_size
+from tallymill.operators.co_occurrence import large_groups
+from tallymill.operators.joins import join_pairs, lookup
+from tallymill.plans.sizing import Sized
 from tallymill.plans.snapshot import Snapshot
 
 _SCORES = (
@@ -28,12 +29,14 @@ def match_searches(visits: DataFrame, documents: DataFrame) -> DataFrame:
     """
     searched = visits.where("url IS NOT NULL AND search_word != ''")
     terms = aggregate(searched, ["url", F.lower("search_word").alias("term")], n_visits=F.count("*"))
-    bundle = F.expr(f"(row_number() OVER (PARTITION BY url ORDER BY term) - 1) DIV {tile_size(visits.sparkSession)}")
+    terms = Snapshot(terms)
+    busy_pages = Sized(large_groups(terms.df, "url"), terms.n_bytes)
     bundles = aggregate(
-        terms.withColumn("bundle", bundle), ["url", "bundle"], terms=F.expr("collect_list(struct(term, n_visits))")
+        lookup(terms.df, busy_pages, "url", "left"),
+        ["url", F.expr("pmod(hash(term), n_tiles) AS bundle")],
+        terms=F.expr("collect_list(struct(term, n_visits))"),
     )
-    pages = documents.select("url", "contents").dropna()
-    pairs = join_pairs(Snapshot(bundles).df, pages, "url", "url", small="first")
+    pairs = join_pairs(Snapshot(bundles), documents.select("url", "contents").dropna(), "url", "url")
     return aggregate(
         map_pairs(pairs, _score_terms, _SCORES).selectExpr("url", "inline(terms)"),
         ["url", "search_term"],

@@ -77,6 +77,15 @@ SELECT row_number() OVER (ORDER BY revenue_cents DESC, source_ip)::INT AS place,
 QUALIFY place <= 100
 """
 
+RETURNS_TO_PAGES = f"""
+WITH {DATED}
+SELECT source_ip, url, year(visit_day)::INT AS visit_year, count(*) AS visits,
+       lead(count(*)) OVER years AS next_year_visits
+FROM dated WHERE source_ip IS NOT NULL AND url IS NOT NULL GROUP BY source_ip, url, visit_year
+WINDOW years AS (PARTITION BY source_ip, url ORDER BY visit_year)
+QUALIFY lead(visit_year) OVER years = visit_year + 1
+"""
+
 _OCTET = r"(25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 VISITS_FROM_NETWORKS = rf"""
 SELECT source_ip, url, visit_date FROM web_visits
@@ -108,6 +117,10 @@ SELECT url, coalesce(n_rows, 0) AS rank_rows, count(web_visits.url) AS visit_row
 FROM ranks FULL JOIN web_visits USING (url) WHERE url IS NOT NULL GROUP BY ALL
 """
 
+CRAWLED_RANKS = "SELECT * FROM web_ranks SEMI JOIN web_documents USING (url)"
+
+UNRANKED_VISITS = "SELECT source_ip, url, visit_date FROM web_visits ANTI JOIN web_ranks USING (url)"
+
 BEST_PAGES = """
 WITH complete AS (SELECT DISTINCT * FROM web_ranks WHERE COLUMNS(*) IS NOT NULL)
 SELECT * FROM complete AS page
@@ -137,6 +150,11 @@ SELECT word, url, count(*) AS occurrences, count(*) OVER (PARTITION BY word) AS
 FROM tokens GROUP BY word, url
 """
 
+KEYWORD_SEARCH = f"""
+SELECT url, sum(occurrences)::BIGINT AS occurrences
+FROM ({INDEX_ENTRIES}) WHERE word IN ('editors', 'oscillations') GROUP BY url HAVING count(*) = 2
+"""
+
 URL_MENTIONS = """
 SELECT 'documents' AS origin, url FROM web_documents
 UNION ALL SELECT 'ranks', url FROM web_ranks

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from ipaddress import IPv4Address, IPv4Network
+from ipaddress import IPv4Network
+from socket import inet_aton
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,15 @@ from tallymill.callbacks.records import Record
 from tallymill.callbacks.reducing import reduce_by_key
 from tallymill.functions.money import cents
 from tallymill.operators.aggregates import aggregate
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import join_pairs, lookup
 from tallymill.operators.ordering import top
 from tallymill.operators.relational import count_repeats
 from tallymill.operators.sorted_groups import running_sums
 from tallymill.plans.snapshot import Snapshot
 from tallymill.web.schemas import dated
 
+_IPV4 = re.compile(r"\.".join(["(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"] * 4))
+
 # Sketches of 2**13 registers: at most about 4 kB each, with a standard error of 1.2%.
 _SKETCH_PRECISION = 13
 
@@ -49,16 +53,23 @@ def top_visitors(visits: DataFrame, ranks: DataFrame, year: int, count: int = 10
     return aggregate(seen.join(best_ranks, "url", "left"), columns, mean_rank=mean_rank)
 
 
+def returns_to_pages(visits: DataFrame) -> DataFrame:
+    """``source_ip, url, visit_year, visits, next_year_visits`` where a visitor came back a year later."""
+    key = ["source_ip", "url", F.year("visit_day").alias("visit_year")]
+    years = Snapshot(aggregate(dated(visits, "source_ip", "url"), key, visits=F.count("*")))
+    pairs = join_pairs(years, years, ["source_ip", "url", F.col("visit_year") + 1], ["source_ip", "url", "visit_year"])
+    return pairs.selectExpr("first.*", "second.visits AS next_year_visits")
+
+
 def from_networks(visits: DataFrame, blocks: Sequence[str]) -> DataFrame:
     """The visits from IPv4 blocks such as "10.16.0.0/12". Other kinds of address never match."""
-    networks = [IPv4Network(block) for block in blocks]
+    ranges = [(network[0].packed, network[-1].packed) for network in map(IPv4Network, blocks)]
 
     def is_inside(source_ip: str | None) -> bool:
-        try:
-            address = IPv4Address(source_ip)
-        except ValueError:
+        if source_ip is None or not _IPV4.fullmatch(source_ip):
             return False
-        return any(address in network for network in networks)
+        address = inet_aton(source_ip)
+        return any(first <= address <= last for first, last in ranges)
 
     return filter_records(visits, is_inside, "source_ip")
 

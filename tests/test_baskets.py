@@ -85,9 +85,9 @@ def test_itemsets_rules_and_suggestions_agree_with_brute_force(spark, any_scale)
     rules = [(a, c, n, n / 150, n / expected[a], n / expected[a] * 150 / expected[c,]) for a, c, n in rules]
     assert_rows(single_item_rules(itemsets, 0.5), [rule for rule in rules if rule[4] >= 0.5])
 
-    suggestions = []
+    suggestions, surest_last = [], sorted(rules, key=lambda rule: rule[4])
     for bid, basket in enumerate(baskets):
-        scores = {c: p for a, c, _, _, p, _ in sorted(rules, key=lambda r: r[4]) if basket >= set(a) and c not in basket}
+        scores = {c: p for a, c, _, _, p, _ in surest_last if basket >= set(a) and c not in basket}
         best = sorted(scores, key=lambda item: (-scores[item], item))[:3]
         suggestions += [(bid, place, item, scores[item]) for place, item in enumerate(best, 1)]
     assert_rows(recommend(df, itemsets), suggestions)
@@ -101,8 +101,9 @@ def test_items_may_be_text(spark):
 
 def test_no_baskets_give_no_results(spark):
     df = as_rows(spark, [])
-    for result in (mine_itemsets(df).df, grouping.largest_basket(df), grouping.frequent_items(df), estimate_itemsets(df)):
-        assert result.collect() == []
+    assert mine_itemsets(df).df.collect() == []
+    for job in (grouping.largest_basket, grouping.frequent_items, estimate_itemsets):
+        assert job(df).collect() == []
 
 
 def test_the_first_of_two_largest_baskets_wins(spark):

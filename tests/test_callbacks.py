@@ -93,7 +93,8 @@ def test_set_up_runs_once_per_task_with_side_data(spark):
         calls, offset = itertools.count(), sum(context.side_data["offsets"])
         return lambda n: (n + offset, context.task_no, next(calls))
 
-    found = map_with_context(spark.range(0, 10, 1, 2), set_up, "n bigint, task int, call int", {"offsets": spark.range(4)})
+    side_data = {"offsets": spark.range(4)}
+    found = map_with_context(spark.range(0, 10, 1, 2), set_up, "n bigint, task int, call int", side_data)
     assert_rows(found, [(n + 6, n // 5, n % 5) for n in range(10)])
 
 

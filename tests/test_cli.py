@@ -3,7 +3,8 @@ import inspect
 import pytest
 
 from tallymill.cli import build_parser, main
-from tests.support import text_file, written_lines
+from tallymill.streaming.counts import WordCounts
+from tests.support import rows, text_file, written_lines
 
 COMMANDS = [
     "url-counts --log-path a --output o",
@@ -19,6 +20,9 @@ COMMANDS = [
     " --keywords x y --rank-above 1 --year 2000 --escaped",
     "mine-baskets --data-path a --output o --threshold 0.1 --max-size 2",
     "triangles --edges-path a --output o --delimiter ;",
+    "import-lines --text-path a --output o",
+    "report web.top_visitors --data-dir a --output o",
+    "stream sessions --inbox a --path o --every often",
 ]
 
 
@@ -38,3 +42,22 @@ def test_missing_options_and_invalid_dates_are_refused(command):
 def test_a_job_runs_from_the_command_line(spark, tmp_path):
     main(["word-count", "--text-path", text_file(tmp_path / "text", "a A"), "--output", f"{tmp_path}/out"])
     assert written_lines(tmp_path / "out") == ["2,a"]
+
+
+def test_imported_text_can_be_reported_on(spark, tmp_path, capsys):
+    text = text_file(tmp_path / "text", "aa", "a")
+    main(["import-lines", "--text-path", text, "--output", f"{tmp_path}/text_lines.parquet"])
+    main(["report", "text.character_profile", "--data-dir", str(tmp_path)])
+    assert capsys.readouterr().out == "(97, 3, 2)\n"
+
+
+def test_help_lists_the_reports(capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "--help"])
+    assert "The ten most similar items of every item." in capsys.readouterr().out
+
+
+def test_a_stream_catches_up_from_the_command_line(spark, tmp_path):
+    text_file(tmp_path / "inbox/1", "a A")
+    main(["stream", "word-counts", "--inbox", f"{tmp_path}/inbox", "--path", f"{tmp_path}/job"])
+    assert rows(WordCounts(spark, f"{tmp_path}/job").result()) == [("a", 2, 1)]

@@ -92,7 +92,8 @@ def test_components_of_long_chains(spark, any_scale):
 def test_distances(graph):
     reached, frontier = {0: (0, None)}, {0}
     for hops in range(1, 20):
-        found = {v: (hops, min(near & frontier)) for v, near in NEIGHBOURS.items() if near & frontier and v not in reached}
+        ways_in = {v: near & frontier for v, near in NEIGHBOURS.items() if v not in reached}
+        found = {v: (hops, min(ways)) for v, ways in ways_in.items() if ways}
         reached, frontier = reached | found, set(found)
     assert_rows(hop_distances(graph), [(v, *reached.get(v, (None, None))) for v in NEIGHBOURS])
     assert rows(hop_distances(graph, start=62, max_hops=2).dropna()) == [(60, 2, 61), (61, 1, 62)]
@@ -144,14 +145,18 @@ def test_communities_of_the_sample_graph_have_high_modularity(spark, sample_grap
     assert len(label) == found.count() == sample_graph.degrees.n_rows
 
 
-def test_link_candidates_are_all_pairs_with_two_shared_neighbours(graph):
-    expected = []
-    for a, b in itertools.combinations(sorted(NEIGHBOURS), 2):
-        shared = NEIGHBOURS[a] & NEIGHBOURS[b]
-        if len(shared) >= 2 and b not in NEIGHBOURS[a]:
-            resource = sum(1 / len(NEIGHBOURS[v]) for v in shared)
-            expected.append((a, b, len(NEIGHBOURS[a]), len(NEIGHBOURS[b]), len(shared), resource))
-    assert_rows(candidate_links(graph), expected)
+@pytest.mark.parametrize("min_resource", [0.0625, 0.351, 1.001], ids=["no skips", "hubs skipped", "many skipped"])
+def test_link_candidates_are_all_pairs_that_share_enough(spark, any_scale, min_resource):
+    overlapping_hubs = [(v, hub) for hub in range(200, 212) for v in range(30) if (v + hub) % 7]
+    near, expected = neighbours_of(EDGES + overlapping_hubs), []
+    for a, b in itertools.combinations(sorted(near), 2):
+        shared = near[a] & near[b]
+        resource = sum(1 / len(near[v]) for v in shared)
+        if len(shared) >= 2 and resource >= min_resource and b not in near[a]:
+            expected.append((a, b, len(near[a]), len(near[b]), len(shared), resource))
+    assert expected
+    graph = Graph.from_edge_list(edge_list(spark, EDGES + overlapping_hubs))
+    assert_rows(candidate_links(graph, min_resource), expected)
 
 
 def test_suggested_links_recover_held_out_edges(sample_graph):

@@ -150,7 +150,8 @@ def test_preview_returns_different_input_rows(spark):
 
 
 def test_heavy_urls_among_far_more_urls_than_counters(spark):
-    url = "CASE WHEN id % 500 = 0 THEN 'edge' WHEN id % 1100 = 1 THEN 'light' WHEN id % 4 = 2 THEN 'top' ELSE string(id) END"
+    url = """CASE WHEN id % 500 = 0 THEN 'edge' WHEN id % 1100 = 1 THEN 'light'
+                  WHEN id % 4 = 2 THEN 'top' ELSE string(id) END"""
     lines = spark.range(400_000).selectExpr(f"'\"GET ' || {url} || ' HTTP' AS line")
     found = {row.url: row for row in heavy_urls(lines).collect()}
     assert set(found) == {"edge", "top"} and found["top"].total_hits == 400_000

@@ -14,6 +14,7 @@ from tallymill.operators.partitioning import count_per_partition, partition_by_h
 from tallymill.operators.products import product
 from tallymill.operators.relational import count_repeats, expand_repeats, project, union_all
 from tallymill.operators.sorted_groups import running_sums, with_previous
+from tallymill.plans.sizing import measure
 from tests.support import assert_rows, plan_of, rows, settings
 
 
@@ -36,10 +37,15 @@ def right(spark):
     return spark.createDataFrame(RIGHT, "k bigint, b int")
 
 
-@pytest.mark.parametrize("small", [None, "first", "second"])
-def test_join_with_keys_that_are_hot_on_both_sides(any_scale, left, right, small):
+@pytest.fixture(params=["neither", "first", "second"])
+def sides(request, any_scale, left, right):
+    """Both tables, with at most one of them measured."""
+    return measure(left) if request.param == "first" else left, measure(right) if request.param == "second" else right
+
+
+def test_join_with_keys_that_are_hot_on_both_sides(sides):
     expected = [(a, b) for a in LEFT for b in RIGHT if a[0] == b[0] is not None]
-    assert_rows(join_pairs(left, right, "k", 0, small=small), expected)
+    assert_rows(join_pairs(*sides, "k", 0), expected)
 
 
 def test_join_on_composite_and_computed_keys(left, right):
@@ -50,11 +56,11 @@ def test_join_on_composite_and_computed_keys(left, right):
         join_pairs(left, right, [0, 1], 0)
 
 
-def test_a_size_hint_is_followed_only_if_the_side_is_small(spark, left, right):
-    assert "BuildRight" in plan_of(join_pairs(left, right, 0, 0, small="second"))
-    assert "BuildLeft" in plan_of(join_pairs(left, right, 0, 0, small="first"))
+def test_a_measured_side_is_broadcast_only_if_it_is_small(spark, left, right):
+    assert "BuildRight" in plan_of(join_pairs(left, measure(right), 0, 0))
+    assert "BuildLeft" in plan_of(join_pairs(measure(left), right, 0, 0))
     with settings(spark, {"spark.tallymill.broadcastBytes": "100"}):
-        assert "SortMergeJoin" in plan_of(join_pairs(left, right, 0, 0, small="second"))
+        assert "SortMergeJoin" in plan_of(join_pairs(left, measure(right), 0, 0))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -76,12 +82,11 @@ def test_semi_and_anti_join_divide_the_rows(left, right):
     assert_rows(anti_join(left, right, "k"), [row for row in LEFT if row[0] not in keys])
 
 
-@pytest.mark.parametrize("small", [None, "first", "second"])
-def test_product_is_complete_without_a_nested_loop(any_scale, left, right, small):
-    pairs = product(left, right, small=small)
+def test_product_is_complete_without_a_nested_loop(sides, right):
+    pairs = product(*sides)
     assert_rows(pairs, itertools.product(LEFT, RIGHT))
     assert "Cartesian" not in plan_of(pairs) and "NestedLoop" not in plan_of(pairs)
-    assert product(left, right.limit(0), small=small).isEmpty()
+    assert product(sides[0], right.limit(0)).isEmpty() and product(sides[0], measure(right.limit(0))).isEmpty()
 
 
 def test_aggregate_carries_fields_of_one_record_and_gives_nothing_for_nothing(spark):

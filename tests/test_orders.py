@@ -54,7 +54,8 @@ def test_returned_item_job_gives_each_customer_line_the_whole_revenue(spark, tmp
     customers = [customer_line(1), customer_line(1, name=""), customer_line(2, nation=9), customer_line(3)]
     orders = [order_line(1), order_line(2), order_line(3, day="1990-12-31"), order_line(4, 2), order_line(5, 3)]
     items = [item_line(key, 100) for key in (1, 2, 3, 4)] + [item_line(5, 100, flag="r")]
-    files = [text_file(tmp_path / name, *lines) for name, lines in zip("abcd", (customers, orders, items, ["1|Ur|x||"]))]
+    nations = ["1|Ur|x||"]
+    files = [text_file(tmp_path / name, *lines) for name, lines in zip("abcd", (customers, orders, items, nations))]
     assert revenue.run_returned_item_revenue(spark, *files, f"{tmp_path}/out") == 0
     assert sorted(written_lines(tmp_path / "out")) == ['1|Ann|1 "Elm" St|Ur|-1.5|180.0', '1||1 "Elm" St|Ur|-1.5|180.0']
 
@@ -91,7 +92,8 @@ def test_audit_gives_the_first_verdict_that_applies(spark, tmp_path, any_scale):
 
 
 def test_supply_grid_has_a_cell_for_every_nation_and_part(spark, any_scale):
-    lines = spark.sql("VALUES (1, 1, 2D), (1, 1, NULL), (1, 2, 5D), (NULL, 1, 5D) AS t(l_partkey, l_suppkey, l_quantity)")
+    lines = spark.sql("VALUES (1, 1, 2D), (1, 1, NULL), (1, 2, 5D), (NULL, 1, 5D)")
+    lines = lines.toDF("l_partkey", "l_suppkey", "l_quantity")
     suppliers = spark.sql("VALUES (1, 0), (2, NULL) AS t(s_suppkey, s_nationkey)")
     grid = supply.supply_grid(spark.range(2).toDF("n_nationkey"), spark.range(2).toDF("p_partkey"), suppliers, lines)
     assert rows(grid) == [(0, 0, 0, 0.0), (0, 1, 2, 2.0), (1, 0, 0, 0.0), (1, 1, 0, 0.0)]

@@ -1,4 +1,6 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,20 +11,31 @@ from tallymill.plans.iteration import iterate_delta
 from tallymill.plans.scratch import shared_folder
 from tallymill.plans.sizing import collect_if_small, measure
 from tallymill.plans.skew import hot_keys, split_hot_rows
-from tallymill.plans.snapshot import Snapshot
+from tallymill.plans.snapshot import Snapshot, snapshots, temporary_snapshots
 from tests.support import assert_rows, rows, settings
 
 
 def test_snapshots_live_in_the_configured_folder_and_remove_only_themselves(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            kept, dropped = Snapshot(spark.range(5), total=F.sum("id")), Snapshot(spark.range(0))
+            kept, dropped = Snapshot(spark.range(5), total="sum(id)"), Snapshot(spark.range(0))
     assert (kept.n_rows, kept.metrics, dropped.n_rows, dropped.n_bytes) == (5, {"total": 10}, 0, 0)
     assert len(list(tmp_path.glob("*/*"))) == 2
     dropped.discard()
     assert len(list(tmp_path.glob("*/*"))) == 1 and kept.df.count() == 5
 
 
+def test_temporary_snapshots_end_with_their_block(spark):
+    def is_on_disk(files):
+        return Path(urlparse(files[0]).path).exists()
+
+    outside = Snapshot(spark.range(1)).df.inputFiles()
+    with temporary_snapshots():
+        inside = snapshots(spark.range(1), spark.range(2))[1].df.inputFiles()
+        assert is_on_disk(inside)
+    assert is_on_disk(outside) and not is_on_disk(inside)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

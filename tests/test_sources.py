@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from tallymill.sources.delimited import Dialect, parse_lines, read_delimited, write_delimited
 from tallymill.sources.layouts import with_file_positions, write_buckets, write_sorted
+from tallymill.sources.line_tables import read_numbered_lines
 from tallymill.sources.literals import from_elements, generate_sequence
 from tallymill.sources.quarantine import BadLineError
 from tallymill.sources.store import DELETED, Store, Table
 from tallymill.sources.text import print_records, read_lines, write_formatted, write_records
-from tests.support import assert_rows, line_table, rows, text_file, written_lines
+from tests.support import assert_rows, line_table, rows, settings, text_file, written_lines
 
 # Made-up values that collide with delimiters, escapes and null markers.
 AWKWARD_TEXTS = [
@@ -98,7 +99,8 @@ def test_fields_outside_the_mask_are_not_checked(spark):
 
 
 def test_text_sources_and_sinks(spark, tmp_path, capsys):
-    assert rows(read_lines(spark, text_file(tmp_path / "in", "é", "", "é")).select("line")) == [("",), ("é",), ("é",)]
+    lines = read_lines(spark, text_file(tmp_path / "in", "é", "", "é"))
+    assert rows(lines.select("line")) == [("",), ("é",), ("é",)]
     df = spark.sql("SELECT 'a' AS x, struct(1, NULL) AS y, 7 AS z")
     write_records(df, f"{tmp_path}/tuples", separator=",")
     write_formatted(df, "%03d: %s", [2, "x"], f"{tmp_path}/formatted")
@@ -109,6 +111,16 @@ def test_text_sources_and_sinks(spark, tmp_path, capsys):
     assert capsys.readouterr() == ("(a, (1, None), 7)\n", "0\n1\n")
 
 
+def test_line_ids_rise_through_files_that_are_read_in_many_splits(spark, tmp_path):
+    files = {"a": [f"a{i}" for i in range(30)], "b": [f"b{i}" for i in range(900)], "c": ["", ""]}
+    for name, lines in files.items():
+        text_file(tmp_path / name, *lines)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
+        found = sorted(read_numbered_lines(spark, str(tmp_path)).collect())
+    assert [row[1:] for row in found] == [(name, line) for name in files for line in files[name]]
+    assert len({row.line_id for row in found}) == len(found)
+
+
 def test_literal_tables(spark):
     assert rows(from_elements(spark, ["a", "b", "a"])) == [("a",), ("a",), ("b",)]
     pairs = from_elements(spark, [(1, ("x", 0.5)), (2**40, ("y", 1.0))], "id", "more")

@@ -21,7 +21,8 @@ def visits_of(spark, *visits):
 
 def test_weblog_job(spark, tmp_path, any_scale):
     both = "a editors b oscillations c"
-    documents = [f"u1|{both}", f"u1|{both}", f"u2|{both}", f"u3|{both}", f"u4|{both[2:]}", "u5|a editors oscillations c"]
+    documents = [f"u1|{both}", f"u1|{both}", f"u2|{both}", f"u3|{both}", f"u4|{both[2:]}"]
+    documents.append("u5|a editors oscillations c")
     ranked = ["41|u1|None", "90|u2|8", "40|u3|9", "90|u4|1", "50|u5|2", "high|u5|2"]
     seen = [("u1", "2006-12-31"), ("u2", "2007-01-01"), ("u5", "2007-02-30")]
     text_file(tmp_path / "out/part-old", "stale")
@@ -50,7 +51,8 @@ def test_latest_visits_are_whole_input_rows(spark, tables):
         QUALIFY row_number() OVER (PARTITION BY url ORDER BY visit_day DESC, duration_s DESC, source_ip) = 1"""
     latest = queries.latest_visits(spark, tables)
     assert_matches_sql(latest.drop("ad_revenue", "user_agent"), sql, tables)
-    assert set(rows(latest)) <= set(rows(run_sql(f"WITH {DATED} SELECT {', '.join(latest.columns)} FROM dated", tables)))
+    real = run_sql(f"WITH {DATED} SELECT {', '.join(latest.columns)} FROM dated", tables)
+    assert set(rows(latest)) <= set(rows(real))
 
 
 def test_sorted_files_hold_the_sorted_visits(spark, tables):
@@ -74,7 +76,8 @@ def test_ranks_are_sorted_within_partitions(spark, tables):
     assert_matches_sql(found.drop("partition_no", "row_no"), "FROM web_ranks", tables)
     partitions = defaultdict(list)
     for row in found.orderBy("row_no").collect():
-        partitions[row.partition_no].append((row.page_rank is None, -(row.page_rank or 0), row.url is None, row.url or ""))
+        sort_key = row.page_rank is None, -(row.page_rank or 0), row.url is None, row.url or ""
+        partitions[row.partition_no].append(sort_key)
         assert row.row_no == len(partitions[row.partition_no])
     assert set(partitions) == set(range(8)) and all(keys == sorted(keys) for keys in partitions.values())
 
