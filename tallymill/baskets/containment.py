@@ -21,7 +21,7 @@ from tallymill.functions.itemsets import reaches_support
 from tallymill.operators.joins import lookup, salted_join
 from tallymill.plans.sizing import Sized, collect_if_small, rows_of
 from tallymill.plans.skew import hot_keys
-from tallymill.plans.snapshot import Snapshot, snapshots
+from tallymill.plans.snapshot import Snapshot, at_most, snapshots
 
 _SETS_PER_STEP = 512
 
@@ -86,10 +86,10 @@ def support_of_sets(basket_items: DataFrame, set_members: DataFrame, support: fl
     """``set_id, items, frequency, is_frequent`` for every set (``set_id, item``), even unseen ones."""
     sets, wanted = _sets_and_their_items(set_members)
     baskets = baskets_of(basket_items, wanted).withColumn("weight", F.expr("1L"))
-    counts = count_support(baskets, Sized(sets.df.select("items").distinct(), sets.n_bytes))
+    counts = count_support(baskets, at_most(sets.n_bytes, sets.df.select("items").distinct()))
     n_baskets = complete_rows(basket_items).agg(F.count_distinct("bid")).scalar()
     return (
-        lookup(sets.df, Sized(counts, sets.n_bytes), "items", "left")
+        lookup(sets.df, at_most(sets.n_bytes, counts), "items", "left")
         .selectExpr("set_id", "items", "coalesce(frequency, 0) AS frequency")
         .withColumn("is_frequent", reaches_support("frequency", n_baskets, support))
     )

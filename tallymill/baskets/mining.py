@@ -22,7 +22,7 @@ from tallymill.functions.itemsets import reaches_support
 from tallymill.operators.relational import union_all
 from tallymill.plans.concurrency import run_together
 from tallymill.plans.sizing import Sized
-from tallymill.plans.snapshot import Snapshot, narrowed
+from tallymill.plans.snapshot import Snapshot, at_most
 
 _SAMPLING_RISK = 1e-9
 _HASH_RANGE = 2**40
@@ -62,7 +62,7 @@ def mine_itemsets(
     max_size = max_size or math.inf
 
     # No more than (mean basket size / support) items have enough rows, whatever the catalogue.
-    popular = narrowed(scans, is_frequent)
+    popular = at_most(scans.n_bytes, scans.df.where(is_frequent))
     merged = baskets_of(rows, popular).groupBy("items")
     baskets = merged.agg(F.expr("min(bid) AS bid"), F.expr("count(*) AS weight"))
     if max_size > 2:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.graphs.graph import Graph
 from tallymill.operators.joins import lookup
 from tallymill.plans.sizing import Sized
-from tallymill.plans.snapshot import Snapshot, snapshots
+from tallymill.plans.snapshot import Snapshot, at_most, snapshots
 
 
 def find_communities(graph: Graph, min_gain: float = 0.02, max_levels: int = 20) -> DataFrame:
@@ -78,7 +78,7 @@ def _choose_merges(links: DataFrame, volumes: Sized, total: int) -> Sized | None
     target = """CASE WHEN second = group THEN least(group, partner)
                      WHEN third = partner THEN least(partner, second)
                      ELSE coalesce(second, partner) END AS target"""
-    return Sized(chains.selectExpr("group", target), choices.n_bytes)
+    return at_most(choices.n_bytes, chains.selectExpr("group", target))
 
 
 def _renamed(rows: DataFrame, column: str, merges: Sized, skewed_like: DataFrame | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def _move_vertices(graph: Graph, members: DataFrame, total: int) -> DataFrame:
         .groupBy("vertex", "group")
         .agg(F.expr("sum(weight) AS weight"), F.expr("any(is_own) AS is_own"))
     )
-    volumes = Sized(members.groupBy("group").agg(F.expr("sum(degree) AS volume")), graph.degrees.n_bytes)
+    volumes = at_most(graph.degrees.n_bytes, members.groupBy("group").agg(F.expr("sum(degree) AS volume")))
     offers = graph.attach(lookup(ties, volumes, "group", skewed_like=members), graph.degrees, "vertex")
     gain = f"weight - degree / {total} * (volume - if(is_own, degree, 0))"
     return offers.groupBy("vertex").agg(F.expr(f"max(struct({gain}, is_own, group)).group AS group"))

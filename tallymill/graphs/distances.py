@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.graphs.graph import Graph
 from tallymill.plans.iteration import iterate_delta
-from tallymill.plans.sizing import Sized
-from tallymill.plans.snapshot import Snapshot
+from tallymill.plans.snapshot import Snapshot, at_most
 
 _SHRINKAGE_BEFORE_PRUNING = 4
 
@@ -45,7 +44,7 @@ class _Search:
     def advance(self, reached: DataFrame, frontier: Snapshot) -> tuple[DataFrame, DataFrame]:
         self._n_unreached -= frontier.n_rows
         if self._n_unreached * _SHRINKAGE_BEFORE_PRUNING < self._n_unreached_when_pruned:
-            heads = Sized(reached.selectExpr("vertex AS neighbour"), self._graph.degrees.n_bytes)
+            heads = at_most(self._graph.degrees.n_bytes, reached.selectExpr("vertex AS neighbour"))
             self._arcs = Snapshot(self._graph.attach(self._arcs, heads, "neighbour", "left_anti")).df
             self._n_unreached_when_pruned = self._n_unreached
 

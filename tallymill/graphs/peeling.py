@@ -10,7 +10,7 @@ from tallymill.graphs.triangles import triangles
 from tallymill.operators.aggregates import first_per_group
 from tallymill.operators.joins import lookup
 from tallymill.plans.sizing import Sized
-from tallymill.plans.snapshot import Snapshot, narrowed
+from tallymill.plans.snapshot import Snapshot, at_most
 
 _CORNERS = ["a", "b", "c"]
 _EDGE = ["v1", "v2"]
@@ -23,7 +23,7 @@ def k_core(graph: Graph, k: int = 5) -> DataFrame:
     """
 
     def peeled(state: Sized) -> Snapshot:
-        leaving = narrowed(state, f"core_degree < {k}").select("vertex")
+        leaving = at_most(state.n_bytes, state.df.where(f"core_degree < {k}").select("vertex"))
         losses = graph.attach(graph.arcs, leaving, "vertex", "left_semi").selectExpr("neighbour", "NULL", "-1")
         remaining = (
             state.df.where(f"core_degree >= {k}")
@@ -36,8 +36,7 @@ def k_core(graph: Graph, k: int = 5) -> DataFrame:
     degrees = graph.degrees
     core = peeled(Sized(degrees.df.withColumn("core_degree", F.col("degree")), 2 * degrees.n_bytes))
     while core.metrics["n_leaving"]:
-        core, before = peeled(core), core
-        before.discard()
+        core = core.replaced_by(peeled(core))
     return core.df
 
 
@@ -63,12 +62,10 @@ def k_truss(graph: Graph, min_triangles: int = 2) -> DataFrame:
         touched = _sides(doomed.df.where("is_new")).select(_EDGE)
         earlier = doomed.df.selectExpr(*_CORNERS, "false").hint("rebalance")
         if not doomed.fits_broadcast:
-            listed, before = Snapshot(alive), listed
-            before.discard()
+            listed = listed.replaced_by(Snapshot(alive))
             alive, touched, earlier = listed.df, touched.distinct(), earlier.limit(0)
-        recounted = lookup(_sides(alive), Sized(touched, 3 * doomed.n_bytes), _EDGE, "left_semi")
-        doomed, before = Snapshot(with_weak_edge(recounted).union(earlier), n_new="count_if(is_new)"), doomed
-        before.discard()
+        recounted = lookup(_sides(alive), at_most(2 * doomed.n_bytes, touched), _EDGE, "left_semi")
+        doomed = doomed.replaced_by(Snapshot(with_weak_edge(recounted).union(earlier), n_new="count_if(is_new)"))
     alive = lookup(listed.df, doomed, _CORNERS, "left_anti")
     return _sides(alive).groupBy(_EDGE).agg(F.expr("count(*) AS n_triangles"))
 

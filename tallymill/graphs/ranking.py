@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.graphs.graph import Graph
 from tallymill.operators.joins import salted_join
 from tallymill.plans.limits import tile_size
-from tallymill.plans.snapshot import Snapshot, narrowed
+from tallymill.plans.snapshot import Snapshot, at_most
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -35,6 +35,7 @@ def vertex_ranks(graph: Graph, iterations: int = 10, damping: float = 0.85) -> D
 
 def _neighbour_lists(graph: Graph) -> DataFrame:
     size = tile_size(graph.edges.sparkSession)
-    arcs = graph.attach(graph.arcs, narrowed(graph.degrees, f"degree > {size}"), "vertex", "left")
+    busy = at_most(graph.degrees.n_bytes, graph.degrees.df.where(f"degree > {size}"))
+    arcs = graph.attach(graph.arcs, busy, "vertex", "left")
     tiles = arcs.groupBy("vertex", F.expr(f"pmod(hash(neighbour), ceil(degree / {size})) AS tile"))
     return Snapshot(tiles.agg(F.expr("collect_list(neighbour) AS neighbours")).drop("tile")).df

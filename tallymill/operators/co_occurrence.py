@@ -43,9 +43,9 @@ def meetings(
     may_be_large = largest_group is None or largest_group > tile_size(memberships.sparkSession)
     large = Snapshot(large_groups(memberships, group, n_second_tiles=second_if)) if may_be_large else None
     if large and large.n_rows:
-        marked = lookup(memberships, large, group, "left")
-        blocks = _whole_groups(marked.where("n_tiles IS NULL"), group, member, second_if)
-        blocks = blocks.union(_tile_grid(marked.where("n_second_tiles > 0"), group, member, second_if))
+        to_tile = Snapshot(lookup(memberships, large.where("n_second_tiles > 0"), group)).df
+        blocks = _whole_groups(lookup(memberships, large, group, "left_anti"), group, member, second_if)
+        blocks = blocks.union(_tile_grid(to_tile, group, member, second_if))
     else:
         blocks = _whole_groups(memberships, group, member, second_if)
     return (

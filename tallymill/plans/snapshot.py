@@ -45,15 +45,24 @@ class Snapshot(Sized):
         for scope in _scopes:
             scope.discard(self)
 
+    def replaced_by(self, successor: Snapshot) -> Snapshot:
+        """Discard this snapshot and return its successor, as the step of a loop."""
+        self.discard()
+        return successor
+
 
 def snapshots(*tables: DataFrame) -> list[Snapshot]:
     """Snapshots of independent DataFrames, computed at the same time."""
     return run_together(tables[0].sparkSession, *[partial(Snapshot, table) for table in tables])
 
 
-def narrowed(table: Sized, condition: str | Column) -> Sized:
-    """The rows that satisfy a condition, measured anew if the whole is too large to broadcast."""
-    return table.where(condition) if table.fits_broadcast else Snapshot(table.df.where(condition))
+def at_most(n_bytes: int, df: DataFrame) -> Sized:
+    """A table with a size bound that follows from a measured one.
+
+    If the bound is too loose to allow a broadcast, the table is computed and measured after all.
+    """
+    bounded = Sized(df, n_bytes)
+    return bounded if bounded.fits_broadcast else Snapshot(df)
 
 
 @contextmanager

@@ -59,9 +59,13 @@ class Store:
         """How many commits the store has had."""
         return max(self._folders, default=0)
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        return self._merged(name, self._folders)
+    def read(self, name: str, prefilter: str = "true") -> DataFrame:
+        """The current rows of a table.
+
+        ``prefilter`` is applied to the written rows before they are merged, so it can skip files.
+        If it holds for a row, it must also hold for every later row with that key.
+        """
+        return self._merged(name, self._paths(name), prefilter)
 
     @contextmanager
     def commit(self) -> Iterator[Write]:
@@ -74,16 +78,18 @@ class Store:
         yield lambda name, changes: write_table(changes, f"{folder}/{name}")
         if _is_compacted(number):
             for name in self._tables:
-                whole = self._merged(name, self._folders, pending=f"{folder}/{name}")
+                whole = self._merged(name, [*self._paths(name), f"{folder}/{name}"])
                 write_table(whole, f"{folder}/{name}.whole")
         create_marker(self._spark, f"{folder}/{_COMMIT_MARKER}")
         self._folders = {number: folder} if _is_compacted(number) else {**self._folders, number: folder}
 
-    def _merged(self, name: str, folders: Mapping[int, str], pending: str | None = None) -> DataFrame:
+    def _paths(self, name: str) -> list[str]:
+        return [f"{folder}/{name}{'.whole' if _is_compacted(n) else ''}" for n, folder in self._folders.items()]
+
+    def _merged(self, name: str, paths: list[str], prefilter: str = "true") -> DataFrame:
         table = self._tables[name]
-        paths = [f"{f}/{name}.whole" if _is_compacted(n) else f"{f}/{name}" for n, f in folders.items()]
-        paths = [path for path in [*paths, pending] if path and exists(self._spark, path)]
-        rows = self._spark.read.schema(f"{table.schema}, {DELETED} boolean").parquet(*paths)
+        paths = [path for path in paths if exists(self._spark, path)]
+        rows = self._spark.read.schema(f"{table.schema}, {DELETED} boolean").parquet(*paths).where(prefilter)
         columns = rows.columns[:-1]
         if not table.key or not paths:
             return rows.select(columns)

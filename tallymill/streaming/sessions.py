@@ -21,7 +21,7 @@ class HostSessions(StreamingJob):
 
     Spark's session windows cannot retract a session that a late line has superseded, short of
     emitting all sessions in every batch. So each batch is merged with the stored sessions of its
-    own hosts, and only what changed is written.
+    own hosts that reach up to its earliest line, and only what changed is written.
     """
 
     tables = {
@@ -39,9 +39,16 @@ class HostSessions(StreamingJob):
         return {"result": self._updating(requests, self._merge)}
 
     def _merge(self, requests: DataFrame, store: Store, write: Write) -> None:
-        new = Snapshot(bursts(requests, self.gap_seconds))
-        stored = lookup(store.read("result"), new.select("host"), "host", "left_semi")
-        spans = new.df.unionByName(stored.withColumn("stored_start", F.col("started_at")), allowMissingColumns=True)
+        new = Snapshot(bursts(requests, self.gap_seconds), earliest="min(unix_seconds(started_at))")
+        if new.n_rows:
+            is_in_reach = f"ended_at >= timestamp_seconds({new.metrics['earliest'] - self.gap_seconds})"
+            stored = lookup(store.read("result", is_in_reach), new.select("host"), "host", "left_semi")
+            write("result", self._changes(new.df, stored))
+        new.discard()
+
+    def _changes(self, new: DataFrame, stored: DataFrame) -> DataFrame:
+        """The sessions that new bursts are part of, and a deletion for each stored one they absorbed."""
+        spans = new.unionByName(stored.withColumn("stored_start", F.col("started_at")), allowMissingColumns=True)
         sessions = group_into_sessions(spans, self.gap_seconds).agg(
             F.expr("min(started_at) AS start"),
             F.expr("max(ended_at) AS ended_at"),
@@ -53,5 +60,4 @@ class HostSessions(StreamingJob):
             "started_at", F.expr("explode(array_union(array(start), stored_starts))")
         )
         is_superseded = f"started_at != start AS {DELETED}"
-        write("result", changes.selectExpr("host", "started_at", "ended_at", "requests", is_superseded))
-        new.discard()
+        return changes.selectExpr("host", "started_at", "ended_at", "requests", is_superseded)

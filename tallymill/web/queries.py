@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.rendering import render_record
 from tallymill.operators import partitioning
 from tallymill.operators.aggregates import aggregate
 from tallymill.operators.joins import anti_join, join_pairs, semi_join
@@ -15,7 +16,7 @@ from tallymill.plans.sizing import measure
 from tallymill.sources.delimited import read_delimited, write_delimited
 from tallymill.sources.layouts import with_file_positions, write_buckets, write_sorted
 from tallymill.sources.tables import read_table, write_table
-from tallymill.sources.text import read_lines, write_records
+from tallymill.sources.text import write_records
 from tallymill.text.inverted_index import InvertedIndex
 from tallymill.web import pages, ranks, searches, traffic, visitors
 from tallymill.web.schemas import DOCUMENTS, RANKS, VISITS
@@ -160,12 +161,12 @@ def url_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export each rank with each visit of its page as nested tuple text, and return the lines."""
+    """Export each rank with each visit of its page as nested tuple text, and return that text."""
     pairs = join_pairs(measure(_ranks(spark, data_dir)), _visits(spark, data_dir), "url", "url")
-    output = scratch_path(spark, "rank-visit-pairs")
-    visit = F.struct("second.source_ip", "second.visit_date", "second.duration_s")
-    write_records(pairs.withColumn("second", visit), output)
-    return read_lines(spark, output).selectExpr("line AS rendered")
+    pairs = pairs.withColumn("second", F.struct("second.source_ip", "second.visit_date", "second.duration_s"))
+    write_records(pairs, scratch_path(spark, "rank-visit-pairs"))
+    # Tuple text has no escapes, so a value with a line break could not be read back from the files.
+    return pairs.select(render_record(pairs).alias("rendered"))
 
 
 def reimported_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,7 @@ from tallymill.callbacks.records import Record
 from tallymill.operators.aggregates import aggregate
 from tallymill.operators.co_occurrence import large_groups
 from tallymill.operators.joins import join_pairs, lookup
-from tallymill.plans.sizing import Sized
-from tallymill.plans.snapshot import Snapshot
+from tallymill.plans.snapshot import Snapshot, at_most
 
 _SCORES = (
     "url string, "
@@ -28,9 +27,8 @@ def match_searches(visits: DataFrame, documents: DataFrame) -> DataFrame:
     bundle instead of once per visit.
     """
     searched = visits.where("url IS NOT NULL AND search_word != ''")
-    terms = aggregate(searched, ["url", F.lower("search_word").alias("term")], n_visits=F.count("*"))
-    terms = Snapshot(terms)
-    busy_pages = Sized(large_groups(terms.df, "url"), terms.n_bytes)
+    terms = Snapshot(aggregate(searched, ["url", F.lower("search_word").alias("term")], n_visits=F.count("*")))
+    busy_pages = at_most(terms.n_bytes, large_groups(terms.df, "url"))
     bundles = aggregate(
         lookup(terms.df, busy_pages, "url", "left"),
         ["url", F.expr("pmod(hash(term), n_tiles) AS bundle")],
