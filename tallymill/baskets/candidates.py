@@ -30,6 +30,7 @@ class Level(Snapshot):
             n_unions="sum(pow(2, family_size) / family_size)",
             widest=f"max({row_bytes(frequent.schema)})",
         )
+        self.size = size
         self._growing = self.df.where(f"size(items) = {size}")
         self.df = self.df.drop("family_size")
         self.has_candidates = self.metrics["largest_family"] > 1

@@ -8,11 +8,11 @@ Once few candidates are left, all remaining levels share one scan.
 
 from __future__ import annotations
 
-import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.baskets.candidates import Level, with_each_item_left_out
@@ -71,17 +71,7 @@ def mine_itemsets(
     smallest = _count_singles_and_pairs(baskets, with_pairs=max_size > 1)
     if count_repeated_items:
         smallest = smallest.where("size(items) = 2").union(popular.df.selectExpr("array(item)", "frequency"))
-    found: list[Sized] = [Level(smallest.where(is_frequent), 2)]
-    for size in itertools.count(3):
-        level = found[-1]
-        if size > max_size or not level.has_candidates:
-            break
-        long_enough = baskets.where(f"size(items) >= {size}")
-        if size == max_size or level.has_few_descendants:
-            candidates = level.candidates() if size == max_size else level.descendants(max_size)
-            found.append(Snapshot(count_support(long_enough, candidates).where(is_frequent)))
-            break
-        found.append(Level(count_support(long_enough, level.candidates()).where(is_frequent), size))
+    found = list(_grow(Level(smallest.where(is_frequent), 2), baskets, is_frequent, max_size))
     return Itemsets(union_all(*[part.df for part in found]), sum(part.n_bytes for part in found), n_baskets)
 
 
@@ -119,8 +109,29 @@ def closed_itemsets(itemsets: Itemsets) -> DataFrame:
 
 
 def _count_singles_and_pairs(baskets: DataFrame, with_pairs: bool) -> DataFrame:
-    """Count what the reduced baskets hold, since any two frequent items would be a candidate."""
+    """Count what the reduced baskets hold, since any two frequent items would be a candidate.
+
+    A basket has at most as many items as are frequent, and pairs are summed before the shuffle.
+    """
     firsts = baskets.selectExpr("weight", "items", "explode(items) AS first")
     seconds = firsts.withColumn("second", F.explode("items") if with_pairs else F.col("first"))
     counts = seconds.where("first <= second").groupBy("first", "second").agg(F.expr("sum(weight) AS frequency"))
     return counts.selectExpr("array_distinct(array(first, second)) AS items", "frequency")
+
+
+def _grow(level: Level, baskets: DataFrame, is_frequent: Column, max_size: float) -> Iterator[Sized]:
+    """The level's sets and all larger frequent ones, in one table per scan of the baskets."""
+
+    def frequent(candidates: Sized) -> DataFrame:
+        return count_support(baskets.where(f"size(items) > {level.size}"), candidates).where(is_frequent)
+
+    yield level
+    while level.has_candidates and level.size < max_size:
+        if level.size + 1 == max_size:
+            yield Snapshot(frequent(level.candidates()))
+            return
+        if level.has_few_descendants:
+            yield Snapshot(frequent(level.descendants(max_size)))
+            return
+        level = Level(frequent(level.candidates()), level.size + 1)
+        yield level

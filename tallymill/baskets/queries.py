@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.baskets import containment, grouping, mining, neighbours, rules
+from tallymill.baskets import containment, grouping, mining, neighbours, report, rules
 from tallymill.baskets.candidates import join_candidates, prune_candidates
 from tallymill.baskets.missing_item import MissingItemModel
 from tallymill.baskets.segments import SegmentModel
@@ -27,6 +27,16 @@ def _with_text(itemsets: DataFrame) -> DataFrame:
     return itemsets.withColumns({"itemset": render_list("items"), "set_size": F.size("items")})
 
 
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of items in 5% of the baskets; single items count every scan."""
+    return report.itemset_report(mining.mine_itemsets(_items(spark, data_dir), count_repeated_items=True))
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each set in 5% of the baskets, how surely its other items lead to its largest."""
+    return report.rule_report(mining.mine_itemsets(_items(spark, data_dir), count_repeated_items=True))
+
+
 def basket_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One item list per basket."""
     return grouping.list_baskets(_items(spark, data_dir))

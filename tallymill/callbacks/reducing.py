@@ -15,7 +15,6 @@ from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymill.callbacks.mapping import PartitionFunction, Schema, map_partitions

@@ -39,25 +39,8 @@ def candidate_links(graph: Graph, min_resource: float = 1 / 16) -> DataFrame:
     """
     arcs = graph.attach(graph.arcs, graph.degrees.select("vertex AS neighbour", "degree"), "neighbour")
     arcs = arcs.selectExpr("vertex", "struct(degree, neighbour) AS via")
-    to_hubs = arcs.where(F.col("via.degree") > _MAX_SKIPPED / min_resource)
-    skips = first_per_group(to_hubs, "vertex", _MAX_SKIPPED, F.desc("via")).groupBy("vertex")
-    skips = skips.agg(F.expr("collect_list(via) AS skipped"))
-    vertices = graph.degrees.df.join(skips, "vertex", "left")
-    vertices = Snapshot(vertices.withColumn("skipped", F.expr("coalesce(skipped, array())")))
-
-    members = graph.attach(arcs, vertices.select("vertex", "skipped"), "vertex").selectExpr(
-        "via", "struct(array_contains(skipped, via) AS skips, vertex) AS member"
-    )
-    largest = graph.degrees.metrics["max_degree"]
-    pairs = (
-        meetings(members, "via", "member", second_if="NOT member.skips", largest_group=largest)
-        .where("first > second")
-        .groupBy(
-            F.expr("least(first.vertex, second.vertex) AS v1"), F.expr("greatest(first.vertex, second.vertex) AS v2")
-        )
-        .agg(F.expr("count(*) AS shared"), F.expr(f"sum({_UNITS} DIV via.degree) AS units"))
-        .join(graph.edges, ["v1", "v2"], "left_anti")
-    )
+    vertices = _with_skipped(graph, arcs.where(F.col("via.degree") > _MAX_SKIPPED / min_resource))
+    pairs = _pairs_without_skipped(graph, arcs, vertices).where("shared >= 2 OR both_skip_some")
     for end in "12":
         columns = f"vertex AS v{end}", f"degree AS degree{end}", f"skipped AS skipped{end}"
         pairs = graph.attach(pairs, vertices.select(*columns), f"v{end}")
@@ -72,6 +55,37 @@ def candidate_links(graph: Graph, min_resource: float = 1 / 16) -> DataFrame:
             f"aggregate(both, units, (total, via) -> total + {_UNITS} DIV via.degree) / {_UNITS} AS resource",
         )
         .where((F.col("shared") >= 2) & (F.col("resource") >= min_resource))
+        .join(graph.edges, ["v1", "v2"], "left_anti")
+    )
+
+
+def _with_skipped(graph: Graph, arcs_to_hubs: DataFrame) -> Snapshot:
+    """``vertex, degree, skipped``."""
+    busiest = first_per_group(arcs_to_hubs, "vertex", _MAX_SKIPPED, F.desc("via"))
+    skips = busiest.groupBy("vertex").agg(F.expr("collect_list(via) AS skipped"))
+    vertices = graph.degrees.df.join(skips, "vertex", "left")
+    return Snapshot(vertices.withColumn("skipped", F.expr("coalesce(skipped, array())")))
+
+
+def _pairs_without_skipped(graph: Graph, arcs: DataFrame, vertices: Snapshot) -> DataFrame:
+    """Count, per pair, the shared neighbours that at least one of the two does not skip."""
+    members = graph.attach(arcs, vertices.select("vertex", "skipped"), "vertex").selectExpr(
+        "via.neighbour",
+        """struct(
+            vertex, via.degree, array_contains(skipped, via) AS skips, size(skipped) > 0 AS skips_some
+        ) AS member""",
+    )
+    largest = graph.degrees.metrics["max_degree"]
+    ends = "first.vertex, second.vertex"
+    return (
+        meetings(members, "neighbour", "member", second_if="NOT member.skips", largest_group=largest)
+        .where("first.skips OR first.vertex < second.vertex")
+        .groupBy(F.expr(f"least({ends}) AS v1"), F.expr(f"greatest({ends}) AS v2"))
+        .agg(
+            F.expr("count(*) AS shared"),
+            F.expr(f"sum({_UNITS} DIV first.degree) AS units"),
+            F.expr("any(first.skips_some AND second.skips_some) AS both_skip_some"),
+        )
     )
 
 

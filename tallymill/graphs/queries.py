@@ -21,6 +21,11 @@ def _graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph.from_edge_list(_edge_list(spark, data_dir))
 
 
+def all_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every triangle once."""
+    return triangles.triangles(_graph(spark, data_dir))
+
+
 def edge_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge once, with the degrees of its ends."""
     return _graph(spark, data_dir).edges_with_degrees()

@@ -23,6 +23,6 @@ def load_requests(lines: DataFrame, table_path: str, quarantine_path: str) -> Ou
     table, n_rejected = run_together(
         lines.sparkSession,
         lambda: write_table(requests, table_path, partition_by=["day"], overwrite=True),
-        lambda: write_quarantine(parsed.rejected, quarantine_path),
+        lambda: write_quarantine(parsed.rejected, quarantine_path, overwrite=True),
     )
     return Outcome(table, n_rejected)

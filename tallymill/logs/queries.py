@@ -11,6 +11,7 @@ from tallymill.logs import estimates, sessions, targets
 from tallymill.logs.checksum import checksum
 from tallymill.logs.loading import load_requests
 from tallymill.logs.parsing import parse_requests
+from tallymill.logs.url_counts import count_urls
 from tallymill.operators import ordering
 from tallymill.operators.partitioning import use_all_cores
 from tallymill.plans.scratch import scratch_path
@@ -26,6 +27,11 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_requests(use_all_cores(_lines(spark, data_dir)), carry=["line_id"]).accepted
 
 
+def url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per URL."""
+    return count_urls(_lines(spark, data_dir))
+
+
 def loaded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log into a typed table by day, and return that table."""
     folder = scratch_path(spark, "requests")

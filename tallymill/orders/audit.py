@@ -11,30 +11,29 @@ from pyspark.sql import functions as F
 from tallymill.operators.aggregates import aggregate
 from tallymill.operators.joins import lookup
 from tallymill.operators.relational import union_all
-from tallymill.orders.exports import CUSTOMERS, EXPORT, LINE_ITEMS, NATIONS, ORDERS
+from tallymill.orders.exports import CUSTOMERS, LINE_ITEMS, NATIONS, ORDERS, Export
 from tallymill.plans.sizing import measure
 from tallymill.plans.snapshot import Snapshot, snapshots
-from tallymill.sources.delimited import parse_lines
 from tallymill.sources.quarantine import REASON
 from tallymill.sources.tables import write_table
 
 
 @dataclass(frozen=True)
-class _Export:
-    schema: str
+class _Keys:
+    export: Export
     key: str
     subkey: str = "0L"
     parent_table: str | None = None
     parent_key: str = "NULL"
 
 
-_EXPORTS = {
-    "nation_tbl": _Export(NATIONS, "nationkey"),
-    "customer_tbl": _Export(CUSTOMERS, "custkey", parent_table="nation_tbl", parent_key="nationkey"),
-    "orders_tbl": _Export(ORDERS, "orderkey", parent_table="customer_tbl", parent_key="custkey"),
-    "lineitem_tbl": _Export(LINE_ITEMS, "orderkey", "linenumber", "orders_tbl", "orderkey"),
-}
-TABLE_NAMES = tuple(_EXPORTS)
+_KEYS = (
+    _Keys(NATIONS, "nationkey"),
+    _Keys(CUSTOMERS, "custkey", parent_table=NATIONS.name, parent_key="nationkey"),
+    _Keys(ORDERS, "orderkey", parent_table=CUSTOMERS.name, parent_key="custkey"),
+    _Keys(LINE_ITEMS, "orderkey", "linenumber", parent_table=ORDERS.name, parent_key="orderkey"),
+)
+TABLE_NAMES = tuple(keys.export.name for keys in _KEYS)
 
 
 def judge_lines(exports: Mapping[str, DataFrame]) -> DataFrame:
@@ -43,15 +42,15 @@ def judge_lines(exports: Mapping[str, DataFrame]) -> DataFrame:
     The verdict is the first that applies of "field_count", "bad_value", "repeated_key" (an earlier
     sound line has the key), "orphan" (no sound line of the parent table has the parent key), "ok".
     """
-    lines = Snapshot(union_all(*[_keys(name, exports[name]) for name in TABLE_NAMES])).df
+    lines = Snapshot(union_all(*[_keys_of_lines(keys, exports[keys.export.name]) for keys in _KEYS])).df
     sound = lines.where("reason IS NULL")
-    key, reference = ["table_name", "key", "subkey"], ["parent_table", "parent_key"]
-    is_parent = F.col("table_name").isin([e.parent_table for e in _EXPORTS.values() if e.parent_table])
+    key, parent = ["table_name", "key", "subkey"], ["parent_table", "parent_key"]
+    is_parent = F.col("table_name").isin([keys.parent_table for keys in _KEYS if keys.parent_table])
     repeated, parents = snapshots(
         aggregate(sound, key, first_line_id=F.min("line_id"), n_lines=F.count("*")).where("n_lines > 1"),
-        sound.where(is_parent).select("table_name", "key", F.lit(True)).toDF(*reference, "has_parent").distinct(),
+        sound.where(is_parent).select("table_name", "key", F.lit(True)).toDF(*parent, "has_parent").distinct(),
     )
-    judged = lookup(lookup(lines, repeated, key, "left"), parents, reference, "left", skewed_like=lines)
+    judged = lookup(lookup(lines, repeated, key, "left"), parents, parent, "left", skewed_like=lines)
     return judged.selectExpr(
         "table_name",
         "line_id",
@@ -74,15 +73,14 @@ def audit_exports(exports: Mapping[str, DataFrame], findings_path: str) -> DataF
     return aggregate(verdicts, ["table_name", "verdict"], n_lines=F.count("*"), first_line_id=F.min("line_id"))
 
 
-def _keys(name: str, lines: DataFrame) -> DataFrame:
-    export = _EXPORTS[name]
-    parsed = parse_lines(lines, export.schema, EXPORT, carry=["line_id"])
+def _keys_of_lines(keys: _Keys, lines: DataFrame) -> DataFrame:
+    parsed = keys.export.parse(lines, carry=["line_id"])
     return parsed.checked.select(*parsed.fields, REASON).select(
-        F.lit(name).alias("table_name"),
+        F.lit(keys.export.name).alias("table_name"),
         "line_id",
         F.col(REASON).alias("reason"),
-        F.expr(f"{export.key} AS key"),
-        F.expr(f"{export.subkey} AS subkey"),
-        F.lit(export.parent_table).cast("string").alias("parent_table"),
-        F.expr(f"bigint({export.parent_key}) AS parent_key"),
+        F.expr(f"{keys.key} AS key"),
+        F.expr(f"{keys.subkey} AS subkey"),
+        F.lit(keys.parent_table).cast("string").alias("parent_table"),
+        F.expr(f"bigint({keys.parent_key}) AS parent_key"),
     )

@@ -2,30 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.concurrency import run_together
-from tallymill.sources.delimited import Dialect, parse_lines
-from tallymill.sources.quarantine import Outcome, write_quarantine
+from tallymill.sources.delimited import Dialect, parse_lines, read_delimited
+from tallymill.sources.quarantine import Outcome, Parsed, write_quarantine
 from tallymill.sources.tables import write_table
 
-EXPORT = Dialect("|", escaped=False, terminated=True, null_text=None, max_integer_digits=18)
+EXPORT_DIALECT = Dialect("|", escaped=False, terminated=True, null_text=None, max_integer_digits=18)
+
+
+@dataclass(frozen=True)
+class Export:
+    """The layout of an export, and which of its fields a job checks and keeps; by default all."""
+
+    name: str
+    schema: str
+    fields: str | Sequence[str] | None = None
+
+    def only(self, fields: str | Sequence[str]) -> Export:
+        """The export narrowed to the fields with the given names, or to those that a mask selects."""
+        return replace(self, fields=fields)
+
+    def read(self, spark: SparkSession, path: str) -> Parsed:
+        """Parse files."""
+        return read_delimited(spark, path, self.schema, EXPORT_DIALECT, self.fields)
+
+    def parse(self, lines: DataFrame, carry: Sequence[str] = ()) -> Parsed:
+        """Parse a table or stream of lines."""
+        return parse_lines(lines, self.schema, EXPORT_DIALECT, self.fields, carry)
+
 
 # The fields of the four exports, in the order of the TPC-H tables.
-NATIONS = "nationkey bigint, name string, regionkey bigint, remark string"
-CUSTOMERS = (
+NATIONS = Export("nation_tbl", "nationkey bigint, name string, regionkey bigint, remark string")
+CUSTOMERS = Export(
+    "customer_tbl",
     "custkey bigint, name string, address string, nationkey bigint, phone string, "
-    "acctbal decimal(14,2), mktsegment string, remark string"
+    "acctbal decimal(14,2), mktsegment string, remark string",
 )
-ORDERS = (
+ORDERS = Export(
+    "orders_tbl",
     "orderkey bigint, custkey bigint, orderstatus string, totalprice decimal(14,2), orderdate date, "
-    "orderpriority string, clerk string, shippriority bigint, remark string"
+    "orderpriority string, clerk string, shippriority bigint, remark string",
 )
-LINE_ITEMS = (
+LINE_ITEMS = Export(
+    "lineitem_tbl",
     "orderkey bigint, partkey bigint, suppkey bigint, linenumber bigint, quantity bigint, "
     "extendedprice decimal(14,2), discount decimal(14,2), tax decimal(14,2), "
     "returnflag string, linestatus string, shipdate date, commitdate date, receiptdate date, "
-    "shipinstruct string, shipmode string, remark string"
+    "shipinstruct string, shipmode string, remark string",
 )
 
 
@@ -33,8 +61,8 @@ def load_export(
     lines: DataFrame,
     table_path: str,
     quarantine_path: str,
-    schema: str = LINE_ITEMS,
-    dialect: Dialect = EXPORT,
+    schema: str = LINE_ITEMS.schema,
+    dialect: Dialect = EXPORT_DIALECT,
     *,
     strict: bool = False,
 ) -> Outcome:
@@ -48,6 +76,6 @@ def load_export(
     table, n_rejected = run_together(
         lines.sparkSession,
         lambda: write_table(rows, table_path, overwrite=True),
-        lambda: write_quarantine(parsed.rejected, quarantine_path),
+        lambda: write_quarantine(parsed.rejected, quarantine_path, overwrite=True),
     )
     return Outcome(table, n_rejected)

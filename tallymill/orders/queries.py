@@ -9,18 +9,33 @@ from tallymill.baskets.rules import prefix_rules
 from tallymill.functions.rendering import render_list
 from tallymill.operators.joins import join_pairs, project_pairs
 from tallymill.operators.relational import project
-from tallymill.orders import affinities, audit, supply
-from tallymill.orders.exports import CUSTOMERS, EXPORT, LINE_ITEMS, NATIONS, ORDERS, load_export
+from tallymill.orders import affinities, audit, revenue, supply
+from tallymill.orders.exports import CUSTOMERS, LINE_ITEMS, NATIONS, ORDERS, Export, load_export
 from tallymill.plans.scratch import scratch_path
 from tallymill.plans.sizing import measure
 from tallymill.plans.snapshot import Snapshot, snapshots
-from tallymill.sources.delimited import parse_lines
 from tallymill.sources.line_tables import LINE_TABLE
 from tallymill.sources.tables import read_table
 
 
-def _sound(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return parse_lines(read_table(spark, data_dir, name, LINE_TABLE), schema, EXPORT).accepted
+def _sound(spark: SparkSession, data_dir: str, *exports: Export) -> list[DataFrame]:
+    return [export.parse(read_table(spark, data_dir, export.name, LINE_TABLE)).accepted for export in exports]
+
+
+def order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of each finished order from lines shipped in 1996, after New Year's Day."""
+    tables = _sound(spark, data_dir, *revenue.ORDER_REVENUE_INPUTS)
+    return revenue.order_revenue(*tables, "F", "1996-01-01", "1996-12-31")
+
+
+def shipping_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of each automobile order that was still unshipped on 1995-03-12."""
+    return revenue.shipping_priority(*_sound(spark, data_dir, *revenue.SHIPPING_PRIORITY_INPUTS))
+
+
+def returned_item_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that each customer's returns have cost."""
+    return revenue.returned_item_revenue(*_sound(spark, data_dir, *revenue.RETURNED_ITEM_INPUTS))
 
 
 def loaded_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,19 +53,16 @@ def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_with_nation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound customer line with the name of its nation."""
-    customers = project(_sound(spark, data_dir, "customer_tbl", CUSTOMERS), 0, 1, 6, 3)
-    nations = project(_sound(spark, data_dir, "nation_tbl", NATIONS), 0, 1)
-    pairs = join_pairs(customers, measure(nations), "nationkey", "nationkey")
+    customers, nations = _sound(spark, data_dir, CUSTOMERS, NATIONS)
+    pairs = join_pairs(project(customers, 0, 1, 6, 3), measure(project(nations, 0, 1)), "nationkey", "nationkey")
     return pairs.selectExpr("first.*", "second.name AS nation_name")
 
 
 def lines_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound line item with the customer and date of its order."""
-    line_items, orders = snapshots(
-        _sound(spark, data_dir, "lineitem_tbl", LINE_ITEMS).select("orderkey", "linenumber", "shipdate"),
-        _sound(spark, data_dir, "orders_tbl", ORDERS).select("orderkey", "custkey", "orderdate"),
-    )
-    pairs = join_pairs(line_items, orders, "orderkey", "orderkey")
+    line_items, orders = _sound(spark, data_dir, LINE_ITEMS, ORDERS)
+    sides = line_items.select("orderkey", "linenumber", "shipdate"), orders.select("orderkey", "custkey", "orderdate")
+    pairs = join_pairs(*snapshots(*sides), "orderkey", "orderkey")
     return project_pairs(pairs, ("second", "custkey"), "first", ("second", "orderdate"))
 
 

@@ -9,6 +9,7 @@ The ``run_`` functions read files, keep bad lines in ``OUTPUT_rejected`` and ret
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,16 +19,32 @@ from tallymill.functions.dates import in_date_range, require_date
 from tallymill.functions.money import discounted_price
 from tallymill.operators.joins import lookup
 from tallymill.operators.relational import count_repeats
-from tallymill.orders.exports import CUSTOMERS, EXPORT, LINE_ITEMS, NATIONS, ORDERS
+from tallymill.orders.exports import CUSTOMERS, LINE_ITEMS, NATIONS, ORDERS, Export
 from tallymill.plans.sizing import measure
 from tallymill.plans.snapshot import snapshots
-from tallymill.sources.delimited import Dialect, read_delimited, write_delimited
-from tallymill.sources.filesystem import require_absent
-from tallymill.sources.quarantine import run_on_accepted
+from tallymill.sources.delimited import Dialect, write_delimited
+from tallymill.sources.quarantine import Parsed, run_on_accepted
 from tallymill.sources.text import write_records
 
 REPORT = Dialect("|", escaped=False, null_text=None)
 
+# What each report reads. Other fields go unchecked, so a flaw in them does not reject a line.
+ORDER_REVENUE_INPUTS = (
+    ORDERS.only("101000000"),  # orderkey, orderstatus
+    LINE_ITEMS.only("1000010000100000"),  # orderkey, extendedprice, shipdate
+)
+SHIPPING_PRIORITY_INPUTS = (
+    CUSTOMERS.only(["custkey", "mktsegment"]),
+    ORDERS.only(["orderkey", "custkey", "orderdate", "shippriority"]),
+    LINE_ITEMS.only(["orderkey", "extendedprice", "discount", "shipdate"]),
+)
+RETURNED_ITEM_INPUTS = (
+    CUSTOMERS.only(["custkey", "name", "address", "nationkey", "acctbal"]),
+    ORDERS.only(["orderkey", "custkey", "orderdate"]),
+    LINE_ITEMS.only(["orderkey", "extendedprice", "discount", "returnflag"]),
+    NATIONS.only(["nationkey", "name"]),
+)
+
 
 def order_revenue(
     orders: DataFrame,
@@ -98,18 +115,12 @@ def run_order_revenue(
     if not all([orders_path, line_items_path, status, output]):
         raise ValueError("Both input paths, the status and the output path are required.")
     after, through = require_date(shipped_after), require_date(shipped_through)
-    require_absent(spark, output)
 
-    def report(orders: DataFrame, line_items: DataFrame) -> None:
-        write_records(order_revenue(orders, line_items, status, after, through), output, separator=",")
+    def report(*tables: DataFrame) -> None:
+        write_records(order_revenue(*tables, status, after, through), output, separator=",")
 
-    # The masks keep orderkey and orderstatus; and orderkey, extendedprice and shipdate.
-    return run_on_accepted(
-        report,
-        f"{output}_rejected",
-        orders=read_delimited(spark, orders_path, ORDERS, EXPORT, "101000000"),
-        line_items=read_delimited(spark, line_items_path, LINE_ITEMS, EXPORT, "1000010000100000"),
-    )
+    inputs = _read(spark, ORDER_REVENUE_INPUTS, orders_path, line_items_path)
+    return run_on_accepted(report, inputs, output, overwrite=False)
 
 
 def run_shipping_priority(
@@ -127,19 +138,11 @@ def run_shipping_priority(
     """
     cutoff = require_date(day)
 
-    def report(customers: DataFrame, orders: DataFrame, line_items: DataFrame) -> None:
-        rows = shipping_priority(customers, orders, line_items, segment, cutoff)
-        write_delimited(rows, output, REPORT, overwrite=True)
-
-    order_fields = ["orderkey", "custkey", "orderdate", "shippriority"]
-    item_fields = ["orderkey", "extendedprice", "discount", "shipdate"]
-    return run_on_accepted(
-        report,
-        f"{output}_rejected",
-        customers=read_delimited(spark, customers_path, CUSTOMERS, EXPORT, ["custkey", "mktsegment"]),
-        orders=read_delimited(spark, orders_path, ORDERS, EXPORT, order_fields),
-        line_items=read_delimited(spark, line_items_path, LINE_ITEMS, EXPORT, item_fields),
-    )
+    def report(*tables: DataFrame) -> None:
+        write_delimited(shipping_priority(*tables, segment, cutoff), output, REPORT, overwrite=True)
+
+    inputs = _read(spark, SHIPPING_PRIORITY_INPUTS, customers_path, orders_path, line_items_path)
+    return run_on_accepted(report, inputs, output, overwrite=True)
 
 
 def run_returned_item_revenue(
@@ -157,20 +160,15 @@ def run_returned_item_revenue(
     """
     cutoff = require_date(ordered_after)
 
-    def report(customers: DataFrame, orders: DataFrame, line_items: DataFrame, nations: DataFrame) -> None:
-        rows = returned_item_revenue(customers, orders, line_items, nations, cutoff)
-        write_delimited(rows, output, REPORT, overwrite=True)
-
-    customer_fields = ["custkey", "name", "address", "nationkey", "acctbal"]
-    item_fields = ["orderkey", "extendedprice", "discount", "returnflag"]
-    return run_on_accepted(
-        report,
-        f"{output}_rejected",
-        customers=read_delimited(spark, customers_path, CUSTOMERS, EXPORT, customer_fields),
-        orders=read_delimited(spark, orders_path, ORDERS, EXPORT, ["orderkey", "custkey", "orderdate"]),
-        line_items=read_delimited(spark, line_items_path, LINE_ITEMS, EXPORT, item_fields),
-        nations=read_delimited(spark, nations_path, NATIONS, EXPORT, ["nationkey", "name"]),
-    )
+    def report(*tables: DataFrame) -> None:
+        write_delimited(returned_item_revenue(*tables, cutoff), output, REPORT, overwrite=True)
+
+    inputs = _read(spark, RETURNED_ITEM_INPUTS, customers_path, orders_path, line_items_path, nations_path)
+    return run_on_accepted(report, inputs, output, overwrite=True)
+
+
+def _read(spark: SparkSession, exports: Sequence[Export], *paths: str) -> dict[str, Parsed]:
+    return {export.name: export.read(spark, path) for export, path in zip(exports, paths, strict=True)}
 
 
 def _per_order(line_items: DataFrame, amount: Column) -> DataFrame:

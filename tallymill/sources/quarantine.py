@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import quoted
 from tallymill.plans.concurrency import run_together
 from tallymill.plans.snapshot import Snapshot
+from tallymill.sources.filesystem import require_absent
 from tallymill.sources.tables import writer
 
 REASON = "_reason"
@@ -77,7 +78,7 @@ class Outcome:
     n_rejected: int
 
 
-def write_quarantine(rejected: DataFrame, path: str, *, overwrite: bool = True) -> int:
+def write_quarantine(rejected: DataFrame, path: str, *, overwrite: bool = False) -> int:
     """Write rejected lines as a Parquet table; log and return their number."""
     observation = Observation()
     writer(rejected.observe(observation, F.expr("count(*) AS n_lines")), path, overwrite).parquet(path)
@@ -92,16 +93,20 @@ def all_rejected(inputs: dict[str, Parsed]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def run_on_accepted(job: Callable[..., None], quarantine_path: str, **inputs: Parsed) -> int:
-    """Parse each input once, call ``job`` with the accepted rows by name, and quarantine the rest.
+def run_on_accepted(job: Callable[..., None], inputs: dict[str, Parsed], output: str, *, overwrite: bool) -> int:
+    """Parse each input once, call ``job`` with the accepted rows of each, and quarantine the rest.
 
-    Returns the number of rejected lines.
+    The quarantine is ``OUTPUT_rejected``. Returns the number of rejected lines.
     """
     spark = next(iter(inputs.values())).checked.sparkSession
+    quarantine = f"{output.rstrip('/')}_rejected"
+    if not overwrite:
+        require_absent(spark, output)
+        require_absent(spark, quarantine)
     staged = dict(zip(inputs, run_together(spark, *[parsed.staged for parsed in inputs.values()])))
     _, n_rejected = run_together(
         spark,
-        lambda: job(**{name: parsed.accepted for name, parsed in staged.items()}),
-        lambda: write_quarantine(all_rejected(staged), quarantine_path),
+        lambda: job(*[parsed.accepted for parsed in staged.values()]),
+        lambda: write_quarantine(all_rejected(staged), quarantine, overwrite=overwrite),
     )
     return n_rejected

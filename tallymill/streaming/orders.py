@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.functions.dates import in_date_range
-from tallymill.orders.exports import EXPORT, LINE_ITEMS, ORDERS
-from tallymill.sources.delimited import parse_lines
+from tallymill.orders.revenue import ORDER_REVENUE_INPUTS
 from tallymill.sources.quarantine import all_rejected
 from tallymill.sources.store import Table
 from tallymill.streaming.job import StreamingJob
@@ -34,8 +33,8 @@ class OrderRevenue(StreamingJob):
         self._is_shipped = in_date_range("shipdate", shipped_after, shipped_through)
 
     def sinks(self, order_lines: DataFrame, item_lines: DataFrame) -> Mapping[str, DataStreamWriter]:
-        orders = parse_lines(order_lines, ORDERS, EXPORT, ["orderkey", "orderstatus"])
-        items = parse_lines(item_lines, LINE_ITEMS, EXPORT, ["orderkey", "extendedprice", "shipdate"])
+        inputs = {e.name: e.parse(lines) for e, lines in zip(ORDER_REVENUE_INPUTS, (order_lines, item_lines))}
+        orders, items = inputs.values()
         events = orders.accepted.where(self._has_status).unionByName(
             items.accepted.where(self._is_shipped), allowMissingColumns=True
         )
@@ -43,11 +42,8 @@ class OrderRevenue(StreamingJob):
             F.expr("count(orderstatus) * count(extendedprice) AS pairs"),
             F.expr("double(count(orderstatus) * sum(extendedprice)) AS revenue"),
         )
-        rejected = all_rejected({"orders": orders, "line_items": items})
-        return {
-            "result": self._upserting(totals.where("pairs > 0")),
-            "rejected": self._appending(rejected.observe("rejected", F.expr("count(*) AS n_lines")), "rejected"),
-        }
+        rejected = all_rejected(inputs).observe("rejected", F.expr("count(*) AS n_lines"))
+        return {"result": self._upserting(totals.where("pairs > 0")), "rejected": self._appending(rejected, "rejected")}
 
     def rejected(self) -> DataFrame:
         """The lines kept aside so far. Each batch's progress reports its number as "rejected"."""

@@ -8,13 +8,23 @@ from tallymill.sources.line_tables import LINE_TABLE
 from tallymill.sources.tables import read_table
 from tallymill.text.characters import profile_characters
 from tallymill.text.stop_words import remove_stop_words
+from tallymill.text.word_count import count_words
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "text_lines", LINE_TABLE)
+
+
+def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each word occurs."""
+    return count_words(_lines(spark, data_dir))
 
 
 def lines_without_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line without the fifty most common words of the corpus."""
-    return remove_stop_words(read_table(spark, data_dir, "text_lines", LINE_TABLE))
+    return remove_stop_words(_lines(spark, data_dir))
 
 
 def character_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each code point occurs, and in how many lines."""
-    return profile_characters(read_table(spark, data_dir, "text_lines", LINE_TABLE))
+    return profile_characters(_lines(spark, data_dir))

@@ -18,7 +18,7 @@ from tallymill.sources.layouts import with_file_positions, write_buckets, write_
 from tallymill.sources.tables import read_table, write_table
 from tallymill.sources.text import write_records
 from tallymill.text.inverted_index import InvertedIndex
-from tallymill.web import pages, ranks, searches, traffic, visitors
+from tallymill.web import pages, ranks, searches, traffic, unvisited, visitors
 from tallymill.web.schemas import DOCUMENTS, RANKS, VISITS
 
 
@@ -34,6 +34,11 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_visits", VISITS)
 
 
+def unvisited_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-ranked pages on editors and oscillations that nobody visited in 2007."""
+    return unvisited.unvisited_pages(_documents(spark, data_dir), _ranks(spark, data_dir), _visits(spark, data_dir))
+
+
 def visit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sums and extremes over all visits."""
     return traffic.totals(_visits(spark, data_dir))

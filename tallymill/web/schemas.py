@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.columns import evaluate_once
 from tallymill.functions.dates import parse_date
@@ -19,3 +20,8 @@ def dated(visits: DataFrame, *required: str) -> DataFrame:
     """The visits with a valid date, as ``visit_day``, and with no null in the required columns."""
     days = visits.withColumn("visit_day", evaluate_once(parse_date("visit_date")))
     return days.where(" AND ".join(f"{column} IS NOT NULL" for column in ("visit_day", *required)))
+
+
+def names_year(year: int) -> Column:
+    """Whether ``visit_date`` starts with the year. Unlike a test of the parsed day, this reaches the scan."""
+    return F.col("visit_date").startswith(f"{year:04d}-")

@@ -13,7 +13,7 @@ from tallymill.operators.joins import lookup
 from tallymill.operators.relational import count_repeats, expand_repeats
 from tallymill.sources.delimited import Dialect, read_delimited, write_delimited
 from tallymill.sources.quarantine import run_on_accepted
-from tallymill.web.schemas import DOCUMENTS, RANKS, VISITS, dated
+from tallymill.web.schemas import DOCUMENTS, RANKS, VISITS, dated, names_year
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,7 @@ class Criteria:
 
     def visited_urls(self, visits: DataFrame) -> DataFrame:
         """Each ``url`` with a validly dated visit in the year."""
-        of_year = visits.where(F.col("visit_date").startswith(f"{self.year:04d}-"))
-        return dated(of_year, "url").select("url").distinct()
+        return dated(visits.where(names_year(self.year)), "url").select("url").distinct()
 
 
 def unvisited_pages(
@@ -65,15 +64,13 @@ def run_weblog_analysis(
     """
     criteria, dialect = Criteria(keywords, rank_above, year), Dialect("|", escaped=escaped)
 
-    def report(documents: DataFrame, ranks: DataFrame, visits: DataFrame) -> None:
-        write_delimited(unvisited_pages(documents, ranks, visits, criteria), output, dialect, overwrite=True)
-
-    return run_on_accepted(
-        report,
-        f"{output}_rejected",
-        documents=read_delimited(spark, documents_path, DOCUMENTS, dialect).keeping(
-            contains_all("contents", criteria.keywords)
-        ),
-        ranks=read_delimited(spark, ranks_path, RANKS, dialect),
-        visits=read_delimited(spark, visits_path, VISITS, dialect, ["url", "visit_date"]),
-    )
+    def report(*tables: DataFrame) -> None:
+        write_delimited(unvisited_pages(*tables, criteria), output, dialect, overwrite=True)
+
+    documents = read_delimited(spark, documents_path, DOCUMENTS, dialect)
+    inputs = {
+        "documents": documents.keeping(contains_all("contents", keywords)),
+        "ranks": read_delimited(spark, ranks_path, RANKS, dialect),
+        "visits": read_delimited(spark, visits_path, VISITS, dialect, ["url", "visit_date"]).keeping(names_year(year)),
+    }
+    return run_on_accepted(report, inputs, output, overwrite=True)

@@ -20,7 +20,7 @@ from tallymill.operators.ordering import top
 from tallymill.operators.relational import count_repeats
 from tallymill.operators.sorted_groups import running_sums
 from tallymill.plans.snapshot import Snapshot
-from tallymill.web.schemas import dated
+from tallymill.web.schemas import dated, names_year
 
 _IPV4 = re.compile(r"\.".join(["(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"] * 4))
 
@@ -41,7 +41,7 @@ def top_visitors(visits: DataFrame, ranks: DataFrame, year: int, count: int = 10
 
     The winners are found first, so that only their visits are joined to the ranks.
     """
-    of_year = dated(visits.where(F.col("visit_date").startswith(f"{year:04d}-")), "source_ip")
+    of_year = dated(visits.where(names_year(year)), "source_ip")
     revenue = F.coalesce(F.sum(cents("ad_revenue")), F.lit(0))
     earnings = aggregate(of_year, "source_ip", visits=F.count("*"), revenue_cents=revenue)
     winners = Snapshot(top(earnings, count, [F.desc("revenue_cents"), "source_ip"]))

@@ -11,7 +11,8 @@ from tests.support import CLUSTER_SCALE, settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    # Each task gets two attempts, as it would get several on a cluster.
+    local = {"spark.master": "local[*,2]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     session = build_session("tests", local)
     session.sparkContext.setLogLevel("ERROR")
     return session

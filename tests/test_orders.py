@@ -31,7 +31,7 @@ def test_order_revenue_job(spark, tmp_path):
     assert revenue.run_order_revenue(spark, *paths, "F", "1996-01-01", "1996-12-31", output) == 2
     assert sorted(written_lines(output)) == ["(1,60.25)", "(5,14.0)"]
     rejected = spark.read.parquet(f"{output}_rejected").select("input", "line", "reason")
-    assert rows(rejected) == [("line_items", items[-1], "bad_value"), ("orders", "cut|", "field_count")]
+    assert rows(rejected) == [("lineitem_tbl", items[-1], "bad_value"), ("orders_tbl", "cut|", "field_count")]
 
     with pytest.raises(FileExistsError):
         revenue.run_order_revenue(spark, *paths, "F", "1996-01-01", "1996-12-31", output)

@@ -125,7 +125,8 @@ def test_orders_and_items_may_arrive_in_either_order(spark, tmp_path, path):
     late_orders = orders.deliver(order_line(2), order_line(2), order_line(3, status="O"))
     job().catch_up(late_orders, items.deliver(item_line(1, 0.1), item_line(1, 0.2), item_line(1, "N/A")))
     assert rows(job().result()) == [(1, 2, 0.3), (2, 2, 10.0)]
-    assert rows(job().rejected().select("input", "reason")) == [("line_items", "bad_value"), ("orders", "field_count")]
+    reasons = job().rejected().select("input", "reason")
+    assert rows(reasons) == [("lineitem_tbl", "bad_value"), ("orders_tbl", "field_count")]
 
 
 def test_pairs_are_exact_after_every_batch_as_items_rise_and_fall(spark, tmp_path, path, any_scale):
