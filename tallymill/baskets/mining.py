@@ -86,7 +86,8 @@ def estimate_itemsets(basket_items: DataFrame, support: float = 0.05, error: flo
     needed = math.log(2 / _SAMPLING_RISK) / (2 * error**2)
     n_baskets = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("bid")))).first()[0]
     if n_baskets > needed:
-        rows = rows.where(F.pmod(F.xxhash64("bid"), F.lit(_HASH_RANGE)) < _HASH_RANGE * needed / n_baskets)
+        is_drawn = F.pmod(F.xxhash64("bid"), F.lit(_HASH_RANGE)) < _HASH_RANGE * needed / n_baskets
+        rows = Snapshot(rows.where(is_drawn).hint("rebalance")).df
     sampled = mine_itemsets(rows, support)
     return sampled.df.selectExpr("items", f"frequency / {sampled.n_baskets} AS estimated_support")
 

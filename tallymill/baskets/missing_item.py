@@ -14,7 +14,7 @@ from tallymill.operators.aggregates import first_per_group
 from tallymill.operators.joins import lookup
 from tallymill.operators.ordering import zip_with_index
 from tallymill.plans.concurrency import run_together
-from tallymill.plans.sizing import measure
+from tallymill.plans.sizing import Sized, measure
 from tallymill.plans.snapshot import Snapshot
 from tallymill.sources.tables import write_table
 
@@ -37,29 +37,29 @@ class Evaluation:
 class MissingItemModel:
     """Every item of a basket votes for its nearest neighbours, weighted by their similarity."""
 
-    neighbours: DataFrame
-    popularity: DataFrame
+    neighbours: Sized
+    popularity: Sized
 
     @classmethod
     def fit(cls, basket_items: DataFrame, path: str, n_neighbours: int = 20) -> MissingItemModel:
         """Learn from the baskets and store the model under ``path``."""
 
-        def store_neighbours() -> DataFrame:
+        def store_neighbours() -> Sized:
             similar = item_neighbours(basket_items, n_neighbours)
             votes = similar.selectExpr("item", "neighbour", f"ceil(score * {_VOTES_PER_UNIT}) AS votes")
-            return write_table(votes, f"{path}/neighbours")
+            return measure(write_table(votes, f"{path}/neighbours"))
 
-        def store_popularity() -> DataFrame:
+        def store_popularity() -> Sized:
             counts = complete_rows(basket_items).distinct().groupBy("item").count()
             ranks = zip_with_index(counts, [F.desc("count"), "item"], index="n_more_popular")
-            return write_table(ranks.drop("count"), f"{path}/popularity")
+            return measure(write_table(ranks.drop("count"), f"{path}/popularity"))
 
         return cls(*run_together(basket_items.sparkSession, store_neighbours, store_popularity))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> MissingItemModel:
         """The model that ``fit`` stored under the path."""
-        return cls(spark.read.parquet(f"{path}/neighbours"), spark.read.parquet(f"{path}/popularity"))
+        return cls(*[measure(spark.read.parquet(f"{path}/{name}")) for name in ("neighbours", "popularity")])
 
     def suggest(self, basket_items: DataFrame, count: int = 5) -> DataFrame:
         """``bid, suggestions``: up to ``count`` items that a basket lacks, best first.
@@ -67,7 +67,7 @@ class MissingItemModel:
         Baskets for which the model knows nothing to suggest get no row.
         """
         held = complete_rows(basket_items).distinct()
-        votes = lookup(held, measure(self.neighbours), "item", skewed_like=basket_items)
+        votes = lookup(held, self.neighbours, "item", skewed_like=basket_items)
         tallies = (
             votes.selectExpr("bid", "neighbour AS item", "votes", "false AS is_held")
             .union(held.selectExpr("bid", "item", "0L", "true"))
@@ -83,7 +83,7 @@ class MissingItemModel:
         The baseline suggests the most popular items that are not visible. Both hit rates are logged.
         """
         members = complete_rows(basket_items).distinct()
-        members = Snapshot(lookup(members, measure(self.popularity), "item", "left", skewed_like=basket_items)).df
+        members = Snapshot(lookup(members, self.popularity, "item", "left", skewed_like=basket_items)).df
         hidden = members.groupBy("bid").agg(
             F.expr("max(item) AS hidden_item"), F.expr("max_by(n_more_popular, item) AS n_ahead")
         )

@@ -18,6 +18,7 @@ from tallymill.plans.snapshot import temporary_snapshots
 from tallymill.reports import REPORTS, describe_reports, run_report
 from tallymill.session import build_session
 from tallymill.sources.line_tables import run_import_lines
+from tallymill.sources.quarantine import BadLineError
 from tallymill.streaming.arrivals import arriving_lines
 from tallymill.streaming.counts import HourlyTraffic, UrlCounts, WordCounts
 from tallymill.streaming.sessions import HostSessions
@@ -48,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
 
     def job(name: str, function: Callable, *required: str) -> argparse.ArgumentParser:
-        text = inspect.getdoc(function)
+        text = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(
             name,
             help=text.splitlines()[0],
@@ -111,5 +112,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
-    with temporary_snapshots():
-        options.pop("function")(build_session(), **options)
+    try:
+        with temporary_snapshots():
+            options.pop("function")(build_session(), **options)
+    except (FileExistsError, BadLineError) as error:
+        raise SystemExit(f"tallymill: {error}") from error

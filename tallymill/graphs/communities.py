@@ -15,11 +15,11 @@ from tallymill.plans.sizing import Sized
 from tallymill.plans.snapshot import Snapshot, at_most, snapshots
 
 
-def find_communities(graph: Graph, min_gain: float = 0.02, max_levels: int = 20) -> DataFrame:
+def find_communities(graph: Graph, min_gain: float = 0.05, max_levels: int = 20) -> DataFrame:
     """``vertex, community, community_size``, a community being named by its smallest vertex.
 
-    Merging stops after the first level that raises modularity by less than ``min_gain``. Each
-    level works on the graph of the previous level's groups, which shrinks quickly.
+    Merging stops when a level promises to raise modularity by less than the share ``min_gain``.
+    Each level works on the graph of the previous level's groups, which shrinks quickly.
     """
     total = max(2 * graph.n_edges, 1)
     links = graph.arcs.selectExpr("vertex AS group", "neighbour AS other", "1L AS weight")
@@ -27,16 +27,15 @@ def find_communities(graph: Graph, min_gain: float = 0.02, max_levels: int = 20)
     members = graph.degrees.df.withColumn("group", F.col("vertex"))
     quality = 0.0
     for _ in range(max_levels):
-        merges = _choose_merges(links, volumes, total)
-        if merges is None:
+        choices = _best_partners(links, volumes, total)
+        if choices.metrics["promised_gain"] <= min_gain * quality:
             break
+        merges = _merge_targets(choices)
         merged_links, merged_members = snapshots(_contract(links, merges), _renamed(members, "group", merges))
         volumes = _volumes(merged_links.df, total)
-        gain = volumes.metrics["modularity"] - quality
-        if gain >= 0:
-            links, members, quality = merged_links.df, merged_members.df, quality + gain
-        if gain < min_gain:
+        if volumes.metrics["modularity"] < quality:
             break
+        links, members, quality = merged_links.df, merged_members.df, volumes.metrics["modularity"]
     members = Snapshot(_move_vertices(graph, members, total)).df
     names = members.groupBy("group").agg(F.expr("min(vertex) AS community"), F.expr("count(*) AS community_size"))
     return lookup(members, names, "group").select("vertex", "community", "community_size")
@@ -58,21 +57,26 @@ def _volumes(links: DataFrame, total: int) -> Snapshot:
     return Snapshot(groups, modularity=f"sum(inside) / {total} - {squares} / {total} / {total}")
 
 
-def _choose_merges(links: DataFrame, volumes: Sized, total: int) -> Sized | None:
-    """``group, target``: each group follows its best partner, and that partner's choice in turn.
-
-    Of two groups that choose each other, the smaller id stays. None if no merge would help.
-    """
+def _best_partners(links: DataFrame, volumes: Sized, total: int) -> Snapshot:
+    """``group, partner`` for the groups that a merge would help."""
     offers = lookup(links.where("group != other"), volumes.select("group", "volume"), "group")
     offers = lookup(offers, volumes.select("group AS other", "volume AS other_volume"), "other", skewed_like=links)
-    choices = Snapshot(
+    best = (
         offers.withColumn("gain", F.expr(f"weight - volume / {total} * other_volume"))
         .where("gain > 0")
         .groupBy("group")
-        .agg(F.expr("max(struct(gain, other)).other AS partner"))
+        .agg(F.expr("max(struct(gain, other AS partner)) AS best"))
     )
-    if not choices.n_rows:
-        return None
+    # Summed as decimals, so that the decision to stop is the same on every run.
+    promised = f"2 * double(coalesce(sum(cast(gain AS decimal(24, 6))), 0)) / {total}"
+    return Snapshot(best.select("group", "best.*"), promised_gain=promised)
+
+
+def _merge_targets(choices: Snapshot) -> Sized:
+    """``group, target``: each group follows its partner, and that partner's choice in turn.
+
+    Of two groups that choose each other, the smaller id stays.
+    """
     chains = lookup(choices.df, choices.select("group AS partner", "partner AS second"), "partner", "left")
     chains = lookup(chains, choices.select("group AS second", "partner AS third"), "second", "left")
     target = """CASE WHEN second = group THEN least(group, partner)

@@ -95,6 +95,9 @@ def join_pairs(
     elif is_small(first):
         pairs = F.broadcast(left).join(right, on)
     else:
+        if isinstance(first, Sized) or isinstance(second, Sized):
+            # Spark's estimate from compressed files must not overrule the measurement.
+            right = right.hint("merge")
         pairs = salted_join(left, right, on, hot_left=hot_keys(left, on), hot_right=hot_keys(right, on))
     return pairs.select("first", "second")
 

@@ -12,6 +12,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallymill.plans import limits
 
@@ -92,8 +94,15 @@ def text_file(path: Path, *lines: str) -> str:
     return str(path)
 
 
+def table_of(spark: SparkSession, records: Iterable[Sequence | dict], schema: str) -> DataFrame:
+    """Rows as a table. Sent through Arrow, it is scanned without starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    structs = pa.array(list(records), pa.struct(to_arrow_schema(fields)))
+    return spark.createDataFrame(pa.Table.from_struct_array(structs), fields)
+
+
 def line_table(spark: SparkSession, lines: Iterable[str]) -> DataFrame:
-    return spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
+    return table_of(spark, enumerate(lines), "line_id bigint, line string")
 
 
 def log_line(seconds: int = 0, url: str = "/a", host: str = "h", status: int = 200) -> str:

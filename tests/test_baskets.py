@@ -16,7 +16,7 @@ from tallymill.baskets.rules import recommend, single_item_rules
 from tallymill.baskets.segments import SegmentModel
 from tallymill.sources.quarantine import BadLineError
 from tallymill.sources.tables import read_table
-from tests.support import assert_rows, data_dir, rows, run_sql, text_file, written_lines
+from tests.support import assert_rows, data_dir, rows, run_sql, table_of, text_file, written_lines
 
 
 def random_baskets(seed, count, n_items, longest):
@@ -29,7 +29,7 @@ def as_rows(spark, baskets, id_column="bid"):
     """The baskets as rows, with repeated rows and nulls mixed in."""
     clean = [(bid, item) for bid, items in enumerate(baskets) for item in items]
     odd = [(None, 0), (0, None), (-1, None), (None, None)]
-    return spark.createDataFrame(clean + clean[::7] + odd, f"{id_column} bigint, item bigint")
+    return table_of(spark, clean + clean[::7] + odd, f"{id_column} bigint, item bigint")
 
 
 def brute_force(baskets, support):
@@ -95,7 +95,7 @@ def test_itemsets_rules_and_suggestions_agree_with_brute_force(spark, any_scale)
 
 def test_items_may_be_text(spark):
     baskets = [{"é", "a\nb", "", "z"}] * 3 + [{"é", "q"}]
-    df = spark.createDataFrame([(str(i), item) for i, b in enumerate(baskets) for item in b], "bid string, item string")
+    df = table_of(spark, [(str(i), item) for i, b in enumerate(baskets) for item in b], "bid string, item string")
     assert_rows(mine_itemsets(df, 0.5).df, brute_force(baskets, 0.5).items())
 
 
@@ -114,7 +114,7 @@ def test_the_first_of_two_largest_baskets_wins(spark):
 @pytest.mark.parametrize("size", [1, 2, 3])
 def test_candidates_of_any_size(spark, any_scale, size):
     level = {s: n for s, n in brute_force(random_baskets(2, 100, 12, 10), 0.05).items() if len(s) == size}
-    frequent = spark.createDataFrame(list(level.items()), "items array<bigint>, frequency bigint")
+    frequent = table_of(spark, list(level.items()), "items array<bigint>, frequency bigint")
     joined = [a + b[-1:] for a, b in itertools.combinations(sorted(level), 2) if a[:-1] == b[:-1]]
     bounds = {c: min(level.get(subset, 0) for subset in itertools.combinations(c, size)) for c in joined}
     candidates = join_candidates(frequent)
@@ -175,7 +175,7 @@ def test_missing_item_model_beats_the_baseline_on_held_out_baskets(spark, tmp_pa
     assert evaluation.hit_rate > 2 * evaluation.baseline_hit_rate
 
     swapped = [(bid, 10**9 if item == max(b) else item) for bid, b in tests.items() for item in b]
-    blind = model.evaluate(spark.createDataFrame(swapped, "bid bigint, item bigint"))
+    blind = model.evaluate(table_of(spark, swapped, "bid bigint, item bigint"))
     assert rows(blind.cases.select("bid", "suggestions")) == [(case[0], case[2]) for case in cases]
     rerun = rows(queries.hidden_item_predictions(spark, data_dir("sf0.01")))
     assert rerun == [(bid, hidden, str(list(suggestions)), is_hit) for bid, hidden, suggestions, is_hit in cases]

@@ -27,7 +27,7 @@ from tallymill.operators.aggregates import distinct_by
 from tallymill.operators.joins import join_pairs
 from tallymill.operators.partitioning import partition_by_hash
 from tallymill.operators.products import product
-from tests.support import assert_rows, rows, settings
+from tests.support import assert_rows, rows, settings, table_of
 
 
 @pytest.fixture(autouse=True)
@@ -47,7 +47,7 @@ def test_records_reach_python_and_return_unchanged(spark):
         (None,) * 9,
         (-1, -0.5, "", date(9999, 12, 31), Decimal("0.00"), b"", False, (1, None), ()),
     ] * 2
-    df = spark.createDataFrame(records, schema).coalesce(1)
+    df = table_of(spark, records, schema).coalesce(1)
     assert_rows(map_records(df, lambda record: record, schema), records)
 
 

@@ -40,7 +40,10 @@ def test_missing_options_and_invalid_dates_are_refused(command):
 
 
 def test_a_job_runs_from_the_command_line(spark, tmp_path):
-    main(["word-count", "--text-path", text_file(tmp_path / "text", "a A"), "--output", f"{tmp_path}/out"])
+    command = ["word-count", "--text-path", text_file(tmp_path / "text", "a A"), "--output", f"{tmp_path}/out"]
+    main(command)
+    with pytest.raises(SystemExit, match="already exists"):
+        main(command)
     assert written_lines(tmp_path / "out") == ["2,a"]
 
 

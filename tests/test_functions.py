@@ -12,11 +12,11 @@ from tallymill.functions.money import cents, discounted_price
 from tallymill.functions.rendering import render_list, render_record
 from tallymill.functions.text import contains_all, words
 from tallymill.functions.urls import network, page_key, request_url
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, table_of
 
 
 def applied(spark, function, values, data_type="string"):
-    df = spark.createDataFrame([(value,) for value in values], f"x {data_type}")
+    df = table_of(spark, [(value,) for value in values], f"x {data_type}")
     return [row[0] for row in df.select(function("x")).collect()]
 
 

@@ -15,7 +15,7 @@ from tallymill.graphs.link_prediction import LinkModel, candidate_links
 from tallymill.graphs.peeling import k_core, k_truss
 from tallymill.graphs.ranking import vertex_ranks
 from tallymill.sources.tables import read_table
-from tests.support import assert_rows, data_dir, rows, text_file, written_lines
+from tests.support import assert_rows, data_dir, rows, table_of, text_file, written_lines
 
 
 def sample_edges():
@@ -42,7 +42,7 @@ NEIGHBOURS = neighbours_of(EDGES)
 def edge_list(spark, edges):
     """The edges, with reversed and repeated ones, self-loops and nulls mixed in."""
     odd = [(b, a) for a, b in edges[::3]] + edges[::5] + [(0, 0), (777, 777), (None, 1), (1, None)]
-    return spark.createDataFrame(edges + odd, "src bigint, dst bigint")
+    return table_of(spark, edges + odd, "src bigint, dst bigint")
 
 
 @pytest.fixture

@@ -15,7 +15,7 @@ from tallymill.operators.products import product
 from tallymill.operators.relational import count_repeats, expand_repeats, project, union_all
 from tallymill.operators.sorted_groups import running_sums, with_previous
 from tallymill.plans.sizing import measure
-from tests.support import assert_rows, plan_of, rows, settings
+from tests.support import assert_rows, plan_of, rows, settings, table_of
 
 
 def skewed_records(seed, count):
@@ -29,12 +29,12 @@ LEFT, RIGHT = skewed_records(1, 300), skewed_records(2, 90)
 
 @pytest.fixture
 def left(spark):
-    return spark.createDataFrame(LEFT, "k int, a int")
+    return table_of(spark, LEFT, "k int, a int")
 
 
 @pytest.fixture
 def right(spark):
-    return spark.createDataFrame(RIGHT, "k bigint, b int")
+    return table_of(spark, RIGHT, "k bigint, b int")
 
 
 @pytest.fixture(params=["neither", "first", "second"])
@@ -151,7 +151,7 @@ def test_rebalance_evens_out_partitions(spark):
 
 def test_members_of_a_group_meet_exactly_once(spark, any_scale):
     groups = {"long": range(20), "short": [3, 5, 5, 30], "single": [1], None: range(15, 25)}
-    df = spark.createDataFrame([(g, m) for g, members in groups.items() for m in members], "g string, m int")
+    df = table_of(spark, [(g, m) for g, members in groups.items() for m in members], "g string, m int")
     named = {g: sorted(set(members)) for g, members in groups.items() if g}
     together = Counter(pair for members in named.values() for pair in itertools.combinations(members, 2))
     assert_rows(count_together(df, "g", "m"), [(*pair, n) for pair, n in together.items()])

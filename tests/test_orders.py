@@ -7,7 +7,7 @@ from tallymill.orders.audit import audit_exports
 from tallymill.orders.exports import load_export
 from tallymill.sources.delimited import Dialect
 from tallymill.sources.quarantine import BadLineError
-from tests.support import assert_rows, item_line, line_table, order_line, rows, text_file, written_lines
+from tests.support import assert_rows, item_line, line_table, order_line, rows, table_of, text_file, written_lines
 
 
 def customer_line(key, segment="AUTOMOBILE", nation=1, name="Ann"):
@@ -102,5 +102,5 @@ def test_supply_grid_has_a_cell_for_every_nation_and_part(spark, any_scale):
 def test_returned_triangles_may_span_orders(spark, any_scale):
     orders = [[1, 2, 2], [1, 2], [1, 2], [2, 3], [2, 3], [1, 3, None], [1, 3], [3, 4, 5], [3, 6]]
     returned = [(key, part, "R") for key, parts in enumerate(orders) for part in parts]
-    lines = spark.createDataFrame([*returned, (8, 5, "N")], "l_orderkey bigint, l_partkey bigint, l_returnflag string")
+    lines = table_of(spark, [*returned, (8, 5, "N")], "l_orderkey bigint, l_partkey bigint, l_returnflag string")
     assert rows(affinities.returned_part_triangles(lines)) == [(1, 2, 3, 2), (3, 4, 5, 1)]

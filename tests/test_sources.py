@@ -11,7 +11,7 @@ from tallymill.sources.literals import from_elements, generate_sequence
 from tallymill.sources.quarantine import BadLineError
 from tallymill.sources.store import DELETED, Store, Table
 from tallymill.sources.text import print_records, read_lines, write_formatted, write_records
-from tests.support import assert_rows, line_table, rows, settings, text_file, written_lines
+from tests.support import assert_rows, line_table, rows, settings, table_of, text_file, written_lines
 
 # Made-up values that collide with delimiters, escapes and null markers.
 AWKWARD_TEXTS = [
@@ -26,7 +26,7 @@ AWKWARD_TEXTS = [
 )
 def test_escaped_text_survives_a_round_trip(spark, tmp_path, dialect):
     records = [(a, b) for a in AWKWARD_TEXTS for b in AWKWARD_TEXTS]
-    df = spark.createDataFrame(records, "a string, b string").repartition(20, "a")
+    df = table_of(spark, records, "a string, b string").repartition(20, "a")
     write_delimited(df, f"{tmp_path}/out", dialect)
     assert_rows(read_delimited(spark, f"{tmp_path}/out", df.schema, dialect).strict(), records)
 
@@ -39,7 +39,7 @@ def test_typed_values_survive_a_round_trip(spark, tmp_path, delimiter):
         (2**63 - 1, 127, float("-inf"), Decimal("9999.99"), False, date(2000, 2, 29), datetime(1970, 1, 1), b""),
         (None,) * 8,
     ]
-    write_delimited(spark.createDataFrame(records, schema), f"{tmp_path}/out", Dialect(delimiter))
+    write_delimited(table_of(spark, records, schema), f"{tmp_path}/out", Dialect(delimiter))
     assert_rows(read_delimited(spark, f"{tmp_path}/out", schema, Dialect(delimiter)).strict(), records)
 
 

@@ -16,7 +16,7 @@ from tallymill.streaming.orders import OrderRevenue
 from tallymill.streaming.sessions import HostSessions
 from tallymill.streaming.visits import DistinctVisits, UnvisitedPages
 from tallymill.web.schemas import DOCUMENTS, RANKS
-from tests.support import LOG_START, assert_rows, item_line, log_line, order_line, rows, text_file
+from tests.support import LOG_START, assert_rows, item_line, log_line, order_line, rows, table_of, text_file
 
 VISITS = "source_ip string, url string, visit_date string"
 
@@ -102,8 +102,8 @@ def test_a_visit_is_passed_on_once_across_restarts(spark, tmp_path, path):
 
 def test_pages_that_were_struck_off_never_come_back(spark, tmp_path, path):
     inbox = Inbox(spark, tmp_path / "visits", VISITS)
-    documents = spark.createDataFrame([(url, " editors oscillations ") for url in "aabcd"], DOCUMENTS)
-    ranks = spark.createDataFrame([(41, "a", 1), (50, "a", 1), (60, "b", 1), (70, "c", 1), (40, "d", 1)], RANKS)
+    documents = table_of(spark, [(url, " editors oscillations ") for url in "aabcd"], DOCUMENTS)
+    ranks = table_of(spark, [(41, "a", 1), (50, "a", 1), (60, "b", 1), (70, "c", 1), (40, "d", 1)], RANKS)
 
     def job():
         return UnvisitedPages(spark, path, documents, ranks)

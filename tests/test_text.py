@@ -7,7 +7,7 @@ from tallymill.text.characters import profile_characters
 from tallymill.text.inverted_index import InvertedIndex
 from tallymill.text.stop_words import remove_stop_words
 from tallymill.text.word_count import count_words_and_lines, run_word_count
-from tests.support import assert_rows, data_dir, line_table, plan_of, rows, run_sql, text_file, written_lines
+from tests.support import assert_rows, data_dir, line_table, plan_of, rows, run_sql, table_of, text_file, written_lines
 
 
 def test_word_count_job(spark, tmp_path):
@@ -43,7 +43,7 @@ def test_stop_words_of_the_sample_corpus(spark):
 
 def test_index_counts_different_contents_and_reads_only_a_words_folder(spark, tmp_path, any_scale):
     pages = [("u", "A b a"), ("u", "A b a"), ("u", "a"), ("v", "b c"), (None, "a"), ("w", None), ("x", "")]
-    InvertedIndex.build(spark.createDataFrame(pages, "url string, contents string"), f"{tmp_path}/index", 5)
+    InvertedIndex.build(table_of(spark, pages, "url string, contents string"), f"{tmp_path}/index", 5)
     index = InvertedIndex.open(spark, f"{tmp_path}/index")
     assert rows(index.entries()) == [("a", "u", 3, 1), ("b", "u", 1, 2), ("b", "v", 1, 2), ("c", "v", 1, 1)]
     assert rows(index.search(["A", "b", "a"])) == [("u", 4)] and rows(index.search(["a", "zzz"])) == []

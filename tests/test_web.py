@@ -7,7 +7,17 @@ from tallymill.web import pages, queries, ranks, searches, traffic, visitors
 from tallymill.web.schemas import DOCUMENTS, RANKS, VISITS
 from tallymill.web.sql import DATED, DAYS
 from tallymill.web.unvisited import run_weblog_analysis
-from tests.support import assert_matches_sql, assert_rows, data_dir, plan_of, rows, run_sql, text_file, written_lines
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_dir,
+    plan_of,
+    rows,
+    run_sql,
+    table_of,
+    text_file,
+    written_lines,
+)
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +26,7 @@ def tables():
 
 
 def visits_of(spark, *visits):
-    return spark.createDataFrame(list(visits), VISITS)
+    return table_of(spark, list(visits), VISITS)
 
 
 def test_weblog_job(spark, tmp_path, any_scale):
@@ -129,13 +139,13 @@ def test_streaks_cross_months_and_skip_single_days(spark):
 def test_pages_with_equal_scores_do_not_beat_each_other(spark, any_scale):
     front = [(5, "a", 1), (5, "b", 1), (3, "c", 9)]
     beaten = [(5, "d", 0), (4, "e", 1), (2, "f", 9), (9, None, 9), (None, "g", 99)]
-    assert_rows(ranks.best_pages(spark.createDataFrame(front * 2 + beaten, RANKS)), front)
+    assert_rows(ranks.best_pages(table_of(spark, front * 2 + beaten, RANKS)), front)
 
 
 def test_search_terms_of_a_busy_page_are_scored_in_bundles(spark, any_scale):
     terms = [f"w{i}" for i in range(20)]
     visits = visits_of(spark, *({"url": "u", "search_word": word} for word in [*terms, "W0", "", None]))
-    documents = spark.createDataFrame([("u", "W0 w0 w1,"), ("u", "w0"), ("u", None)], DOCUMENTS)
+    documents = table_of(spark, [("u", "W0 w0 w1,"), ("u", "w0"), ("u", None)], DOCUMENTS)
     expected = [("u", "w0", 4, 4, 6), *(("u", term, 2, 0, 0) for term in terms[1:])]
     assert_rows(searches.match_searches(visits, documents), expected)
 
