@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections import namedtuple
@@ -25,23 +26,21 @@ def as_record(fields: Sequence[Column]) -> Column:
 def to_values(array: pa.Array) -> list:
     """The Python values of a column. All NaNs are one object, so they are equal inside keys."""
     kind = array.type
-    if pa.types.is_struct(kind):
-        values = list(_records([field.name for field in kind], array.flatten()))
-    elif pa.types.is_list(kind):
-        elements = iter(to_values(array.flatten()))
-        values = [tuple(itertools.islice(elements, n or 0)) for n in to_values(array.value_lengths())]
-    elif pa.types.is_integer(kind):
-        values = array.fill_null(0).to_numpy().tolist()
-    elif pa.types.is_floating(kind):
-        values = [math.nan if math.isnan(x) else x for x in array.fill_null(0).to_numpy().tolist()]
-    elif pa.types.is_string(kind) or pa.types.is_date32(kind):
+    if pa.types.is_string(kind) or pa.types.is_date32(kind) or pa.types.is_boolean(kind):
         return array.to_numpy(zero_copy_only=False).tolist()
-    else:
-        return array.to_pylist()
     if array.null_count:
-        present = array.is_valid().to_numpy(zero_copy_only=False).tolist()
-        return [value if is_present else None for value, is_present in zip(values, present)]
-    return values
+        present = iter(to_values(array.drop_null()))
+        return [next(present) if is_valid else None for is_valid in to_values(array.is_valid())]
+    if pa.types.is_struct(kind):
+        return list(_records([field.name for field in kind], array.flatten()))
+    if pa.types.is_list(kind):
+        elements = iter(to_values(array.flatten()))
+        return [tuple(itertools.islice(elements, length)) for length in to_values(array.value_lengths())]
+    if pa.types.is_integer(kind):
+        return array.to_numpy().tolist()
+    if pa.types.is_floating(kind):
+        return [math.nan if math.isnan(x) else x for x in array.to_numpy().tolist()]
+    return array.to_pylist()
 
 
 def read_records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
@@ -62,5 +61,6 @@ def write_batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.R
 
 
 def _records(names: Sequence[str], columns: Sequence[pa.Array]) -> Iterator[Record]:
-    record_type = namedtuple("Record", names, rename=True)
-    return map(record_type._make, zip(*map(to_values, columns)))
+    # What ``_make`` does, without a Python call per record.
+    make = functools.partial(tuple.__new__, namedtuple("Record", names, rename=True))
+    return map(make, zip(*map(to_values, columns)))

@@ -11,16 +11,18 @@ import functools
 import itertools
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymill.callbacks.mapping import PartitionFunction, Schema, map_partitions
 from tallymill.callbacks.records import Record, as_record
 from tallymill.functions.columns import Fields, as_list, resolve, resolve_key
 from tallymill.plans.sizing import measure
+from tallymill.plans.skew import copy_hot_rows, hot_keys, split_hot_rows
 
 Fold = Callable[[Record, Record], Record]
 CoGroupRule = Callable[[Record, Iterator[Record], Iterator[Record]], Iterable[Record]]
@@ -51,17 +53,16 @@ def reduce_by_key(df: DataFrame, key: Fields, function: Fold) -> DataFrame:
     function = _keeping_record_type(function)
     keyed = _keyed(df, key)
     partial = map_partitions(keyed, fold_locally, keyed.schema)
-    return _on_groups(partial, (), lambda _, rows: _fold(function, map(itemgetter(1), rows)), df.schema)
+    return _on_runs(_grouped(partial), lambda _, run: _fold(function, map(itemgetter(1), run)), df.schema)
 
 
 def reduce_groups(
     df: DataFrame, key: Fields, function: PartitionFunction, schema: Schema, order: Fields = ()
 ) -> DataFrame:
     """Call ``function`` once per group, on its records in ``order``. It yields any number."""
-    rows = df.withColumn("_key", as_record(resolve_key(df, key))).repartition("_key")
-    rows = rows.sortWithinPartitions("_key", *resolve(df, order))
+    rows = _grouped(df.withColumn("_key", as_record(resolve_key(df, key))), resolve(df, order))
     keyed = rows.select("_key", as_record(resolve(df, df.columns)).alias("_record"))
-    return _on_runs(keyed, lambda _, rows: function(map(itemgetter(1), rows)), schema)
+    return _on_runs(keyed, lambda _, run: function(map(itemgetter(1), run)), schema)
 
 
 def reduce_as_one_group(
@@ -121,25 +122,37 @@ def co_group(
     second_key: Fields,
     rule: CoGroupRule,
     schema: Schema,
+    *,
+    divisible: bool = False,
 ) -> DataFrame:
     """Call ``rule(key, first_records, second_records)`` for each key of either table.
 
     Either group may be empty. Nothing is buffered if the rule reads the first group before the
     second; if it starts on the second, the rest of the first is kept in memory.
+
+    A ``divisible`` rule can work on a part of the second group. For a key that is hot there, it is
+    called in several tasks, each time with the whole first group, and the caller merges its rows.
     """
 
-    def on_group(key: Record, rows: Iterator[Record]) -> Iterable[Record]:
-        sides = _TwoSides(rows)
-        return rule(key, sides.first(), sides.second())
+    def on_key(key: Record, rows: Iterator[Record]) -> Iterator[Record]:
+        for _, part in itertools.groupby(rows, attrgetter("part")):
+            sides = _TwoSides(part)
+            yield from rule(key, sides.first(), sides.second())
 
-    left = _keyed(first, first_key).selectExpr("_key", "false", "_record", "NULL")
-    right = _keyed(second, second_key).selectExpr("_key", "true", "NULL", "_record")
-    tagged = left.union(right).toDF("_key", "_is_second", "_first", "_second")
-    return _on_groups(tagged, ["_is_second"], on_group, schema)
+    left, right = _keyed(first, first_key), _keyed(second, second_key)
+    hot = hot_keys(right, ["_key"]) if divisible else None
+    if hot is None:
+        left, right = left.withColumn("part", F.lit(0)), right.withColumn("part", F.lit(0))
+    else:
+        left, right = copy_hot_rows(left, hot, ["_key"], "part"), split_hot_rows(right, hot, ["_key"], "part")
+    tagged = left.selectExpr("_key", "part", "false AS is_second", "_record AS first", "NULL AS second").union(
+        right.selectExpr("_key", "part", "true", "NULL", "_record")
+    )
+    return _on_runs(_grouped(tagged, ["is_second"], split_by=["part"]), on_key, schema)
 
 
 class _TwoSides:
-    """Two iterators over one run of ``(key, is_second, first, second)`` rows, sorted by side."""
+    """Two iterators over one run of rows that is sorted by side."""
 
     def __init__(self, rows: Iterator[Record]) -> None:
         self._rows = rows
@@ -147,16 +160,14 @@ class _TwoSides:
         self._next = next(rows, None)
 
     def first(self) -> Iterator[Record]:
-        while self._skipped or (self._next is not None and not self._next[1]):
-            yield self._skipped.popleft() if self._skipped else self._advance()[2]
+        while self._skipped or (self._next is not None and not self._next.is_second):
+            yield self._skipped.popleft() if self._skipped else self._advance().first
 
     def second(self) -> Iterator[Record]:
-        while self._next is not None:
-            _, is_second, first, second = self._advance()
-            if is_second:
-                yield second
-            else:
-                self._skipped.append(first)
+        while self._next is not None and not self._next.is_second:
+            self._skipped.append(self._advance().first)
+        if self._next is not None:
+            yield from map(attrgetter("second"), itertools.chain([self._next], self._rows))
 
     def _advance(self) -> Record:
         row, self._next = self._next, next(self._rows, None)
@@ -168,8 +179,9 @@ def _keyed(df: DataFrame, key: Fields) -> DataFrame:
     return df.select(as_record(resolve_key(df, key)).alias("_key"), record.alias("_record"))
 
 
-def _on_groups(keyed: DataFrame, order: Sequence[str], function: Callable, schema: Schema) -> DataFrame:
-    return _on_runs(keyed.repartition("_key").sortWithinPartitions("_key", *order), function, schema)
+def _grouped(keyed: DataFrame, order: Sequence[str | Column] = (), split_by: Sequence[str] = ()) -> DataFrame:
+    """Make each ``_key`` a sorted run. Any order of keys will do, and hashes compare fastest."""
+    return keyed.repartition("_key", *split_by).sortWithinPartitions(F.xxhash64("_key"), "_key", *split_by, *order)
 
 
 def _on_runs(keyed: DataFrame, function: Callable, schema: Schema) -> DataFrame:

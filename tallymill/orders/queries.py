@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.baskets.mining import mine_itemsets
 from tallymill.baskets.rules import prefix_rules
 from tallymill.functions.rendering import render_list
+from tallymill.operators.aggregates import distinct_by
 from tallymill.operators.joins import join_pairs, project_pairs
 from tallymill.operators.relational import project
 from tallymill.orders import affinities, audit, revenue, supply
@@ -59,10 +60,13 @@ def customers_with_nation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sound line item with the customer and date of its order."""
+    """Each sound line item with the customer and date of its order, the earliest if its key is repeated."""
     line_items, orders = _sound(spark, data_dir, LINE_ITEMS, ORDERS)
-    sides = line_items.select("orderkey", "linenumber", "shipdate"), orders.select("orderkey", "custkey", "orderdate")
-    pairs = join_pairs(*snapshots(*sides), "orderkey", "orderkey")
+    sides = snapshots(
+        line_items.select("orderkey", "linenumber", "shipdate"),
+        distinct_by(orders.select("orderkey", "custkey", "orderdate"), "orderkey", ["orderdate", "custkey"]),
+    )
+    pairs = join_pairs(*sides, "orderkey", "orderkey")
     return project_pairs(pairs, ("second", "custkey"), "first", ("second", "orderdate"))
 
 

@@ -97,7 +97,8 @@ FROM {sound_lines("customer_tbl")} AS customers JOIN {sound_lines("nation_tbl")}
 
 LINES_WITH_ORDER = f"""
 SELECT custkey, orderkey, linenumber, shipdate, orderdate
-FROM {sound_lines("lineitem_tbl")} JOIN {sound_lines("orders_tbl")} USING (orderkey)
+FROM {sound_lines("lineitem_tbl")}
+JOIN (SELECT DISTINCT ON (orderkey) * FROM {sound_lines("orders_tbl")} ORDER BY orderdate, custkey) USING (orderkey)
 """
 
 REVENUE_UNDER_CAPS = """

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. Every library function works with any session."""
+"""The Spark session that the command line uses. The library also works with a session of your own."""
 
 from __future__ import annotations
 

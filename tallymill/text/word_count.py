@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.text import words
@@ -16,13 +18,19 @@ def count_words(lines: DataFrame) -> DataFrame:
     return counts.selectExpr("count AS occurrences", "word")
 
 
-def count_words_and_lines(lines: DataFrame) -> DataFrame:
-    """``word, occurrences, n_lines`` for a batch or stream, in a single aggregation."""
+def count_words_and_lines(
+    lines: DataFrame, per: Sequence[str] = (), only: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """``word, occurrences, n_lines`` for a batch or stream, overall or ``per`` some columns.
+
+    ``only`` is a condition on the words to count.
+    """
+    kept = F.filter(words("line"), only) if only else words("line")
     # With a line's words sorted, a word is new to the line where it differs from the one before.
-    tokens = lines.select(F.sort_array(words("line")).alias("words"))
+    tokens = lines.select(*per, F.sort_array(kept).alias("words"))
     return (
-        tokens.selectExpr("words", "posexplode(words) AS (position, word)")
-        .groupBy("word")
+        tokens.selectExpr("*", "posexplode(words) AS (position, word)")
+        .groupBy(*per, "word")
         .agg(
             F.expr("count(*) AS occurrences"),
             F.expr("count_if(word IS DISTINCT FROM get(words, position - 1)) AS n_lines"),

@@ -144,7 +144,7 @@ def best_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a visited page holds the word that was searched for."""
-    return searches.match_searches(_visits(spark, data_dir), _documents(spark, data_dir))
+    return searches.match_searches(_visits(spark, data_dir), partitioning.use_all_cores(_documents(spark, data_dir)))
 
 
 def index_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from tallymill.callbacks.reducing import co_group, reduce_as_one_group
 from tallymill.functions.urls import page_key
 from tallymill.operators.aggregates import aggregate
 from tallymill.operators.joins import lookup
-from tallymill.operators.relational import count_repeats
 
 
 def match_on_page_key(visits: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -36,35 +35,31 @@ def match_on_page_key(visits: DataFrame, ranks: DataFrame) -> DataFrame:
 def reconcile(ranks: DataFrame, visits: DataFrame) -> DataFrame:
     """For each URL of either table, its rows on both sides and the visits that ran longer than expected.
 
-    The rule is given different values with their repeats, so a page's group does not grow with
-    its traffic.
+    A page's ranks are reduced to one record, and the visits of a hot page are divided among tasks.
     """
+    limits = aggregate(
+        ranks.dropna(subset="url"), "url", n=F.count("*"), rank=F.max("page_rank"), duration=F.max("avg_duration")
+    )
+    durations = visits.select("url", "duration_s").dropna(subset="url")
     schema = (
         "url string, rank_rows bigint, visit_rows bigint, "
         "best_rank bigint, expected_duration bigint, longer_visits bigint"
     )
-    ranks = count_repeats(ranks.select("url", "page_rank", "avg_duration").dropna(subset="url"))
-    visits = count_repeats(visits.select("url", "duration_s").dropna(subset="url"))
-    return co_group(ranks, visits, "url", "url", _reconcile_page, schema)
-
-
-def _reconcile_page(url: str, ranks: Iterator[Record], visits: Iterator[Record]) -> Iterator[Record]:
-    rank_rows = visit_rows = longer_visits = 0
-    best_rank = expected = None
-    for rank in ranks:
-        rank_rows += rank.repeats
-        best_rank, expected = _greater(best_rank, rank.page_rank), _greater(expected, rank.avg_duration)
-    for visit in visits:
-        visit_rows += visit.repeats
-        if expected is not None and visit.duration_s is not None and visit.duration_s > expected:
-            longer_visits += visit.repeats
+    parts = co_group(limits, durations, "url", "url", _reconcile_page, schema, divisible=True)
+    page = ["url", "rank_rows", "best_rank", "expected_duration"]
+    merged = aggregate(parts, page, visit_rows=F.sum("visit_rows"), longer_visits=F.sum("longer_visits"))
+    return merged.select(parts.columns)
+
+
+def _reconcile_page(url: str, limits: Iterator[Record], visits: Iterator[Record]) -> Iterator[Record]:
+    _, rank_rows, best_rank, expected = next(limits, (url, 0, None, None))
+    visit_rows = longer_visits = 0
+    for _, duration in visits:
+        visit_rows += 1
+        longer_visits += expected is not None and duration is not None and duration > expected
     yield url, rank_rows, visit_rows, best_rank, expected, longer_visits
 
 
-def _greater(a: int | None, b: int | None) -> int | None:
-    return b if a is None or (b is not None and b > a) else a
-
-
 def best_pages(ranks: DataFrame) -> DataFrame:
     """The different complete rows that no other row beats on both rank and duration.
 

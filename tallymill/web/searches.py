@@ -2,48 +2,56 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.callbacks.mapping import map_pairs
 from tallymill.callbacks.records import Record
 from tallymill.operators.aggregates import aggregate
-from tallymill.operators.co_occurrence import large_groups
 from tallymill.operators.joins import join_pairs, lookup
-from tallymill.plans.snapshot import Snapshot, at_most
+from tallymill.plans.snapshot import Snapshot, at_most, snapshots
+from tallymill.text.word_count import count_words_and_lines
 
-_SCORES = (
-    "url string, "
-    "terms array<struct<search_term: string, pairs: bigint, matched_pairs: bigint, occurrences: bigint>>"
-)
 
+def score_exact_matches(search: Record, word: Record) -> tuple[int, int]:
+    """How many pairs of a visit and a document match, and how often the word occurs in them."""
+    return search.n_visits * word.n_documents, search.n_visits * word.occurrences
 
-def match_searches(visits: DataFrame, documents: DataFrame) -> DataFrame:
+
+def match_searches(
+    visits: DataFrame, documents: DataFrame, score: Callable[[Record, Record], tuple[int, int]] = score_exact_matches
+) -> DataFrame:
     """``url, search_term, pairs, matched_pairs, occurrences`` over visits paired with documents.
 
-    Equal searches are counted first and a page's terms are bundled, so a document is read once per
-    bundle instead of once per visit.
+    A page may have a great many of both, so each side is first counted per page and word.
+    ``score`` then gets each search (``url, search_term, n_visits``) with the same word of its page
+    (``url, word, occurrences, n_documents``). The work follows the input, not the number of pairs.
     """
-    searched = visits.where("url IS NOT NULL AND search_word != ''")
-    terms = Snapshot(aggregate(searched, ["url", F.lower("search_word").alias("term")], n_visits=F.count("*")))
-    busy_pages = at_most(terms.n_bytes, large_groups(terms.df, "url"))
-    bundles = aggregate(
-        lookup(terms.df, busy_pages, "url", "left"),
-        ["url", F.expr("pmod(hash(term), n_tiles) AS bundle")],
-        terms=F.expr("collect_list(struct(term, n_visits))"),
+    key = ["url", "search_term"]
+    searched = visits.where("search_word != ''").withColumn("search_term", F.lower("search_word"))
+    pages = documents.selectExpr("url", "contents AS line").dropna()
+    searches, sizes = snapshots(
+        aggregate(searched, key, n_visits=F.count("*")), aggregate(pages, "url", n_documents=F.count("*"))
     )
-    pairs = join_pairs(Snapshot(bundles), documents.select("url", "contents").dropna(), "url", "url")
-    return aggregate(
-        map_pairs(pairs, _score_terms, _SCORES).selectExpr("url", "inline(terms)"),
-        ["url", "search_term"],
-        pairs=F.sum("pairs"),
-        matched_pairs=F.sum("matched_pairs"),
-        occurrences=F.sum("occurrences"),
+    words = Snapshot(_words_perhaps_searched(pages, searches))
+    matches = map_pairs(
+        join_pairs(words, searches, ["url", "word"], key),
+        lambda word, search: (search.url, search.search_term, *score(search, word)),
+        "url string, search_term string, matched_pairs bigint, occurrences bigint",
     )
+    totals = lookup(searches.df, sizes, "url").selectExpr(*key, "n_visits * n_documents AS pairs")
+    return totals.join(matches, key, "left").fillna(0)
+
+
+def _words_perhaps_searched(pages: DataFrame, searches: Snapshot) -> DataFrame:
+    """Count the words of each page that pass a 64-bit Bloom filter of its search terms."""
 
+    def bit(word: str | Column) -> Column:
+        return F.call_function("shiftleft", F.expr("1L"), F.hash(word))
 
-def _score_terms(searches: Record, page: Record) -> Record:
-    counts = Counter(page.contents.lower().split())
-    return page.url, [(term, n, n if term in counts else 0, n * counts[term]) for term, n in searches.terms]
+    filters = aggregate(searches.df, "url", terms=F.bit_or(bit("search_term")))
+    pages = lookup(pages, at_most(searches.n_bytes, filters), "url")
+    counts = count_words_and_lines(pages, ["url"], only=lambda word: bit(word).bitwiseAND(F.col("terms")) != 0)
+    return counts.withColumnRenamed("n_lines", "n_documents")

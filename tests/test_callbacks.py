@@ -152,3 +152,15 @@ def test_co_group_offers_both_groups_in_any_order(spark, second_is_read_first):
     names = spark.sql("VALUES (1), (1), (7) AS t(k)")
     found = co_group(numbers, names, "k", 0, rule, "k bigint, total bigint, n_names int")
     assert rows(found) == [(1, 100, 2), (7, 0, 1), (None, 90, 0)]
+
+
+def test_a_divisible_rule_gets_a_hot_group_in_parts(spark, cluster_scale):
+    def rule(key, names, numbers):
+        yield key, len(list(names)), len(list(numbers))
+
+    names = spark.sql("VALUES (1L), (1L), (7L) AS t(k)")
+    numbers = spark.range(0, 400, 1, 16).selectExpr("if(id < 399, 1, id) AS k")
+    parts = rows(co_group(names, numbers, 0, 0, rule, "k bigint, n_names int, n_numbers int", divisible=True))
+    hot = [part[1:] for part in parts if part[0] == 1]
+    assert [part for part in parts if part[0] != 1] == [(399, 0, 1), (7, 1, 0)]
+    assert all(n_names == 2 and n <= 50 for n_names, n in hot) and sum(n for _, n in hot) == 399

@@ -142,7 +142,7 @@ def test_pages_with_equal_scores_do_not_beat_each_other(spark, any_scale):
     assert_rows(ranks.best_pages(table_of(spark, front * 2 + beaten, RANKS)), front)
 
 
-def test_search_terms_of_a_busy_page_are_scored_in_bundles(spark, any_scale):
+def test_searches_are_matched_to_whole_lower_cased_words(spark, any_scale):
     terms = [f"w{i}" for i in range(20)]
     visits = visits_of(spark, *({"url": "u", "search_word": word} for word in [*terms, "W0", "", None]))
     documents = table_of(spark, [("u", "W0 w0 w1,"), ("u", "w0"), ("u", None)], DOCUMENTS)
@@ -150,6 +150,13 @@ def test_search_terms_of_a_busy_page_are_scored_in_bundles(spark, any_scale):
     assert_rows(searches.match_searches(visits, documents), expected)
 
 
+def test_a_page_with_billions_of_pairs_is_matched_without_making_them(spark):
+    visits = spark.range(60_000).selectExpr("'u' AS url", "string(id) AS search_word")
+    documents = spark.range(60_000).selectExpr("'u' AS url", "concat_ws(' ', id, id, 0) AS contents")
+    totals = searches.match_searches(visits, documents).groupBy().sum()
+    assert rows(totals) == [(60_000**2, 119_999, 180_000)]
+
+
 def test_no_visits_give_no_totals_but_a_full_calendar(spark):
     assert rows(traffic.totals(visits_of(spark))) == []
     calendar = traffic.daily_calendar(visits_of(spark), "2008-02-29", "2008-03-01")
