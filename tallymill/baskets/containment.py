@@ -23,7 +23,7 @@ from tallymill.plans.sizing import Sized, collect_if_small, rows_of
 from tallymill.plans.skew import hot_keys
 from tallymill.plans.snapshot import Snapshot, at_most, snapshots
 
-_SETS_PER_STEP = 512
+_SETS_PER_STEP = 128
 
 
 def match_itemsets(baskets: DataFrame, itemsets: DataFrame | Sized) -> DataFrame:

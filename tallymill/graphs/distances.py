@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graphs.graph import Graph
-from tallymill.plans.iteration import iterate_delta
+from tallymill.operators.iteration import iterate_delta
 from tallymill.plans.snapshot import Snapshot, at_most
 
 _SHRINKAGE_BEFORE_PRUNING = 4

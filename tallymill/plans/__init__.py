@@ -1 +1 @@
-"""What keeps Spark plans safe at scale: size checks, hot keys, lineage cuts and iteration."""
+"""What keeps Spark plans safe at scale: size checks, hot keys and lineage cuts."""

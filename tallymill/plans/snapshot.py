@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.plans.concurrency import run_together
+from tallymill.plans.filesystem import locate
 from tallymill.plans.scratch import scratch_path
 from tallymill.plans.sizing import Sized, row_bytes
-from tallymill.sources.filesystem import locate
 
 _scopes: list[set[Snapshot]] = []
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import quoted
 from tallymill.plans.concurrency import run_together
+from tallymill.plans.filesystem import require_absent
 from tallymill.plans.snapshot import Snapshot
-from tallymill.sources.filesystem import require_absent
 from tallymill.sources.tables import writer
 
 REASON = "_reason"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import newest_per_key
-from tallymill.sources.filesystem import create_marker, exists, list_names
+from tallymill.plans.filesystem import create_marker, exists, list_names
 from tallymill.sources.tables import write_table
 
 DELETED = "_deleted"
@@ -41,7 +41,7 @@ class Store:
     A commit is a new folder with the changed rows and, written last, a marker; a run that stops
     earlier changes nothing. So the cost of a commit follows the change, not the table. Every
     sixteenth commit also holds the whole tables, and readers need no older folder. The store
-    never deletes: older folders can be expired once no reader uses them.
+    never deletes; see ``obsolete_folders``.
     """
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]) -> None:
@@ -59,6 +59,12 @@ class Store:
         """How many commits the store has had."""
         return max(self._folders, default=0)
 
+    def obsolete_folders(self) -> list[str]:
+        """Earlier commits that this store does not read. They can go once no older reader is left."""
+        folders = [f"{self._path}/{name}" for name in list_names(self._spark, self._path)]
+        newest = self._folders.get(self.n_commits, "")
+        return [f for f in folders if f"{self._path}/commit-" < f < newest and f not in self._folders.values()]
+
     def read(self, name: str, prefilter: str = "true") -> DataFrame:
         """The current rows of a table.
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tallymill.sources.filesystem import require_absent
+from tallymill.plans.filesystem import require_absent
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallymill.sources.filesystem import exists
+from tallymill.plans.filesystem import exists
 from tallymill.sources.store import Store, Table, Write
 
 BatchUpdate = Callable[[DataFrame, Store, Write], object]

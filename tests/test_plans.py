@@ -5,9 +5,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.operators.iteration import iterate_delta
 from tallymill.plans import limits
 from tallymill.plans.concurrency import run_together
-from tallymill.plans.iteration import iterate_delta
 from tallymill.plans.scratch import shared_folder
 from tallymill.plans.sizing import collect_if_small, measure
 from tallymill.plans.skew import hot_keys, split_hot_rows

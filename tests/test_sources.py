@@ -173,7 +173,9 @@ def test_store_upserts_deletes_adds_and_appends_across_compactions(spark, tmp_pa
     assert rows(store.read("latest")) == [(1, "v16"), (2, "v17")]
     assert rows(store.read("sums")) == [(None, 8)]
     assert_rows(store.read("log"), [(0,), (5,), (10,), (15,)])
-    assert not any("commit-0000000015" in path for path in store.read("latest").inputFiles())
+    obsolete = store.obsolete_folders()
+    assert len(obsolete) == 15
+    assert not any(folder in path for folder in obsolete for name in TABLES for path in store.read(name).inputFiles())
 
 
 def test_an_unfinished_commit_changes_nothing(spark, tmp_path):
