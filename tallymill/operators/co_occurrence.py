@@ -64,8 +64,9 @@ def count_together(
 
 
 def _whole_groups(memberships: DataFrame, group: str, member: str, second_if: str) -> DataFrame:
-    # Equal aggregates are computed once, so without a condition this builds a single set.
-    return memberships.groupBy(group).agg(
+    # A fixed width, because adaptive execution would size tasks by the members, not by their pairs.
+    spread = memberships.repartition(shuffle_partitions(memberships.sparkSession), group)
+    return spread.groupBy(group).agg(
         F.expr(f"collect_set({member}) AS firsts"),
         F.expr(f"collect_set(if({second_if}, {member}, NULL)) AS seconds"),
     )

@@ -42,8 +42,9 @@ class InvertedIndex:
         postings = write_buckets(
             counts, f"{path}/postings", "word", n_buckets, sort_by_key=True, overwrite=overwrite
         )
-        lexicon = postings.groupBy("word").agg(F.expr("count(*) AS n_urls"), F.lit(n_buckets).alias("n_buckets"))
-        return cls(postings, write_table(lexicon.sortWithinPartitions("word"), f"{path}/lexicon", overwrite=overwrite))
+        lexicon = postings.groupBy("word").agg(F.expr("count(*) AS n_urls")).sortWithinPartitions("word")
+        lexicon = lexicon.withColumn("n_buckets", F.lit(n_buckets))
+        return cls(postings, write_table(lexicon, f"{path}/lexicon", overwrite=overwrite))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> InvertedIndex:

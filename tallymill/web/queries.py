@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.rendering import render_record
@@ -209,8 +209,8 @@ def locally_sorted_ranks(spark: SparkSession, data_dir: str, n_partitions: int =
 def rebalanced_visits(spark: SparkSession, data_dir: str, n_partitions: int = 16) -> DataFrame:
     """Partition sizes after visits that lay together by country have been spread evenly."""
     by_country = partitioning.partition_by_hash(_visits(spark, data_dir), "country_code", n_partitions)
-    # Listeners get the row count of the uneven layout; unobserved, Spark would skip that layout.
-    by_country = by_country.observe("visits_by_country", F.expr("count(*) AS n_rows"))
+    # Unless it is observed, Spark skips a layout that is replaced at once.
+    by_country = by_country.observe(Observation(), F.expr("count(*) AS n_rows"))
     return partitioning.count_per_partition(partitioning.rebalance(by_country, n_partitions), n_partitions)
 
 
