@@ -135,6 +135,15 @@ def test_cliques_around_a_hub_stay_apart(spark, any_scale):
     assert_rows(found.where("vertex < 100").drop("community_size"), [(v, v - v % 8) for v in range(80)])
 
 
+def test_dense_planted_communities_are_recovered(spark):
+    rng = random.Random(10)
+    blocks = [range(start, start + 150) for start in range(0, 600, 150)]
+    edges = [edge for block in blocks for edge in itertools.combinations(block, 2) if rng.random() < 0.5]
+    edges += [tuple(rng.sample(range(600), 2)) for _ in range(300)]
+    found = find_communities(Graph.from_edge_list(edge_list(spark, edges)))
+    assert_rows(found, [(v, v - v % 150, 150) for v in range(600)])
+
+
 def test_communities_of_the_sample_graph_have_high_modularity(spark, sample_graph):
     found = queries.communities(spark, data_dir("sf0.01"))
     label, edges = {v: community for v, community, _ in found.collect()}, rows(sample_graph.edges)

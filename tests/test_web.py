@@ -161,3 +161,10 @@ def test_no_visits_give_no_totals_but_a_full_calendar(spark):
     assert rows(traffic.totals(visits_of(spark))) == []
     calendar = traffic.daily_calendar(visits_of(spark), "2008-02-29", "2008-03-01")
     assert rows(calendar) == [(0, date(2008, 2, 29), 0, 0.0), (1, date(2008, 3, 1), 0, 0.0)]
+
+
+def test_pair_text_keeps_nulls_and_line_breaks(spark, tmp_path):
+    table_of(spark, [(41, "u", None), (1, None, 1)], RANKS).write.parquet(f"{tmp_path}/web_ranks.parquet")
+    visits = visits_of(spark, {"url": "u", "source_ip": "a\nb", "duration_s": 9}, {"source_ip": "c"})
+    visits.write.parquet(f"{tmp_path}/web_visits.parquet")
+    assert rows(queries.rank_visit_pairs(spark, str(tmp_path))) == [("((41, u, None), (a\nb, None, 9))",)]
