@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tallymill.functions.columns import quoted
 from tallymill.llm.arrays import offsets_of
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES, _BYTES_PER_ELEMENT = 1 << 20, 32
 
 
 def named(name: str) -> Column:
@@ -38,8 +38,10 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into runs of about a megabyte. A longer text is a run of its own."""
-    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
+    """Cut a column of texts or lists into runs of about a megabyte. A longer value is a run of its own."""
+    is_list = pa.types.is_list(texts.type)
+    sizes = pc.multiply(pc.list_value_length(texts), _BYTES_PER_ELEMENT) if is_list else pc.binary_length(texts)
+    offsets = offsets_of(sizes.fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _SLICE_BYTES, "right")) - 1)

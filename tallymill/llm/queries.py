@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.bpe import BytePairCodec, encode_texts
 from tallymill.llm.decontamination import find_contamination
+from tallymill.llm.embeddings import group_similar_vectors
+from tallymill.llm.extraction import extract_main_text
 from tallymill.llm.language import fit_languages, identify_languages
+from tallymill.llm.near_duplicates import Similarity, group_near_duplicates
 from tallymill.llm.quality import fit_quality, score_quality
+from tallymill.llm.repeats import remove_repeats
+from tallymill.llm.secret_examples import starter_findings
+from tallymill.llm.secret_scan import fit_forest, scan_secrets
 from tallymill.sources.tables import read_table
 
 
@@ -33,6 +39,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, and its text without them."""
+    scanned = scan_secrets(read_table(spark, data_dir, "documents"), fit_forest(starter_findings(spark)), path="source")
+    return scanned.selectExpr("doc_id", "n_candidates", "bigint(size(findings)) AS n_secrets", "findings", "redacted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "has_template")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality, with a quarter of the labels held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
@@ -56,6 +74,23 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links at a cosine of 0.9 or more, and its group of near duplicates."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.8 or more on 4-word shingles."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, with a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of a document's id, as text, leaves this remainder. A null id is in no fold."""
     return F.expr(f"crc32(string(doc_id)) % {of} <=> {fold}")
