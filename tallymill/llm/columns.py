@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 
@@ -71,14 +72,20 @@ def per_text(kernel: Callable[..., Sequence], fields: str, text: Column, *others
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size with its classes, so that executors do not need this package."""
-    return spark.sparkContext.broadcast(_ByValue(model))
+    return spark.sparkContext.broadcast(_Call(pickle.loads, cloudpickle.dumps(_Call(_replace_model, model))))
 
 
-class _ByValue:
-    """Unpickles as the wrapped object. A broadcast would otherwise refer to classes by name."""
+def _replace_model(model: object) -> object:
+    """A reused worker holds the models of finished jobs in reference cycles until these are collected."""
+    gc.collect()
+    return model
 
-    def __init__(self, model: object) -> None:
-        self._model = model
+
+class _Call:
+    """Unpickles as the result of a call."""
+
+    def __init__(self, function: Callable, *arguments: object) -> None:
+        self._call = function, arguments
 
     def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._model),)
+        return self._call
