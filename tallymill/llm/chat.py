@@ -32,7 +32,7 @@ _MARKER = (
 )
 _NO_MARKER, _RARE_MARKER, _FIRST_MARKER = range(3)
 _N_LENGTHS, _N_BEGINNINGS, _N_ENDINGS = 6, 4, 4
-_SMOOTHING = 0.1
+_UNSEEN_MARKER_COUNT = 0.05
 # Scores are whole numbers, so that their sums do not depend on where blocks are cut.
 _SCORE_UNITS_PER_NAT = 1024
 
@@ -93,7 +93,7 @@ def fit_transcript_model(
     common = seen.df.where("marker != ''").groupBy("marker").agg(F.sum("count").alias("n"))
     common = common.where(f"n >= {min_marker_count}").orderBy(F.desc("n"), "marker").limit(max_markers)
     markers = tuple(row.marker for row in common.collect())
-    marker_counts = np.full((_FIRST_MARKER + len(markers), n_states), _SMOOTHING)
+    marker_counts = np.full((_FIRST_MARKER + len(markers), n_states), _UNSEEN_MARKER_COUNT)
     marker_counts[_RARE_MARKER, ::2] = marker_counts[_NO_MARKER, 1::2] = 1
     shape_counts = np.ones((_N_LENGTHS * _N_BEGINNINGS * _N_ENDINGS, n_states))
     _add_counts(marker_counts, seen.df.groupBy(_marker_number(F.col("marker"), markers), "state").sum("count"))
@@ -109,7 +109,7 @@ def fit_transcript_model(
     )
     # Any state can be followed by an opening, but only a role's own states by its continuation.
     before, after = np.indices((n_states, n_states))
-    move_counts = _SMOOTHING * ((after != start) & ((after % 2 == 0) | (before // 2 == after // 2)))
+    move_counts = ((after != start) & ((after % 2 == 0) | (before // 2 == after // 2))).astype(float)
     _add_counts(move_counts, moves.groupBy("before", "after").sum("n"))
     scores = _scores(move_counts, axis=1), _scores(marker_counts, axis=0), _scores(shape_counts, axis=0)
     return TranscriptModel(tuple(roles), markers, *scores)

@@ -43,7 +43,9 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
     password = draw.either(chosen, draw.joined(_ALPHANUMERIC + "!#*", 8, 20), draw.any_case(draw.joined(_HEX, 8, 24)))
     long_word = draw.any_case(draw.joined(_SYLLABLES + ["nd", "nt", "st", "th"] * 10, 6, 9))
     name = draw.any_case(draw.joined(DICTIONARY, 2, 5, draw.one_of(["_", "-", "/", ".", ""])))
-    reference = f"format_string({draw.one_of(['${%s}', '<%s>', '{{%s}}', '$%s', '%s()', 'os.%s[', MARKER])}, {name})"
+    # Spark would read a dollar sign next to a brace as a variable of its own.
+    templates = draw.either(draw.one_of(["<%s>", "{{%s}}", "$%s", "%s()", "os.%s[", MARKER]), "'$' || '{%s}'")
+    reference = f"format_string({templates}, {name})"
     masked = f"concat({draw.either(prefix, _literal(''))}, repeat({draw.one_of('xX*0')}, {draw.number(8, 40)}))"
 
     secrets = [
