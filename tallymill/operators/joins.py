@@ -63,18 +63,33 @@ def lookup(
     table = table if isinstance(table, Sized) else Snapshot(table)
     if table.fits_broadcast:
         return facts.join(F.broadcast(table.df), on, how)
-    hot = hot_keys(facts if skewed_like is None else skewed_like, on)
-    return salted_join(facts, table.df.hint("merge"), on, how, hot_left=hot)
+    return shuffle_lookup(facts, table.df.hint("merge"), on, how, skewed_like=skewed_like)
 
 
-def semi_join(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows of ``df``, repeats included, whose key occurs in ``other``."""
-    return lookup(df, other.select(as_list(on)).distinct(), on, "left_semi").select(df.columns)
+def shuffle_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: JoinKind = "inner",
+    *,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``lookup``, for a table that grows with the facts and is not worth storing to be measured."""
+    hot = hot_keys(facts if skewed_like is None else skewed_like, as_list(on))
+    return salted_join(facts, table, on, how, hot_left=hot)
+
+
+def semi_join(df: DataFrame, other: DataFrame, key: Fields, other_key: Fields | None = None) -> DataFrame:
+    """The rows of ``df``, repeats included, whose key occurs in ``other``.
+
+    Each side's key is names, positions or expressions; by default both are the same. Nulls match nothing.
+    """
+    return _by_match(df, other, key, other_key, "left_semi")
 
 
-def anti_join(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows of ``df``, repeats included, whose key does not occur in ``other``."""
-    return lookup(df, other.select(as_list(on)).distinct(), on, "left_anti").select(df.columns)
+def anti_join(df: DataFrame, other: DataFrame, key: Fields, other_key: Fields | None = None) -> DataFrame:
+    """The rows of ``df`` that ``semi_join`` leaves out."""
+    return _by_match(df, other, key, other_key, "left_anti")
 
 
 def join_pairs(
@@ -86,8 +101,7 @@ def join_pairs(
     expected to be small as ``measure(side)``: it is broadcast if it really is. Otherwise the join
     is a shuffle in which the hot keys of both sides are split.
     """
-    if len(as_list(first_key)) != len(as_list(second_key)):
-        raise ValueError("Both keys need the same number of fields.")
+    _require_same_width(first_key, second_key)
     left, right = _keyed(rows_of(first), first_key, "first"), _keyed(rows_of(second), second_key, "second")
     on = left.columns[:-1]
     if is_small(second):
@@ -115,6 +129,19 @@ def project_pairs(pairs: DataFrame, *picks: Side | tuple[Side, str | int]) -> Da
     return pairs.select([column(pick) for pick in picks])
 
 
+def _by_match(df: DataFrame, other: DataFrame, key: Fields, other_key: Fields | None, how: JoinKind) -> DataFrame:
+    other_key = key if other_key is None else other_key
+    _require_same_width(key, other_key)
+    wanted = _keyed(other, other_key, "second").drop("second").distinct()
+    keyed = df.withColumns(dict(zip(wanted.columns, resolve_key(df, key))))
+    return lookup(keyed, wanted, wanted.columns, how).drop(*wanted.columns)
+
+
+def _require_same_width(first_key: Fields, second_key: Fields) -> None:
+    if len(as_list(first_key)) != len(as_list(second_key)):
+        raise ValueError("Both keys need the same number of fields.")
+
+
 def _keyed(df: DataFrame, key: Fields, side: Side) -> DataFrame:
     columns = [field.alias(f"_key_{i}") for i, field in enumerate(resolve_key(df, key))]
     return df.select(*columns, F.struct("*").alias(side))
