@@ -29,7 +29,7 @@ from tallymill.functions.columns import quoted
 from tallymill.llm.arrays import differs_from_previous, eight_bytes_at, offsets_of
 from tallymill.llm.bwt import MAX_BLOCK_BYTES, repeated_spans
 from tallymill.llm.columns import named, per_text, utf8, with_fields
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, shuffle_lookup
 from tallymill.plans.limits import shuffle_partitions
 from tallymill.plans.snapshot import Snapshot
 
@@ -59,7 +59,8 @@ def remove_repeats(
     keys = F.xxhash64(named(doc_id)).alias("key1"), F.xxhash64(utf8(text)).alias("key2")
     anchor_lengths = sorted({max(8, round(share * min_length)) for share in _ANCHOR_SHARES})
     pieces = docs.select(*keys, F.lit(1).cast("bigint").alias("copies"), utf8(text).alias("text"))
-    spans = _merged(_repeated_ranges(pieces, anchor_lengths, min_length, block_bytes))
+    runs = _repeated_runs(pieces, anchor_lengths, min_length, block_bytes)
+    spans = runs.groupBy(*_KEY).agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans"))
 
     results = ["n_bytes", "n_removed", "spans", "kept"]
     others = [f"document.{quoted(name)}" for name in docs.columns if name.lower() not in results]
@@ -83,8 +84,8 @@ def remove_repeats(
     )
 
 
-def _repeated_ranges(pieces: DataFrame, anchor_lengths: Sequence[int], length: int, block_bytes: int) -> DataFrame:
-    """``key1, key2, start, end``: ranges, perhaps overlapping, that cover the repeats in the pieces."""
+def _repeated_runs(pieces: DataFrame, anchor_lengths: Sequence[int], length: int, block_bytes: int) -> DataFrame:
+    """``key1, key2, start, end``: the maximal repeated runs of each piece."""
     candidates = _candidates(pieces, anchor_lengths[0], length)
     segments = _different_segments(pieces, candidates.df)
     in_blocks, found = segments.df, []
@@ -95,14 +96,15 @@ def _repeated_ranges(pieces: DataFrame, anchor_lengths: Sequence[int], length: i
             in_blocks = lookup(segments.df, crowded, "anchor", "left_anti")
             too_many = lookup(segments.df, crowded, "anchor", "left_semi")
             smaller = Snapshot(too_many.selectExpr("anchor AS key1", "digest AS key2", "copies", "text"))
-            found.append(_repeated_ranges(smaller.df, anchor_lengths[1:], length, block_bytes))
+            found.append(_repeated_runs(smaller.df, anchor_lengths[1:], length, block_bytes))
 
     n_tasks = max(shuffle_partitions(pieces.sparkSession), math.ceil(segments.n_bytes / _BYTES_PER_TASK))
     blocks = in_blocks.select(*_SEGMENT, "copies", "text").repartition(n_tasks, "anchor").sortWithinPartitions("anchor")
     search = partial(_search_blocks, length=length, block_bytes=block_bytes)
     within = blocks.mapInArrow(search, "anchor bigint, digest bigint, first int, end int")
     within = segments.replaced_by(Snapshot(within.union(*found) if found else within))
-    return lookup(candidates.df, within, _SEGMENT).selectExpr(*_KEY, "start + first AS start", "start + end AS end")
+    located = shuffle_lookup(candidates.df, within.df, _SEGMENT)
+    return _merged(located.selectExpr(*_KEY, "start + first AS start", "start + end AS end"))
 
 
 def _candidates(pieces: DataFrame, anchor_length: int, length: int) -> Snapshot:
@@ -123,7 +125,7 @@ def _different_segments(pieces: DataFrame, candidates: DataFrame) -> Snapshot:
         F.expr("collect_list(struct(anchor, digest, copies, size, place.start)) AS wanted")
     )
     fetched = (
-        lookup(pieces.drop("copies"), wanted, _KEY)
+        shuffle_lookup(pieces.drop("copies"), wanted, _KEY)
         .selectExpr("text", "inline(wanted)")
         .selectExpr(*_SEGMENT, "copies", "size", "substr(text, start + 1, size) AS text")
     )
@@ -131,16 +133,15 @@ def _different_segments(pieces: DataFrame, candidates: DataFrame) -> Snapshot:
 
 
 def _merged(found: DataFrame) -> DataFrame:
-    """``key1, key2, spans``: each piece's ranges joined into maximal runs."""
+    """Each piece's ranges joined into maximal runs."""
     in_order = "PARTITION BY key1, key2 ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return (
         found.distinct()
         .selectExpr("*", f"max(end) OVER ({in_order} 1 PRECEDING) AS reach")
         .selectExpr("*", f"count_if(start > reach) OVER ({in_order} CURRENT ROW) AS run")
         .groupBy(*_KEY, "run")
-        .agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
-        .groupBy(*_KEY)
-        .agg(F.expr("array_sort(collect_list(span)) AS spans"))
+        .agg(F.expr("min(start) AS start"), F.expr("max(end) AS end"))
+        .drop("run")
     )
 
 
