@@ -117,9 +117,9 @@ def _candidates(pieces: DataFrame, anchor_length: int, length: int) -> Snapshot:
 
 
 def _different_segments(pieces: DataFrame, candidates: DataFrame) -> Snapshot:
-    """``anchor, digest, copies, size, text``, the text being read from any one place that has it."""
+    """``anchor, digest, copies, size, text``, the text being read from one place that a retry picks again."""
     different = candidates.groupBy(*_SEGMENT, "size").agg(
-        F.expr("sum(copies) AS copies"), F.expr("any_value(struct(key1, key2, start)) AS place")
+        F.expr("sum(copies) AS copies"), F.expr("min(struct(key1, key2, start)) AS place")
     )
     wanted = different.groupBy("place.key1", "place.key2").agg(
         F.expr("collect_list(struct(anchor, digest, copies, size, place.start)) AS wanted")
