@@ -18,6 +18,7 @@ from pyspark.sql.udf import UserDefinedFunction
 from tallymill.callbacks.records import Record, as_record, read_records, to_values, write_batches
 from tallymill.functions.columns import Fields, as_list, resolve
 from tallymill.plans.sizing import collect_if_small
+from tallymill.plans.snapshot import Snapshot
 
 Schema = str | T.StructType
 PartitionFunction = Callable[[Iterator[Record]], Iterable[Record]]
@@ -67,12 +68,15 @@ def map_with_context(
 ) -> DataFrame:
     """Like ``map_records``, with the function that ``set_up(context)`` returns once per task.
 
-    Each table in ``side_data`` is copied to every executor, so one that is measured to be over the
-    broadcast limit raises ValueError: join it instead.
+    Each table in ``side_data`` is computed once and copied to every executor, so one that is measured
+    to be over the broadcast limit raises ValueError: join it instead.
     """
-    tables = {name: collect_if_small(table) for name, table in (side_data or {}).items()}
-    for name, table in tables.items():
-        if table is None:
+    tables = {}
+    for name, table in (side_data or {}).items():
+        stored = Snapshot(table)
+        tables[name] = collect_if_small(stored)
+        stored.discard()
+        if tables[name] is None:
             raise ValueError(f"Side data {name!r} is too large to broadcast; join it instead.")
     shared = df.sparkSession.sparkContext.broadcast(tables)
 

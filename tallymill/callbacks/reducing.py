@@ -2,13 +2,14 @@
 
 Groups are streamed from Spark's spilling sort and never held whole. Folds are also applied before
 the shuffle, so a hot key sends its reducer about one record per task. A function that must see a
-whole group reads it in one task: give it counts per different value, not the raw rows.
+whole group reads it in one task: declare it combinable, or give it counts per different value.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import math
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import attrgetter, itemgetter
@@ -21,14 +22,16 @@ from pyspark.sql import types as T
 from tallymill.callbacks.mapping import PartitionFunction, Schema, map_partitions
 from tallymill.callbacks.records import Record, as_record
 from tallymill.functions.columns import Fields, as_list, resolve, resolve_key
+from tallymill.plans.limits import single_task_bytes
 from tallymill.plans.sizing import measure
 from tallymill.plans.skew import copy_hot_rows, hot_keys, split_hot_rows
+from tallymill.plans.snapshot import Snapshot
 
 Fold = Callable[[Record, Record], Record]
 CoGroupRule = Callable[[Record, Iterator[Record], Iterator[Record]], Iterable[Record]]
 FieldAggregate = Callable[[Iterator[tuple[Any, int]], int], Any]
 
-_OPEN_GROUPS_PER_TASK = 200_000
+OPEN_GROUPS_PER_TASK = 200_000
 
 
 def reduce_all(df: DataFrame, function: Fold) -> DataFrame:
@@ -45,7 +48,7 @@ def reduce_by_key(df: DataFrame, key: Fields, function: Fold) -> DataFrame:
         folded = {}
         for group, record in keyed_records:
             folded[group] = function(folded[group], record) if group in folded else record
-            if len(folded) == _OPEN_GROUPS_PER_TASK:
+            if len(folded) == OPEN_GROUPS_PER_TASK:
                 yield from folded.items()
                 folded = {}
         yield from folded.items()
@@ -57,12 +60,27 @@ def reduce_by_key(df: DataFrame, key: Fields, function: Fold) -> DataFrame:
 
 
 def reduce_groups(
-    df: DataFrame, key: Fields, function: PartitionFunction, schema: Schema, order: Fields = ()
+    df: DataFrame,
+    key: Fields,
+    function: PartitionFunction,
+    schema: Schema,
+    order: Fields = (),
+    *,
+    combinable: bool = False,
 ) -> DataFrame:
-    """Call ``function`` once per group, on its records in ``order``. It yields any number."""
-    rows = _grouped(df.withColumn("_key", as_record(resolve_key(df, key))), resolve(df, order))
-    keyed = rows.select("_key", as_record(resolve(df, df.columns)).alias("_record"))
-    return _on_runs(keyed, lambda _, run: function(map(itemgetter(1), run)), schema)
+    """Call ``function`` on each group's records in ``order``. It yields any number.
+
+    A ``combinable`` function yields records like its input, with the same key, and gives the same
+    result when it is first run on parts of the group. It then also runs before the shuffle, so a hot
+    key's reducer sees only what the tasks leave of it.
+    """
+
+    def on_groups(rows: DataFrame, arrange: Callable[..., DataFrame]) -> DataFrame:
+        runs = arrange(rows.withColumn("_key", as_record(resolve_key(rows, key))), resolve(rows, order))
+        keyed = runs.select("_key", as_record(resolve(rows, rows.columns)).alias("_record"))
+        return _on_runs(keyed, lambda _, run: function(map(itemgetter(1), run)), schema)
+
+    return on_groups(on_groups(df, _in_runs) if combinable else df, _grouped)
 
 
 def reduce_as_one_group(
@@ -76,9 +94,9 @@ def reduce_as_one_group(
     """Call ``function`` on all records in ``order``, unless there are none.
 
     A ``combinable`` function yields records like its input, and gives the same result when it is
-    first run on parts of the data. It runs on every partition, and the last call sees only what
-    those runs leave. Any other function needs all rows in one task, so a table that is measured to
-    be over the broadcast limit raises ValueError.
+    first run on parts of the data. It runs on every partition and then on ever fewer merged ones. What
+    is left for the last call is measured, and raises ValueError if it is over the single-task limit.
+    Any other function needs all rows in one task, and raises for a table over the broadcast limit.
     """
 
     def unless_empty(records: Iterator[Record]) -> Iterator[Record]:
@@ -89,9 +107,18 @@ def reduce_as_one_group(
         rows = rows.sortWithinPartitions(resolve(rows, order)) if as_list(order) else rows
         return map_partitions(rows, unless_empty, schema or df.schema)
 
-    if not combinable and not measure(df).fits_broadcast:
-        raise ValueError("The table is too large for one task; the function must be combinable.")
-    return on_partitions((on_partitions(df) if combinable else df).repartition(1))
+    if not combinable:
+        if not measure(df).fits_broadcast:
+            raise ValueError("The table is too large for one task; the function must be combinable.")
+        return on_partitions(df.repartition(1))
+
+    left, limit, width = Snapshot(on_partitions(df)), single_task_bytes(df.sparkSession), math.inf
+    while left.n_bytes > limit:
+        width, wider = math.ceil(left.n_bytes / limit), width
+        if width >= wider:
+            raise ValueError("The function leaves too much of the table for one task.")
+        left = left.replaced_by(Snapshot(on_partitions(left.df.repartition(width))))
+    return on_partitions(left.df.repartition(1))
 
 
 def aggregate_field(
@@ -180,8 +207,13 @@ def _keyed(df: DataFrame, key: Fields) -> DataFrame:
 
 
 def _grouped(keyed: DataFrame, order: Sequence[str | Column] = (), split_by: Sequence[str] = ()) -> DataFrame:
-    """Make each ``_key`` a sorted run. Any order of keys will do, and hashes compare fastest."""
-    return keyed.repartition("_key", *split_by).sortWithinPartitions(F.xxhash64("_key"), "_key", *split_by, *order)
+    """Make each ``_key`` one sorted run."""
+    return _in_runs(keyed.repartition("_key", *split_by), [*split_by, *order])
+
+
+def _in_runs(keyed: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Make each ``_key`` a sorted run of its partition. Any order of keys will do, and hashes compare fastest."""
+    return keyed.sortWithinPartitions(F.xxhash64("_key"), "_key", *order)
 
 
 def _on_runs(keyed: DataFrame, function: Callable, schema: Schema) -> DataFrame:

@@ -11,12 +11,13 @@ from tallymill.plans.limits import shuffle_partitions
 from tallymill.plans.sizing import Sized, is_small, rows_of
 
 
-def product(first: DataFrame | Sized, second: DataFrame | Sized) -> DataFrame:
+def product(first: DataFrame | Sized, second: DataFrame | Sized, *, allow_large: bool = False) -> DataFrame:
     """Pair every record of one table with every record of the other, as ``first`` and ``second``.
 
     Pass a side that is expected to be small as ``measure(side)``. If it really is, it is unpacked
-    next to each row of the other side, which is not shuffled. Otherwise the product is cut into a
-    grid with about one cell per task, so that no task needs either table whole.
+    next to each row of the other side, which is not shuffled. The product of two large tables is
+    quadratic and raises ValueError, unless ``allow_large`` asks for it. It is then cut into a grid
+    with about one cell per task, so that no task needs either table whole.
     """
     left = rows_of(first).select(F.struct("*").alias("first"))
     right = rows_of(second).select(F.struct("*").alias("second"))
@@ -24,6 +25,8 @@ def product(first: DataFrame | Sized, second: DataFrame | Sized) -> DataFrame:
         pairs = _with_each(left, right)
     elif is_small(first):
         pairs = _with_each(right, left)
+    elif not allow_large:
+        raise ValueError("Neither side is measured to be small; pass allow_large=True to pair them anyway.")
     else:
         side = math.isqrt(shuffle_partitions(left.sparkSession) - 1) + 1
         rows, columns = _on_grid(left, "_row", "_column", side), _on_grid(right, "_column", "_row", side)

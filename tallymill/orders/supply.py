@@ -1,4 +1,7 @@
-"""Supplier reports on the typed ``lineitem``, ``part``, ``supplier`` and ``nation`` tables."""
+"""Supplier reports on the typed ``lineitem``, ``part``, ``supplier`` and ``nation`` tables.
+
+Both results are full grids by definition, so they ask for their product whatever the broadcast limit.
+"""
 
 from __future__ import annotations
 
@@ -23,7 +26,7 @@ def revenue_under_caps(line_items: DataFrame, cap_percents: Sequence[int]) -> Da
     complete = line_items.dropna(subset=["l_suppkey", "l_extendedprice", "l_discount"])
     sums = aggregate(complete, ["l_suppkey", "l_discount"], price=F.sum("l_extendedprice"), n_lines=F.count("*"))
     return aggregate(
-        project_pairs(product(sums, measure(caps)), "first", "second"),
+        project_pairs(product(sums, measure(caps), allow_large=True), "first", "second"),
         ["l_suppkey", "cap_percent"],
         revenue=F.expr("sum(price * (1 - least(l_discount, cap_percent / 100)))"),
         capped_lines=F.expr("sum(if(l_discount > cap_percent / 100, n_lines, 0))"),
@@ -36,7 +39,7 @@ def supply_grid(nations: DataFrame, parts: DataFrame, suppliers: DataFrame, line
     homes = measure(suppliers.selectExpr("s_suppkey AS l_suppkey", "s_nationkey AS n_nationkey"))
     lines = lookup(line_items.withColumnRenamed("l_partkey", "p_partkey"), homes, "l_suppkey")
     supplied = aggregate(lines, cell, n_lines=F.count("*"), quantity=F.sum("l_quantity"))
-    grid = product(measure(nations.select("n_nationkey")), parts.select("p_partkey"))
+    grid = product(measure(nations.select("n_nationkey")), parts.select("p_partkey"), allow_large=True)
     return (
         project_pairs(grid, "first", "second")
         .join(supplied, cell, "left")

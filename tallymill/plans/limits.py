@@ -1,4 +1,8 @@
-"""Sizes at which the library changes strategy. They affect speed and memory, never results."""
+"""Sizes at which the library changes strategy. No limit changes the rows of a result.
+
+Three operations have no other way beyond a limit and raise ValueError there: side data for your own
+function, a function that needs a whole table in one task, and the product of two large tables.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.tallymill.broadcastBytes"
 HOT_KEY_ROWS = "spark.tallymill.hotKeyRows"
+SINGLE_TASK_BYTES = "spark.tallymill.singleTaskBytes"
 TILE_SIZE = "spark.tallymill.tileSize"
 
 
@@ -19,6 +24,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
+def single_task_bytes(spark: SparkSession) -> int:
+    """The largest measured size of partial results that one last task may merge."""
+    return int(spark.conf.get(SINGLE_TASK_BYTES, str(256 * 1024 * 1024)))
+
+
 def tile_size(spark: SparkSession) -> int:
     """How many members of a group are kept in one row when members must meet each other."""
     return int(spark.conf.get(TILE_SIZE, "512"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -57,10 +58,12 @@ def attach_by_key(df: DataFrame, per_hot_key: DataFrame, keys: Sequence[str]) ->
 def split_hot_rows(df: DataFrame, hot: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     """Put each row of a hot key in one of the key's parts, named in column ``salt``.
 
-    The part follows from the row's source partition. Unlike a random number that is the same when
-    a task is retried, and unlike a hash of the row it also separates identical rows.
+    The part follows from the row's values and its source partition, so unlike a random number it
+    is the same when a task is retried. Only identical rows of one partition always stay together.
     """
-    part = F.expr(f"pmod(spark_partition_id(), coalesce({PARTS}, 1))")
+    hashable = [quoted(name) for name, data_type in df.dtypes if not re.search(r"\b(map<|variant\b)", data_type)]
+    spread = f"bigint(spark_partition_id()) + hash({', '.join(hashable)})"
+    part = F.expr(f"if({PARTS} IS NULL, 0, int(pmod({spread}, {PARTS})))")
     return attach_by_key(df, hot, keys).withColumn(salt, part).drop(PARTS)
 
 

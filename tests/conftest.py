@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tallymill.plans.snapshot import Snapshot
 from tallymill.session import build_session
 from tests.support import CLUSTER_SCALE, settings
 
@@ -30,3 +31,16 @@ def any_scale(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[N
     """Run a test twice: with the default limits, and with those of ``cluster_scale``."""
     with settings(spark, request.param):
         yield
+
+
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[Snapshot]:
+    """The snapshots that the test has made so far."""
+    made, make = [], Snapshot.__init__
+
+    def record(snapshot: Snapshot, *arguments: object, **metrics: str) -> None:
+        make(snapshot, *arguments, **metrics)
+        made.append(snapshot)
+
+    monkeypatch.setattr(Snapshot, "__init__", record)
+    return made

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.callbacks.aggregating import Aggregate, aggregate_with, min_of, row_count
 from tallymill.callbacks.mapping import (
     computed,
     filter_records,
@@ -27,6 +28,8 @@ from tallymill.operators.aggregates import distinct_by
 from tallymill.operators.joins import join_pairs
 from tallymill.operators.partitioning import partition_by_hash
 from tallymill.operators.products import product
+from tallymill.plans import limits
+from tallymill.plans.sizing import measure
 from tests.support import assert_rows, rows, settings, table_of
 
 
@@ -84,7 +87,7 @@ def test_a_computed_key_groups_joins_deduplicates_and_partitions(spark):
 def test_pair_functions_serve_joins_and_products(spark):
     numbers, names = spark.range(1, 3), spark.sql("VALUES (1L, 'a'), (2L, 'b') AS t(n, name)")
     joined = map_pairs(join_pairs(numbers, names, 0, 0), lambda n, named: named.name * n, "s string")
-    crossed = map_pairs(product(numbers, names), lambda n, named: named.name * n, "s string")
+    crossed = map_pairs(product(numbers, measure(names)), lambda n, named: named.name * n, "s string")
     assert rows(joined) == [("a",), ("bb",)] and rows(crossed) == [("a",), ("aa",), ("b",), ("bb",)]
 
 
@@ -164,3 +167,43 @@ def test_a_divisible_rule_gets_a_hot_group_in_parts(spark, cluster_scale):
     hot = [part[1:] for part in parts if part[0] == 1]
     assert [part for part in parts if part[0] != 1] == [(399, 0, 1), (7, 1, 0)]
     assert all(n_names == 2 and n <= 50 for n_names, n in hot) and sum(n for _, n in hot) == 399
+
+
+def test_own_aggregates_merge_beside_the_usual_ones(spark):
+    df = spark.range(0, 30_000, 1, 3).selectExpr("nullif(id % 3, 0) AS k", "if(id % 3 = 2, NULL, id % 7) AS v")
+    different = Aggregate("v", "int", lambda values: set(values.to_pylist()), set.union, len)
+    largest_part = Aggregate(F.lit(0), "boolean", len, max, lambda n: n <= 10_000)
+    wanted = {"n": row_count(), "low": min_of(1, "bigint"), "different": different, "was_split": largest_part}
+    groups = [(None, False, 10_000, 0, 7, True), (1, False, 10_000, 0, 7, True), (2, False, 10_000, None, None, True)]
+    assert_rows(aggregate_with(df, "k", with_total=True, **wanted), [*groups, (None, True, 30_000, 0, 7, True)])
+    assert_rows(aggregate_with(df, **wanted), [(30_000, 0, 7, True)])
+    assert_rows(aggregate_with(df.limit(0), **wanted), [])
+
+
+def test_a_combinable_function_never_sees_a_hot_group_whole(spark):
+    def add_up(records):
+        keys, values = zip(*records)
+        assert len(values) <= 1000
+        yield keys[0], sum(values)
+
+    df = spark.range(0, 4000, 1, 4).selectExpr("if(id < 3900, NULL, 'rare') AS k", "1L AS n")
+    assert_rows(reduce_groups(df, "k", add_up, df.schema, combinable=True), [(None, 3900), ("rare", 100)])
+
+
+def test_a_whole_table_is_merged_in_levels_or_refused(spark, written):
+    def smallest(numbers):
+        return itertools.islice(numbers, 10)
+
+    df = spark.range(0, 4000, 1, 40)
+    with settings(spark, {limits.SINGLE_TASK_BYTES: "800"}):
+        assert_rows(reduce_as_one_group(df, smallest, order="id", combinable=True), [(n,) for n in range(10)])
+        assert [table.n_rows for table in written] == [400, 80, 20]
+        with pytest.raises(ValueError, match="too much"):
+            reduce_as_one_group(df, lambda numbers: numbers, combinable=True)
+
+
+def test_side_data_is_computed_once(spark):
+    n_calls = spark.sparkContext.accumulator(0)
+    side = map_records(spark.range(3), lambda n: n_calls.add(1) or n, "n bigint")
+    totals = map_with_context(spark.range(1), lambda task: lambda _: sum(task.side_data["s"]), "n bigint", {"s": side})
+    assert rows(totals) == [(3,)] and n_calls.value == 3

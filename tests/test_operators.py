@@ -83,10 +83,29 @@ def test_semi_and_anti_join_divide_the_rows(left, right):
 
 
 def test_product_is_complete_without_a_nested_loop(sides, right):
-    pairs = product(*sides)
+    pairs = product(*sides, allow_large=True)
     assert_rows(pairs, itertools.product(LEFT, RIGHT))
     assert "Cartesian" not in plan_of(pairs) and "NestedLoop" not in plan_of(pairs)
-    assert product(sides[0], right.limit(0)).isEmpty() and product(sides[0], measure(right.limit(0))).isEmpty()
+    for nothing in right.limit(0), measure(right.limit(0)):
+        assert product(sides[0], nothing, allow_large=True).isEmpty()
+
+
+def test_the_product_of_two_large_tables_must_be_asked_for(spark, cluster_scale):
+    with pytest.raises(ValueError, match="allow_large"):
+        product(spark.range(3), measure(spark.range(3)))
+
+
+def test_each_side_of_a_semi_or_anti_join_has_its_own_key(spark, any_scale):
+    pages = table_of(spark, [(1, "/A"), (1, "/A"), (2, "/b"), (3, None)], "rank int, url string")
+    seen = table_of(spark, [("/a", 1), ("/a", 1), ("/b", 9), (None, 3)], "target string, n int")
+    assert_rows(anti_join(pages, seen, 1, 0), [(1, "/A"), (1, "/A"), (3, None)])
+    assert_rows(semi_join(pages, seen, [F.lower("url"), "rank"], ["target", 1]), [(1, "/A"), (1, "/A")])
+    with pytest.raises(ValueError):
+        semi_join(pages, seen, [0, 1], 0)
+
+
+def test_rebalancing_keeps_the_contents(right):
+    assert_rows(rebalance(right, 5), RIGHT)
 
 
 def test_aggregate_carries_fields_of_one_record_and_gives_nothing_for_nothing(spark):

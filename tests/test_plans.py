@@ -59,6 +59,12 @@ def test_hot_keys_are_found_and_split_even_if_their_rows_are_identical(spark):
     assert hot_keys(spark.range(300_000), ["id"]) is None and hot_keys(spark.range(0), ["id"]) is None
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_split(spark):
+    df = spark.range(0, 400_000, 1, 1).selectExpr("0 AS k", "id", "map(1, 2) AS unhashable")
+    sizes = split_hot_rows(df, hot_keys(df, ["k"]), ["k"], "part").groupBy("part").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 60_000
+
+
 def count_down(solution, workset):
     changes = workset.df.selectExpr("n % 3 AS k", "n AS v")
     return changes, workset.df.selectExpr("n - 1 AS n").where("n > 0")
