@@ -12,7 +12,7 @@ from tallymill.graphs import queries as graphs
 from tallymill.logs import queries as logs
 from tallymill.orders import queries as orders
 from tallymill.sources.tables import write_table
-from tallymill.sources.text import print_records
+from tallymill.sources.text import print_records, require_one_destination
 from tallymill.text import queries as text
 from tallymill.web import queries as web
 
@@ -29,13 +29,17 @@ def describe_reports() -> str:
     return "\n".join(f"{name:34} {inspect.getdoc(report)}" for name, report in REPORTS.items())
 
 
-def run_report(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
+def run_report(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None, preview: int | None = None
+) -> None:
     """Run a named report on a folder of Parquet tables.
 
-    The result is written as Parquet, or its first hundred rows are printed. Existing output is refused.
+    The result is written as Parquet, or a preview of so many rows is printed, with a notice if there
+    are more. Existing output is refused.
     """
+    require_one_destination(output, preview)
     result = REPORTS[name](spark, data_dir)
     if output is None:
-        print_records(result)
+        print_records(result, preview)
     else:
         write_table(result, output)

@@ -33,6 +33,7 @@ class Dialect:
     written like ``\\u002c``, and null as ``\\N``. Raw text holds the values as they are, with
     ``null_text`` for null; if that is None, no text is read as null.
     A ``terminated`` line has a delimiter after its last field too.
+    With ``empty_is_null``, an empty field of any type but text is read as null too.
     """
 
     field_delimiter: str = ","
@@ -41,6 +42,7 @@ class Dialect:
     terminated: bool = False
     null_text: str | None = NULL_TEXT
     max_integer_digits: int = 19
+    empty_is_null: bool = False
 
     def __post_init__(self) -> None:
         if not self.field_delimiter or not self.line_delimiter:
@@ -148,6 +150,7 @@ def _format(data_type: T.DataType, dialect: Dialect) -> str:
 def _is_valid(text: Column, data_type: T.DataType, dialect: Dialect) -> Column:
     plain = _unescaped(text, dialect)
     valid = plain.rlike(rf"\A(?:{_format(data_type, dialect)})\z") & _cast(plain, data_type).isNotNull()
+    valid = (text == "") | valid if dialect.empty_is_null else valid
     return valid if dialect.null is None else (text == dialect.null) | valid
 
 

@@ -72,3 +72,19 @@ def write_buckets(
     if sort_by_key:
         rows = rows.sortWithinPartitions("bucket_no", *columns)
     return write_table(rows, path, partition_by=["bucket_no"], overwrite=overwrite)
+
+
+def covering_ranges(keys: DataFrame, column: str, low: int | None, high: int | None, n_ranges: int = 32) -> str:
+    """SQL for a few ranges that hold all these integer keys, which lie from ``low`` to ``high``.
+
+    As a filter it reaches the scan, so a table that is sorted by the key is read only near the keys.
+    The span is cut into at most 4096 cells, and the widest gaps between the occupied ones are left out.
+    """
+    if low is None:
+        return "false"
+    cell = F.shiftright(column, max(0, (high - low).bit_length() - 12))
+    spans = sorted(row[1:] for row in keys.groupBy(cell).agg(F.min(column), F.max(column)).collect())
+    widest_first = sorted(range(1, len(spans)), key=lambda i: spans[i - 1][1] - spans[i][0])
+    cuts = [0, *sorted(widest_first[: n_ranges - 1]), len(spans)]
+    bounds = [(spans[first][0], spans[end - 1][1]) for first, end in zip(cuts, cuts[1:])]
+    return " OR ".join(f"{column} >= {first}L AND {column} <= {last}L" for first, last in bounds)

@@ -16,14 +16,12 @@ _IDS_PER_SPLIT = 2**33
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_id, log_file, line``. Ids are unique and rise, with gaps, through the files in path order.
 
-    A line's id is made of the rank of its split and its place in the task, so no line is shuffled.
+    ``log_file`` is the full path. A line's id is made of the rank of its split and its place in the
+    task, so no line is shuffled.
     """
-    split = ["path", "start"]
+    split = ["log_file", "start"]
     lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS start",
-        "_metadata.file_name AS log_file",
-        "value AS line",
+        "_metadata.file_path AS log_file", "_metadata.file_block_start AS start", "value AS line"
     )
     ranks = zip_with_index(lines.select(split).distinct(), split, index="rank")
     numbered = lookup(with_position(lines), ranks, split)

@@ -28,11 +28,13 @@ class Table:
 
     A row replaces the one with its key, or removes it if its ``DELETED`` column is true. In an
     ``additive`` table its values are added instead. A table without a key just gains the row.
+    Files are written sorted by ``order``, which lets a ``prefilter`` on those columns skip most of them.
     """
 
     schema: str
     key: Sequence[str] = ()
     additive: bool = False
+    order: Sequence[str] = ()
 
 
 class Store:
@@ -40,19 +42,21 @@ class Store:
 
     A commit is a new folder with the changed rows and, written last, a marker; a run that stops
     earlier changes nothing. So the cost of a commit follows the change, not the table. Every
-    sixteenth commit also holds the whole tables, and readers need no older folder. The store
-    never deletes; see ``obsolete_folders``.
+    sixteenth commit also holds each keyed table whole. Of a table without a key it packs only the rows
+    since the last such commit, and packs are never rewritten. The store never deletes; see
+    ``obsolete_folders``.
     """
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]) -> None:
         self._spark, self._path, self._tables = spark, path, tables
         self._folders: dict[int, str] = {}
-        for name in reversed(list_names(spark, path)):
-            if name.startswith("commit-") and exists(spark, f"{path}/{name}/{_COMMIT_MARKER}"):
-                number = int(name.split("-")[1])
+        is_past_compaction = False
+        for name in reversed([name for name in list_names(spark, path) if name.startswith("commit-")]):
+            number = int(name.split("-")[1])
+            is_needed = not is_past_compaction or _is_compacted(number) and self._has_packs
+            if is_needed and exists(spark, f"{path}/{name}/{_COMMIT_MARKER}"):
                 self._folders[number] = f"{path}/{name}"
-                if _is_compacted(number):
-                    break
+                is_past_compaction |= _is_compacted(number)
 
     @property
     def n_commits(self) -> int:
@@ -81,16 +85,34 @@ class Store:
         """
         number = self.n_commits + 1
         folder = f"{self._path}/commit-{number:010d}-{uuid.uuid4().hex}"
-        yield lambda name, changes: write_table(changes, f"{folder}/{name}")
+        yield lambda name, changes: self._write(name, changes, f"{folder}/{name}")
         if _is_compacted(number):
             for name in self._tables:
-                whole = self._merged(name, [*self._paths(name), f"{folder}/{name}"])
-                write_table(whole, f"{folder}/{name}.whole")
+                paths = [path for path in self._paths(name) if not path.endswith(".pack")]
+                self._write(name, self._merged(name, [*paths, f"{folder}/{name}"]), self._compacted(folder, name))
         create_marker(self._spark, f"{folder}/{_COMMIT_MARKER}")
-        self._folders = {number: folder} if _is_compacted(number) else {**self._folders, number: folder}
+        if _is_compacted(number):
+            self._folders = {n: older for n, older in self._folders.items() if _is_compacted(n) and self._has_packs}
+        self._folders[number] = folder
+
+    @property
+    def _has_packs(self) -> bool:
+        return not all(table.key for table in self._tables.values())
+
+    def _write(self, name: str, rows: DataFrame, path: str) -> DataFrame:
+        order = self._tables[name].order
+        return write_table(rows.sortWithinPartitions(*order) if order else rows, path)
+
+    def _compacted(self, folder: str, name: str) -> str:
+        return f"{folder}/{name}.{'whole' if self._tables[name].key else 'pack'}"
 
     def _paths(self, name: str) -> list[str]:
-        return [f"{folder}/{name}{'.whole' if _is_compacted(n) else ''}" for n, folder in self._folders.items()]
+        first = self.n_commits - self.n_commits % _COMPACT_EVERY if self._tables[name].key else 0
+        return [
+            self._compacted(folder, name) if _is_compacted(number) else f"{folder}/{name}"
+            for number, folder in self._folders.items()
+            if number >= first
+        ]
 
     def _merged(self, name: str, paths: list[str], prefilter: str = "true") -> DataFrame:
         table = self._tables[name]

@@ -42,7 +42,21 @@ def write_formatted(
     write_lines(df, F.format_string(template, *resolve(df, fields)), path, overwrite=overwrite)
 
 
-def print_records(df: DataFrame, count: int = 100, *, to_error: bool = False) -> None:
-    """Preview up to ``count`` rows as tuples on standard output or standard error."""
-    for (line,) in df.select(render_record(df)).take(count):
-        print(line, file=sys.stderr if to_error else sys.stdout)
+def print_records(df: DataFrame, preview: int | None = None, *, to_error: bool = False) -> None:
+    """Print every row as a tuple on standard output or standard error, fetching one partition at a time.
+
+    That suits reports; large tables belong in files. With ``preview`` only so many rows are fetched
+    and printed, and a notice on standard error says if there are more.
+    """
+    lines, stream = df.select(render_record(df)), sys.stderr if to_error else sys.stdout
+    for number, (line,) in enumerate(lines.toLocalIterator() if preview is None else lines.take(preview + 1)):
+        if number == preview:
+            print(f"Only the first {preview} records are shown; there are more.", file=sys.stderr)
+        else:
+            print(line, file=stream)
+
+
+def require_one_destination(output: str | None, preview: int | None) -> None:
+    """Raise ValueError unless a job was given either an output path or a number of rows to preview."""
+    if (output is None) == (preview is None):
+        raise ValueError("Give either an output path or a number of rows to preview.")

@@ -13,6 +13,7 @@ from tallymill.functions.itemsets import reaches_support
 from tallymill.operators.joins import lookup
 from tallymill.plans.concurrency import run_together
 from tallymill.plans.snapshot import Snapshot
+from tallymill.sources.layouts import covering_ranges
 from tallymill.sources.store import Store, Table, Write
 from tallymill.streaming.job import StreamingJob
 
@@ -23,12 +24,12 @@ class FrequentPairs(StreamingJob):
     A pair can be frequent only if both its items are, so pairs are counted only among *tracked*
     items, those that have been frequent after some batch. That bounds the work for even the longest
     basket. When an item becomes tracked, its pairs are made up from the stored baskets, so the
-    counts are exact. A batch otherwise regroups only the baskets that it touches.
+    counts are exact. A batch otherwise reads only the stored ranges of basket ids that it touches.
     """
 
     # Every basket also holds the null item, whose frequency is therefore the number of baskets.
     tables = {
-        "members": Table(BASKET_ITEMS),
+        "members": Table(BASKET_ITEMS, order=["bid"]),
         "items": Table("item bigint, frequency bigint", key=["item"], additive=True),
         "tracked": Table("item bigint"),
         "pairs": Table(
@@ -50,10 +51,11 @@ class FrequentPairs(StreamingJob):
         return frequent.withColumn("support", F.col("frequency") / n_baskets)
 
     def _add(self, records: DataFrame, store: Store, write: Write) -> None:
-        members, bids = store.read("members"), records.select("bid").distinct()
+        bids = Snapshot(records.select("bid").distinct(), low="min(bid)", high="max(bid)")
+        nearby = store.read("members", covering_ranges(bids.df, "bid", **bids.metrics))
         touched, n_before = run_together(
             self.spark,
-            lambda: _whole_baskets(records, members.join(bids, "bid", "left_semi")),
+            lambda: _whole_baskets(records, lookup(nearby, bids, "bid", "left_semi")),
             lambda: _count_baskets(store),
         )
         new = touched.df.where("is_new").drop("is_new")
@@ -66,13 +68,15 @@ class FrequentPairs(StreamingJob):
             if tracked.metrics["n_new_items"]:
                 newly_tracked = tracked.where("is_new_item").select("item")
                 write("tracked", newly_tracked.df)
-                others = lookup(members, newly_tracked, "item").select("bid").subtract(bids)
+                members = store.read("members")
+                others = lookup(members, newly_tracked, "item").select("bid").subtract(bids.df)
                 baskets = baskets.union(members.join(others, "bid").selectExpr("bid", "item", "false"))
             write("pairs", _new_pairs(lookup(baskets, tracked, "item")))
             tracked.discard()
 
         run_together(self.spark, update_pairs, lambda: write("items", growth), lambda: write("members", new))
         touched.discard()
+        bids.discard()
 
     def _tracked(self, counts: DataFrame, n_baskets: int, tracked_before: DataFrame) -> Snapshot:
         """``item, is_new_item`` for the items that are frequent now or were so before."""

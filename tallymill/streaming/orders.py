@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -15,6 +16,8 @@ from tallymill.sources.quarantine import all_rejected
 from tallymill.sources.store import Table
 from tallymill.streaming.job import StreamingJob
 
+logger = logging.getLogger(__name__)
+
 
 class OrderRevenue(StreamingJob):
     """``orderkey, pairs, revenue`` for orders of one status and lines shipped in a date range.
@@ -45,6 +48,14 @@ class OrderRevenue(StreamingJob):
         rejected = all_rejected(inputs).observe("rejected", F.expr("count(*) AS n_lines"))
         return {"result": self._upserting(totals.where("pairs > 0")), "rejected": self._appending(rejected, "rejected")}
 
+    def catch_up(self, *streams: DataFrame) -> int:
+        """Process all that has arrived, then log and return how many of those lines were kept aside."""
+        n_before = self.rejected().count()
+        super().catch_up(*streams)
+        n_lines = self.rejected().count() - n_before
+        logger.info("%d rejected lines were added to %s/rejected", n_lines, self.path)
+        return n_lines
+
     def rejected(self) -> DataFrame:
         """The lines kept aside so far. Each batch's progress reports its number as "rejected"."""
         return self._appended("rejected", "input string, file string, line string, reason string")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.sources.delimited import Dialect, parse_lines, read_delimited, write_delimited
-from tallymill.sources.layouts import with_file_positions, write_buckets, write_sorted
+from tallymill.sources.layouts import covering_ranges, with_file_positions, write_buckets, write_sorted
 from tallymill.sources.line_tables import read_numbered_lines
 from tallymill.sources.literals import from_elements, generate_sequence
 from tallymill.sources.quarantine import BadLineError
@@ -108,7 +108,29 @@ def test_text_sources_and_sinks(spark, tmp_path, capsys):
     assert written_lines(tmp_path / "formatted") == ["007: a"]
     print_records(df)
     print_records(spark.range(5), 2, to_error=True)
-    assert capsys.readouterr() == ("(a, (1, None), 7)\n", "0\n1\n")
+    notice = "Only the first 2 records are shown; there are more.\n"
+    assert capsys.readouterr() == ("(a, (1, None), 7)\n", "0\n1\n" + notice)
+    print_records(spark.range(250))
+    assert capsys.readouterr() == ("".join(f"{n}\n" for n in range(250)), "")
+
+
+def test_a_few_ranges_cover_scattered_keys(spark):
+    keys = table_of(spark, [(key,) for key in (-(2**63), -5, 2**53, 2**53 + 3, 2**63 - 1)], "k bigint")
+    condition = covering_ranges(keys, "k", -(2**63), 2**63 - 1, n_ranges=3)
+    assert keys.where(condition).count() == 5 and condition.count("OR") == 2
+    assert covering_ranges(keys.limit(0), "k", None, None) == "false"
+
+
+def test_compaction_never_rewrites_the_older_rows_of_a_table_without_a_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.sources.store._COMPACT_EVERY", 2)
+    tables = {"log": Table("id bigint", order=["id"])}
+    for n in range(5):
+        with Store(spark, str(tmp_path), tables).commit() as write:
+            write("log", spark.range(n, n + 1))
+    store = Store(spark, str(tmp_path), tables)
+    assert rows(store.read("log")) == [(n,) for n in range(5)] and len(store.obsolete_folders()) == 2
+    packs = sorted(tmp_path.glob("*/log.pack"))
+    assert [rows(spark.read.parquet(str(pack))) for pack in packs] == [[(0,), (1,)], [(2,), (3,)]]
 
 
 def test_line_ids_rise_through_files_that_are_read_in_many_splits(spark, tmp_path):

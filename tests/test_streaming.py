@@ -16,7 +16,7 @@ from tallymill.streaming.orders import OrderRevenue
 from tallymill.streaming.sessions import HostSessions
 from tallymill.streaming.visits import DistinctVisits, UnvisitedPages
 from tallymill.web.schemas import DOCUMENTS, RANKS
-from tests.support import LOG_START, assert_rows, item_line, log_line, order_line, rows, table_of, text_file
+from tests.support import LOG_START, assert_rows, item_line, log_line, order_line, plan_of, rows, table_of, text_file
 
 VISITS = "source_ip string, url string, visit_date string"
 
@@ -120,10 +120,10 @@ def test_orders_and_items_may_arrive_in_either_order(spark, tmp_path, path):
     def job():
         return OrderRevenue(spark, path, "F", "1996-01-01", "1996-12-31")
 
-    job().catch_up(orders.deliver(order_line(1), "cut"), items.deliver(item_line(2, 5), item_line(3, 9)))
+    assert job().catch_up(orders.deliver(order_line(1), "cut"), items.deliver(item_line(2, 5), item_line(3, 9))) == 1
     assert rows(job().result()) == []
     late_orders = orders.deliver(order_line(2), order_line(2), order_line(3, status="O"))
-    job().catch_up(late_orders, items.deliver(item_line(1, 0.1), item_line(1, 0.2), item_line(1, "N/A")))
+    assert job().catch_up(late_orders, items.deliver(item_line(1, 0.1), item_line(1, 0.2), item_line(1, "N/A"))) == 1
     assert rows(job().result()) == [(1, 2, 0.3), (2, 2, 10.0)]
     reasons = job().rejected().select("input", "reason")
     assert rows(reasons) == [("lineitem_tbl", "bad_value"), ("orders_tbl", "field_count")]
@@ -142,3 +142,20 @@ def test_pairs_are_exact_after_every_batch_as_items_rise_and_fall(spark, tmp_pat
         expected = [(*pair, n, n / len(baskets)) for pair, n in counts.items() if n >= len(baskets) * 0.15]
         assert expected
         assert_rows(job.result(), expected)
+
+
+def test_a_small_late_batch_reads_only_the_members_near_its_baskets(spark, tmp_path, path, monkeypatch):
+    inbox = Inbox(spark, tmp_path / "till", "bid bigint, item bigint")
+    FrequentPairs(spark, path).catch_up(inbox.deliver(*(f"{bid},{bid % 2}" for bid in range(100))))
+    reads, read = [], store.Store.read
+
+    def recorded(tables, name, *prefilter):
+        table = read(tables, name, *prefilter)
+        reads.append((name, table))
+        return table
+
+    monkeypatch.setattr(store.Store, "read", recorded)
+    FrequentPairs(spark, path).catch_up(inbox.deliver("3,0", "96,1"))
+    (members,) = [table for name, table in reads if name == "members"]
+    assert {bid for bid, _ in rows(members)} == {3, 96} and "PushedFilters: [Or(" in plan_of(members)
+    assert rows(FrequentPairs(spark, path).result()) == [(0, 1, 2, 0.02)]
