@@ -6,39 +6,57 @@ proportion to ``w - x * y / 2m``. That penalty keeps a hub from pulling the grap
 
 from __future__ import annotations
 
+import itertools
+import logging
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.graphs.components import connected_components
 from tallymill.graphs.graph import Graph
 from tallymill.operators.joins import lookup
 from tallymill.plans.sizing import Sized
 from tallymill.plans.snapshot import Snapshot, at_most, snapshots
 
+_MIN_GAIN_OF_MOVES = 0.01
+
+logger = logging.getLogger(__name__)
 
-def find_communities(graph: Graph, min_gain: float = 0.05, max_levels: int = 20) -> DataFrame:
+
+def find_communities(graph: Graph, min_gain: float = 0.05, max_levels: int | None = None) -> DataFrame:
     """``vertex, community, community_size``, a community being named by its smallest vertex.
 
     Merging stops when a level promises to raise modularity by less than the share ``min_gain``.
-    Each level works on the graph of the previous level's groups, which shrinks quickly.
+    Each level works on the graph of the previous level's groups, which shrinks quickly. If
+    ``max_levels`` ends the merging earlier, that is logged. Every community is connected.
     """
     total = max(2 * graph.n_edges, 1)
     links = graph.arcs.selectExpr("vertex AS group", "neighbour AS other", "1L AS weight")
     volumes = graph.degrees.select("vertex AS group", "degree AS volume")
     members = graph.degrees.df.withColumn("group", F.col("vertex"))
     quality = 0.0
-    for _ in range(max_levels):
+    for level in itertools.count():
         choices = _best_partners(links, volumes, total)
         if choices.metrics["promised_gain"] <= min_gain * quality:
             break
+        if level == max_levels:
+            logger.warning("Communities were still merging when the limit of %d levels was reached.", max_levels)
+            break
         merges = _merge_targets(choices)
         merged_links, merged_members = snapshots(_contract(links, merges), _renamed(members, "group", merges))
         volumes = _volumes(merged_links.df, total)
-        if volumes.metrics["modularity"] < quality:
+        if level and volumes.metrics["modularity"] <= quality:
             break
         links, members, quality = merged_links.df, merged_members.df, volumes.metrics["modularity"]
-    members = Snapshot(_move_vertices(graph, members, total)).df
-    names = members.groupBy("group").agg(F.expr("min(vertex) AS community"), F.expr("count(*) AS community_size"))
-    return lookup(members, names, "group").select("vertex", "community", "community_size")
+    gain = math.inf
+    while gain > _MIN_GAIN_OF_MOVES:
+        moved = Snapshot(_move_vertices(graph, members, total)).df
+        gain = modularity(graph, moved.withColumnRenamed("group", "community")) - quality
+        # All vertices move at once, which can do harm although each move alone would help.
+        if gain > 0:
+            members, quality = moved, quality + gain
+    return _connected_parts(graph, members.selectExpr("vertex", "group AS community"))
 
 
 def modularity(graph: Graph, communities: DataFrame) -> float:
@@ -49,6 +67,17 @@ def modularity(graph: Graph, communities: DataFrame) -> float:
     return _volumes(arcs.withColumn("weight", F.lit(1)), max(2 * graph.n_edges, 1)).metrics["modularity"] or 0.0
 
 
+def _connected_parts(graph: Graph, communities: DataFrame) -> DataFrame:
+    """Split communities where no edge holds them together, which can only raise modularity."""
+    labels = Sized(communities, graph.degrees.n_bytes)
+    edges = graph.attach(graph.edges, labels.select("vertex AS v1", "community"), "v1")
+    edges = graph.attach(edges, labels.select("vertex AS v2", "community AS other"), "v2")
+    parts = connected_components(edges.where("community = other").select("v1", "v2"))
+    return communities.join(parts, "vertex", "left").selectExpr(
+        "vertex", "coalesce(component, vertex) AS community", "coalesce(component_size, 1) AS community_size"
+    )
+
+
 def _volumes(links: DataFrame, total: int) -> Snapshot:
     groups = links.groupBy("group").agg(
         F.expr("sum(weight) AS volume"), F.expr("sum(if(group = other, weight, 0)) AS inside")
@@ -96,7 +125,7 @@ def _contract(links: DataFrame, merges: Sized) -> DataFrame:
 
 
 def _move_vertices(graph: Graph, members: DataFrame, total: int) -> DataFrame:
-    """``vertex, group``: each vertex in the group, its own or a neighbour's, that suits it best."""
+    """``vertex, degree, group``: each vertex in the group, its own or a neighbour's, that suits it best."""
     groups = Sized(members.selectExpr("vertex AS neighbour", "group"), 2 * graph.degrees.n_bytes)
     ties = (
         graph.attach(graph.arcs, groups, "neighbour")
@@ -108,4 +137,4 @@ def _move_vertices(graph: Graph, members: DataFrame, total: int) -> DataFrame:
     volumes = at_most(graph.degrees.n_bytes, members.groupBy("group").agg(F.expr("sum(degree) AS volume")))
     offers = graph.attach(lookup(ties, volumes, "group", skewed_like=members), graph.degrees, "vertex")
     gain = f"weight - degree / {total} * (volume - if(is_own, degree, 0))"
-    return offers.groupBy("vertex").agg(F.expr(f"max(struct({gain}, is_own, group)).group AS group"))
+    return offers.groupBy("vertex", "degree").agg(F.expr(f"max(struct({gain}, is_own, group)).group AS group"))

@@ -25,8 +25,8 @@ def canonical_edges(edge_list: DataFrame) -> DataFrame:
 class Graph:
     """Different edges ``v1 < v2``, perhaps with more columns. Derived tables are computed once."""
 
-    def __init__(self, edges: DataFrame) -> None:
-        stored = Snapshot(edges)
+    def __init__(self, edges: DataFrame | Snapshot) -> None:
+        stored = edges if isinstance(edges, Snapshot) else Snapshot(edges)
         self.edges, self.n_edges = stored.df, stored.n_rows
 
     @classmethod

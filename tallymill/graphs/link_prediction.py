@@ -1,126 +1,158 @@
-"""Suggesting new edges, with a model learned by hiding some of the existing ones."""
+"""Suggesting new edges, with a model learned by hiding some of the existing ones.
+
+Every vertex gets its best partners among *all* unlinked vertices two hops away. Pairs that share an
+ordinary neighbour are listed. A *hub* is never expanded into its pairs: partners that a vertex meets
+only through hubs differ only in their set of hubs and their degree, so they can be ranked once for
+all vertices with the same hubs, and each vertex needs just the top of that ranking.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Matrices
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graphs.graph import Graph
 from tallymill.operators.aggregates import first_per_group
 from tallymill.operators.co_occurrence import meetings
+from tallymill.operators.joins import lookup
+from tallymill.operators.sorted_groups import running_sums
+from tallymill.plans.limits import tile_size
 from tallymill.plans.snapshot import Snapshot
 
-_FEATURES = (
-    "ln(shared)",
-    "ln(resource)",
-    "shared / (degree1 + degree2 - shared)",
-    "ln(least(degree1, degree2))",
-    "ln(greatest(degree1, degree2))",
-)
-
 # Resource is passed in whole units, so that its sums do not depend on the order of adding.
 _UNITS = 2**40
-_MAX_SKIPPED = 8
-
-
-def candidate_links(graph: Graph, min_resource: float = 1 / 16) -> DataFrame:
-    """All unlinked ``v1 < v2`` with two or more ``shared`` neighbours and enough ``resource``.
-
-    Resource sums 1 / degree over the shared neighbours, so a vertex has at most degree /
-    ``min_resource`` such partners. Each vertex *skips* its busiest neighbours, as far as they stay
-    below ``min_resource`` together. A pair that shares only neighbours that both skip cannot
-    qualify, so such pairs are never made, which spares those around hubs and loses none. For the
-    other pairs the commonly skipped neighbours are added from two short lists.
-    """
-    arcs = graph.attach(graph.arcs, graph.degrees.select("vertex AS neighbour", "degree"), "neighbour")
-    arcs = arcs.selectExpr("vertex", "struct(degree, neighbour) AS via")
-    vertices = _with_skipped(graph, arcs.where(F.col("via.degree") > _MAX_SKIPPED / min_resource))
-    pairs = _pairs_without_skipped(graph, arcs, vertices).where("shared >= 2 OR both_skip_some")
-    for end in "12":
-        columns = f"vertex AS v{end}", f"degree AS degree{end}", f"skipped AS skipped{end}"
-        pairs = graph.attach(pairs, vertices.select(*columns), f"v{end}")
-    return (
-        pairs.withColumn("both", F.array_intersect("skipped1", "skipped2"))
-        .selectExpr(
-            "v1",
-            "v2",
-            "degree1",
-            "degree2",
-            "shared + size(both) AS shared",
-            f"aggregate(both, units, (total, via) -> total + {_UNITS} DIV via.degree) / {_UNITS} AS resource",
-        )
-        .where((F.col("shared") >= 2) & (F.col("resource") >= min_resource))
-        .join(graph.edges, ["v1", "v2"], "left_anti")
-    )
-
-
-def _with_skipped(graph: Graph, arcs_to_hubs: DataFrame) -> Snapshot:
-    """``vertex, degree, skipped``."""
-    busiest = first_per_group(arcs_to_hubs, "vertex", _MAX_SKIPPED, F.desc("via"))
-    skips = busiest.groupBy("vertex").agg(F.expr("collect_list(via) AS skipped"))
-    vertices = graph.degrees.df.join(skips, "vertex", "left")
-    return Snapshot(vertices.withColumn("skipped", F.expr("coalesce(skipped, array())")))
-
-
-def _pairs_without_skipped(graph: Graph, arcs: DataFrame, vertices: Snapshot) -> DataFrame:
-    """Count, per pair, the shared neighbours that at least one of the two does not skip."""
-    members = graph.attach(arcs, vertices.select("vertex", "skipped"), "vertex").selectExpr(
-        "via.neighbour",
-        """struct(
-            vertex, via.degree, array_contains(skipped, via) AS skips, size(skipped) > 0 AS skips_some
-        ) AS member""",
-    )
-    largest = graph.degrees.metrics["max_degree"]
-    ends = "first.vertex, second.vertex"
-    return (
-        meetings(members, "neighbour", "member", second_if="NOT member.skips", largest_group=largest)
-        .where("first.skips OR first.vertex < second.vertex")
-        .groupBy(F.expr(f"least({ends}) AS v1"), F.expr(f"greatest({ends}) AS v2"))
-        .agg(
-            F.expr("count(*) AS shared"),
-            F.expr(f"sum({_UNITS} DIV first.degree) AS units"),
-            F.expr("any(first.skips_some AND second.skips_some) AS both_skip_some"),
-        )
-    )
+_PAIR = ["vertex", "degree", "partner", "partner_degree", "shared", "units"]
 
 
 @dataclass(frozen=True)
 class LinkModel:
-    """A logistic model of whether a candidate pair is an edge that the graph lacks."""
+    """A logistic model of whether two vertices lack an edge, on the logarithms of three measures.
 
-    # Untrained, pairs are ranked by their resource alone.
-    weights: Sequence[float] = (0.0, 1.0, 0.0, 0.0, 0.0)
+    They are the number of shared neighbours, their *resource* (the sum of 1 / degree over them) and
+    the product of the two degrees. The first two weights are never negative.
+    """
+
+    shared_weight: float = 0.0
+    resource_weight: float = 1.0
+    degree_weight: float = 0.0
     intercept: float = 0.0
 
+    def __post_init__(self) -> None:
+        if min(self.shared_weight, self.resource_weight) < 0:
+            raise ValueError("A further shared neighbour must not make a link less likely.")
+
     @classmethod
-    def fit(cls, graph: Graph, hide_one_in: int = 10) -> LinkModel:
-        """Hide some edges, chosen by hash, and learn to tell them from the other candidates."""
+    def fit(cls, graph: Graph, hide_one_in: int = 10, hub_degree: int = 512) -> LinkModel:
+        """Hide some edges, chosen by hash, and learn to tell them from other unlinked pairs.
+
+        The examples are all pairs that share a neighbour of at most ``hub_degree`` edges. They are
+        counted on a grid of the three measures, so the learner sees a small weighted table.
+        """
         is_hidden = F.expr(f"pmod(xxhash64(v1, v2), {hide_one_in}) = 0")
         hidden = graph.edges.where(is_hidden).selectExpr("v1", "v2", "1.0D AS label")
-        labelled = candidate_links(Graph(graph.edges.where(~is_hidden))).join(hidden, ["v1", "v2"], "left")
-        examples = Snapshot(
-            labelled.selectExpr(f"array({', '.join(_FEATURES)}) AS features", "coalesce(label, 0) AS label"),
-            n_positive="count_if(label = 1)",
-        )
+        known = Graph(graph.edges.where(~is_hidden))
+        pairs = _listed_pairs(known, _with_hubs(known, hub_degree), hub_degree).join(hidden, ["v1", "v2"], "left")
+        features = f"array(ln(shared), rint(8 * ln(units / {_UNITS})) / 8, rint(8 * ln(degree1 * degree2)) / 8)"
+        cells = pairs.groupBy(F.expr(f"{features} AS features"), F.expr("coalesce(label, 0) AS label")).count()
+        examples = Snapshot(cells, n_positive="count_if(label = 1)")
         if not 0 < examples.metrics["n_positive"] < examples.n_rows:
             return cls()
-        learner = LogisticRegression(regParam=0.001, maxIter=15, tol=1e-4)
-        model = learner.fit(examples.df.withColumn("features", array_to_vector("features")))
-        # The last digits depend on the order in which tasks finished.
-        return cls([round(float(weight), 4) for weight in model.coefficients], round(model.intercept, 4))
-
-    def score(self, candidates: DataFrame) -> DataFrame:
-        """Add the ``probability`` of each row of ``candidate_links``."""
-        terms = " + ".join(f"{weight}D * ({feature})" for weight, feature in zip(self.weights, _FEATURES))
-        return candidates.withColumn("probability", F.expr(f"1 / (1 + exp(-({self.intercept}D + {terms})))"))
-
-    def suggest(self, candidates: DataFrame, count: int = 3) -> DataFrame:
-        """``v1, v2, shared_neighbours, probability``: pairs among the ``count`` best of either end."""
-        ends = self.score(candidates).withColumn("vertex", F.expr("explode(array(v1, v2))"))
-        best = first_per_group(ends, "vertex", count, [F.desc("probability"), "v1", "v2"])
-        return best.selectExpr("v1", "v2", "shared AS shared_neighbours", "probability").distinct()
+        bounds = Matrices.dense(1, 3, [0, 0, -math.inf])
+        learner = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-5, lowerBoundsOnCoefficients=bounds)
+        in_order = examples.df.coalesce(1).sortWithinPartitions("features", "label")
+        model = learner.fit(in_order.withColumn("features", array_to_vector("features")))
+        return cls(*[round(float(weight), 4) for weight in [*model.coefficients, model.intercept]])
+
+    def suggest(self, graph: Graph, count: int = 3) -> DataFrame:
+        """``vertex, place, partner, shared_neighbours, probability``: each vertex's best partners, or all it has.
+
+        Ties go to the smaller partner.
+        """
+        hub_degree = tile_size(graph.edges.sparkSession)
+        vertices = _with_hubs(graph, hub_degree)
+        both_ways = "stack(2, v1, degree1, v2, degree2, v2, degree2, v1, degree1)"
+        pairs = _listed_pairs(graph, vertices, hub_degree).selectExpr(both_ways, "shared", "units").toDF(*_PAIR)
+        if graph.degrees.metrics["max_degree"] > hub_degree:
+            # A listed pair may come again with only its hubs counted; the listed row is the complete one.
+            pairs = self._best(pairs, count).select(_PAIR).union(self._through_hubs(graph, vertices.df, count))
+            pairs = pairs.groupBy(_PAIR[:4]).agg(F.expr("max(shared) AS shared"), F.expr("max(units) AS units"))
+        logit = self.intercept + self._affinity() + self.degree_weight * F.log("degree")
+        best = self._best(pairs, count).withColumn("probability", 1 / (1 + F.exp(-logit)))
+        return best.selectExpr("vertex", "place", "partner", "shared AS shared_neighbours", "probability")
+
+    def _affinity(self) -> Column:
+        """The part of the model that differs between the partners of one vertex."""
+        common = self.shared_weight * F.log("shared") + self.resource_weight * F.log(F.col("units") / _UNITS)
+        return common + self.degree_weight * F.log("partner_degree")
+
+    def _best(self, pairs: DataFrame, count: int) -> DataFrame:
+        return first_per_group(pairs, "vertex", count, [self._affinity().desc(), "partner"])
+
+    def _through_hubs(self, graph: Graph, vertices: DataFrame, count: int) -> DataFrame:
+        """At least the ``count`` best unlinked partners of each vertex if only shared hubs counted.
+
+        A *circle* is the vertices with one set of hubs. In its ranking a vertex has to pass over at
+        most itself and its neighbours, which bounds how far down it must look.
+        """
+        members = vertices.where("size(hubs) > 0").withColumn("reach", F.col("degree") + count + 1)
+        summaries = F.expr("min(vertex) AS circle"), F.expr("max(reach) AS reach"), F.expr("count(*) AS size")
+        circles = Snapshot(members.groupBy("hubs").agg(*summaries))
+        members = lookup(members, circles.select("hubs", "circle"), "hubs").drop("hubs")
+        order = [(self.degree_weight * F.log("degree")).desc(), "vertex"]
+        members = Snapshot(running_sums(members, "circle", order, rank=F.lit(1)))
+
+        around = circles.df.selectExpr("inline(hubs)", "circle", "reach", "size")
+        around = around.selectExpr("hub", "struct(circle, reach, size, units) AS member")
+        offers = (
+            meetings(around, "hub", "member")
+            .union(around.select("hub", "member", "member"))
+            .groupBy("first.circle", "first.reach", F.expr("second.circle AS other"), "second.size")
+            .agg(F.expr("count(*) AS shared"), F.expr("sum(first.units) AS units"))
+            .selectExpr("*", "explode(sequence(1L, least(reach, size))) AS rank")
+        )
+        partners = members.select("circle AS other", "rank", "vertex AS partner", "degree AS partner_degree")
+        offers = Snapshot(lookup(offers, partners, ["other", "rank"]).drop("other", "rank", "size")).df
+        ranking = running_sums(offers, "circle", [self._affinity().desc(), "partner"], rank=F.lit(1))
+        wanted = members.df.selectExpr("vertex", "degree", "circle", "explode(sequence(1L, reach)) AS rank")
+        pairs = lookup(wanted, ranking.where("rank <= reach").drop("reach"), ["circle", "rank"])
+        pairs = pairs.selectExpr(*_PAIR, "least(vertex, partner) AS v1", "greatest(vertex, partner) AS v2")
+        return pairs.where("v1 != v2").join(graph.edges, ["v1", "v2"], "left_anti").select(_PAIR)
+
+
+def _with_hubs(graph: Graph, hub_degree: int) -> Snapshot:
+    """``vertex, degree, hubs``: each vertex's neighbours of over ``hub_degree`` edges, with their resource."""
+    hubs = graph.degrees.where(f"degree > {hub_degree}").select("vertex AS neighbour", f"{_UNITS} DIV degree AS units")
+    lists = graph.attach(graph.arcs, hubs, "neighbour").groupBy("vertex")
+    lists = lists.agg(F.expr("sort_array(collect_list(struct(neighbour AS hub, units))) AS hubs"))
+    return Snapshot(graph.degrees.df.join(lists, "vertex", "left").withColumn("hubs", F.expr("nvl(hubs, array())")))
+
+
+def _listed_pairs(graph: Graph, vertices: Snapshot, hub_degree: int) -> DataFrame:
+    """The unlinked ``v1 < v2`` that share a neighbour other than a hub, with all their measures."""
+    ordinary = graph.degrees.where(f"degree <= {hub_degree}").select("vertex AS neighbour", "degree")
+    members = graph.attach(graph.arcs, ordinary, "neighbour").selectExpr("struct(neighbour, degree) AS via", "vertex")
+    pairs = (
+        meetings(members, "via", "vertex", largest_group=hub_degree)
+        .where("first < second")
+        .groupBy(F.expr("first AS v1"), F.expr("second AS v2"))
+        .agg(F.expr("count(*) AS shared"), F.expr(f"sum({_UNITS} DIV via.degree) AS units"))
+        .join(graph.edges, ["v1", "v2"], "left_anti")
+    )
+    for end in "12":
+        columns = f"vertex AS v{end}", f"degree AS degree{end}", f"hubs AS hubs{end}"
+        pairs = graph.attach(pairs, vertices.select(*columns), f"v{end}")
+    both = "if(size(hubs1) = 0, hubs1, if(size(hubs2) = 0, hubs2, array_intersect(hubs1, hubs2)))"
+    return pairs.withColumn("both", F.expr(both)).selectExpr(
+        "v1",
+        "v2",
+        "degree1",
+        "degree2",
+        "shared + size(both) AS shared",
+        "aggregate(both, units, (total, hub) -> total + hub.units) AS units",
+    )

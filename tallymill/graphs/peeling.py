@@ -9,11 +9,14 @@ from tallymill.graphs.graph import Graph
 from tallymill.graphs.triangles import triangles
 from tallymill.operators.aggregates import first_per_group
 from tallymill.operators.joins import lookup
+from tallymill.operators.relational import union_all
 from tallymill.plans.sizing import Sized
 from tallymill.plans.snapshot import Snapshot, at_most
+from tallymill.sources.layouts import covering_ranges
 
 _CORNERS = ["a", "b", "c"]
 _EDGE = ["v1", "v2"]
+_PASSES_PER_LIST = 8
 
 
 def k_core(graph: Graph, k: int = 5) -> DataFrame:
@@ -43,32 +46,38 @@ def k_core(graph: Graph, k: int = 5) -> DataFrame:
 def k_truss(graph: Graph, min_triangles: int = 2) -> DataFrame:
     """``v1, v2, n_triangles`` for the largest set of edges that each lie in enough of its triangles.
 
-    Triangles are listed once; one with a weak edge is doomed. Each pass recounts only the edges of
-    the triangles just doomed, so the long tail of small passes scans but hardly shuffles. The list
-    is rewritten only when the doomed have become too many to broadcast.
+    Triangles are listed once under each of their edges, in order; one with a weak edge is doomed. A
+    pass recounts only the edges of the triangles just doomed, reads only their ranges of the list and
+    writes only the newly doomed. The list is rewritten when the doomed have become too many to broadcast.
     """
     if min_triangles < 1:
         raise ValueError("min_triangles must be at least 1")
 
-    def with_weak_edge(sides: DataFrame) -> DataFrame:
+    def with_weak_edge(sides: DataFrame) -> Snapshot:
         few = first_per_group(sides, _EDGE, min_triangles).selectExpr("*", "count(*) OVER (PARTITION BY v1, v2) AS n")
-        return few.where(f"n < {min_triangles}").selectExpr(*_CORNERS, "true AS is_new")
+        return Snapshot(few.where(f"n < {min_triangles}").select(_CORNERS), low="min(a)", high="max(b)")
 
     by_id = ["least(apex, lo) AS a", "greatest(lo, least(apex, hi)) AS b", "greatest(apex, hi) AS c"]
-    listed = Snapshot(triangles(graph).selectExpr(*by_id))
-    doomed = Snapshot(with_weak_edge(_sides(listed.df)), n_new="count_if(is_new)")
-    while doomed.metrics["n_new"]:
-        alive = lookup(listed.df, doomed, _CORNERS, "left_anti")
-        touched = _sides(doomed.df.where("is_new")).select(_EDGE)
-        earlier = doomed.df.selectExpr(*_CORNERS, "false").hint("rebalance")
-        if not doomed.fits_broadcast:
-            listed = listed.replaced_by(Snapshot(alive))
-            alive, touched, earlier = listed.df, touched.distinct(), earlier.limit(0)
-        recounted = lookup(_sides(alive), at_most(2 * doomed.n_bytes, touched), _EDGE, "left_semi")
-        doomed = doomed.replaced_by(Snapshot(with_weak_edge(recounted).union(earlier), n_new="count_if(is_new)"))
-    alive = lookup(listed.df, doomed, _CORNERS, "left_anti")
-    return _sides(alive).groupBy(_EDGE).agg(F.expr("count(*) AS n_triangles"))
+    listed = Snapshot(_by_edge(_sides(triangles(graph).selectExpr(*by_id))))
+    alive, doomed, newest = listed.df, [], with_weak_edge(listed.df)
+    while newest.n_rows:
+        doomed.append(newest)
+        all_doomed = Sized(union_all(*[part.df for part in doomed]), sum(part.n_bytes for part in doomed))
+        alive = lookup(listed.df, all_doomed, _CORNERS, "left_anti")
+        touched = Sized(_sides(newest.df).select(_EDGE), 3 * newest.n_bytes)
+        if not all_doomed.fits_broadcast or len(doomed) == _PASSES_PER_LIST:
+            listed = listed.replaced_by(Snapshot(_by_edge(alive)))
+            alive, doomed = listed.df, []
+        nearby = alive.where(covering_ranges(touched.df, "v1", **newest.metrics))
+        edges = touched if touched.fits_broadcast else touched.df.distinct()
+        newest = with_weak_edge(lookup(nearby, edges, _EDGE, "left_semi"))
+    return alive.groupBy(_EDGE).agg(F.expr("count(*) AS n_triangles"))
 
 
 def _sides(triangles_by_id: DataFrame) -> DataFrame:
     return triangles_by_id.selectExpr(*_CORNERS, "stack(3, a, b, a, c, b, c) AS (v1, v2)")
+
+
+def _by_edge(sides: DataFrame) -> DataFrame:
+    """Sorted within each file, so that Parquet's page statistics let a reader skip to some edges."""
+    return sides.sortWithinPartitions(_EDGE)

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.graphs import components, distances, peeling, ranking, triangles
 from tallymill.graphs.communities import find_communities
 from tallymill.graphs.graph import EDGE_LIST, Graph
-from tallymill.graphs.link_prediction import LinkModel, candidate_links
-from tallymill.plans.concurrency import run_together
-from tallymill.plans.snapshot import Snapshot
+from tallymill.graphs.link_prediction import LinkModel
 from tallymill.sources.tables import read_table
 
 
@@ -79,5 +77,4 @@ def communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggested_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most likely new edges of each vertex."""
     graph = _graph(spark, data_dir)
-    model, candidates = run_together(spark, lambda: LinkModel.fit(graph), lambda: Snapshot(candidate_links(graph)))
-    return model.suggest(candidates.df)
+    return LinkModel.fit(graph).suggest(graph)

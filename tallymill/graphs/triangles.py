@@ -15,7 +15,8 @@ from tallymill.graphs.graph import EDGE_LIST, Graph
 from tallymill.operators.joins import JoinKind
 from tallymill.plans.snapshot import Snapshot
 from tallymill.sources.delimited import Dialect, read_delimited
-from tallymill.sources.text import print_records, write_records
+from tallymill.sources.quarantine import REASON
+from tallymill.sources.text import print_records, require_one_destination, write_records
 
 _CORNERS = ["apex", "least(mid, last) AS lo", "greatest(mid, last) AS hi"]
 
@@ -91,17 +92,26 @@ def estimate_triangles(graph: Graph, relative_error: float = 0.01) -> DataFrame:
     )
 
 
-def run_triangles(spark: SparkSession, edges_path: str, output: str | None = None, delimiter: str = ",") -> None:
+def run_triangles(
+    spark: SparkSession, edges_path: str, output: str | None = None, preview: int | None = None, delimiter: str = ","
+) -> None:
     """List the triangles of a delimited edge list as ``(apex, lo, hi)`` lines.
 
-    Without an output path the first hundred are printed. Existing output is refused. An empty
-    field is a null; any other line that is not two integers raises BadLineError.
+    All are written to the output, or a preview of so many is printed, with a notice if there are more.
+    Existing output is refused. An empty field is a null; any other line that is not two integers
+    raises BadLineError.
     """
-    dialect = Dialect(delimiter, escaped=False, null_text="")
-    edge_list = read_delimited(spark, edges_path, EDGE_LIST, dialect).staged().strict()
-    found = triangles(Graph.from_edge_list(edge_list))
+    require_one_destination(output, preview)
+    parsed = read_delimited(spark, edges_path, EDGE_LIST, Dialect(delimiter, escaped=False, null_text=""))
+    # Bad lines become one edge without ends, so the pass that cleans the edges also finds them.
+    lines = parsed.checked.select(*parsed.fields, REASON).where(f"{REASON} IS NOT NULL OR src != dst")
+    ends = [f"if({REASON} IS NULL, {end}(src, dst), NULL)" for end in ("least", "greatest")]
+    edges = Snapshot(lines.selectExpr(*ends).toDF("v1", "v2").distinct(), has_bad_lines="any(v1 IS NULL)")
+    if edges.metrics["has_bad_lines"]:
+        parsed.strict()
+    found = triangles(Graph(edges))
     if output is None:
-        print_records(found)
+        print_records(found, preview)
     else:
         write_records(found, output)
 

@@ -6,14 +6,15 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.graphs import queries, triangles
+from tallymill.graphs import link_prediction, queries, triangles
 from tallymill.graphs.communities import find_communities, modularity
 from tallymill.graphs.components import connected_components
 from tallymill.graphs.distances import hop_distances
 from tallymill.graphs.graph import Graph
-from tallymill.graphs.link_prediction import LinkModel, candidate_links
+from tallymill.graphs.link_prediction import LinkModel
 from tallymill.graphs.peeling import k_core, k_truss
 from tallymill.graphs.ranking import vertex_ranks
+from tallymill.sources.quarantine import BadLineError
 from tallymill.sources.tables import read_table
 from tests.support import assert_rows, data_dir, rows, table_of, text_file, written_lines
 
@@ -58,11 +59,23 @@ def sample_graph(spark):
 def test_triangle_job(spark, tmp_path, capsys):
     edges = text_file(tmp_path / "edges", *"5,6 6,7 7,5 5,7 7,8 8,5 8,9 9,9 4,".split())
     triangles.run_triangles(spark, edges, f"{tmp_path}/out")
-    triangles.run_triangles(spark, edges)
+    triangles.run_triangles(spark, edges, preview=2)
     printed = capsys.readouterr().out.splitlines()
     assert sorted(written_lines(tmp_path / "out")) == sorted(printed) == ["(5, 7, 8)", "(6, 5, 7)"]
 
 
+def test_a_preview_of_triangles_is_asked_for_and_announced(spark, tmp_path, capsys):
+    clique = text_file(tmp_path / "edges", *(f"{a},{b}" for a, b in itertools.combinations(range(12), 2)))
+    with pytest.raises(ValueError, match="either"):
+        triangles.run_triangles(spark, clique)
+    for preview, is_cut in (220, False), (100, True):
+        triangles.run_triangles(spark, clique, preview=preview)
+        printed = capsys.readouterr()
+        assert len(set(printed.out.splitlines())) == preview and ("there are more" in printed.err) == is_cut
+    with pytest.raises(BadLineError):
+        triangles.run_triangles(spark, text_file(tmp_path / "bad", "1,2", "3,3,3"), preview=1)
+
+
 def test_triads_and_triangles(graph):
     def place(vertex):
         return len(NEIGHBOURS[vertex]), vertex
@@ -154,31 +167,71 @@ def test_communities_of_the_sample_graph_have_high_modularity(spark, sample_grap
     assert len(label) == found.count() == sample_graph.degrees.n_rows
 
 
-@pytest.mark.parametrize("min_resource", [0.0625, 0.351, 1.001], ids=["no skips", "hubs skipped", "many skipped"])
-def test_link_candidates_are_all_pairs_that_share_enough(spark, any_scale, min_resource):
+def test_communities_of_the_large_sample_graph_are_connected(spark):
+    graph = Graph.from_edge_list(read_table(spark, data_dir("sf0.1"), "graph_edges"))
+    found = find_communities(graph)
+    label = {v: community for v, community, _ in rows(found)}
+    inside = neighbours_of([(a, b) for a, b in rows(graph.edges) if label[a] == label[b]])
+    reached = frontier = set(label.values())
+    while frontier := {near for v in frontier for near in inside.get(v, ())} - reached:
+        reached = reached | frontier
+    assert reached == set(label) and modularity(graph, found) >= 0.789
+
+
+def test_a_limit_that_ends_the_merging_is_reported(sample_graph, caplog):
+    find_communities(sample_graph, max_levels=1)
+    assert "still merging" in caplog.text
+
+
+def test_a_late_truss_pass_writes_only_what_it_removes(spark, written):
+    strip = [(v, v + step) for v in range(12) for step in (1, 2, 3) if v + step < 12]
+    lone_triangles = [edge for v in range(100, 400, 3) for edge in itertools.combinations(range(v, v + 3), 2)]
+    assert rows(k_truss(Graph.from_edge_list(edge_list(spark, strip + lone_triangles)), 3)) == []
+    removed = [len(set(rows(table.df))) for table in written if table.df.columns == ["a", "b", "c"]]
+    assert removed[1] > 0 and sum(removed) == 100 + 28
+
+
+def best_partners(near, model):
+    for vertex in near:
+        scored = []
+        for partner in {far for neighbour in near[vertex] for far in near[neighbour]} - near[vertex] - {vertex}:
+            shared = near[vertex] & near[partner]
+            resource = sum(2**40 // len(near[v]) for v in shared) / 2**40
+            logit = model.shared_weight * math.log(len(shared)) + model.resource_weight * math.log(resource)
+            logit += model.intercept + model.degree_weight * math.log(len(near[vertex]) * len(near[partner]))
+            scored.append((-logit, partner, len(shared), 1 / (1 + math.exp(-logit))))
+        yield from [(vertex, place, *row[1:]) for place, row in enumerate(sorted(scored)[:3], 1)]
+
+
+@pytest.mark.parametrize("model", [LinkModel(0.71, 0.43, -0.29, -1), LinkModel(0.31, 0.17, 0.83, -4)])
+def test_every_vertex_gets_its_best_partners_of_all_two_hops_away(spark, any_scale, model):
     overlapping_hubs = [(v, hub) for hub in range(200, 212) for v in range(30) if (v + hub) % 7]
-    near, expected = neighbours_of(EDGES + overlapping_hubs), []
-    for a, b in itertools.combinations(sorted(near), 2):
-        shared = near[a] & near[b]
-        resource = sum(1 / len(near[v]) for v in shared)
-        if len(shared) >= 2 and resource >= min_resource and b not in near[a]:
-            expected.append((a, b, len(near[a]), len(near[b]), len(shared), resource))
-    assert expected
-    graph = Graph.from_edge_list(edge_list(spark, EDGES + overlapping_hubs))
-    assert_rows(candidate_links(graph, min_resource), expected)
-
-
-def test_suggested_links_recover_held_out_edges(sample_graph):
+    same_five_neighbours = list(itertools.product(range(300, 400), range(400, 405)))
+    edges = EDGES + overlapping_hubs + same_five_neighbours + [(300, v) for v in range(301, 306)]
+    graph = Graph.from_edge_list(edge_list(spark, edges))
+    assert_rows(model.suggest(graph), best_partners(neighbours_of(edges), model))
+
+
+def test_a_hub_is_not_expanded_into_its_pairs(spark, monkeypatch):
+    made, meetings = [], link_prediction.meetings
+
+    def recorded(*arguments, **options):
+        made.append(meetings(*arguments, **options))
+        return made[-1]
+
+    monkeypatch.setattr(link_prediction, "meetings", recorded)
+    suggested = LinkModel().suggest(Graph.from_edge_list(spark.range(1, 20_001).selectExpr("0L", "id")))
+    assert suggested.count() == 3 * 20_000 and sum(pairs.count() for pairs in made) == 0
+
+
+def test_the_model_recovers_more_held_out_edges_than_shared_neighbours_do(sample_graph):
     is_held_out = F.expr("pmod(hash(v1, v2), 10) = 0")
     held_out, known = set(rows(sample_graph.edges.where(is_held_out))), Graph(sample_graph.edges.where(~is_held_out))
-    model, candidates = LinkModel.fit(known), candidate_links(known)
 
-    def precision(pairs):
-        return sum((row.v1, row.v2) in held_out for row in pairs) / len(pairs)
+    def hits(model):
+        return sum(tuple(sorted(pair)) in held_out for pair in rows(model.suggest(known).select("vertex", "partner")))
 
-    best = model.suggest(candidates).orderBy(F.desc("probability")).take(len(held_out))
-    assert model != LinkModel()
-    assert precision(best) > 1.3 * precision(candidates.collect())
+    assert hits(LinkModel.fit(known)) > hits(LinkModel(shared_weight=1, resource_weight=0))
 
 
 def test_a_graph_without_edges(spark):
