@@ -12,7 +12,6 @@ from tallymill.operators.aggregates import aggregate
 from tallymill.operators.joins import lookup
 from tallymill.operators.relational import union_all
 from tallymill.orders.exports import CUSTOMERS, LINE_ITEMS, NATIONS, ORDERS, Export
-from tallymill.plans.sizing import measure
 from tallymill.plans.snapshot import Snapshot, snapshots
 from tallymill.sources.quarantine import REASON
 from tallymill.sources.tables import write_table
@@ -35,9 +34,12 @@ _KEYS = (
 )
 TABLE_NAMES = tuple(keys.export.name for keys in _KEYS)
 
+_LINE = ["table_name", "line_id"]
+_FILTER_WORDS = 1 << 20
+
 
 def judge_lines(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name, line_id, verdict`` for every line of the four exports.
+    """``table_name, line_id, verdict`` for every line of the four exports, and the ``line`` itself if it is broken.
 
     The verdict is the first that applies of "field_count", "bad_value", "repeated_key" (an earlier
     sound line has the key), "orphan" (no sound line of the parent table has the parent key), "ok".
@@ -58,6 +60,7 @@ def judge_lines(exports: Mapping[str, DataFrame]) -> DataFrame:
                 WHEN line_id > first_line_id THEN 'repeated_key'
                 WHEN parent_table IS NOT NULL AND has_parent IS NULL THEN 'orphan'
                 ELSE 'ok' END AS verdict""",
+        "line",
     )
 
 
@@ -67,18 +70,32 @@ def audit_exports(exports: Mapping[str, DataFrame], findings_path: str) -> DataF
     Returns the summary ``table_name, verdict, n_lines, first_line_id``.
     """
     verdicts = Snapshot(judge_lines(exports)).df
-    texts = [exports[name].select(F.lit(name).alias("table_name"), "line_id", "line") for name in TABLE_NAMES]
-    findings = lookup(union_all(*texts), measure(verdicts.where("verdict != 'ok'")), ["table_name", "line_id"])
-    write_table(findings, findings_path, overwrite=True)
+    named = [exports[name].select(F.lit(name).alias("table_name"), "line_id", "line") for name in TABLE_NAMES]
+    texts = union_all(*named)
+    without_text = Snapshot(verdicts.where("verdict != 'ok' AND line IS NULL").drop("line"))
+    if without_text.fits_broadcast:
+        fetched = lookup(texts, without_text, _LINE)
+    else:
+        fetched = _probably_among(texts, without_text.df).join(without_text.df.hint("merge"), _LINE)
+    write_table(fetched.unionByName(verdicts.where("line IS NOT NULL")), findings_path, overwrite=True)
     return aggregate(verdicts, ["table_name", "verdict"], n_lines=F.count("*"), first_line_id=F.min("line_id"))
 
 
+def _probably_among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted lines and few others, found without a shuffle by a bitmap of their hashes that has a fixed size."""
+    word = f"pmod(xxhash64(table_name, line_id), {_FILTER_WORDS})"
+    bit = "shiftleft(1L, pmod(hash(table_name, line_id), 64))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    return texts.join(F.broadcast(bitmap), F.expr(f"word = {word} AND bits & {bit} != 0"), "left_semi")
+
+
 def _keys_of_lines(keys: _Keys, lines: DataFrame) -> DataFrame:
-    parsed = keys.export.parse(lines, carry=["line_id"])
+    parsed = keys.export.parse(lines, carry=["line_id", "line"])
     return parsed.checked.select(*parsed.fields, REASON).select(
         F.lit(keys.export.name).alias("table_name"),
         "line_id",
         F.col(REASON).alias("reason"),
+        F.expr(f"if({REASON} IS NULL, NULL, line) AS line"),
         F.expr(f"{keys.key} AS key"),
         F.expr(f"{keys.subkey} AS subkey"),
         F.lit(keys.parent_table).cast("string").alias("parent_table"),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallymill.plans.concurrency import run_together
 from tallymill.sources.delimited import Dialect, parse_lines, read_delimited
@@ -13,6 +13,7 @@ from tallymill.sources.quarantine import Outcome, Parsed, write_quarantine
 from tallymill.sources.tables import write_table
 
 EXPORT_DIALECT = Dialect("|", escaped=False, terminated=True, null_text=None, max_integer_digits=18)
+REPORT = Dialect("|", escaped=False, null_text=None)
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,14 @@ LINE_ITEMS = Export(
 )
 
 
+def read_exports(
+    spark: SparkSession, exports: Sequence[Export], paths: Sequence[str], wanted: Mapping[str, Column]
+) -> dict[str, Parsed]:
+    """Parse each export's files. Good lines that fail the condition for their export go no further than the scan."""
+    parsed = {export.name: export.read(spark, path) for export, path in zip(exports, paths, strict=True)}
+    return parsed | {name: parsed[name].keeping(condition) for name, condition in wanted.items()}
+
+
 def load_export(
     lines: DataFrame,
     table_path: str,

@@ -10,7 +10,8 @@ from tallymill.functions.rendering import render_list
 from tallymill.operators.aggregates import distinct_by
 from tallymill.operators.joins import join_pairs, project_pairs
 from tallymill.operators.relational import project
-from tallymill.orders import affinities, audit, revenue, supply
+from tallymill.orders import affinities, audit, delivery, revenue, supply
+from tallymill.orders.customers import LAPSED_CUSTOMER_INPUTS, lapsed_customers
 from tallymill.orders.exports import CUSTOMERS, LINE_ITEMS, NATIONS, ORDERS, Export, load_export
 from tallymill.plans.scratch import scratch_path
 from tallymill.plans.sizing import measure
@@ -39,6 +40,21 @@ def returned_item_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.returned_item_revenue(*_sound(spark, data_dir, *revenue.RETURNED_ITEM_INPUTS))
 
 
+def customers_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers who ordered in 1996 and never again."""
+    return lapsed_customers(*_sound(spark, data_dir, *LAPSED_CUSTOMER_INPUTS), year=1996)
+
+
+def late_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each supplier alone held up a finished order that several served."""
+    return delivery.late_suppliers(*_sound(spark, data_dir, *delivery.LATE_SUPPLIER_INPUTS))
+
+
+def transit_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods during which each part was in transit."""
+    return delivery.transit_periods(*_sound(spark, data_dir, delivery.TRANSIT_INPUT))
+
+
 def loaded_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the line-item export into a typed table, and return that table."""
     folder = scratch_path(spark, "line-items")

@@ -5,11 +5,11 @@ combinations, each side is summed or counted per key and the results are multipl
 summed as decimals, so a result does not depend on the order of the lines.
 
 The ``run_`` functions read files, keep bad lines in ``OUTPUT_rejected`` and return their number.
+Of the good lines they stage only those that their report selects.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,17 +17,14 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import in_date_range, require_date
 from tallymill.functions.money import discounted_price
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, shuffle_lookup
 from tallymill.operators.relational import count_repeats
-from tallymill.orders.exports import CUSTOMERS, LINE_ITEMS, NATIONS, ORDERS, Export
+from tallymill.orders.exports import CUSTOMERS, LINE_ITEMS, NATIONS, ORDERS, REPORT, read_exports
 from tallymill.plans.sizing import measure
-from tallymill.plans.snapshot import snapshots
-from tallymill.sources.delimited import Dialect, write_delimited
-from tallymill.sources.quarantine import Parsed, run_on_accepted
+from tallymill.sources.delimited import write_delimited
+from tallymill.sources.quarantine import run_on_accepted
 from tallymill.sources.text import write_records
 
-REPORT = Dialect("|", escaped=False, null_text=None)
-
 # What each report reads. Other fields go unchecked, so a flaw in them does not reject a line.
 ORDER_REVENUE_INPUTS = (
     ORDERS.only("101000000"),  # orderkey, orderstatus
@@ -54,9 +51,9 @@ def order_revenue(
     shipped_through: str | date,
 ) -> DataFrame:
     """``orderkey, revenue`` before discounts, for orders of one status and lines shipped in a range."""
-    wanted = count_repeats(orders.where(F.col("orderstatus") == status).select("orderkey"))
-    shipped = line_items.where(in_date_range("shipdate", shipped_after, shipped_through))
-    totals = wanted.join(_per_order(shipped, F.col("extendedprice")), "orderkey")
+    wanted = _shipped(status, shipped_after, shipped_through)
+    placed = count_repeats(orders.where(wanted[ORDERS.name]).select("orderkey"))
+    totals = placed.join(_per_order(line_items.where(wanted[LINE_ITEMS.name]), F.col("extendedprice")), "orderkey")
     return totals.selectExpr("orderkey", "double(amount * repeats) AS revenue")
 
 
@@ -68,13 +65,11 @@ def shipping_priority(
     day: str | date = "1995-03-12",
 ) -> DataFrame:
     """``orderkey, revenue, orderdate, shippriority``: what a segment was still waiting for on a day."""
-    day = require_date(day)
-    unshipped, buyers = snapshots(
-        _per_order(line_items.where(F.col("shipdate") > day), discounted_price("extendedprice", "discount")),
-        count_repeats(customers.where(F.col("mktsegment") == segment).select("custkey")),
-    )
-    placed = orders.where(F.col("orderdate") < day)
-    waiting = lookup(lookup(placed, unshipped, "orderkey"), buyers, "custkey", skewed_like=placed)
+    wanted = _waiting(segment, day)
+    unshipped = _per_order(line_items.where(wanted[LINE_ITEMS.name]), discounted_price("extendedprice", "discount"))
+    buyers = count_repeats(customers.where(wanted[CUSTOMERS.name]).select("custkey"))
+    placed = orders.where(wanted[ORDERS.name])
+    waiting = shuffle_lookup(shuffle_lookup(placed, unshipped, "orderkey"), buyers, "custkey", skewed_like=placed)
     return (
         waiting.groupBy("orderkey", "orderdate", "shippriority")
         .agg(F.expr("double(sum(amount * repeats)) AS revenue"))
@@ -90,11 +85,12 @@ def returned_item_revenue(
     ordered_after: str | date = "1990-12-31",
 ) -> DataFrame:
     """``custkey, customer_name, address, nation_name, acctbal, revenue`` lost to returned items."""
-    returned = _per_order(line_items.where("returnflag = 'R'"), discounted_price("extendedprice", "discount"))
-    recent = orders.where(F.col("orderdate") > require_date(ordered_after))
-    losses = lookup(recent, returned, "orderkey").groupBy("custkey").agg(F.expr("double(sum(amount)) AS revenue"))
+    wanted = _returned(ordered_after)
+    returned = _per_order(line_items.where(wanted[LINE_ITEMS.name]), discounted_price("extendedprice", "discount"))
+    recent = shuffle_lookup(orders.where(wanted[ORDERS.name]), returned, "orderkey")
+    losses = recent.groupBy("custkey").agg(F.expr("double(sum(amount)) AS revenue"))
     names = measure(nations.selectExpr("nationkey", "name AS nation_name"))
-    return lookup(lookup(customers, losses, "custkey"), names, "nationkey", skewed_like=customers).selectExpr(
+    return lookup(shuffle_lookup(customers, losses, "custkey"), names, "nationkey", skewed_like=customers).selectExpr(
         "custkey", "name AS customer_name", "address", "nation_name", "double(acctbal) AS acctbal", "revenue"
     )
 
@@ -119,7 +115,7 @@ def run_order_revenue(
     def report(*tables: DataFrame) -> None:
         write_records(order_revenue(*tables, status, after, through), output, separator=",")
 
-    inputs = _read(spark, ORDER_REVENUE_INPUTS, orders_path, line_items_path)
+    inputs = read_exports(spark, ORDER_REVENUE_INPUTS, [orders_path, line_items_path], _shipped(status, after, through))
     return run_on_accepted(report, inputs, output, overwrite=False)
 
 
@@ -141,7 +137,8 @@ def run_shipping_priority(
     def report(*tables: DataFrame) -> None:
         write_delimited(shipping_priority(*tables, segment, cutoff), output, REPORT, overwrite=True)
 
-    inputs = _read(spark, SHIPPING_PRIORITY_INPUTS, customers_path, orders_path, line_items_path)
+    paths = customers_path, orders_path, line_items_path
+    inputs = read_exports(spark, SHIPPING_PRIORITY_INPUTS, paths, _waiting(segment, cutoff))
     return run_on_accepted(report, inputs, output, overwrite=True)
 
 
@@ -163,12 +160,25 @@ def run_returned_item_revenue(
     def report(*tables: DataFrame) -> None:
         write_delimited(returned_item_revenue(*tables, cutoff), output, REPORT, overwrite=True)
 
-    inputs = _read(spark, RETURNED_ITEM_INPUTS, customers_path, orders_path, line_items_path, nations_path)
+    paths = customers_path, orders_path, line_items_path, nations_path
+    inputs = read_exports(spark, RETURNED_ITEM_INPUTS, paths, _returned(cutoff))
     return run_on_accepted(report, inputs, output, overwrite=True)
 
 
-def _read(spark: SparkSession, exports: Sequence[Export], *paths: str) -> dict[str, Parsed]:
-    return {export.name: export.read(spark, path) for export, path in zip(exports, paths, strict=True)}
+def _shipped(status: str, after: str | date, through: str | date) -> dict[str, Column]:
+    return {ORDERS.name: F.col("orderstatus") == status, LINE_ITEMS.name: in_date_range("shipdate", after, through)}
+
+
+def _waiting(segment: str, day: str | date) -> dict[str, Column]:
+    return {
+        CUSTOMERS.name: F.col("mktsegment") == segment,
+        ORDERS.name: F.col("orderdate") < require_date(day),
+        LINE_ITEMS.name: F.col("shipdate") > require_date(day),
+    }
+
+
+def _returned(after: str | date) -> dict[str, Column]:
+    return {ORDERS.name: F.col("orderdate") > require_date(after), LINE_ITEMS.name: F.col("returnflag") == "R"}
 
 
 def _per_order(line_items: DataFrame, amount: Column) -> DataFrame:

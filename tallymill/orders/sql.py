@@ -136,3 +136,35 @@ WITH returned AS (SELECT DISTINCT l_orderkey, l_partkey FROM lineitem WHERE l_re
 SELECT ab.lo AS part_a, ab.hi AS part_b, bc.hi AS part_c, least(ab.weight, bc.weight, ac.weight) AS min_weight
 FROM links AS ab JOIN links AS bc ON ab.hi = bc.lo JOIN links AS ac ON ac.lo = ab.lo AND ac.hi = bc.hi
 """
+
+CUSTOMERS_LOST = f"""
+WITH placed AS {sound_lines("orders_tbl", "custkey", "orderdate")}
+SELECT custkey, name AS customer_name, acctbal::DOUBLE AS acctbal, mktsegment
+FROM {sound_lines("customer_tbl", "custkey", "name", "acctbal", "mktsegment")}
+WHERE custkey IN (SELECT custkey FROM placed WHERE year(orderdate) = 1996)
+  AND custkey NOT IN (SELECT custkey FROM placed WHERE year(orderdate) > 1996)
+"""
+
+LATE_SUPPLIERS = f"""
+WITH placed AS {sound_lines("orders_tbl", "orderkey", "orderstatus")}, suppliers AS (
+    SELECT list(DISTINCT suppkey) AS everyone, list(DISTINCT suppkey) FILTER (receiptdate > commitdate) AS late
+    FROM {sound_lines("lineitem_tbl", "orderkey", "suppkey", "commitdate", "receiptdate")}
+    WHERE orderkey IN (SELECT orderkey FROM placed WHERE orderstatus = 'F') GROUP BY orderkey
+)
+SELECT suppkey, count(*) AS shared_orders, count(*) FILTER (list_contains(late, suppkey)) AS late_orders,
+       count(*) FILTER (late = [suppkey]) AS sole_late_orders
+FROM (SELECT unnest(everyone) AS suppkey, late FROM suppliers WHERE len(everyone) > 1) GROUP BY suppkey
+"""
+
+TRANSIT_PERIODS = f"""
+WITH marked AS (
+    SELECT *, shipdate > max(receiptdate) OVER (
+        PARTITION BY partkey ORDER BY shipdate, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS is_new
+    FROM {sound_lines("lineitem_tbl", "partkey", "shipdate", "receiptdate")} WHERE shipdate <= receiptdate
+), numbered AS (
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY partkey ORDER BY shipdate, line_id) AS period FROM marked
+)
+SELECT partkey, min(shipdate) AS first_day, max(receiptdate) AS last_day, count(*) AS n_lines
+FROM numbered GROUP BY partkey, period
+"""

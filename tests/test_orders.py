@@ -1,9 +1,12 @@
 """All export lines in this file are made up for the tests, some of them broken on purpose."""
 
+from datetime import date
+
 import pytest
 
-from tallymill.orders import affinities, revenue, supply
+from tallymill.orders import affinities, audit, delivery, revenue, supply
 from tallymill.orders.audit import audit_exports
+from tallymill.orders.customers import run_lapsed_customers
 from tallymill.orders.exports import load_export
 from tallymill.sources.delimited import Dialect
 from tallymill.sources.quarantine import BadLineError
@@ -104,3 +107,59 @@ def test_returned_triangles_may_span_orders(spark, any_scale):
     returned = [(key, part, "R") for key, parts in enumerate(orders) for part in parts]
     lines = table_of(spark, [*returned, (8, 5, "N")], "l_orderkey bigint, l_partkey bigint, l_returnflag string")
     assert rows(affinities.returned_part_triangles(lines)) == [(1, 2, 3, 2), (3, 4, 5, 1)]
+
+
+def shipment(order, supplier=1, part=1, shipped=1, committed=10, received=10):
+    days = "|".join(f"1996-06-{day:02}" for day in (shipped, committed, received))
+    return f"{order}|{part}|{supplier}|1|1|1|0|0|N|F|{days}|NONE|ROAD||"
+
+
+@pytest.mark.parametrize("job", ["order_revenue", "shipping_priority", "returned_item_revenue"])
+def test_only_wanted_and_rejected_lines_are_staged(spark, tmp_path, written, job):
+    customers = text_file(tmp_path / "customers", customer_line(1))
+    orders = text_file(tmp_path / "orders", order_line(1), "cut")
+    items = text_file(tmp_path / "items", item_line(1), "cut", *[item_line(1, day="1990-01-01", flag="N")] * 50)
+    arguments = {
+        "order_revenue": (orders, items, "F", "1996-01-01", "1996-12-31"),
+        "shipping_priority": (customers, orders, items),
+        "returned_item_revenue": (customers, orders, items, text_file(tmp_path / "nations", "1|Ur|0||")),
+    }
+    assert getattr(revenue, f"run_{job}")(spark, *arguments[job], f"{tmp_path}/out") == 2
+    assert len(written_lines(tmp_path / "out")) == 1
+    assert all(table.n_rows <= 2 and "_source" in table.df.columns for table in written)
+
+
+def test_the_audit_shuffles_only_the_text_of_its_findings(spark, tmp_path, cluster_scale, monkeypatch):
+    shuffled, prefilter = [], audit._probably_among
+    monkeypatch.setattr(audit, "_probably_among", lambda *sides: shuffled.append(prefilter(*sides)) or shuffled[-1])
+    nations = [f"{key}|Ur|0||" for key in [*range(500), 7, 8]] + ["cut"]
+    exports = {name: line_table(spark, nations if name == "nation_tbl" else []) for name in audit.TABLE_NAMES}
+    audit_exports(exports, f"{tmp_path}/findings")
+    assert [texts.count() for texts in shuffled] == [2] and spark.read.parquet(f"{tmp_path}/findings").count() == 3
+
+
+def test_lapsed_customers_ordered_in_the_year_and_never_again(spark, tmp_path):
+    customers = [customer_line(key) for key in (1, "01", 2, 3, 4)] + [customer_line(5, name=""), "cut"]
+    days = [(1, "1996-01-01"), (1, "1996-12-31"), (1, "1990-01-01"), (2, "1996-05-05"), (2, "1997-01-01")]
+    days += [(3, "1995-12-31"), (5, "1996-05-05"), (5, "1997-02-30")]
+    orders = [order_line("unchecked", customer, day=day) for customer, day in days]
+    paths = text_file(tmp_path / "customers", *customers), text_file(tmp_path / "orders", *orders)
+    assert run_lapsed_customers(spark, *paths, 1996, f"{tmp_path}/out") == 2
+    assert sorted(written_lines(tmp_path / "out")) == ["1|Ann|-1.5|AUTOMOBILE"] * 2 + ["5||-1.5|AUTOMOBILE"]
+
+
+def test_a_supplier_is_solely_late_only_if_no_other_is(spark, tmp_path, any_scale):
+    orders = [order_line(1), order_line(1, status="O"), order_line(2), order_line(3), order_line(4, status="f")]
+    late = [shipment(*pair, received=11) for pair in [(1, 7), (2, 7), (2, 8), (3, 7), (4, 7)]]
+    items = late * 10 + [shipment(*pair) for pair in [(1, 7), (1, 8), (1, 9), (4, 8)]] + [shipment(3, "x")]
+    paths = text_file(tmp_path / "orders", *orders), text_file(tmp_path / "items", *items)
+    assert delivery.run_late_suppliers(spark, *paths, f"{tmp_path}/out") == 1
+    assert sorted(written_lines(tmp_path / "out")) == ["7|2|2|1", "8|2|1|0", "9|1|0|0"]
+
+
+@pytest.mark.parametrize("combinable", [False, True])
+def test_shipments_that_share_a_day_form_one_period(spark, combinable):
+    spans = [(1, 3), (5, 9), (6, 7), (3, 5), (10, 10), (10, 10), (12, 8)]
+    lines = line_table(spark, [shipment(1, shipped=first, received=last) for first, last in spans]).repartition(3)
+    found = delivery.transit_periods(delivery.TRANSIT_INPUT.parse(lines).accepted, combinable=combinable)
+    assert_rows(found, [(1, date(1996, 6, 1), date(1996, 6, 9), 4), (1, date(1996, 6, 10), date(1996, 6, 10), 2)])
