@@ -1,50 +1,49 @@
 """Finding the baskets that contain given itemsets.
 
-Baskets have ``bid`` and ``items``; itemsets have ``items``, which is never empty. If the itemsets
-are measured to be small, each task matches its own baskets against them with bitmaps and no basket
-is shuffled. Otherwise each set meets only the baskets that hold its rarest item.
+Baskets have ``bid`` and ``items``; itemsets have ``items``, which is never empty. Each task
+matches its own baskets against the itemsets with bitmaps, so no basket is shuffled. Itemsets that are
+measured to be over the broadcast limit are matched in slices under that limit, one scan each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymill.baskets.grouping import baskets_of, complete_rows
 from tallymill.functions.itemsets import reaches_support
-from tallymill.operators.joins import lookup, salted_join
-from tallymill.plans.sizing import Sized, collect_if_small, rows_of
-from tallymill.plans.skew import hot_keys
+from tallymill.operators.joins import lookup
+from tallymill.operators.relational import union_all
+from tallymill.plans.limits import broadcast_bytes
+from tallymill.plans.sizing import Sized, rows_of
 from tallymill.plans.snapshot import Snapshot, at_most, snapshots
 
 _SETS_PER_STEP = 128
+_MIN_SLICE_BYTES = 1 << 18
 
 
 def match_itemsets(baskets: DataFrame, itemsets: DataFrame | Sized) -> DataFrame:
     """One row per basket and itemset that it contains, with the columns of both but ``items``."""
-    sets = rows_of(itemsets)
-    basket_fields, set_fields = baskets.drop("items").schema, sets.drop("items").schema
-    table = collect_if_small(itemsets)
-    if table is None:
-        return _match_by_rarest_item(baskets, sets).select(*basket_fields.names, *set_fields.names)
-    shared = baskets.sparkSession.sparkContext.broadcast(table)
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = _Matcher(shared.value["items"].combine_chunks())
-        set_columns = [shared.value[name].combine_chunks() for name in set_fields.names]
+    basket_fields, set_fields = baskets.drop("items").schema, rows_of(itemsets).drop("items").schema
+
+    def match(sets: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = _Matcher(sets["items"].combine_chunks())
+        set_columns = [sets[name].combine_chunks() for name in set_fields.names]
         for batch in batches:
             for basket_rows, set_rows in matcher.matches(batch["items"]):
                 left = [batch[name].take(basket_rows) for name in basket_fields.names]
                 right = [column.take(set_rows) for column in set_columns]
                 yield pa.record_batch(left + right, names=basket_fields.names + set_fields.names)
 
-    return baskets.mapInArrow(match, T.StructType([*basket_fields, *set_fields]))
+    return _scan(baskets, itemsets, match, T.StructType([*basket_fields, *set_fields]))
 
 
 def count_support(baskets: DataFrame, itemsets: DataFrame | Sized) -> DataFrame:
@@ -52,14 +51,9 @@ def count_support(baskets: DataFrame, itemsets: DataFrame | Sized) -> DataFrame:
 
     Each basket stands for ``weight`` equal ones.
     """
-    sets = rows_of(itemsets)
-    table = collect_if_small(itemsets)
-    if table is None:
-        return _match_by_rarest_item(baskets, sets).groupBy("items").agg(F.expr("sum(weight) AS frequency"))
-    shared = baskets.sparkSession.sparkContext.broadcast(table)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = shared.value["items"].combine_chunks()
+
+    def count(sets: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = sets["items"].combine_chunks()
         matcher, totals = _Matcher(items), np.zeros(len(items), np.int64)
         for batch in batches:
             weights = batch["weight"].to_numpy()
@@ -67,8 +61,8 @@ def count_support(baskets: DataFrame, itemsets: DataFrame | Sized) -> DataFrame:
                 np.add.at(totals, set_rows, weights[basket_rows])
         yield pa.record_batch([items, totals], names=["items", "frequency"]).filter(totals > 0)
 
-    schema = T.StructType([sets.schema["items"], T.StructField("frequency", T.LongType())])
-    partial = baskets.select("items", "weight").mapInArrow(count, schema)
+    schema = T.StructType([rows_of(itemsets).schema["items"], T.StructField("frequency", T.LongType())])
+    partial = _scan(baskets.select("items", "weight"), itemsets, count, schema)
     return partial.groupBy("items").agg(F.expr("sum(frequency) AS frequency"))
 
 
@@ -103,15 +97,25 @@ def _sets_and_their_items(set_members: DataFrame) -> list[Snapshot]:
     )
 
 
-def _match_by_rarest_item(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """The columns of each basket but ``items``, with those of each itemset that it contains."""
-    members = Snapshot(baskets.withColumn("item", F.explode("items")).drop("items")).df
-    needs = lookup(itemsets.withColumn("item", F.explode("items")), members.groupBy("item").count(), "item", "left")
-    anchored = Snapshot(needs.groupBy(itemsets.columns).agg(F.expr("min_by(item, coalesce(count, 0)) AS item"))).df
-    hot_members, hot_anchors = hot_keys(members, ["item"]), hot_keys(anchored, ["item"])
-    probes = salted_join(members, anchored, "item", hot_left=hot_members, hot_right=hot_anchors).drop("item")
-    held = probes.withColumn("item", F.explode("items")).join(members, ["bid", "item"], "left_semi")
-    return held.groupBy(probes.columns).count().where("count = size(items)").drop("count")
+def _scan(baskets: DataFrame, itemsets: DataFrame | Sized, function: Callable, schema: T.StructType) -> DataFrame:
+    """Run ``function(sets, batches)`` over the baskets, once for each slice of the sets that may be broadcast."""
+
+    def with_sets(rows: DataFrame, sets: DataFrame) -> tuple[DataFrame, Broadcast]:
+        shared = rows.sparkSession.sparkContext.broadcast(sets.toArrow())
+        return rows.mapInArrow(lambda batches: function(shared.value, batches), schema), shared
+
+    itemsets = itemsets if isinstance(itemsets, Sized) else Snapshot(itemsets)
+    n_slices = math.ceil(itemsets.n_bytes / max(broadcast_bytes(baskets.sparkSession), _MIN_SLICE_BYTES))
+    if n_slices <= 1:
+        return with_sets(baskets, itemsets.df)[0]
+
+    stored, found = Snapshot(baskets), []
+    for number in range(n_slices):
+        rows, shared = with_sets(stored.df, itemsets.df.where(f"pmod(xxhash64(*), {n_slices}) = {number}"))
+        found.append(Snapshot(rows).df)
+        shared.destroy()
+    stored.discard()
+    return union_all(*found)
 
 
 class _Matcher:

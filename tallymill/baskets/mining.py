@@ -76,18 +76,18 @@ def mine_itemsets(
 
 
 def estimate_itemsets(basket_items: DataFrame, support: float = 0.05, error: float = 0.01) -> DataFrame:
-    """``items, estimated_support`` from a sample of whole baskets, whose size does not grow with the data.
+    """``items, estimated_support`` from a sample of whole baskets, chosen by a hash of their id so that reruns agree.
 
-    By Hoeffding's inequality a set's support is off by more than ``error`` with a probability of
-    about one in a billion. Baskets are chosen by a hash of their id, so reruns agree. With fewer
-    baskets than the sample needs, all are used and the result is exact.
+    Of n baskets the share (k + c) / (k + n) is drawn, at every size. By Bernstein's inequality a set's
+    support is then off by more than ``error`` about once in a billion times. With the default error,
+    k is 107,082 and c is 1,428: all of 1,000 baskets are drawn, 79% of 30,000, and never many over k.
     """
     rows = complete_rows(basket_items)
-    needed = math.log(2 / _SAMPLING_RISK) / (2 * error**2)
+    exponent = math.log(2 / _SAMPLING_RISK)
+    k, c = exponent / (2 * error**2), 2 * exponent / (3 * error)
     n_baskets = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("bid")))).first()[0]
-    if n_baskets > needed:
-        is_drawn = F.pmod(F.xxhash64("bid"), F.lit(_HASH_RANGE)) < _HASH_RANGE * needed / n_baskets
-        rows = Snapshot(rows.where(is_drawn).hint("rebalance")).df
+    is_drawn = F.pmod(F.xxhash64("bid"), F.lit(_HASH_RANGE)) < _HASH_RANGE * (k + c) / (k + n_baskets)
+    rows = Snapshot(rows.where(is_drawn).hint("rebalance")).df
     sampled = mine_itemsets(rows, support)
     return sampled.df.selectExpr("items", f"frequency / {sampled.n_baskets} AS estimated_support")
 

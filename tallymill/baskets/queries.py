@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.baskets import containment, grouping, mining, neighbours, report, rules
+from tallymill.baskets import containment, drill_down, grouping, mining, neighbours, report, rules
 from tallymill.baskets.candidates import join_candidates, prune_candidates
 from tallymill.baskets.missing_item import MissingItemModel
 from tallymill.baskets.segments import SegmentModel
@@ -127,3 +127,9 @@ def basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     model = SegmentModel.fit(items)
     model.save(spark, scratch_path(spark, "segments"))
     return model.assign(items)
+
+
+def bought_with_bestsellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What else is in the baskets that hold all of the three most common items."""
+    items = _items(spark, data_dir)
+    return drill_down.drill_down(items, drill_down.most_common_items(items, 3))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from tallymill.functions.itemsets import reaches_support
 from tallymill.plans.snapshot import Snapshot
 from tallymill.sources.tables import write_table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -32,23 +35,27 @@ class SegmentModel:
 
     @classmethod
     def fit(
-        cls, basket_items: DataFrame, n_splits: int = 3, support: float = 0.05, max_iterations: int = 20
+        cls, basket_items: DataFrame, n_splits: int = 3, support: float = 0.05, max_iterations: int | None = None
     ) -> SegmentModel:
         """Learn up to ``2 ** n_splits`` segments over the items in the share ``support`` of baskets.
 
         The start groups baskets by which of the ``n_splits`` most common items they hold. Each of
         Lloyd's iterations can only improve on it, and since all sums are whole numbers the model
-        is the same on every run. Iterations scan each different vector once.
+        is the same on every run. Iterations scan each different vector once and go on until nothing
+        changes; if ``max_iterations`` ends them earlier, that is logged.
         """
         rows = complete_rows(basket_items)
         features = _features(rows, support)
         vectors = Snapshot(_vectors(rows, features).groupBy("ones").agg(F.expr("count(*) AS weight")))
         start = F.expr(f"aggregate(ones, 0, (bits, one) -> bits + if(one < {n_splits}, shiftleft(1, one), 0))")
         segments = _summarise(vectors.df, start, len(features))
-        for _ in range(max_iterations):
-            segments, before = _summarise(vectors.df, _nearest(segments), len(features)), segments
-            if segments == before:
+        earlier = []
+        while segments not in earlier:
+            if len(earlier) == max_iterations:
+                logger.warning("Segments were still moving when the limit of %d iterations was reached.", len(earlier))
                 break
+            earlier.append(segments)
+            segments = _summarise(vectors.df, _nearest(segments), len(features))
         vectors.discard()
         return cls(features, segments)
 

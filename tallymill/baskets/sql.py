@@ -152,3 +152,15 @@ SELECT item, row_number() OVER (PARTITION BY item ORDER BY score DESC, neighbour
        neighbour, together, score
 FROM scores QUALIFY place <= 10
 """
+
+BOUGHT_WITH_BESTSELLERS = f"""
+WITH {members_of("basket_items")},
+counts AS (SELECT item, count(*) AS frequency FROM members GROUP BY item),
+given AS (SELECT item FROM counts ORDER BY frequency DESC, item LIMIT 3),
+matching AS (
+    SELECT bid FROM members JOIN given USING (item) GROUP BY bid HAVING count(*) = (SELECT count(*) FROM given)
+)
+SELECT item, count(*) AS together, frequency, count(*) / m AS confidence, count(*) / m * n / frequency AS lift
+FROM members JOIN matching USING (bid) JOIN counts USING (item), total, (SELECT count(*) AS m FROM matching)
+WHERE item NOT IN (SELECT item FROM given) GROUP BY item, frequency, m, n
+"""

@@ -8,6 +8,7 @@ import pytest
 from tallymill.baskets import grouping, queries
 from tallymill.baskets.candidates import join_candidates, prune_candidates
 from tallymill.baskets.containment import containment_join, support_of_sets
+from tallymill.baskets.drill_down import drill_down, most_common_items
 from tallymill.baskets.mining import closed_itemsets, estimate_itemsets, mine_itemsets
 from tallymill.baskets.missing_item import MissingItemModel
 from tallymill.baskets.neighbours import item_neighbours
@@ -155,6 +156,37 @@ def test_sampled_supports_are_within_the_error_and_repeatable(spark):
     assert rows(estimate_itemsets(df.repartition(3), support=0.1, error=0.02)) == found
 
 
+def test_sampled_itemsets_keep_their_bounds_with_the_default_parameters(spark):
+    shares = {1: 0.061, 2: 0.039, 3: 0.5, 4: 0.13}
+    draws = ", ".join(f"if(pmod(hash(id, {n}), 1000) < {1000 * share}, {n}, NULL)" for n, share in shares.items())
+    df = spark.range(400_000).selectExpr("id AS bid", f"explode(array({draws}, 9)) AS item")
+    true = {items: frequency / 400_000 for items, frequency in rows(mine_itemsets(df, 0.04).df)}
+    found = dict(rows(estimate_itemsets(df)))
+    assert {items for items in true if true[items] >= 0.06} <= set(found) <= set(true)
+    assert 0 < max(abs(found[items] - true[items]) for items in found) <= 0.01
+
+
+def test_many_sets_are_matched_in_slices(spark, cluster_scale, monkeypatch, written):
+    monkeypatch.setattr("tallymill.baskets.containment._MIN_SLICE_BYTES", 1000)
+    baskets = spark.range(30).selectExpr("id AS bid", "explode(sequence(id, id + 3)) AS item")
+    sets = spark.range(50).selectExpr("id AS set_id", "explode(array(id, id + 2)) AS item")
+    assert_rows(containment_join(baskets, sets), [(bid, bid + n, 2, 4) for bid in range(30) for n in (0, 1)])
+    assert len([table for table in written if {"bid", "set_id"} <= set(table.df.columns)]) == 3
+
+
+def test_drilling_down_into_the_baskets_with_some_items(spark, any_scale):
+    baskets = {1: [1, 2, 3, 3], 2: [1, 2, 4], 3: [1, 3], 4: [2, 5, None], 5: [None], None: [1, 2, 9]}
+    df = table_of(spark, [(bid, item) for bid, items in baskets.items() for item in items], "bid bigint, item bigint")
+    assert most_common_items(df, 3) == [1, 2, 3]
+    assert_rows(drill_down(df, [2, 1, 2]), [(3, 1, 2, 0.5, 1.0), (4, 1, 1, 0.5, 2.0)])
+    assert_rows(drill_down(df, [3, 4]), [])
+
+
+def test_a_limit_that_ends_the_segmenting_is_reported(spark, caplog):
+    SegmentModel.fit(read_table(spark, data_dir("sf0.01"), "basket_items"), max_iterations=1)
+    assert "still moving" in caplog.text
+
+
 def test_missing_item_model_beats_the_baseline_on_held_out_baskets(spark, tmp_path, sample_baskets):
     items = read_table(spark, data_dir("sf0.01"), "basket_items")
     MissingItemModel.fit(items.where("bid % 5 != 0"), f"{tmp_path}/model")
