@@ -18,7 +18,8 @@ _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _OFFSET = r"[+-](?:(?:0\d|1[0-7])[0-5]\d|1800)"
 _STAMP = rf"\d\d/(?:{_MONTHS})/(?!0000)\d{{4}}:{_CLOCK} {_OFFSET}"
-_LINE = rf'\A\S+ \S+ \S+ \[({_STAMP})\] ".*" \d{{3}} (?:\d{{1,12}}|-)\z'
+# (?d) lets the dot match every character but a line feed.
+_LINE = rf'(?d)\A\S+ \S+ \S+ \[({_STAMP})\] ".*" \d{{3}} (?:\d{{1,12}}|-)\z'
 
 # The stamp has a fixed width. Rearranged as ISO 8601, a cast checks the day and applies the offset.
 _INSTANT = f"""try_cast(concat(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.baskets.mining import mine_itemsets
 from tallymill.functions.dates import utc_day
-from tallymill.logs import estimates, sessions, targets
+from tallymill.logs import estimates, sequences, sessions, targets
 from tallymill.logs.checksum import checksum
 from tallymill.logs.loading import load_requests
 from tallymill.logs.parsing import parse_requests
@@ -96,3 +96,8 @@ def heavy_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the response sizes of each status."""
     return estimates.size_percentiles(_requests(spark, data_dir))
+
+
+def page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of pages that 1% of the sessions go through."""
+    return sequences.mine_sequences(_requests(spark, data_dir), support=0.01)

@@ -97,3 +97,24 @@ SELECT line_id, param_no::INT AS param_no, split_part(piece, '=', 1) AS param_na
        CASE WHEN contains(piece, '=') THEN piece[instr(piece, '=') + 1:] END AS param_value
 FROM pieces
 """
+
+PAGE_SEQUENCES = f"""
+WITH RECURSIVE {REQUESTS}, paused AS (
+    SELECT host, url, row_number() OVER in_order AS step, epoch(requested_at - lag(requested_at) OVER in_order) AS pause
+    FROM requests WHERE url IS NOT NULL
+    WINDOW in_order AS (PARTITION BY host ORDER BY requested_at, line_id)
+), views AS MATERIALIZED (
+    SELECT host, url, step, count(*) FILTER (pause > 1800) OVER (PARTITION BY host ORDER BY step) AS session_no
+    FROM paused
+), sessions AS (SELECT DISTINCT host, session_no FROM views),
+total AS (SELECT count(*) AS n FROM sessions),
+holders(host, session_no, urls, reached) AS (
+    SELECT host, session_no, []::VARCHAR[], 0::BIGINT FROM sessions
+    UNION ALL
+    SELECT host, session_no, list_append(urls, url) AS longer, min(step)
+    FROM holders JOIN views USING (host, session_no) WHERE step > reached GROUP BY host, session_no, longer
+    QUALIFY count(*) OVER (PARTITION BY longer) >= (SELECT n FROM total) * 0.01::DOUBLE
+)
+SELECT array_to_string(steps, chr(10)) AS urls, len(steps)::INT AS n_steps, frequency, frequency / n AS support
+FROM (SELECT urls AS steps, count(*) AS frequency FROM holders WHERE len(urls) > 0 GROUP BY urls), total
+"""

@@ -12,6 +12,7 @@ from tallymill.plans.snapshot import Snapshot
 from tallymill.sources.store import Store, Table
 from tallymill.sources.text import read_lines, write_records
 
+_FILES_PER_COMMIT = 10_000
 _TABLES = {
     "counts": Table("url string, hits bigint, n_files bigint", key=["url"], additive=True),
     "loaded_files": Table("log_file string"),
@@ -56,13 +57,18 @@ def merge_url_counts(lines: DataFrame, store_path: str) -> int:
 def run_url_counts_merge(spark: SparkSession, log_path: str, store_path: str) -> int:
     """Add the log files not yet loaded to a stored count table.
 
-    A file is known by its name, and known ones are not even opened.
+    A file is known by its full path, so servers may share log names, and known ones are not even
+    opened. A backlog is loaded in commits of a bounded number of files. Returns the number of new files.
     """
-    name = F.expr("substring_index(file, '/', -1) AS log_file")
-    listing = spark.read.format("binaryFile").load(log_path).selectExpr("path", "_metadata.file_path AS file")
-    loaded = Store(spark, store_path, _TABLES).read("loaded_files")
-    paths = [path for _, path in listing.select(name, "path").join(loaded, "log_file", "left_anti").collect()]
-    return merge_url_counts(read_lines(spark, paths).select(name, "line"), store_path) if paths else 0
+    listing = spark.read.format("binaryFile").load(log_path).selectExpr("path", "_metadata.file_path AS log_file")
+    backlog = Snapshot(listing.join(Store(spark, store_path, _TABLES).read("loaded_files"), "log_file", "left_anti"))
+    n_loaded, paths = 0, [""]
+    for _ in range(0, backlog.n_rows, _FILES_PER_COMMIT):
+        remaining = backlog.df.where(F.col("path") > paths[-1])
+        paths = [row.path for row in remaining.orderBy("path").take(_FILES_PER_COMMIT)]
+        n_loaded += merge_url_counts(read_lines(spark, paths).withColumnRenamed("file", "log_file"), store_path)
+    backlog.discard()
+    return n_loaded
 
 
 def stored_url_counts(spark: SparkSession, store_path: str) -> DataFrame:

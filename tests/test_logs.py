@@ -1,8 +1,11 @@
 """All log lines in this file are made up for the tests."""
 
 import bisect
+import itertools
 import operator
+import random
 import zlib
+from collections import Counter
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -13,11 +16,13 @@ from tallymill.logs.checksum import checksum
 from tallymill.logs.estimates import heavy_urls
 from tallymill.logs.loading import load_requests
 from tallymill.logs.parsing import parse_requests
+from tallymill.logs.sequences import SEQUENCE_DIALECT, SEQUENCES, run_page_sequences
 from tallymill.logs.sessions import count_transitions, find_sessions
 from tallymill.logs.sql import LOADED_REQUESTS
 from tallymill.logs.targets import count_routes, decode_paths, list_parameters
 from tallymill.logs.url_counts import run_url_counts, run_url_counts_merge, stored_url_counts
 from tallymill.sources import store
+from tallymill.sources.delimited import read_delimited
 from tests.support import (
     LOG_START,
     assert_rows,
@@ -121,6 +126,36 @@ def test_merging_skips_known_files_and_survives_a_stopped_run(spark, tmp_path, m
     assert rows(stored_url_counts(spark, counts)) == [("/a", 3, 2), ("/b", 1, 1)]
 
 
+def test_logs_of_the_same_name_in_different_folders_all_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymill.logs.url_counts._FILES_PER_COMMIT", 2)
+    for server in "a", "b", "c d", "e":
+        text_file(tmp_path / "logs" / server / "access.log", log_line())
+    offers = [f"{tmp_path}/logs/{servers}" for servers in "a**"]
+    assert [run_url_counts_merge(spark, logs, f"{tmp_path}/counts") for logs in offers] == [1, 3, 0]
+    assert rows(stored_url_counts(spark, f"{tmp_path}/counts")) == [("/a", 4, 4)]
+
+
+def test_a_request_may_hold_unicode_line_separators(spark):
+    lines = line_table(spark, [log_line(url=f"/a{character}b") for character in "\x85\u2028\u2029"])
+    assert parse_requests(lines).accepted.count() == 3
+
+
+def test_page_sequences_match_brute_force(spark, tmp_path, any_scale):
+    chance = random.Random(3)
+    sessions = [chance.choices("aabcd", k=chance.randint(1, 7)) for _ in range(40)]
+    lines = [
+        log_line(9000 * (number % 4) + 1800 * (step // 2), f"/{page}", f"h{number // 4}")
+        for number, pages in enumerate(sessions)
+        for step, page in enumerate(pages)
+    ]
+    held = [{s for n in range(1, 8) for s in itertools.combinations(pages, n)} for pages in sessions]
+    counts = Counter(itertools.chain(*held))
+    expected = [("\n".join(f"/{page}" for page in s), len(s), n, n / 40) for s, n in counts.items() if n >= 40 * 0.15]
+    no_url = log_line(7200, host="h0").replace(" HTTP/1.1", "")
+    run_page_sequences(spark, text_file(tmp_path / "log", "junk", no_url, *lines), f"{tmp_path}/out", 0.15)
+    assert_rows(read_delimited(spark, f"{tmp_path}/out", SEQUENCES, SEQUENCE_DIALECT).strict(), expected)
+
+
 def test_paths_routes_and_parameters(spark):
     urls = ["/a%2520b+%zz%4?x", "/%C3%a9/12?a=1&&a=&b&=c=d?", "/%ff/٣7"]
     lines = line_table(spark, [*(log_line(url=url) for url in urls), "junk?a=b"])
