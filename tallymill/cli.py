@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 from tallymill.baskets.report import run_mining
 from tallymill.functions.dates import require_date
 from tallymill.graphs.triangles import run_triangles
+from tallymill.logs.sequences import run_page_sequences
 from tallymill.logs.url_counts import run_url_counts, run_url_counts_merge
+from tallymill.orders.customers import run_lapsed_customers
+from tallymill.orders.delivery import run_late_suppliers
 from tallymill.orders.revenue import run_order_revenue, run_returned_item_revenue, run_shipping_priority
 from tallymill.plans.snapshot import temporary_snapshots
 from tallymill.reports import REPORTS, describe_reports, run_report
@@ -23,6 +26,7 @@ from tallymill.streaming.arrivals import arriving_lines
 from tallymill.streaming.counts import HourlyTraffic, UrlCounts, WordCounts
 from tallymill.streaming.sessions import HostSessions
 from tallymill.text.word_count import run_word_count
+from tallymill.web.audience import run_retention
 from tallymill.web.unvisited import run_weblog_analysis
 
 _LINE_STREAMS = {
@@ -62,10 +66,19 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, required=True)
         return command
 
+    def with_destination(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        destination = command.add_mutually_exclusive_group(required=True)
+        destination.add_argument("--output")
+        destination.add_argument("--preview", type=int, metavar="N", help="print only so many rows")
+        return command
+
     job("url-counts", run_url_counts, "--log-path", "--output")
     job("merge-url-counts", run_url_counts_merge, "--log-path", "--store-path")
     job("word-count", run_word_count, "--text-path", "--output")
 
+    command = job("page-sequences", run_page_sequences, "--log-path", "--output")
+    command.add_argument("--support", type=float, help="the share of the sessions that must hold a sequence")
+
     order_files = "--orders-path", "--line-items-path"
     command = job("order-revenue", run_order_revenue, *order_files, "--status", "--output")
     command.add_argument("--shipped-after", type=require_date, required=True, help="yyyy-MM-dd, excluded")
@@ -79,6 +92,12 @@ def build_parser() -> argparse.ArgumentParser:
     command = job("returned-item-revenue", run_returned_item_revenue, *all_files, "--output")
     command.add_argument("--ordered-after", type=require_date, help="yyyy-MM-dd, excluded")
 
+    command = job("lapsed-customers", run_lapsed_customers, "--customers-path", "--orders-path", "--output")
+    command.add_argument("--year", type=int, required=True, help="the year of a customer's last order")
+
+    job("late-suppliers", run_late_suppliers, *order_files, "--output")
+    job("visitor-retention", run_retention, "--visits-path", "--output")
+
     web_files = "--documents-path", "--ranks-path", "--visits-path"
     command = job("weblog-analysis", run_weblog_analysis, *web_files, "--output")
     command.add_argument("--keywords", nargs="+", help="substrings that a page must all hold")
@@ -90,15 +109,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--threshold", type=float, help="the share of the baskets that must hold a set")
     command.add_argument("--max-size", type=int, help="the largest set size")
 
-    command = job("triangles", run_triangles, "--edges-path")
-    command.add_argument("--output")
+    command = with_destination(job("triangles", run_triangles, "--edges-path"))
     command.add_argument("--delimiter")
 
     job("import-lines", run_import_lines, "--text-path", "--output")
 
-    command = job("report", run_report, "--data-dir")
+    command = with_destination(job("report", run_report, "--data-dir"))
     command.add_argument("name", choices=REPORTS, metavar="NAME", help="one of the reports below")
-    command.add_argument("--output")
     command.epilog = describe_reports()
 
     command = job("stream", run_line_stream, "--inbox", "--path")

@@ -13,12 +13,13 @@ from tallymill.operators.ordering import sort_partitions
 from tallymill.operators.relational import union_all
 from tallymill.plans.scratch import scratch_path
 from tallymill.plans.sizing import measure
+from tallymill.plans.snapshot import Snapshot
 from tallymill.sources.delimited import read_delimited, write_delimited
 from tallymill.sources.layouts import with_file_positions, write_buckets, write_sorted
 from tallymill.sources.tables import read_table, write_table
-from tallymill.sources.text import write_records
+from tallymill.sources.text import print_records, write_records
 from tallymill.text.inverted_index import InvertedIndex
-from tallymill.web import pages, ranks, searches, traffic, unvisited, visitors
+from tallymill.web import audience, pages, ranks, searches, traffic, unvisited, visitors
 from tallymill.web.schemas import DOCUMENTS, RANKS, VISITS
 
 
@@ -59,6 +60,23 @@ def top_pages_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.top_pages_per_country(_visits(spark, data_dir))
 
 
+def country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, durations and typical revenue per country, with a grand total."""
+    return audience.country_profile(_visits(spark, data_dir))
+
+
+def printed_audience(spark: SparkSession, data_dir: str, to_error: bool = False) -> DataFrame:
+    """Print the visits and seconds of every country and language, and return the printed lines."""
+    report = Snapshot(audience.audience_report(_visits(spark, data_dir))).df
+    print_records(report, to_error=to_error)
+    return report.select(render_record(report).alias("rendered"))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write how many visitors of each monthly cohort come back in later months, and return that table."""
+    return audience.run_retention(spark, f"{data_dir}/web_visits.parquet", scratch_path(spark, "retention"))
+
+
 def distinct_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits without repeated rows."""
     return _visits(spark, data_dir).distinct()
@@ -134,7 +152,7 @@ def crawled_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def unranked_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits to URLs that the ranker does not know."""
     visits = _visits(spark, data_dir).select("source_ip", "url", "visit_date")
-    return anti_join(visits, _ranks(spark, data_dir), "url")
+    return anti_join(visits, _ranks(spark, data_dir), "url", 1)
 
 
 def best_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,9 +227,10 @@ def locally_sorted_ranks(spark: SparkSession, data_dir: str, n_partitions: int =
 def rebalanced_visits(spark: SparkSession, data_dir: str, n_partitions: int = 16) -> DataFrame:
     """Partition sizes after visits that lay together by country have been spread evenly."""
     by_country = partitioning.partition_by_hash(_visits(spark, data_dir), "country_code", n_partitions)
-    # Unless it is observed, Spark skips a layout that is replaced at once.
+    # Unless they are observed, Spark skips a layout that is replaced at once, and moves rows without their columns.
     by_country = by_country.observe(Observation(), F.expr("count(*) AS n_rows"))
-    return partitioning.count_per_partition(partitioning.rebalance(by_country, n_partitions), n_partitions)
+    spread = partitioning.rebalance(by_country, n_partitions).observe(Observation(), F.expr("bit_xor(xxhash64(*))"))
+    return partitioning.count_per_partition(spread, n_partitions)
 
 
 def country_layout_profile(spark: SparkSession, data_dir: str, n_partitions: int = 64) -> DataFrame:

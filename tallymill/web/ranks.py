@@ -12,6 +12,7 @@ from tallymill.callbacks.reducing import co_group, reduce_as_one_group
 from tallymill.functions.urls import page_key
 from tallymill.operators.aggregates import aggregate
 from tallymill.operators.joins import lookup
+from tallymill.operators.relational import count_repeats
 
 
 def match_on_page_key(visits: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -35,28 +36,26 @@ def match_on_page_key(visits: DataFrame, ranks: DataFrame) -> DataFrame:
 def reconcile(ranks: DataFrame, visits: DataFrame) -> DataFrame:
     """For each URL of either table, its rows on both sides and the visits that ran longer than expected.
 
-    A page's ranks are reduced to one record, and the visits of a hot page are divided among tasks.
+    A page's ranks are reduced to one record and its visits to a count per duration, before the shuffle.
     """
     limits = aggregate(
         ranks.dropna(subset="url"), "url", n=F.count("*"), rank=F.max("page_rank"), duration=F.max("avg_duration")
     )
-    durations = visits.select("url", "duration_s").dropna(subset="url")
+    durations = count_repeats(visits.select("url", "duration_s").dropna(subset="url"))
     schema = (
         "url string, rank_rows bigint, visit_rows bigint, "
         "best_rank bigint, expected_duration bigint, longer_visits bigint"
     )
-    parts = co_group(limits, durations, "url", "url", _reconcile_page, schema, divisible=True)
-    page = ["url", "rank_rows", "best_rank", "expected_duration"]
-    merged = aggregate(parts, page, visit_rows=F.sum("visit_rows"), longer_visits=F.sum("longer_visits"))
-    return merged.select(parts.columns)
+    return co_group(limits, durations, "url", "url", _reconcile_page, schema)
 
 
-def _reconcile_page(url: str, limits: Iterator[Record], visits: Iterator[Record]) -> Iterator[Record]:
+def _reconcile_page(url: str, limits: Iterator[Record], durations: Iterator[Record]) -> Iterator[Record]:
     _, rank_rows, best_rank, expected = next(limits, (url, 0, None, None))
     visit_rows = longer_visits = 0
-    for _, duration in visits:
-        visit_rows += 1
-        longer_visits += expected is not None and duration is not None and duration > expected
+    for _, duration, repeats in durations:
+        visit_rows += repeats
+        if expected is not None and duration is not None and duration > expected:
+            longer_visits += repeats
     yield url, rank_rows, visit_rows, best_rank, expected, longer_visits
 
 

@@ -179,3 +179,27 @@ FROM texts
 """
 
 REIMPORTED_DOCUMENTS = "SELECT url, contents FROM web_documents"
+
+COUNTRY_PROFILE = """
+SELECT if(grouping(country_code) = 1, 'all', 'country') AS scope, country_code, count(*) AS visits,
+       sum(duration_s)::BIGINT AS total_duration, max(duration_s) AS max_duration,
+       stddev_pop(duration_s) AS duration_stddev,
+       exp(avg(ln(if(isfinite(ad_revenue) AND ad_revenue > 0, ad_revenue, NULL)))) AS typical_revenue
+FROM web_visits GROUP BY ROLLUP (country_code) HAVING count(*) > 0
+"""
+
+PRINTED_AUDIENCE = """
+SELECT format('(({}, {}), {}, {})', coalesce(country_code, 'None'), coalesce(language_code, 'None'),
+              count(*), coalesce(sum(duration_s)::VARCHAR, 'None')) AS rendered
+FROM web_visits GROUP BY country_code, language_code
+"""
+
+VISITOR_RETENTION = f"""
+WITH {DATED}, cohorts AS (
+    SELECT source_ip, visit_day, date_trunc('month', min(visit_day) OVER (PARTITION BY source_ip))::DATE AS cohort_month
+    FROM dated WHERE source_ip IS NOT NULL
+), sizes AS (SELECT cohort_month, count(DISTINCT source_ip) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, visit_day)::INT AS months_later,
+       count(DISTINCT source_ip) AS visitors, cohort_size, visitors / cohort_size AS retention
+FROM cohorts JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_later, cohort_size
+"""

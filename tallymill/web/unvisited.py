@@ -60,9 +60,10 @@ def run_weblog_analysis(
 ) -> int:
     """Find the unvisited pages in pipe-separated files and write their rank rows the same way.
 
-    Existing output is replaced. Returns the number of lines kept aside in ``OUTPUT_rejected``.
+    An empty number is a null. Existing output is replaced. Returns the number of lines kept aside
+    in ``OUTPUT_rejected``.
     """
-    criteria, dialect = Criteria(keywords, rank_above, year), Dialect("|", escaped=escaped)
+    criteria, dialect = Criteria(keywords, rank_above, year), Dialect("|", escaped=escaped, empty_is_null=True)
 
     def report(*tables: DataFrame) -> None:
         write_delimited(unvisited_pages(*tables, criteria), output, dialect, overwrite=True)
@@ -70,7 +71,7 @@ def run_weblog_analysis(
     documents = read_delimited(spark, documents_path, DOCUMENTS, dialect)
     inputs = {
         "documents": documents.keeping(contains_all("contents", keywords)),
-        "ranks": read_delimited(spark, ranks_path, RANKS, dialect),
+        "ranks": read_delimited(spark, ranks_path, RANKS, dialect).keeping(F.col("page_rank") > rank_above),
         "visits": read_delimited(spark, visits_path, VISITS, dialect, ["url", "visit_date"]).keeping(names_year(year)),
     }
     return run_on_accepted(report, inputs, output, overwrite=True)

@@ -20,6 +20,10 @@ COMMANDS = [
     " --keywords x y --rank-above 1 --year 2000 --escaped",
     "mine-baskets --data-path a --output o --threshold 0.1 --max-size 2",
     "triangles --edges-path a --output o --delimiter ;",
+    "page-sequences --log-path a --output o --support 0.1",
+    "lapsed-customers --customers-path a --orders-path b --output o --year 1996",
+    "late-suppliers --orders-path a --line-items-path b --output o",
+    "visitor-retention --visits-path a --output o",
     "import-lines --text-path a --output o",
     "report web.top_visitors --data-dir a --output o",
     "stream sessions --inbox a --path o --every often",
@@ -30,10 +34,14 @@ COMMANDS = [
 def test_options_are_exactly_the_parameters_of_the_job(command):
     options = vars(build_parser().parse_args(command.split()))
     parameters = inspect.signature(options.pop("function")).parameters
+    if "preview" in parameters:
+        options["preview"] = build_parser().parse_args(command.replace("--output o", "--preview 5").split()).preview
     assert {"spark", *options} == set(parameters)
 
 
-@pytest.mark.parametrize("command", ["", "url-counts --output o", COMMANDS[3].replace("12-31", "02-30")])
+@pytest.mark.parametrize(
+    "command", ["", "url-counts --output o", "triangles --edges-path a", COMMANDS[3].replace("12-31", "02-30")]
+)
 def test_missing_options_and_invalid_dates_are_refused(command):
     with pytest.raises(SystemExit):
         main(command.split())
@@ -50,7 +58,7 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path):
 def test_imported_text_can_be_reported_on(spark, tmp_path, capsys):
     text = text_file(tmp_path / "text", "aa", "a")
     main(["import-lines", "--text-path", text, "--output", f"{tmp_path}/text_lines.parquet"])
-    main(["report", "text.character_profile", "--data-dir", str(tmp_path)])
+    main(["report", "text.character_profile", "--data-dir", str(tmp_path), "--preview", "5"])
     assert capsys.readouterr().out == "(97, 3, 2)\n"
 
 
