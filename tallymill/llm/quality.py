@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import hash_words, owners, scramble
+from tallymill.llm.arrays import differs_from_previous, hash_words, owners, scramble
 from tallymill.llm.columns import named, per_text, share, slices, utf8, with_fields
 from tallymill.llm.network import Network, fit_network
 
@@ -104,25 +104,29 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -
 
 
 def pool(vectors: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
-    """For each text: its mean word vector, how alike all its words are, how alike neighbours are, and its size.
+    """For each text: its mean word vector, then four measures of how its vectors vary, and its size.
 
-    The two likenesses are mean cosines; they are near 1 in a text that repeats one word.
+    They are the share of different vectors, the share that repeats one of the two before it, and the
+    mean cosine of all words and of neighbouring words. A mean alone cannot show that a text stutters.
     """
     slots, offsets = _slots(texts, len(vectors))
     sums = np.zeros((len(texts), vectors.shape[1]))
-    own_products, neighbour_products = np.zeros((2, len(texts)))
+    own_products, neighbour_products, n_different, n_repeats = np.zeros((4, len(texts)))
     ones = np.ones(_WORDS_POOLED_AT_ONCE, np.float32)
     for row, (start, end) in enumerate(itertools.pairwise(offsets.tolist())):
-        for first in range(start, end, _WORDS_POOLED_AT_ONCE):
-            with_next = vectors.take(slots[first : min(first + _WORDS_POOLED_AT_ONCE + 1, end)], axis=0)
+        words = slots[start:end]
+        n_different[row] = differs_from_previous(np.sort(words)).sum()
+        n_repeats[row] = ((words[2:] == words[1:-1]) | (words[2:] == words[:-2])).sum()
+        for first in range(0, len(words), _WORDS_POOLED_AT_ONCE):
+            with_next = vectors.take(words[first : first + _WORDS_POOLED_AT_ONCE + 1], axis=0)
             block = with_next[:_WORDS_POOLED_AT_ONCE]
             sums[row] += ones[: len(block)] @ block
             own_products[row] += np.vdot(block, block)
             neighbour_products[row] += np.vdot(with_next[1:], with_next[:-1])
-    n_words = np.diff(offsets).astype(float)
-    likeness = ((sums**2).sum(axis=1) - own_products) / np.maximum(n_words * (n_words - 1), 1)
-    neighbour_likeness = neighbour_products / np.maximum(n_words - 1, 1)
-    return np.column_stack([sums / np.maximum(n_words, 1)[:, None], likeness, neighbour_likeness, np.log1p(n_words)])
+    n = np.diff(offsets).astype(float)
+    totals = np.column_stack([sums, n_different, n_repeats]) / np.maximum(n, 1)[:, None]
+    likeness = ((sums**2).sum(axis=1) - own_products) / np.maximum(n * (n - 1), 1)
+    return np.column_stack([totals, likeness, neighbour_products / np.maximum(n - 1, 1), np.log1p(n)])
 
 
 def _slots(texts: Sequence[bytes], n_slots: int) -> tuple[np.ndarray, np.ndarray]:
