@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.columns import named
 from tallymill.llm.viterbi import Steps, decode_blocks
-from tallymill.operators.sorted_groups import with_previous
+from tallymill.operators.sorted_groups import running_sums, with_previous
 from tallymill.plans.snapshot import Snapshot
 
 ROLES = ("system", "user", "assistant")
@@ -122,28 +122,29 @@ def parse_transcripts(
     conv_id: str = "conv_id",
     part: str = "part",
     text: str = "text",
-    parts_per_block: int = 512,
+    lines_per_block: int = 2048,
 ) -> DataFrame:
     """``conv_id, turn, role, text``: the turns of each transcript, numbered from 0, without their markers.
 
     Every line belongs to a turn, and the first line opens one. A null or empty part has no lines, so
     a transcript of only those has no turns. A null part number is 0; parts with the same number are
     all kept, in the order of their lines. Rows with a null id are one transcript. Other columns are
-    ignored. ``parts_per_block`` affects speed and memory, never results.
+    ignored. ``lines_per_block`` affects speed and memory, never results.
     """
-    if parts_per_block < 2:
-        raise ValueError("A block needs room for at least two parts.")
+    if lines_per_block < 2:
+        raise ValueError("A block needs room for at least two lines.")
 
     def observation(line: Column) -> Column:
         return _marker_number(_marker(line), model.markers) * len(model.shape_scores) + _shape(line)
 
     blocks = (
-        _parts(transcripts, conv_id, part, text)
-        .groupBy(F.col("conv_id").alias("sequence"), F.expr(f"part div {parts_per_block}").alias("block"))
-        .agg(F.expr("flatten(sort_array(collect_list(struct(part, lines))).lines) AS lines"))
+        running_sums(_parts(transcripts, conv_id, part, text), "conv_id", ["part", "lines"], reach=F.size("lines"))
+        .selectExpr("conv_id AS sequence", "reach - size(lines) AS first", "posexplode(lines) AS (place, line)")
+        .groupBy("sequence", F.expr(f"(first + place) div {lines_per_block}").alias("block"))
+        .agg(F.expr("sort_array(collect_list(struct(first + place, line))).line AS lines"))
         .withColumn("steps", F.transform("lines", observation))
     )
-    lines = decode_blocks(blocks, model.steps, 2 * len(model.roles), parts_per_block).selectExpr(
+    lines = decode_blocks(blocks, model.steps, 2 * len(model.roles), lines_per_block).selectExpr(
         "sequence AS conv_id", "block", "posexplode(arrays_zip(lines, states, marks)) AS (place, decoded)"
     )
     line, state = F.col("decoded.lines"), F.col("decoded.states")

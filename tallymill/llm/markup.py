@@ -44,6 +44,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?""")
+# Python refuses to convert very long numbers, and eight digits are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _DIGITS = str.maketrans("", "", "0123456789")
 
 
@@ -86,7 +88,7 @@ class Page:
         self.blocks = [block for block in self.blocks if not block.element.is_furniture]
 
     def _read(self, source: str) -> None:
-        parts = _MARKUP.split(source)
+        parts = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", source.removeprefix("\N{BYTE ORDER MARK}")))
         pieces, n_linked, in_link, muted_by, muted_depth = parts[:1], 0, False, None, 0
         for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             tag = tag and tag.lower()

@@ -30,6 +30,8 @@ MAIN_SHARE = 0.6
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]*)"
 _OUTSIDE = 0
 _MIN_AGREEMENT = 0.8
+# Fewer pages may well share a line by chance.
+_MIN_PAGES_WITH_FIXED_TEXT = 5
 _WEIGHT_OF_RECORDS = 0.1
 _SKELETON = "tokens array<bigint>, prose array<int>, different array<bigint>, counts array<int>"
 _VOTE = "host string, tags array<bigint>, slot bigint, token bigint, pages bigint, share double"
@@ -191,8 +193,10 @@ def _nest(members: str, valid: list[dict]) -> tuple[list[dict], list[int], list[
         for slot in parent["tags"]:
             classes += [{"tags": tags, "slot": slot, "depth": parent["depth"] + 1} for tags in sorted(in_slot[slot])]
 
-    class_of = {token: name for token, name, _ in json.loads(members)}
+    frequent = json.loads(members)
+    class_of = {token: name for token, name, _ in frequent}
     nested = {class_of[each["tags"][0]] for each in classes}
-    fixed_text = [token for token, name in class_of.items() if kind(token) == TEXT and name in nested]
+    texts = [token for token, _, support in frequent if kind(token) == TEXT and support >= _MIN_PAGES_WITH_FIXED_TEXT]
+    fixed_text = [token for token in texts if class_of[token] in nested]
     containers = [vote for vote in valid if kind(vote["token"]) == OPEN_CONTAINER and class_of[vote["token"]] in nested]
     return classes, sorted(fixed_text), sorted(vote["token"] for vote in containers if vote["share"] >= MAIN_SHARE)

@@ -54,12 +54,12 @@ def test_unseen_transcripts_make_an_exact_round_trip(spark, model):
     assert_rows(parse_transcripts(whole, model), expected)
 
 
-def test_a_long_transcript_is_decoded_in_blocks_with_the_same_result(spark, model):
+def test_a_long_transcript_is_decoded_in_blocks_with_the_same_result(spark, model, any_scale):
     turns = list(conversation(5, 70))
     lines = "\n".join(raw for raw, _, _ in turns).split("\n")
     parts = table_of(spark, [(None, *part) for part in enumerate(lines, -9)] + [(1, 0, "Q: a?")], TRANSCRIPTS)
     expected = [(None, turn, role, text) for turn, (_, role, text) in enumerate(turns)] + [(1, 0, "user", "a?")]
-    assert_rows(parse_transcripts(parts, model, parts_per_block=7), expected)
+    assert_rows(parse_transcripts(parts, model, lines_per_block=7), expected)
 
 
 def test_odd_rows(spark, model):

@@ -62,7 +62,8 @@ def test_classes_must_be_ordered_and_nested():
         ("<form><h1>h</h1><p>a<button>x</button> b</p></form><form><p>y</form>", "h\n\na b"),
         ("<div><h1>h</h1><div class=x>lead</div><div class=y><p>a long body</div></div>", "h\n\nlead\n\na long body"),
         ("<ul><li>a<li>b</ul></div></html><table><tr><td>c<td>d", "a\n\nb\n\nc\n\nd"),
-        ("only text", "only text"),
+        ("\N{BYTE ORDER MARK}only text", "only text"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \N{REPLACEMENT CHARACTER}", id="long references"),
     ],
 )
 def test_a_page_without_a_template(source, expected):
@@ -81,9 +82,9 @@ def test_odd_rows(spark):
     long = made_up_text(1, 300_000)
     article = "<div>Welcome</div><article><h1>Title</h1><p>The same story.</p></article>"
     rows = [(0, None, "<p>a"), (1, "no host", f"<p>{long}"), (2, "http://a.test", None), (3, "http://a.test", "")]
-    pages = table_of(spark, rows + [(4, "http://copies.test/", article)] * 4, PAGES)
+    pages = table_of(spark, rows + [(4, "http://copies.test/", article)] * 6, PAGES)
     pages = pages.withColumns({"TEXT": F.lit(0), "host": F.lit("mine")})
-    expected = [(0, "a"), (1, long), (2, ""), (3, "")] + [(4, "Title\n\nThe same story.")] * 4
+    expected = [(0, "a"), (1, long), (2, ""), (3, "")] + [(4, "Title\n\nThe same story.")] * 6
     assert_rows(extract_main_text(pages).where("host = 'mine'").select("page_id", "text"), expected)
     assert_rows(extract_main_text(pages.limit(0)), [])
 
