@@ -139,7 +139,7 @@ def test_line_ids_rise_through_files_that_are_read_in_many_splits(spark, tmp_pat
         text_file(tmp_path / name, *lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"}):
         found = sorted(read_numbered_lines(spark, str(tmp_path)).collect())
-    assert [row[1:] for row in found] == [(name, line) for name in files for line in files[name]]
+    assert [row[1:] for row in found] == [(f"file:{tmp_path}/{name}", line) for name in files for line in files[name]]
     assert len({row.line_id for row in found}) == len(found)
 
 
