@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Set
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import quoted
 from tallymill.llm.columns import named, per_text, with_fields
-from tallymill.llm.markup import OPEN_CONTAINER, Block, Element, Page, kind
-from tallymill.llm.templates import MAIN_SHARE, deduce_templates, host_of
+from tallymill.llm.markup import HEADINGS, OPEN_CONTAINER, Block, Element, Page, kind
+from tallymill.llm.templates import MAIN_SHARE, deduce_templates, host_of, in_place
 from tallymill.operators.joins import lookup
 
 _WHOLE_PAGE = ("html", "body")
+_SHARE_UNDER_HEADLINE = 0.2
 
 
 def extract_main_text(
@@ -24,8 +25,8 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``text`` and ``has_template`` to each page. Templates are deduced from these pages unless given.
 
-    The text is the headline and the blocks of the innermost main slot, without the template's own text
-    and without what the markup calls a menu, advert, comment and so on. Character references are decoded,
+    The text is the headline and the blocks of the innermost main slot, without the template's own text,
+    lists of links and what the markup calls a menu, advert, comment and so on. Character references are decoded,
     white space in a block becomes one space, and blocks are joined by an empty line.
 
     A page whose host has too few pages for a template, or no host, is its own sample: its main slot
@@ -47,7 +48,8 @@ def main_text(page: Page, fixed_text: Set[int] = frozenset(), main_slots: Set[in
     if not page.blocks:
         return ""
     region = _main_region(page, fixed_text, main_slots)
-    blocks = _lead_in(page, region, fixed_text) + [block for block in page.blocks if _holds(region, block)]
+    inside = [block for block in page.blocks if _holds(region, block.place)]
+    blocks = [block for block in _lead_in(page, region, fixed_text) + inside if not _is_menu(block)]
     own = [block for block in blocks if block.token not in fixed_text]
     # If the template seems to have written most of the article, the host's pages are copies of each other.
     is_copy = 2 * sum(block.prose for block in own) < sum(block.prose for block in blocks)
@@ -64,34 +66,60 @@ def _extract_all(sources: list[bytes], templates: list[str | None]) -> list[list
 
 
 def _main_region(page: Page, fixed_text: Set[int], main_slots: Set[int]) -> Element:
-    """The innermost main slot that the page fills, or the ``article`` around it."""
+    """The innermost main slot that the page fills, or the ``article`` around it.
+
+    A container with the headline and some text of its own beats a slot that is wider or lies elsewhere.
+    """
+    slot_text = [block for block in page.blocks if block.token not in fixed_text] or page.blocks
+    headline = next((block for block in slot_text if block.element.tag == "h1"), None)
     prose = [0] * len(page.tokens)
-    for block in [block for block in page.blocks if block.token not in fixed_text] or page.blocks:
-        prose[block.place] = block.prose
-    so_far = list(itertools.accumulate(prose))
-    n_times = Counter(element.token for element in page.elements)
-    shares = {
-        element: (so_far[element.last] - so_far[element.first]) / so_far[-1]
-        for element in page.elements
-        if kind(element.token) == OPEN_CONTAINER and n_times[element.token] == 1
-    }
-    slots = [e for e, share in shares.items() if e.token in main_slots and share and e.tag not in _WHOLE_PAGE]
-    around = region = (slots or [element for element, share in shares.items() if share >= MAIN_SHARE])[-1]
+    for block in slot_text:
+        prose[block.place] = 1 if block is headline else block.prose
+    so_far, containers = list(itertools.accumulate(prose)), defaultdict(list)
+    for element in page.elements:
+        if kind(element.token) == OPEN_CONTAINER:
+            containers[element.token].append(element)
+
+    slots, dense, headed = [], [], []
+    n_paragraphs = Counter(block.element.parent for block in slot_text if block.element.tag == "p")
+    for tag, alike in containers.items():
+        for place, element in enumerate(alike):
+            amount = so_far[element.last] - so_far[element.first]
+            if amount and in_place(tag, place, len(alike)) in main_slots and element.tag not in _WHOLE_PAGE:
+                slots.append(element)
+            is_part = len(alike) > 1 and (element.tag == "section" or n_paragraphs[element] < 2)
+            if amount >= MAIN_SHARE * so_far[-1] and not is_part:
+                dense.append(element)
+            has_text = amount > (1 if element.tag == "article" else max(1, _SHARE_UNDER_HEADLINE * so_far[-1]))
+            if headline and has_text and _holds(element, headline.place):
+                headed.append(element)
+
+    around = region = _innermost(slots or dense)
+    if headed and not _holds(_innermost(headed), region.first):
+        around = region = _innermost(headed)
     while around and around.tag != "article":
         around = around.parent
     return around or region
 
 
+def _innermost(elements: list[Element]) -> Element:
+    return max(elements, key=lambda element: element.first)
+
+
+def _is_menu(block: Block) -> bool:
+    return block.element.tag not in HEADINGS | {"p"} and 4 * block.prose <= len(block.text)
+
+
 def _lead_in(page: Page, region: Element, fixed_text: Set[int]) -> list[Block]:
     """A headline ahead of a region that has none, with the text between them if they share a container."""
     headlines = [block for block in page.blocks if block.element.tag == "h1" and block.token not in fixed_text]
     earlier = [block for block in headlines if block.place < region.last]
-    if not earlier or _holds(region, earlier[-1]):
+    if not earlier or _holds(region, earlier[-1].place):
         return []
-    if region.parent.tag in _WHOLE_PAGE or not _holds(region.parent, earlier[-1]):
+    if region.parent.tag in _WHOLE_PAGE or not _holds(region.parent, earlier[-1].place):
         return earlier[-1:]
     return [block for block in page.blocks if earlier[-1].place <= block.place < region.first]
 
 
-def _holds(element: Element, block: Block) -> bool:
-    return element.first < block.place < element.last
+def _holds(element: Element, place: int) -> bool:
+    return element.first < place < element.last

@@ -18,14 +18,14 @@ TEXT, CLOSE, OPEN, OPEN_CONTAINER = range(4)
 ROOT = OPEN_CONTAINER
 
 _CONTAINERS = frozenset("article body center div form html main section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _CONTAINERS | HEADINGS | frozenset(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer header hgroup"
     " hr li menu nav ol p pre summary table th tr ul".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(_HEADINGS | {"p"}, _HEADINGS)
+_ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys(HEADINGS | {"p"}, HEADINGS)
 
 # What a page itself marks as not being its article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
@@ -46,7 +46,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?""")
 # Python refuses to convert very long numbers, and eight digits are already beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_DIGITS = str.maketrans("", "", "0123456789")
+# The number in a name such as "post-17" changes from page to page.
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+|[0-9]{3,}")
 
 
 @dataclass(slots=True, eq=False)
@@ -78,6 +79,7 @@ class Page:
     def __init__(self, source: str) -> None:
         self._open = Element("html", ROOT, None, False, 0)
         self._open_tags: Counter[str] = Counter()
+        self._doubtful: list[Element] = []
         self.tokens, self.elements = [ROOT], [self._open]
         self.blocks: list[Block] = []
         self._read(source)
@@ -126,12 +128,14 @@ class Page:
             self._close()
         if tag == "hr":
             return
-        if tag in ("h1", "main", "article") and self._open_tags["form"]:
-            self._accept_form_as_layout()
-        label, is_furniture = self._describe(tag, attributes)
+        while tag in ("h1", "main") and self._doubtful:
+            self._doubtful.pop().is_furniture = False
+        label, is_furniture, is_certain = self._describe(tag, attributes)
         token = _role(self._open, label) | (OPEN_CONTAINER if tag in _CONTAINERS else OPEN)
         self._open = Element(tag, token, self._open, is_furniture, len(self.tokens))
         self._open_tags[tag] += 1
+        if is_furniture and not is_certain:
+            self._doubtful.append(self._open)
         self.elements.append(self._open)
         self.tokens.append(token)
 
@@ -143,30 +147,28 @@ class Page:
     def _close(self) -> None:
         element, self._open = self._open, self._open.parent
         self._open_tags[element.tag] -= 1
+        if self._doubtful and self._doubtful[-1] is element:
+            self._doubtful.pop()
         element.last = len(self.tokens)
         self.tokens.append(element.token & ~3 | CLOSE)
 
-    def _accept_form_as_layout(self) -> None:
-        """Some sites wrap the whole page in a form."""
-        element = self._open
-        while element.tag != "form":
-            element = element.parent
-        element.is_furniture = False
+    def _describe(self, tag: str, attributes: str) -> tuple[str, bool, bool]:
+        """An element's step in a role, whether it is marked as furniture, and whether that is certain.
 
-    def _describe(self, tag: str, attributes: str) -> tuple[str, bool]:
-        """An element's step in a role, and whether it is marked as furniture."""
-        marks = {tag} if tag in _FURNITURE_TAGS else set()
+        A form or a further class may also wrap the whole article; a headline inside then overrules the mark.
+        """
+        marks, hints, label = {tag} & _FURNITURE_TAGS, set(), tag
         if attributes and tag not in _NEVER_FURNITURE:
             values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-            names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-            # Further classes of an article are often its topics.
-            marks.update(_FURNITURE_NAME.findall(" ".join(names[:1] if tag == "article" else names)))
+            first, *further = " ".join(values.get(name, "") for name in ("class", "id", "role")).split() or [""]
+            marks.update(_FURNITURE_NAME.findall(first))
+            hints.update(_FURNITURE_NAME.findall(" ".join(further) if tag != "article" else ""))
             if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
                 marks.add("hidden")
-            tag = ".".join([tag, *[name.translate(_DIGITS) for name in names[:1]]])
-        if "header" in marks and (self._open_tags["article"] or self._open_tags["main"]):
-            marks.remove("header")
-        return tag, bool(marks)
+            label = f"{tag}.{_SERIAL_NUMBER.sub('', first)}".rstrip(".")
+        if self._open_tags["article"] or self._open_tags["main"]:
+            marks, hints = marks - {"header"}, hints - {"header"}
+        return label, bool(marks or hints), bool(marks - {"form"})
 
 
 def kind(token: int) -> int:

@@ -3,6 +3,7 @@
 1. A token's *occurrence vector* is its count on each of the host's pages. Vectors are compared by a
    sum of hashes, which is an ordinary aggregate, so no task ever holds a host's pages.
 2. Frequent tokens with the same vector form a class: they were printed by one piece of the template.
+   A tag that always comes the same number of times, like a layout's cells, is a token for each place.
 3. A class is valid if its tags come in one order and always inside one slot of another class. Each
    page votes on that, and the valid classes are nested from the root into the template.
 4. The text that the template does not account for fills its slots. The containers that hold most
@@ -11,6 +12,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
@@ -32,9 +34,10 @@ _OUTSIDE = 0
 _MIN_AGREEMENT = 0.8
 # Fewer pages may well share a line by chance.
 _MIN_PAGES_WITH_FIXED_TEXT = 5
+_MAX_PLACES = 16
 _WEIGHT_OF_RECORDS = 0.1
 _SKELETON = "tokens array<bigint>, prose array<int>, different array<bigint>, counts array<int>"
-_VOTE = "host string, tags array<bigint>, slot bigint, token bigint, pages bigint, share double"
+_VOTE = "host string, tags array<bigint>, slot bigint, token bigint, support bigint, pages bigint, share double"
 _TEMPLATE = (
     "classes array<struct<tags: array<bigint>, slot: bigint, depth: int>>,"
     " fixed_text array<bigint>, main_slots array<bigint>"
@@ -62,27 +65,26 @@ def deduce_templates(
     vectors = (
         skeletons.df.selectExpr("host", "page", "inline(arrays_zip(different, counts)) AS (token, n)")
         .groupBy("host", "token")
-        .agg(F.expr("count(*) AS support"), F.expr("sum(shiftright(xxhash64(page, n), 32)) AS fingerprint"))
+        .agg(
+            F.expr("count(*) AS support"),
+            F.expr(f"if(min(n) = max(n) AND max(n) <= {_MAX_PLACES}, max(n), 1) AS n_places"),
+            F.expr("sum(shiftright(xxhash64(page, n), 32)) AS by_count"),
+            F.expr("sum(shiftright(xxhash64(page, 1), 32)) AS by_presence"),
+        )
         .where(f"support >= {min_pages}")
+        .withColumn("name", F.expr("xxhash64(support, if(n_places > 1, by_presence, by_count))"))
     )
-    members = "to_json(collect_list(array(token, xxhash64(support, fingerprint), support))) AS members"
     classes = Snapshot(
         lookup(vectors, skeletons.df.groupBy("host").count(), "host", skewed_like=skeletons.df)
         .where(f"support >= {min_share} * count")
         .groupBy("host")
-        .agg(F.expr(members))
+        .agg(F.expr("to_json(collect_list(array(token, name, support, n_places))) AS members"))
     )
-    votes = (
+    valid = (
         lookup(skeletons.df.select("host", "tokens", "prose"), classes, "host")
         .mapInArrow(_vote, _VOTE)
-        .groupBy("host", "tags", "slot", "token")
+        .groupBy("host", "tags", "slot", "token", "support")
         .agg(F.expr("sum(pages) AS pages"), F.expr("sum(share) / sum(pages) AS share"))
-        .where(f"pages >= {_MIN_AGREEMENT * min_pages}")
-    )
-    supports = classes.df.selectExpr("host", "explode(from_json(members, 'array<array<bigint>>')) AS member")
-    supports = supports.selectExpr("host", "member[0] AS token", "member[2] AS support")
-    valid = (
-        votes.join(supports.hint("merge"), ["host", "token"])
         .where(f"pages >= {_MIN_AGREEMENT} * support")
         .groupBy("host")
         .agg(F.expr("collect_list(struct(tags, slot, token, share)) AS valid"))
@@ -95,6 +97,11 @@ def deduce_templates(
     return templates.df
 
 
+def in_place(tag: int, place: int, n_places: int) -> int:
+    """The token for one occurrence of a tag that a page has so many times; the tag itself if once."""
+    return tag ^ place << 2 ^ (n_places - 1) << 32
+
+
 def arrange(tokens: Sequence[int], class_of: Mapping[int, int]) -> dict[int, tuple[tuple[int, ...], int, int]]:
     """``tags, slot, n_times`` for each class that is ordered and nested on one page.
 
@@ -143,22 +150,41 @@ def _skeletons(sources: list[bytes]) -> Sequence:
     return list(zip(*rows))
 
 
+def _read_members(members: str) -> tuple[dict[int, int], dict[int, int]]:
+    """The class of each of a host's frequent tokens, and the number of pages with each class."""
+    class_of, support_of = {}, {}
+    for token, name, support, n_places in json.loads(members):
+        places = [token] if kind(token) == TEXT else [in_place(token, i, n_places) for i in range(n_places)]
+        class_of |= dict.fromkeys(places, name)
+        support_of[name] = support
+    return class_of, support_of
+
+
+def _with_places(tokens: Sequence[int], class_of: Mapping[int, int]) -> list[int]:
+    n_places = Counter(tokens)
+    places = {tag: itertools.count() for tag, n in n_places.items() if n > 1 and in_place(tag, 0, n) in class_of}
+    return [in_place(token, next(places[token]), n_places[token]) if token in places else token for token in tokens]
+
+
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the pages that show each arrangement of a class, and sum the shares of its containers."""
     for batch in batches:
         pages, shares, classes_of_host = Counter(), Counter(), {}
         for host, tokens, prose, members in read_records(batch[rows] for rows in slices(batch.column("tokens"))):
             if host not in classes_of_host:
-                classes_of_host[host] = {token: name for token, name, _ in json.loads(members)}
-            arranged = arrange(tokens, classes_of_host[host])
-            share_of = _slot_shares(tokens, prose, classes_of_host[host], arranged)
-            for tags, slot, n_times in arranged.values():
+                classes_of_host[host] = _read_members(members)
+            class_of, support_of = classes_of_host[host]
+            tokens = _with_places(tokens, class_of)
+            arranged = arrange(tokens, class_of)
+            share_of = _slot_shares(tokens, prose, class_of, arranged)
+            for name, (tags, slot, n_times) in arranged.items():
                 for token in {tags[0], *[tag for tag in tags if kind(tag) == OPEN_CONTAINER]}:
-                    pages[host, tags, slot, token] += 1
-                    shares[host, tags, slot, token] += share_of.get(token, 0.0) if n_times == 1 else 0.0
+                    vote = host, tags, slot, token, support_of[name]
+                    pages[vote] += 1
+                    shares[vote] += share_of.get(token, 0.0) if n_times == 1 else 0.0
         if pages:
             columns = zip(*[(*vote, n, shares[vote]) for vote, n in pages.items()])
-            yield pa.record_batch(dict(zip(["host", "tags", "slot", "token", "pages", "share"], columns)))
+            yield pa.record_batch(dict(zip(["host", "tags", "slot", "token", "support", "pages", "share"], columns)))
 
 
 def _slot_shares(tokens: Sequence[int], prose: Sequence[int], class_of: Mapping, arranged: Mapping) -> dict[int, float]:
@@ -193,10 +219,9 @@ def _nest(members: str, valid: list[dict]) -> tuple[list[dict], list[int], list[
         for slot in parent["tags"]:
             classes += [{"tags": tags, "slot": slot, "depth": parent["depth"] + 1} for tags in sorted(in_slot[slot])]
 
-    frequent = json.loads(members)
-    class_of = {token: name for token, name, _ in frequent}
+    class_of, support_of = _read_members(members)
     nested = {class_of[each["tags"][0]] for each in classes}
-    texts = [token for token, _, support in frequent if kind(token) == TEXT and support >= _MIN_PAGES_WITH_FIXED_TEXT]
-    fixed_text = [token for token in texts if class_of[token] in nested]
+    attested = {name for name in nested if support_of[name] >= _MIN_PAGES_WITH_FIXED_TEXT}
+    fixed_text = [token for token, name in class_of.items() if kind(token) == TEXT and name in attested]
     containers = [vote for vote in valid if kind(vote["token"]) == OPEN_CONTAINER and class_of[vote["token"]] in nested]
     return classes, sorted(fixed_text), sorted(vote["token"] for vote in containers if vote["share"] >= MAIN_SHARE)

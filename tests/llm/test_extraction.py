@@ -25,7 +25,7 @@ def unmarked_page(seed):
     comments = "".join(f"<div class=k><p>{remark}</p></div>" for remark in remarks)
     source = f"""<html><body><div class=a>Welcome to our site. {made_up_text(0, 150, 'bb')}</div>
         <div class=b>{made_up_text(seed, 12, 'bb')}</div>
-        <div class="c{seed}"><h2>{blocks[0]}</h2>{''.join(f'<p>{block}' for block in blocks[1:])}
+        <div class="post-{seed}"><h2>{blocks[0]}</h2>{''.join(f'<p>{block}' for block in blocks[1:])}
         <div class=d>Tell a friend</div></div><div class=e>{comments}</div></body></html>"""
     return source, "\n\n".join(blocks)
 
@@ -40,6 +40,33 @@ def test_the_template_finds_the_article_where_markup_says_nothing(spark, any_sca
     assert all(main_text(Page(source)) != text for source, text in made)
 
 
+LAYOUTS = [
+    "<div>{menu}</div><div>{advert}</div><div>{article}</div><div>{comments}</div><div>Imprint</div>",
+    "<table><tr><td>Our site<tr><td>{menu}<td>{article}<td>{advert}<tr><td>{comments}</table>",
+    "{notice}<div class=c1><div class=c2>{menu}</div><div class=c3>{article}</div><div class=c4>{advert}</div></div>",
+    "{notice}<div>{menu}</div><div><div>{article}<ul>{links}</ul></div><div>{advert}</div></div>",
+    "<form><div class='page menu-open'><nav>{menu}</nav><main>{article}<p class=ad>{advert}</main></div></form>",
+]
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_layouts_whose_containers_differ_only_in_their_place(spark, heading):
+    pages, expected = [], []
+    for seed in range(12 * len(LAYOUTS)):
+        blocks = [made_up_text(seed, 4), *[made_up_text(1000 * i + seed, 50) for i in range(1, 3 + seed % 3)]]
+        source = LAYOUTS[seed % len(LAYOUTS)].format(
+            article=f"<{heading}>{blocks[0]}</{heading}>" + "".join(f"<p>{block}</p>" for block in blocks[1:]),
+            menu="<a href=/>Home</a> | <a href=/n>News</a>",
+            links="".join(f"<li><a href=/x>{made_up_text(seed + i, 3, 'bb')}</a>" for i in range(3)),
+            advert=made_up_text(seed, 10, "bb"),
+            notice="<div>We use cookies</div>" * (seed % 2),
+            comments="".join(f"<div><h4>Sam</h4>{made_up_text(9 * seed + i, 40, 'bb')}</div>" for i in range(seed % 4)),
+        )
+        pages.append((seed, f"//site{seed % len(LAYOUTS)}.test", f"<body>{source}"))
+        expected.append((seed, "\n\n".join(blocks)))
+    assert_rows(extract_main_text(table_of(spark, pages, PAGES)).select("page_id", "text"), expected)
+
+
 def test_classes_must_be_ordered_and_nested():
     def valid(source, **class_of_tag):
         page = Page(source)
