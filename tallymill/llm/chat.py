@@ -109,7 +109,10 @@ def fit_transcript_model(
     )
     # Any state can be followed by an opening, but only a role's own states by its continuation.
     before, after = np.indices((n_states, n_states))
-    move_counts = ((after != start) & ((after % 2 == 0) | (before // 2 == after // 2))).astype(float)
+    is_possible = (after != start) & ((after % 2 == 0) | (before // 2 == after // 2))
+    # An unseen move counts about once, and less if it leads to a state that is rare.
+    n_lines = marker_counts.sum(axis=0)
+    move_counts = is_possible * n_lines / n_lines.mean()
     _add_counts(move_counts, moves.groupBy("before", "after").sum("n"))
     scores = _scores(move_counts, axis=1), _scores(marker_counts, axis=0), _scores(shape_counts, axis=0)
     return TranscriptModel(tuple(roles), markers, *scores)

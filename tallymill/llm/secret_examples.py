@@ -42,7 +42,8 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
     chosen = f"concat(initcap({draw.joined(_SYLLABLES, 2, 4)}), {draw.joined(string.digits * 3 + '!#@', 2, 5)})"
     password = draw.either(chosen, draw.joined(_ALPHANUMERIC + "!#*", 8, 20), draw.any_case(draw.joined(_HEX, 8, 24)))
     long_word = draw.any_case(draw.joined(_SYLLABLES + ["nd", "nt", "st", "th"] * 10, 6, 9))
-    name = draw.any_case(draw.joined(DICTIONARY, 2, 5, draw.one_of(["_", "-", "/", ".", ""])))
+    separated = draw.any_case(draw.joined(DICTIONARY, 2, 5, draw.one_of(["_", "-", "/", ".", ""])))
+    name = draw.either(separated, separated, draw.joined([word.title() for word in DICTIONARY], 2, 5))
     # Spark would read a dollar sign next to a brace as a variable of its own.
     templates = draw.either(draw.one_of(["<%s>", "{{%s}}", "$%s", "%s()", "os.%s[", MARKER]), "'$' || '{%s}'")
     reference = f"format_string({templates}, {name})"
