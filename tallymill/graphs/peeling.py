@@ -58,7 +58,8 @@ def k_truss(graph: Graph, min_triangles: int = 2) -> DataFrame:
         return Snapshot(few.where(f"n < {min_triangles}").select(_CORNERS), low="min(a)", high="max(b)")
 
     by_id = ["least(apex, lo) AS a", "greatest(lo, least(apex, hi)) AS b", "greatest(apex, hi) AS c"]
-    listed = Snapshot(_by_edge(_sides(triangles(graph).selectExpr(*by_id))))
+    listed = Snapshot(triangles(graph).selectExpr(*by_id))
+    listed = listed.replaced_by(Snapshot(_by_edge(_sides(listed.df))))
     alive, doomed, newest = listed.df, [], with_weak_edge(listed.df)
     while newest.n_rows:
         doomed.append(newest)
@@ -79,5 +80,5 @@ def _sides(triangles_by_id: DataFrame) -> DataFrame:
 
 
 def _by_edge(sides: DataFrame) -> DataFrame:
-    """Sorted within each file, so that Parquet's page statistics let a reader skip to some edges."""
-    return sides.sortWithinPartitions(_EDGE)
+    """Files that are ranges of edges, most of which a reader of a few edges can skip."""
+    return sides.orderBy(*_EDGE, *_CORNERS)

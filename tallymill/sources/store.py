@@ -87,9 +87,10 @@ class Store:
         folder = f"{self._path}/commit-{number:010d}-{uuid.uuid4().hex}"
         yield lambda name, changes: self._write(name, changes, f"{folder}/{name}")
         if _is_compacted(number):
-            for name in self._tables:
+            for name, table in self._tables.items():
                 paths = [path for path in self._paths(name) if not path.endswith(".pack")]
-                self._write(name, self._merged(name, [*paths, f"{folder}/{name}"]), self._compacted(folder, name))
+                rows = self._merged(name, [*paths, f"{folder}/{name}"])
+                write_table(rows.orderBy(*table.order) if table.order else rows, self._compacted(folder, name))
         create_marker(self._spark, f"{folder}/{_COMMIT_MARKER}")
         if _is_compacted(number):
             self._folders = {n: older for n, older in self._folders.items() if _is_compacted(n) and self._has_packs}
