@@ -29,7 +29,7 @@ from tallymill.plans.snapshot import Snapshot
 _DIGEST = ["digest1", "digest2"]
 _MEETING = ["width", "low", "high"]
 _TILE = "width int, tile bigint, points binary, codes binary, scales binary, errors binary"
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 64
 _ROUNDING_SLACK = 1e-6
 
 
@@ -39,7 +39,7 @@ def group_similar_vectors(
     vec_id: str = "vec_id",
     embedding: str = "embedding",
     min_cosine: float = 0.9,
-    tile_rows: int = 4096,
+    tile_bytes: int = 1 << 21,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row; ids are integers.
 
@@ -49,7 +49,7 @@ def group_similar_vectors(
     A vector that is null, empty, zero, or has a null or non-finite component has no links, and neither
     have vectors of different lengths with each other. A row with a null id has no links, a null component
     and is kept. A repeated row is linked to its repeats, and rows that share an id share a component.
-    Other input columns are ignored. ``tile_rows`` affects speed and memory, never results.
+    Other input columns are ignored. ``tile_bytes`` of codes affect speed and memory, never results.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1.")
@@ -60,9 +60,13 @@ def group_similar_vectors(
         rows.where("digest1 IS NOT NULL")
         .groupBy(*_DIGEST)
         .agg(F.expr("min(vec_id) AS original"), F.expr("count(*) AS copies"), F.expr("any_value(vector) AS vector"))
-        .withColumn("point", F.monotonically_increasing_id())
+        .withColumn("point", F.monotonically_increasing_id()),
+        n_codes="coalesce(sum(size(vector)), 0)",
     )
-    suspects = Snapshot(_suspects(points.df, max(1, math.ceil(points.n_rows / tile_rows)), min_cosine))
+    # Each tile is copied once for every other, so tiles are as large as memory and parallelism allow.
+    n_tasks = shuffle_partitions(vectors.sparkSession)
+    n_tiles = max(math.ceil(points.metrics["n_codes"] / tile_bytes), math.isqrt(2 * n_tasks))
+    suspects = Snapshot(_suspects(points.df, n_tiles, min_cosine))
     linked = suspects.replaced_by(
         Snapshot(
             suspects.df.join(points.df.drop(*_DIGEST).hint("merge"), "point")

@@ -38,7 +38,7 @@ def test_matches_brute_force_across_tiles(spark, any_scale):
     vectors = np.concatenate([vectors, vectors[:20], np.repeat(vectors[7:8], 100, axis=0)])
     linked = cosines(vectors) >= 0.9
     roots = smallest_reachable(len(vectors), np.argwhere(linked))
-    found = group_similar_vectors(table_of(spark, enumerate(vectors.tolist()), VECTORS), tile_rows=64)
+    found = group_similar_vectors(table_of(spark, enumerate(vectors.tolist()), VECTORS), tile_bytes=64 * 32)
     assert_rows(found, [(i, int(linked[i].sum()) - 1, root, i == root) for i, root in enumerate(roots)])
 
 
