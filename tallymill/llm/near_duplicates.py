@@ -175,7 +175,7 @@ def _compare(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     A large group is cut into a grid of tiles: a centre fills one row of the grid and a member one column.
     """
     spark, stored = groups.sparkSession, Snapshot(groups)
-    load = f"greatest(n_shingles / {_SHINGLES_PER_TILE_MEMBER}, 0.25) / {tile_size(spark)}"
+    load = f"greatest(n_shingles / {_SHINGLES_PER_TILE_MEMBER}, 2) / {tile_size(spark)}"
     grids = stored.df.groupBy("group").agg(
         F.expr(f"ceil(sum(if(is_centre, least({load}, 0.5), 0))) AS height"),
         F.expr(f"ceil(sum(least({load}, 0.5))) AS width"),
