@@ -154,8 +154,10 @@ def _screen(meeting: pa.Table, min_cosine: float) -> pa.Table:
         for row in rows
     ]
     is_suspect = [np.zeros(len(tile.codes), bool) for tile in tiles]
-    for row, partners in tiles[0].possible_partners(tiles[-1], min_cosine):
-        is_suspect[0][row] = is_suspect[-1][partners] = True
+    # A tile whose partner is empty arrives alone too, but must not meet itself a second time.
+    if len(rows) == 2 or rows[0]["low"] == rows[0]["high"]:
+        for row, partners in tiles[0].possible_partners(tiles[-1], min_cosine):
+            is_suspect[0][row] = is_suspect[-1][partners] = True
     points = [np.frombuffer(row["points"], np.int64)[chosen] for row, chosen in zip(rows, is_suspect)]
     keys = meeting.select([*_MEETING, "tile"]).take(np.repeat(np.arange(len(rows)), list(map(len, points))))
     return keys.append_column("point", pa.array(np.concatenate(points)))
