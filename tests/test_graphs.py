@@ -187,7 +187,7 @@ def test_a_late_truss_pass_writes_only_what_it_removes(spark, written):
     strip = [(v, v + step) for v in range(12) for step in (1, 2, 3) if v + step < 12]
     lone_triangles = [edge for v in range(100, 400, 3) for edge in itertools.combinations(range(v, v + 3), 2)]
     assert rows(k_truss(Graph.from_edge_list(edge_list(spark, strip + lone_triangles)), 3)) == []
-    removed = [len(set(rows(table.df))) for table in written if table.df.columns == ["a", "b", "c"]]
+    removed = [len(set(rows(table.df))) for table in written if "low" in table.metrics]
     assert removed[1] > 0 and sum(removed) == 100 + 28
 
 
