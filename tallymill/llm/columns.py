@@ -19,6 +19,7 @@ from tallymill.functions.columns import quoted
 from tallymill.llm.arrays import offsets_of
 
 _SLICE_BYTES, _BYTES_PER_ELEMENT = 1 << 20, 32
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def named(name: str) -> Column:
@@ -50,12 +51,22 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         start = stop
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send Python 4 MB at a time, unless the session has chosen a size.
+
+    Spark's default suits short rows. With documents it costs each task several copies of 64 MB outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(4 * _SLICE_BYTES))
+
+
 def per_text(kernel: Callable[..., Sequence], fields: str, text: Column, *others: Column) -> Column:
     """A struct column computed by ``kernel``, whose working memory follows the slice and not the batch.
 
     The kernel gets a list of values for ``text`` and for each other column, and returns one
     sequence of the same length for each of ``fields``.
     """
+    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     result_fields = list(to_arrow_type(schema))
 

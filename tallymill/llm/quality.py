@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import differs_from_previous, hash_words, owners, scramble
-from tallymill.llm.columns import named, per_text, share, slices, utf8, with_fields
+from tallymill.llm.columns import limit_batches, named, per_text, share, slices, utf8, with_fields
 from tallymill.llm.network import Network, fit_network
 
 _BYTE_KINDS = bytes(0 if byte <= 32 else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256))
@@ -49,6 +49,7 @@ def fit_word_vectors(
     Each task sums into one table before the shuffle, so frequent words cause no skew. The sums are
     integers and do not depend on partitioning. A slot whose words have no neighbours stays zero.
     """
+    limit_batches(docs.sparkSession)
     sum_contexts = partial(_sum_contexts, n_slots=n_slots, n_dimensions=n_dimensions, reach=reach)
     totals = F.array(*[F.expr(f"float(sum(context[{i}]))") for i in range(n_dimensions)])
     partial_sums = docs.select(utf8(text)).mapInArrow(sum_contexts, "slot bigint, context array<bigint>")
