@@ -38,6 +38,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
     hexadecimal = draw.any_case(draw.joined(_HEX, 16, 64))
     random_text = draw.either(hexadecimal, draw.joined(_ALPHANUMERIC, 16, 48), draw.joined(_BASE64, 24, 88))
     uuid = f"concat_ws('-', {', '.join(draw.joined(_HEX, n, n) for n in (8, 4, 4, 4, 12))})"
+    key_id = draw.either(*[draw.joined(string.ascii_uppercase + digits, 16, 16) for digits in ("", string.digits)])
     prefix = draw.one_of(["ghp_", "gho_", "glpat-", "xoxb-", "sk_live_", "sk-", "AIza", "eyJ"])
     chosen = f"concat(initcap({draw.joined(_SYLLABLES, 2, 4)}), {draw.joined(string.digits * 3 + '!#@', 2, 5)})"
     password = draw.either(chosen, draw.joined(_ALPHANUMERIC + "!#*", 8, 20), draw.any_case(draw.joined(_HEX, 8, 24)))
@@ -54,7 +55,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
         (draw.either(hexadecimal, hexadecimal, uuid), assigned),
         (password, assigned),
         (f"concat({password}, {draw.one_of(['', '.', '!!', '***', ')'])})", draw.either(assigned, in_url)),
-        (f"concat({draw.one_of(['AKIA', 'ASIA'])}, {draw.joined(_ALPHANUMERIC[26:], 16, 16)})", anywhere),
+        (f"concat({draw.one_of(['AKIA', 'ASIA'])}, {key_id})", anywhere),
         (f"concat({prefix}, {draw.joined(_ALPHANUMERIC, 20, 120)})", draw.either(anywhere, harmless)),
         (f"concat('-----BEGIN PRIVATE KEY-----', {draw.joined(_BASE64, 64, 400)})", bare),
     ]
