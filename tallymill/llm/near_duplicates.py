@@ -71,12 +71,15 @@ def group_near_duplicates(
         )
     )
     spokes = _spokes(sets.df)
-    starred = components_of(_compare(_first_stars(spokes.df), texts, similarity))
-    further_links = _compare(_further_stars(spokes.df, starred, texts, similarity), texts, similarity)
+    # The corpus is joined only here; all comparisons read these few texts.
+    in_buckets = spokes.df.selectExpr("explode(array(centre, doc_id)) AS doc_id").distinct()
+    candidates = Snapshot(lookup(texts, in_buckets, "doc_id", "left_semi"))
+    starred = components_of(_compare(_first_stars(spokes.df), candidates.df, similarity))
+    further_links = _compare(_further_stars(spokes.df, starred, candidates.df, similarity), candidates.df, similarity)
     originals = sets.df.where("copies > 1").selectExpr("digest", "doc_id AS original")
     copy_links = lookup(linkable, originals, "digest").select("doc_id", "original")
     components = components_of(starred.df.union(further_links).union(copy_links))
-    for table in sets, spokes, starred:
+    for table in sets, spokes, candidates, starred:
         table.discard()
     grouped = with_component(signed.select("doc_id", "n_shingles"), components, "doc_id")
     return grouped.withColumn("kept", F.expr("doc_id <=> component_id"))
