@@ -64,10 +64,13 @@ class Store:
         return max(self._folders, default=0)
 
     def obsolete_folders(self) -> list[str]:
-        """Earlier commits that this store does not read. They can go once no older reader is left."""
+        """What this store does not read of earlier commits. It can go once no older reader is left."""
         folders = [f"{self._path}/{name}" for name in list_names(self._spark, self._path)]
         newest = self._folders.get(self.n_commits, "")
-        return [f for f in folders if f"{self._path}/commit-" < f < newest and f not in self._folders.values()]
+        commits = [f for f in folders if f"{self._path}/commit-" < f < newest and f not in self._folders.values()]
+        kept_for_packs = [folder for n, folder in self._folders.items() if n + _COMPACT_EVERY <= self.n_commits]
+        keyed = [name for name, table in self._tables.items() if table.key]
+        return commits + [self._compacted(folder, name) for folder in kept_for_packs for name in keyed]
 
     def read(self, name: str, prefilter: str = "true") -> DataFrame:
         """The current rows of a table.

@@ -123,12 +123,13 @@ def test_a_few_ranges_cover_scattered_keys(spark):
 
 def test_compaction_never_rewrites_the_older_rows_of_a_table_without_a_key(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallymill.sources.store._COMPACT_EVERY", 2)
-    tables = {"log": Table("id bigint", order=["id"])}
+    tables = {"log": Table("id bigint", order=["id"]), "keyed": Table("k int, v int", key=["k"])}
     for n in range(5):
         with Store(spark, str(tmp_path), tables).commit() as write:
             write("log", spark.range(n, n + 1))
     store = Store(spark, str(tmp_path), tables)
-    assert rows(store.read("log")) == [(n,) for n in range(5)] and len(store.obsolete_folders()) == 2
+    assert rows(store.read("log")) == [(n,) for n in range(5)]
+    assert [folder.endswith("keyed.whole") for folder in store.obsolete_folders()] == [False, False, True]
     packs = sorted(tmp_path.glob("*/log.pack"))
     assert [rows(spark.read.parquet(str(pack))) for pack in packs] == [[(0,), (1,)], [(2,), (3,)]]
 
