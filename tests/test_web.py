@@ -168,3 +168,11 @@ def test_pair_text_keeps_nulls_and_line_breaks(spark, tmp_path):
     visits = visits_of(spark, {"url": "u", "source_ip": "a\nb", "duration_s": 9}, {"source_ip": "c"})
     visits.write.parquet(f"{tmp_path}/web_visits.parquet")
     assert rows(queries.rank_visit_pairs(spark, str(tmp_path))) == [("((41, u, None), (a\nb, None, 9))",)]
+
+
+def test_an_empty_number_in_a_raw_file_is_a_null_and_low_ranks_are_not_staged(spark, tmp_path, written):
+    documents = text_file(tmp_path / "documents", "u| editors oscillations ")
+    ranked, visits = text_file(tmp_path / "ranks", "41|u|", "|u|1", "40|u|1"), text_file(tmp_path / "visits", "|" * 8)
+    assert run_weblog_analysis(spark, documents, ranked, visits, f"{tmp_path}/out") == 0
+    assert written_lines(tmp_path / "out") == ["41|u|None"]
+    assert [table.n_rows for table in written if "page_rank" in table.df.columns] == [1]
