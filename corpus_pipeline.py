@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.bpe import encode_texts
+from tallymill.llm.columns import limit_batches
 from tallymill.llm.decontamination import drop_contaminated
 from tallymill.llm.language import fit_languages, keep_identified
 from tallymill.llm.near_duplicates import drop_near_duplicates
@@ -26,6 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null, empty and letterless texts go. A null label is no reason to go, and labels are left as they are.
     """
+    limit_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
@@ -34,11 +36,13 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Of repeated rows one stays. Texts without words resemble nothing and stay.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with a twentieth or more of their words in benchmark passages. Null texts stay."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -50,6 +54,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, lang, source, n_tokens, token_ids`` for every row. A null or empty text has no tokens."""
+    limit_batches(spark)
     return encode_texts(docs, word_codec()).select("doc_id", "lang", "source", "n_tokens", "token_ids")
 
 
