@@ -66,7 +66,6 @@ def per_text(kernel: Callable[..., Sequence], fields: str, text: Column, *others
     The kernel gets a list of values for ``text`` and for each other column, and returns one
     sequence of the same length for each of ``fields``.
     """
-    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     result_fields = list(to_arrow_type(schema))
 
