@@ -4,6 +4,10 @@ The symbols of all words lie in one flat array. Each round finds every word's lo
 binary search over the sorted pair keys and merges it; finished words leave the array. A worker
 remembers the ids of recent words, so only new ones are merged.
 
+A pair can lose a symbol only to a token that grows from a lower-ranked pair nearby. A very long word
+therefore also merges each pair that is the lowest within a token's length, which gives the same ids
+in far fewer rounds.
+
 Vocabularies are byte-level BPE files of the ``tokenizers`` library. That library is used only to
 normalise and split text beyond the Latin letters, where results depend on its Unicode tables.
 """
@@ -13,6 +17,7 @@ from __future__ import annotations
 import itertools
 import json
 import re
+import sys
 from collections.abc import Sequence
 from functools import cached_property
 from pathlib import Path
@@ -75,6 +80,7 @@ class MergeTable:
         order = np.argsort(keys, kind="stable")
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._ranks = np.append(order, _NO_MERGE).astype(np.int32)
+        self._reach = _longest_token(merges)
 
     def merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge all words to the end. ``words`` is the rising word number of each symbol; both are returned."""
@@ -83,11 +89,14 @@ class MergeTable:
         finished = [(symbols[:0], words[:0])]
         while len(symbols):
             starts = np.flatnonzero(differs_from_previous(words))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(words)))
+            sizes = np.diff(starts, append=len(words))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
             stays = lowest != _NO_MERGE
             finished.append((symbols[~stays], words[~stays]))
 
-            lefts = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            if sizes.max() > 2 * self._reach:
+                lowest = np.maximum(lowest, _lowest_nearby(ranks, self._reach))
+            lefts = _without_overlaps(np.flatnonzero((ranks == lowest) & (ranks != _NO_MERGE)), ranks)
             symbols[lefts] = self._merged[ranks[lefts]]
             stays[lefts + 1] = False
             is_stale = np.zeros(len(symbols), bool)
@@ -224,11 +233,29 @@ def _joined(pieces: pa.Array, offsets: np.ndarray, separator: bytes) -> list[byt
     return pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces), separator).to_pylist()
 
 
-def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
-    """Of each run of neighbouring pairs, as in "aaaa", the first, the third and so on."""
+def _longest_token(merges: Sequence[tuple[int, int, int]]) -> int:
+    """The most symbols that one token spans. There is no bound if a token is used before a merge that makes it."""
+    spans, used = {}, set()
+    for left, right, merged in merges:
+        used.update((left, right))
+        if merged in used:
+            return sys.maxsize
+        spans[merged] = max(spans.get(merged, 0), spans.get(left, 1) + spans.get(right, 1))
+    return max(spans.values(), default=1)
+
+
+def _lowest_nearby(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """For each place, the lowest rank in a stretch that extends at least ``reach`` to both sides."""
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    return np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]).repeat(reach)[: len(ranks)]
+
+
+def _without_overlaps(lefts: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Of each run of equal pairs, as in "aaaa", the first, the third and so on. None goes before its run's first."""
     places = np.arange(len(lefts))
     run_starts = np.maximum.accumulate(np.where(differs_from_previous(lefts - places), places, 0))
-    return lefts[(places - run_starts) % 2 == 0]
+    firsts = lefts[run_starts]
+    return lefts[((lefts - firsts) % 2 == 0) & (ranks[firsts - 1] != ranks[firsts])]
 
 
 def _byte_alphabet() -> dict[int, int]:

@@ -1,6 +1,9 @@
 import hashlib
+import itertools
 import json
 import os
+import random
+import string
 import sys
 from pathlib import Path
 
@@ -55,6 +58,34 @@ def test_all_kinds_of_characters_and_very_long_words_match_the_library(both):
     assert_same_as_library(both, [*texts, "a" * 20_001, made_up_text(1, 3000).replace(" ", "")])
 
 
+def merged_one_by_one(merges, symbols):
+    ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+    while found := [(ranks[pair], at) for at, pair in enumerate(itertools.pairwise(symbols)) if pair in ranks]:
+        rank, at = min(found)
+        symbols = [*symbols[:at], merges[rank][2], *symbols[at + 2 :]]
+    return symbols
+
+
+def test_words_much_longer_than_any_token_match_merging_one_by_one():
+    for seed in range(300):
+        draw, made = random.Random(seed), {}
+        for _ in range(draw.randint(1, 12)):
+            made.setdefault(tuple(draw.choices(range(3 + len(made)), k=2)), 3 + len(made))
+        merges = [(*pair, merged) for pair, merged in made.items()]
+        words = [np.repeat(draw.choices(range(3), k=n), draw.choices([1, 1, 2, 19], k=n)).tolist() for n in (2, 40, 9)]
+        numbers = np.repeat(range(len(words)), list(map(len, words)))
+        symbols, numbers = MergeTable(merges).merge(np.concatenate(words), numbers)
+        for number, word in enumerate(words):
+            assert symbols[numbers == number].tolist() == merged_one_by_one(merges, word)
+
+
+def test_an_unbroken_word_takes_few_rounds(both, monkeypatch):
+    rounds, choose = [], bpe._without_overlaps
+    monkeypatch.setattr(bpe, "_without_overlaps", lambda *pairs: rounds.append(1) or choose(*pairs))
+    assert_same_as_library(both, ["".join(random.Random(0).choices(string.ascii_lowercase, k=100_000))])
+    assert len(rounds) < 500
+
+
 def test_a_full_cache_is_emptied_without_changing_results(both, monkeypatch):
     monkeypatch.setattr(bpe, "_CACHE_BYTES", 10)
     for seed in range(3):
