@@ -205,12 +205,14 @@ class BytePairCodec:
         """Cut around special tokens and before the last blank ahead of each word; no token crosses a cut."""
         joined, text_offsets = b"".join(texts), offsets_of(list(map(len, texts)))
         data = np.frombuffer(joined, np.uint8)
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks[~_MAYBE_BLANK[data[blanks + 1]]]] = is_cut[text_offsets] = True
+        is_cut[text_offsets] = True
         for text, start in zip(texts, text_offsets):
             for match in self._special.finditer(text):
                 is_cut[start + match.start()] = is_cut[start + match.end()] = True
+        # The blanks that end a text, or come before a special token, have no word ahead and stay together.
+        blanks = np.flatnonzero(((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & ~is_cut[1:-1])
+        is_cut[blanks[~_MAYBE_BLANK[data[blanks + 1]]]] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)

@@ -52,6 +52,10 @@ def test_random_texts_match_the_library(both, texts):
     assert_same_as_library(both, texts)
 
 
+def test_trailing_blanks_do_not_depend_on_the_next_text_or_special_token(both):
+    assert_same_as_library(both, ["\n\n", "'", "end\n\n", "start", "end\n\n<|endoftext|>start", ""])
+
+
 def test_all_kinds_of_characters_and_very_long_words_match_the_library(both):
     points = [*range(0x3000), *range(0x3000, 0xD800, 61), *range(0xE000, sys.maxunicode, 211)]
     texts = [f"a{c} {c}{c}1 .{c}" for c in map(chr, points)]
