@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tallymill.baskets.candidates import Level, with_each_item_left_out
 from tallymill.baskets.containment import count_support
-from tallymill.baskets.grouping import baskets_of, complete_rows
+from tallymill.baskets.grouping import complete_rows
 from tallymill.functions.itemsets import reaches_support
+from tallymill.operators.joins import lookup
 from tallymill.operators.relational import union_all
 from tallymill.plans.concurrency import run_together
 from tallymill.plans.sizing import Sized
@@ -26,6 +27,7 @@ from tallymill.plans.snapshot import Snapshot, at_most
 
 _SAMPLING_RISK = 1e-9
 _HASH_RANGE = 2**40
+_SAFE_SHARE_OF_ESTIMATE = 0.9
 
 
 @dataclass(eq=False)
@@ -53,24 +55,23 @@ def mine_itemsets(
     if max_size is not None and max_size < 1:
         raise ValueError("max_size must be at least 1")
     rows = complete_rows(basket_items)
-    n_baskets, scans = run_together(
+    estimate, scans = run_together(
         rows.sparkSession,
-        rows.select("bid").distinct().count,
+        lambda: _estimate_baskets(rows),
         lambda: Snapshot(rows.groupBy("item").agg(F.expr("count(*) AS frequency"))),
     )
-    is_frequent = reaches_support("frequency", n_baskets, support)
+    # Building the baskets counts them exactly. Only if the guess was too high have items been left out wrongly.
+    guess = math.ceil(_SAFE_SHARE_OF_ESTIMATE * estimate)
+    reduced = _reduced_baskets(rows, scans, guess, support)
+    n_baskets = reduced.metrics["n_baskets"]
+    if n_baskets < guess:
+        reduced = reduced.replaced_by(_reduced_baskets(rows, scans, n_baskets, support))
+    baskets, is_frequent = reduced.df, reaches_support("frequency", n_baskets, support)
     max_size = max_size or math.inf
 
-    # No more than (mean basket size / support) items have enough rows, whatever the catalogue.
-    popular = at_most(scans.n_bytes, scans.df.where(is_frequent))
-    merged = baskets_of(rows, popular).groupBy("items")
-    baskets = merged.agg(F.expr("min(bid) AS bid"), F.expr("count(*) AS weight"))
-    if max_size > 2:
-        baskets = Snapshot(baskets).df
-
     smallest = _count_singles_and_pairs(baskets, with_pairs=max_size > 1)
     if count_repeated_items:
-        smallest = smallest.where("size(items) = 2").union(popular.df.selectExpr("array(item)", "frequency"))
+        smallest = smallest.where("size(items) = 2").union(scans.df.selectExpr("array(item)", "frequency"))
     found = list(_grow(Level(smallest.where(is_frequent), 2), baskets, is_frequent, max_size))
     return Itemsets(union_all(*[part.df for part in found]), sum(part.n_bytes for part in found), n_baskets)
 
@@ -85,7 +86,7 @@ def estimate_itemsets(basket_items: DataFrame, support: float = 0.05, error: flo
     rows = complete_rows(basket_items)
     exponent = math.log(2 / _SAMPLING_RISK)
     k, c = exponent / (2 * error**2), 2 * exponent / (3 * error)
-    n_baskets = rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("bid")))).first()[0]
+    n_baskets = _estimate_baskets(rows)
     is_drawn = F.pmod(F.xxhash64("bid"), F.lit(_HASH_RANGE)) < _HASH_RANGE * (k + c) / (k + n_baskets)
     rows = Snapshot(rows.where(is_drawn).hint("rebalance")).df
     sampled = mine_itemsets(rows, support)
@@ -109,6 +110,21 @@ def closed_itemsets(itemsets: Itemsets) -> DataFrame:
     )
 
 
+def _estimate_baskets(rows: DataFrame) -> int:
+    """The number of baskets to within a few percent, without shuffling their ids."""
+    return rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("bid")))).first()[0]
+
+
+def _reduced_baskets(rows: DataFrame, scans: Sized, min_baskets: int, support: float) -> Snapshot:
+    """``items, bid, weight`` with the items that can be frequent among that many baskets or more."""
+    # No more than about (mean basket size / support) items have enough rows, whatever the catalogue.
+    popular = at_most(scans.n_bytes, scans.df.where(reaches_support("frequency", min_baskets, support)))
+    items = F.expr("sort_array(collect_set(item) FILTER (WHERE frequency IS NOT NULL)) AS items")
+    equal = lookup(rows, popular, "item", "left").groupBy("bid").agg(items).groupBy("items")
+    merged = equal.agg(F.expr("min(bid) AS bid"), F.expr("count(*) AS weight"))
+    return Snapshot(merged, n_baskets="coalesce(sum(weight), 0)")
+
+
 def _count_singles_and_pairs(baskets: DataFrame, with_pairs: bool) -> DataFrame:
     """Count what the reduced baskets hold, since any two frequent items would be a candidate.
 

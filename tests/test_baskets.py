@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tallymill.baskets import grouping, queries
+from tallymill.baskets import grouping, mining, queries
 from tallymill.baskets.candidates import join_candidates, prune_candidates
 from tallymill.baskets.containment import containment_join, support_of_sets
 from tallymill.baskets.drill_down import drill_down, most_common_items
@@ -94,6 +94,15 @@ def test_itemsets_rules_and_suggestions_agree_with_brute_force(spark, any_scale)
     assert_rows(recommend(df, itemsets), suggestions)
 
 
+@pytest.mark.parametrize("estimate", [1, 1000])
+def test_a_wrong_estimate_of_the_number_of_baskets_changes_no_result(spark, monkeypatch, estimate):
+    monkeypatch.setattr(mining, "_estimate_baskets", lambda rows: estimate)
+    baskets = random_baskets(1, 60, 8, 6) + [{100 + rare} for rare in range(20)]
+    mined = mine_itemsets(as_rows(spark, baskets), 0.1)
+    assert mined.n_baskets == 80
+    assert {tuple(items): frequency for items, frequency in mined.df.collect()} == brute_force(baskets, 0.1)
+
+
 def test_items_may_be_text(spark):
     baskets = [{"é", "a\nb", "", "z"}] * 3 + [{"é", "q"}]
     df = table_of(spark, [(str(i), item) for i, b in enumerate(baskets) for item in b], "bid string, item string")
