@@ -88,8 +88,8 @@ def fit_forest(
         findings.where("value != '' AND is_secret IS NOT NULL")
         .selectExpr(
             "value",
-            f"right(coalesce(before, ''), {_CONTEXT_CHARACTERS}) AS before",
-            f"left(coalesce(after, ''), {_CONTEXT_CHARACTERS}) AS after",
+            f"coalesce({_tail('before')}, '') AS before",
+            f"coalesce({_head('after')}, '') AS after",
             "coalesce(path, '') AS path",
             "double(is_secret) AS label",
         )
@@ -133,10 +133,14 @@ def scan_secrets(
         transform(filter(transform(scores, (score, i) -> i), i -> {is_secret}), i -> {finding}) AS findings,
         if(size(candidates) = 0, whole, array_join(transform(gaps, (gap, i) -> concat(gap, {shown})), '')) AS redacted
     )"""
+    # A long key name is a candidate itself, so the context runs on through the neighbouring candidates.
+    # It is joined from their ends, since cutting it from the whole text would read that once per candidate.
+    earlier = f"slice(tails, greatest(i - {_CONTEXT_CHARACTERS}, 0) + 1, least(i, {_CONTEXT_CHARACTERS}))"
+    later = f"slice(heads, i + 2, {_CONTEXT_CHARACTERS})"
     score = _let(
         forest.score(),
-        before=f"right(gaps[i], {_CONTEXT_CHARACTERS})",
-        after=f"left(gaps[i + 1], {_CONTEXT_CHARACTERS})",
+        before=_tail(f"concat(array_join({earlier}, ''), gaps[i])"),
+        after=_head(f"concat(gaps[i + 1], array_join({later}, ''))"),
     )
     block_sum = _sum(f"slice(steps, b * {_STEPS_PER_SUM} + 1, {_STEPS_PER_SUM})")
     scan = _let(
@@ -146,6 +150,8 @@ def scan_secrets(
         path="coalesce(given.path, '')",
         candidates=f"regexp_extract_all(coalesce(whole, ''), {_CANDIDATE_SQL}, 0)",
         gaps=f"if(size(candidates) = 0, array(), split(whole, {_CANDIDATE_SQL}))",
+        tails=f"transform(candidates, (value, i) -> {_tail('concat(gaps[i], value)')})",
+        heads=f"transform(candidates, (value, i) -> {_head('concat(value, gaps[i + 1])')})",
         scores=f"transform(candidates, (value, i) -> {score})",
         steps="transform(candidates, (value, i) -> length(gaps[i]) + length(value))",
         block_sums=f"transform(sequence(0, int(size(steps) div {_STEPS_PER_SUM})), b -> {block_sum})",
@@ -191,6 +197,14 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
     }
 
 
+def _tail(text: str) -> str:
+    return f"right({text}, {_CONTEXT_CHARACTERS})"
+
+
+def _head(text: str) -> str:
+    return f"left({text}, {_CONTEXT_CHARACTERS})"
+
+
 def _tree_sql(lines: Iterator[str]) -> str:
     """SQL for a printed tree: "Predict: p", or "If (feature f <= t)", a tree, "Else (...)" and a tree."""
     words = next(lines).strip(" )").split()
