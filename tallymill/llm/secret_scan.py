@@ -41,17 +41,21 @@ DICTIONARY = tuple(
 _CREDENTIAL_WORDS = "password|passwd|pwd|passphrase|secret|token|key|credential|auth|bearer"
 _HARMLESS_WORDS = r"commit|checksum|digest|hash|sha\d|md5|uuid|guid|etag|revision|integrity|public|example|\bid\b|_id\b"
 _QUOTES = r"\x22\x27"
-_CANDIDATE = "|".join(
-    [
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        r"(?<=:)(?<=://[\w.%-]{1,40}:)[^\s@/]{3,200}+(?=@)",
-        # The first look behind is cheap and spares the second at nearly every position.
-        rf"(?<=[:=] ?[{_QUOTES}]?)(?<=(?i:{_CREDENTIAL_WORDS})[{_QUOTES}]? ?[:=] ?[{_QUOTES}]?)[^\s,;{_QUOTES}]{{6,}}+",
-        r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}={0,2}",
-    ]
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
+_URL_PASSWORD = r"(?<=:)(?<=://[\w.%-]{0,40}:)[^\s@/]{3,200}+(?=@)"
+_ASSIGNED_VALUE = rf"[^\s,;{_QUOTES}]{{6,}}+"
+_LONG_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{8,}+){0,2}={0,2}"
+# What leads from a credential's name to its value. It is matched, as a look behind cannot span any number of blanks.
+# A long name is a candidate that has already taken its "=". The cheap looks spare the costly ones nearly everywhere.
+_LEAD = (
+    rf"(?:(?<![ \t])(?=[ \t]*+[:=])(?<=(?i:{_CREDENTIAL_WORDS})[{_QUOTES}]?)[ \t]*+[:=]"
+    rf"|(?<==)(?<=(?i:{_CREDENTIAL_WORDS})=))[ \t]*+[{_QUOTES}]?"
+)
+# A candidate follows a lead, which is group 1, or a character that is not a letter or digit.
+_CANDIDATE_SQL = (
+    rf"r'({_LEAD})(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED_VALUE})"
+    rf"|(?<![A-Za-z0-9])(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_LONG_TOKEN})'"
 )
-# Every candidate starts after a character that is not a letter or digit.
-_CANDIDATE_SQL = rf"r'(?<![A-Za-z0-9])(?:{_CANDIDATE})'"
 # How publicly documented kinds of credentials begin.
 _ISSUER_PREFIXES = "AKIA|ASIA|AIza|gh[opsu]_|glpat-|xox[abp]-|[rs]k_live_|sk-|eyJ|-----BEGIN"
 _CONTEXT_CHARACTERS = 40
@@ -148,8 +152,11 @@ def scan_secrets(
         given=f"struct(string({quoted(text)}) AS text, string({quoted(path) if path else 'NULL'}) AS path)",
         whole="given.text",
         path="coalesce(given.path, '')",
-        candidates=f"regexp_extract_all(coalesce(whole, ''), {_CANDIDATE_SQL}, 0)",
-        gaps=f"if(size(candidates) = 0, array(), split(whole, {_CANDIDATE_SQL}))",
+        matches=f"regexp_extract_all(coalesce(whole, ''), {_CANDIDATE_SQL}, 0)",
+        leads=f"if(size(matches) = 0, array(), regexp_extract_all(whole, {_CANDIDATE_SQL}, 1))",
+        unmatched=f"if(size(matches) = 0, array(), split(whole, {_CANDIDATE_SQL}))",
+        candidates="zip_with(matches, leads, (found, lead) -> substring(found, length(lead) + 1))",
+        gaps="zip_with(unmatched, leads, (gap, lead) -> concat_ws('', gap, lead))",
         tails=f"transform(candidates, (value, i) -> {_tail('concat(gaps[i], value)')})",
         heads=f"transform(candidates, (value, i) -> {_head('concat(value, gaps[i + 1])')})",
         scores=f"transform(candidates, (value, i) -> {score})",
@@ -188,7 +195,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
         "dictionary_coverage": f"1 - length(regexp_replace(value, r'(?i){words}', '')) / length(value)",
         "issuer_prefix": holds("value", f"^(?:{_ISSUER_PREFIXES})"),
         "is_reference": holds("value", r"^[$<{\[%]|\(|\[$"),
-        "credential_before": holds("before", rf"(?i)(?:{_CREDENTIAL_WORDS})\W{{1,5}}\z|://[^\s/]+:\z"),
+        "credential_before": holds("before", rf"(?i)(?:{_CREDENTIAL_WORDS})\W{{1,5}}\z|://[^\s/]*:\z"),
         "assigned": holds("before", rf"[:=] ?[{_QUOTES}]?\z"),
         "harmless_before": holds("before", rf"(?i)(?:{_HARMLESS_WORDS})\S{{0,6}}\W{{0,5}}\z"),
         "harmless_after": holds("after", r"(?i)^\W{0,6}(?:example|dummy|fake|placeholder)"),
@@ -198,7 +205,8 @@ def _features(dictionary: Sequence[str]) -> dict[str, str]:
 
 
 def _tail(text: str) -> str:
-    return f"right({text}, {_CONTEXT_CHARACTERS})"
+    """SQL for the end of a text. A run of blanks and tabs is one blank, so that alignment hides no name."""
+    return rf"right(regexp_replace({text}, r'[ \t]{{2,}}|\t', ' '), {_CONTEXT_CHARACTERS})"
 
 
 def _head(text: str) -> str:
