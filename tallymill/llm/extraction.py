@@ -25,7 +25,8 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``text`` and ``has_template`` to each page. Templates are deduced from these pages unless given.
 
-    The text is the headline and the blocks of the innermost main slot, without the template's own text,
+    The text is the headline, the blocks of the innermost main slot and, if the headline is outside that slot,
+    the other blocks that follow the headline in the container of both. It leaves out the template's own text,
     lists of links and what the markup calls a menu, advert, comment and so on. Character references are decoded,
     white space in a block becomes one space, and blocks are joined by an empty line.
 
@@ -49,7 +50,8 @@ def main_text(page: Page, fixed_text: Set[int] = frozenset(), main_slots: Set[in
         return ""
     region = _main_region(page, fixed_text, main_slots)
     inside = [block for block in page.blocks if _holds(region, block.place)]
-    blocks = [block for block in _lead_in(page, region, fixed_text) + inside if not _is_menu(block)]
+    ahead, behind = _surroundings(page, region, fixed_text)
+    blocks = [block for block in ahead + inside + behind if not _is_menu(block)]
     own = [block for block in blocks if block.token not in fixed_text]
     # If the template seems to have written most of the article, the host's pages are copies of each other.
     is_copy = 2 * sum(block.prose for block in own) < sum(block.prose for block in blocks)
@@ -110,15 +112,24 @@ def _is_menu(block: Block) -> bool:
     return block.element.tag not in HEADINGS | {"p"} and 4 * block.prose <= len(block.text)
 
 
-def _lead_in(page: Page, region: Element, fixed_text: Set[int]) -> list[Block]:
-    """A headline ahead of a region that has none, with the text between them if they share a container."""
-    headlines = [block for block in page.blocks if block.element.tag == "h1" and block.token not in fixed_text]
-    earlier = [block for block in headlines if block.place < region.last]
+def _surroundings(page: Page, region: Element, fixed_text: Set[int]) -> tuple[list[Block], list[Block]]:
+    """The story ahead of and behind a region without a headline: from the headline to the end of their container.
+
+    Nothing follows an ``article``. A headline in a part of the page of its own comes alone.
+    """
+    slot_text = [block for block in page.blocks if block.token not in fixed_text] or page.blocks
+    earlier = [block for block in slot_text if block.element.tag == "h1" and block.place < region.last]
     if not earlier or _holds(region, earlier[-1].place):
-        return []
-    if region.parent.tag in _WHOLE_PAGE or not _holds(region.parent, earlier[-1].place):
-        return earlier[-1:]
-    return [block for block in page.blocks if earlier[-1].place <= block.place < region.first]
+        return [], []
+    story, is_apart = earlier[-1].element, False
+    while not _holds(story, region.first):
+        story, is_apart = story.parent, is_apart or kind(story.token) == OPEN_CONTAINER
+    if is_apart and story.tag in _WHOLE_PAGE:
+        return earlier[-1:], []
+    ahead = [block for block in page.blocks if earlier[-1].place <= block.place < region.first]
+    if region.tag == "article":
+        return ahead if story is region.parent and story.tag not in _WHOLE_PAGE else earlier[-1:], []
+    return ahead, [block for block in slot_text if region.last < block.place < story.last]
 
 
 def _holds(element: Element, place: int) -> bool:

@@ -67,6 +67,27 @@ def test_layouts_whose_containers_differ_only_in_their_place(spark, heading):
     assert_rows(extract_main_text(table_of(spark, pages, PAGES)).select("page_id", "text"), expected)
 
 
+STORIES = [
+    "<div class=story><h1>{}</h1>{}</div><div class=other>{}</div>",
+    "<div class=story><div class=top><h1>{}</h1></div><div class=text>{}</div></div><div class=other>{}</div>",
+    "<h1>{}</h1>{}<footer>{}</footer>",
+]
+
+
+def test_a_story_in_sibling_containers_is_kept_to_its_end(spark):
+    pages, expected = [], []
+    for seed in range(8 * len(STORIES)):
+        headline, body, end, other = (made_up_text(10 * seed + i, n) for i, n in enumerate([4, 150, 50, 8]))
+        parts = f"""<div class=body><p>{body}</div><div class=ad>{other}</div><div class=conclusion>{end}</div>
+            <ul><li><a href=/x>{other}</a></ul>"""
+        layout, text = STORIES[seed % len(STORIES)], f"{headline}\n\n{body}\n\n{end}"
+        assert main_text(Page(layout.format(headline, parts, other))) == text
+        source = layout.format(headline, f"{parts}<div class=d>Tell a friend</div>", other)
+        pages.append((seed, f"//site{seed % len(STORIES)}.test", f"<body>{source}"))
+        expected.append((seed, text))
+    assert_rows(extract_main_text(table_of(spark, pages, PAGES)).select("page_id", "text"), expected)
+
+
 def test_classes_must_be_ordered_and_nested():
     def valid(source, **class_of_tag):
         page = Page(source)
