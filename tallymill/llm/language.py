@@ -10,7 +10,9 @@ are parsed, in lanes of 256 bytes that advance together; a phrase ends where its
 
 from __future__ import annotations
 
+import itertools
 import math
+import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
@@ -28,6 +30,12 @@ _MAX_LANGUAGES = 1000
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _PASSAGE = r"(?s).{1,120}\S{0,30}"
 _PADDING, _FOREIGN = 0, 1
+# A text of n bytes may have this many times its language's usual cross-entropy, plus the leeway over the root of n.
+_MAX_ENTROPY_RATIO, _LEEWAY = 1.4, 6
+_SHORT_LANE = 64
+_HELD_OUT_PARTS = 8
+# Hashes, keys and addresses belong to no language.
+_NOT_A_WORD = re.compile(r"(?<![!-~])[!-~]*?(?:[0-9@]|://|[A-Z]{16})[!-~]*+")
 
 
 def fit_languages(
@@ -86,12 +94,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
 def keep_identified(docs: DataFrame, model: LanguageModel, *, text: str = "text", min_score: float = 0.4) -> DataFrame:
     """The documents, unchanged, that are in a learned language with at least this score.
 
+    The score only compares the learned languages, so a text also goes if its cross-entropy is far above what
+    is usual for them: by 40% for a long text, and by 100% at 100 bytes. That rejects other languages in the same
+    script and random letters, though not a few words of them, nor always a close relative of a learned language.
+    Mixtures of learned languages stay, and hashes, keys and addresses do not count against a text.
+
+    A language learned from under 2 kB has no usual cross-entropy and is judged by the score alone.
     A model that knows no language can reject only the texts without a letter.
     """
     if not model.languages:
         return docs.where(has_letter(named(text)))
-    judged = identify_languages(docs.select(F.struct("*").alias("document"), named(text).alias("text")), model)
-    return judged.where(f"entropy IS NOT NULL AND score >= {min_score}").select("document.*")
+    shared, usual = share(docs.sparkSession, model), model.usual_entropies()
+    verdict = per_text(lambda texts: [shared.value.accepts(texts, min_score, usual)], "kept boolean", utf8("text"))
+    judged = with_fields(docs.select(F.struct("*").alias("document"), named(text).alias("text")), verdict)
+    return judged.where("kept").select("document.*")
 
 
 def has_letter(text: Column) -> Column:
@@ -121,10 +137,31 @@ class LanguageModel:
             languages[judged], scores[judged], entropies[judged] = parsed
         return languages, scores, entropies
 
+    def usual_entropies(self) -> dict[str, float]:
+        """For each language, the cross-entropy of labelled text that its automaton has not seen."""
+        return dict(zip(self.languages, map(_held_out_entropy, self._samples)))
+
+    def accepts(self, texts: Sequence[bytes], min_score: float, usual: Mapping[str, float]) -> np.ndarray:
+        """Whether each text has at least this score and a cross-entropy that is not far above the usual one."""
+        languages, scores, entropies = self.predict(texts)
+        kept = np.array([entropy is not None and score >= min_score for score, entropy in zip(scores, entropies)], bool)
+        suspects = [row for row in np.flatnonzero(kept) if entropies[row] > _MAX_ENTROPY_RATIO * usual[languages[row]]]
+        if suspects:
+            words = [_telling_words(texts[row].decode(errors="ignore")) for row in suspects]
+            kept[suspects] = self._is_usual(words, np.array([usual[language] for language in self.languages]))
+        return kept
+
+    def _is_usual(self, texts: Sequence[bytes], usual: np.ndarray) -> np.ndarray:
+        """Judge each short lane by the language that suits it best, since a text may mix learned languages."""
+        steps, first_lanes = _lanes(texts, _SHORT_LANE)
+        phrases = np.column_stack([automaton.count_phrases(steps) for automaton in self._automata])
+        bits = phrases * np.log2([len(sample) for sample in self._samples])
+        sizes = np.array([len(text) for text in texts])
+        ratios = np.add.reduceat(bits.min(axis=1) / usual[bits.argmin(axis=1)], first_lanes) / sizes
+        return ratios <= _MAX_ENTROPY_RATIO + _LEEWAY / np.sqrt(sizes)
+
     def _cross_parse(self, texts: Sequence[bytes]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        padded = [text + bytes(-len(text) % _LANE) for text in texts]
-        first_lanes = offsets_of([len(text) // _LANE for text in padded])[:-1]
-        steps = np.ascontiguousarray(np.frombuffer(b"".join(padded), np.uint8).reshape(-1, _LANE).T)
+        steps, first_lanes = _lanes(texts, _LANE)
         phrases = [np.add.reduceat(automaton.count_phrases(steps), first_lanes) for automaton in self._automata]
         nats = np.column_stack(phrases) * np.log([len(sample) for sample in self._samples])
         costs = nats - self._log_priors
@@ -180,6 +217,29 @@ def normalise(text: str) -> bytes:
     return b" ".join([b"", *text.lower().encode().translate(_LETTERS).split(), b""])
 
 
+def _telling_words(text: str) -> bytes:
+    """The normalised words that say something about a text's language. A word repeated in a row says it once."""
+    words = normalise(_NOT_A_WORD.sub(" ", text)).split()
+    return b" ".join([b"", *[word for word, _ in itertools.groupby(words)], b""])
+
+
+def _lanes(texts: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts cut into zero-padded columns of ``width`` bytes, and the first column of each."""
+    padded = [text + bytes(-len(text) % width) for text in texts]
+    first_lanes = offsets_of([len(text) // width for text in padded])[:-1]
+    return np.ascontiguousarray(np.frombuffer(b"".join(padded), np.uint8).reshape(-1, width).T), first_lanes
+
+
+def _held_out_entropy(sample: bytes) -> float:
+    """The median bits per byte of the lanes in a sample's middle, given the rest. Infinite if it is too short."""
+    start, size = len(sample) // 2, len(sample) // (_HELD_OUT_PARTS * _LANE) * _LANE
+    if not size:
+        return math.inf
+    rest = sample[:start] + sample[start + size :]
+    phrases = SuffixAutomaton(rest).count_phrases(_lanes([sample[start : start + size]], _LANE)[0])
+    return float(np.median(phrases)) * math.log2(len(rest)) / _LANE
+
+
 def _substring_moves(sample: bytes) -> list[dict[int, int]]:
     """The transitions of each state of the suffix automaton, built online (Blumer et al., 1985)."""
     moves, links, depths, last = [{}], [-1], [0], 0

@@ -1,3 +1,6 @@
+import random
+import string
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +57,19 @@ def test_odd_rows(spark):
     assert_rows(identify_languages(docs.limit(0), model), [])
 
 
+def test_other_languages_and_random_letters_in_a_known_script_are_rejected(spark):
+    corpus, chance = read_table(spark, data_dir("sf0.01"), "documents"), random.Random(0)
+    model, rows = fit_languages(corpus), by_id(corpus.where("n_chars > 1000"))
+    prose = [next(row["text"] for row in rows if row["lang"] == lang) for lang in model.languages]
+    # The foreign texts and the credentials are made up for the test.
+    foreign = [made_up_text(1, 80), "".join(chance.choices(string.ascii_lowercase + " " * 5, k=300))]
+    token = "".join(chance.choices(string.hexdigits, k=400))
+    known = [*prose, " ".join(text[:200] for text in prose), f"{prose[0][:100]} token={token}"]
+    known += ["And " * 800, "The AKIA" + "QZTMXWLPDRKBVJFG of the"]
+    assert_rows(keep_identified(numbered(spark, known + foreign), model), enumerate(known))
+    assert keep_identified(corpus, model).count() == identify_languages(corpus, model).where("score >= 0.4").count()
+
+
 def test_without_labels_only_letterless_texts_are_rejected(spark):
     model, docs = fit_languages(table_of(spark, [], "text string, lang string")), numbered(spark, ["a", "1", None])
     assert_rows(identify_languages(docs, model).select("lang_pred", "score"), [("und", 0.0)] * 3)
