@@ -48,21 +48,24 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn each language from a bounded sample that depends on the texts alone.
 
-    Up to ``sample_documents`` documents of a language are picked by hash and cut into passages, of
+    Up to ``sample_documents`` different texts of a language are picked by hash and cut into passages, of
     which different ones are picked by hash until ``sample_bytes`` are reached. A language takes about
     200 times that in each Python worker. Rows without a language or without a letter teach nothing.
     Over a thousand different labels raise ValueError.
     """
     rows = labelled.select(named(lang).cast("string").alias("lang"), named(text).cast("string").alias("text"))
     rows = rows.where("lang IS NOT NULL")
-    counts = dict(rows.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())
+    per_language = rows.groupBy("lang").agg(F.count("*"), F.approx_count_distinct(F.xxhash64("text")))
+    sizes = per_language.limit(_MAX_LANGUAGES + 1).collect()
+    counts = {name: n_rows for name, n_rows, _ in sizes}
     if len(counts) > _MAX_LANGUAGES:
         raise ValueError(f"Column {lang} has over {_MAX_LANGUAGES} values; they cannot all be languages.")
     if not counts:
         return LanguageModel({}, {})
 
     # Thinning by hash first keeps a dominant language from being sorted whole.
-    rate = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, 2 * sample_documents / n)])
+    # Copies share one draw, so the rate follows the number of different texts.
+    rate = F.create_map(*[F.lit(x) for name, _, n_texts in sizes for x in (name, 2 * sample_documents / n_texts)])
     thinned = rows.where(F.expr("pmod(xxhash64(text), 1000000007) / 1000000007") < rate[F.col("lang")]).distinct()
     passages = (
         thinned.selectExpr("*", "row_number() OVER (PARTITION BY lang ORDER BY xxhash64(text)) AS place")

@@ -41,6 +41,14 @@ def test_held_out_accuracy(spark):
     assert summary[0] >= 0.99 and 0 <= summary[1] <= summary[2] <= 1
 
 
+def test_copies_of_one_text_do_not_thin_out_the_others(spark):
+    different = table_of(spark, [(made_up_text(i, 10), "aa") for i in range(200)], "text string, lang string")
+    copies = spark.range(200_000).select(F.lit(made_up_text(0, 10)), F.lit("aa"))
+    texts = [made_up_text(i, 10).encode() for i in range(200)]
+    plain, flooded = (fit_languages(rows).predict(texts) for rows in (different, different.union(copies)))
+    assert np.array_equal(plain, flooded)
+
+
 def test_odd_rows(spark):
     examples = [(made_up_text(i, 50, lang), lang) for i in range(20) for lang in ("aa", "bb")]
     examples += [(None, "cc"), ("123", "cc"), ("ignored", None), *examples[:3]]
