@@ -5,14 +5,14 @@ index vectors of its neighbours over the whole corpus, which takes one pass and
 are pooled per document, and a small network turns the pooled values into a probability.
 
 Words keep their case, and a run of punctuation is a word of its own, since both tell prose from
-junk. Words are hashed into a fixed number of slots, so the vector table never grows with the corpus.
+junk. Words are hashed into slots, whose number follows the vocabulary up to a bound on memory.
 """
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -27,6 +27,9 @@ from tallymill.llm.network import Network, fit_network
 _BYTE_KINDS = bytes(0 if byte <= 32 else 1 if byte > 127 or chr(byte).isalnum() else 2 for byte in range(256))
 _SIGNS_PER_INDEX_VECTOR = 2
 _WORDS_POOLED_AT_ONCE = 1 << 13
+_MIN_SLOTS, _SLOTS_PER_WORD, _MAX_TABLE_BYTES = 1 << 15, 4, 96 << 20
+_SLOTS_PER_BLOCK = 1 << 10
+_HASHES_PER_SKETCH = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -41,24 +44,49 @@ class QualityModel:
         return self.network.probabilities(pool(self.vectors, texts))
 
 
+def estimate_vocabulary(docs: DataFrame, *, text: str = "text") -> int:
+    """The number of different words, from their smallest hashes: exact below 4,096, then within a few percent."""
+    sketches = docs.select(utf8(text)).mapInArrow(_smallest_hashes, "hash bigint")
+    smallest = sketches.distinct().orderBy("hash").limit(_HASHES_PER_SKETCH).toArrow()["hash"].to_pylist()
+    return len(smallest) if len(smallest) < _HASHES_PER_SKETCH else ((len(smallest) - 1) << 63) // smallest[-1]
+
+
 def fit_word_vectors(
-    docs: DataFrame, *, text: str = "text", n_slots: int = 1 << 15, n_dimensions: int = 48, reach: int = 2
+    docs: DataFrame,
+    *,
+    text: str = "text",
+    n_slots: int | None = None,
+    max_table_bytes: int = _MAX_TABLE_BYTES,
+    n_dimensions: int = 48,
+    reach: int = 2,
 ) -> np.ndarray:
     """Unit vectors for ``n_slots`` word slots, from the words up to ``reach`` apart in all documents.
 
+    Words in one slot share a vector. By default there are four slots per different word and at least 32,768,
+    as far as ``max_table_bytes`` allows: 96 MiB hold 524,288. A given ``n_slots`` is used as it is and saves
+    the pass that counts the words. Each Python worker needs about twice the table's size.
+
     Each task sums into one table before the shuffle, so frequent words cause no skew. The sums are
     integers and do not depend on partitioning. A slot whose words have no neighbours stays zero.
     """
+    if n_slots is None:
+        wanted = max(_SLOTS_PER_WORD * estimate_vocabulary(docs, text=text), _MIN_SLOTS)
+        n_slots = min(wanted, max_table_bytes // (n_dimensions * np.float32().nbytes))
+    if n_slots < 1:
+        raise ValueError("The table of word vectors needs at least one slot.")
     sum_contexts = partial(_sum_contexts, n_slots=n_slots, n_dimensions=n_dimensions, reach=reach)
-    totals = F.array(*[F.expr(f"float(sum(context[{i}]))") for i in range(n_dimensions)])
-    partial_sums = docs.select(utf8(text)).mapInArrow(sum_contexts, "slot bigint, context array<bigint>")
-    table = partial_sums.groupBy("slot").agg(totals.alias("context")).toArrow()
-
+    table = (
+        docs.select(utf8(text))
+        .mapInArrow(sum_contexts, "first bigint, n_cells bigint, sums binary")
+        .repartition("first")
+        .sortWithinPartitions("first")
+        .mapInArrow(partial(_unit_vectors, n_dimensions=n_dimensions), "first bigint, vectors binary")
+        .toArrow()
+    )
     vectors = np.zeros((n_slots, n_dimensions), np.float32)
-    vectors[table["slot"].to_numpy()] = _matrix(table["context"], n_dimensions)
-    # Square roots keep the most frequent neighbours from making all words alike.
-    vectors = np.sign(vectors) * np.sqrt(np.abs(vectors))
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+    for first, block in zip(table["first"].to_pylist(), table["vectors"]):
+        vectors[first : first + _SLOTS_PER_BLOCK] = np.frombuffer(block.as_py(), np.float32).reshape(-1, n_dimensions)
+    return vectors
 
 
 def fit_quality(
@@ -69,15 +97,18 @@ def fit_quality(
     text: str = "text",
     label: str = "quality",
     max_examples: int = 20_000,
+    n_slots: int | None = None,
+    max_table_bytes: int = _MAX_TABLE_BYTES,
 ) -> QualityModel:
     """Learn word vectors from all of ``docs``, and the network from those with a label of 0 or 1.
 
     At most ``max_examples`` labelled documents, picked by hash, are used. Other labels and null ids
     are ignored, and a repeated label row counts once. A document with both labels is an example of
     each. Unless both labels occur, every text gets the same score: 0.5 if there is no label at all.
+    ``n_slots`` and ``max_table_bytes`` size the table of word vectors, as in ``fit_word_vectors``.
     """
-    vectors = fit_word_vectors(docs, text=text)
-    shared = share(docs.sparkSession, vectors)
+    vectors = fit_word_vectors(docs, text=text, n_slots=n_slots, max_table_bytes=max_table_bytes)
+    shared = share(docs.sparkSession, _Compressed(vectors))
     marks = labels.select(named(doc_id).alias("id"), named(label).cast("double").alias("label"))
     marks = marks.where("id IS NOT NULL AND label IN (0, 1)").distinct().withColumn("draw", F.xxhash64("id", "label"))
     picked = F.broadcast(marks.orderBy("draw").limit(max_examples))
@@ -99,7 +130,7 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text: str = "text") -
 
     A null text is scored like an empty one, and repeated rows each get their result.
     """
-    shared = share(docs.sparkSession, model)
+    shared = share(docs.sparkSession, replace(model, vectors=_Compressed(model.vectors)))
     return with_fields(docs, per_text(lambda texts: [shared.value.score(texts)], "score double", utf8(text)))
 
 
@@ -129,11 +160,36 @@ def pool(vectors: np.ndarray, texts: Sequence[bytes]) -> np.ndarray:
     return np.column_stack([totals, likeness, neighbour_products / np.maximum(n - 1, 1), np.log1p(n)])
 
 
+class _Compressed:
+    """Unpickles as the same array. Each executor keeps a broadcast on disk, and many entries of a table are zero."""
+
+    def __init__(self, array: np.ndarray) -> None:
+        self._parts = pa.compress(array.tobytes(), "zstd", asbytes=True), array.nbytes, array.dtype, array.shape
+
+    def __reduce__(self) -> tuple:
+        return _decompress, self._parts
+
+
+def _decompress(data: bytes, n_bytes: int, dtype: np.dtype, shape: tuple[int, ...]) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, n_bytes, "zstd", asbytes=True), dtype).reshape(shape)
+
+
 def _slots(texts: Sequence[bytes], n_slots: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, offsets = hash_words(texts, _BYTE_KINDS)
     return (hashes % n_slots).astype(np.int64), offsets
 
 
+def _smallest_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    smallest = np.zeros(0, np.int64)
+    for texts in (batch.column(0) for batch in batches):
+        for rows in slices(texts):
+            hashes = (hash_words(texts[rows].to_pylist(), _BYTE_KINDS)[0] >> 1).astype(np.int64)
+            if len(smallest) == _HASHES_PER_SKETCH:
+                hashes = hashes[hashes < smallest[-1]]
+            smallest = np.union1d(smallest, hashes)[:_HASHES_PER_SKETCH]
+    yield pa.record_batch([smallest], names=["hash"])
+
+
 def _sum_contexts(
     batches: Iterator[pa.RecordBatch], n_slots: int, n_dimensions: int, reach: int
 ) -> Iterator[pa.RecordBatch]:
@@ -150,9 +206,26 @@ def _sum_contexts(
                 for words, neighbours in (earlier, later), (later, earlier):
                     for places, signs in index_vectors:
                         np.add.at(contexts.ravel(), words * n_dimensions + places[neighbours], signs[neighbours])
-    seen = np.flatnonzero(contexts.any(axis=1))
-    rows = pa.FixedSizeListArray.from_arrays(contexts[seen].ravel(), n_dimensions).cast(pa.list_(pa.int64()))
-    yield pa.record_batch([seen, rows], names=["slot", "context"])
+    # Most sums of a task are zero, so they travel as compressed blocks of slots.
+    blocks = [
+        {"first": first, "n_cells": block.size, "sums": pa.compress(block.tobytes(), "zstd", asbytes=True)}
+        for first in range(0, n_slots, _SLOTS_PER_BLOCK)
+        if (block := contexts[first : first + _SLOTS_PER_BLOCK]).any()
+    ]
+    if blocks:
+        yield pa.RecordBatch.from_pylist(blocks)
+
+
+def _unit_vectors(batches: Iterator[pa.RecordBatch], n_dimensions: int) -> Iterator[pa.RecordBatch]:
+    """Add up the tasks' sums for each block of slots, which must come in order, and scale the totals."""
+    rows = (row for batch in batches for part in slices(batch.column("sums")) for row in batch[part].to_pylist())
+    for (first, n_cells), parts in itertools.groupby(rows, lambda row: (row["first"], row["n_cells"])):
+        sums = sum(np.frombuffer(pa.decompress(part["sums"], 8 * n_cells, "zstd"), np.int64) for part in parts)
+        vectors = sums.astype(np.float32).reshape(-1, n_dimensions)
+        # Square roots keep the most frequent neighbours from making all words alike.
+        vectors = np.sign(vectors) * np.sqrt(np.abs(vectors))
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+        yield pa.record_batch({"first": [first], "vectors": [vectors.tobytes()]})
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:

@@ -27,6 +27,15 @@ def test_words_with_the_same_neighbours_get_the_same_vector_however_rows_are_par
     assert np.array_equal(vectors, fit_word_vectors(docs.repartition(3)))
 
 
+def test_the_vector_table_follows_the_vocabulary_within_its_bound(spark):
+    docs = numbered(spark, [" ".join(f"w{i}x{j}" for j in range(5000)) for i in range(10)] * 2).coalesce(2)
+    labels = table_of(spark, [], LABELS)
+    assert len(fit_quality(docs, labels).vectors) == pytest.approx(4 * 50_000, rel=0.05)
+    bounded = fit_quality(docs, labels, max_table_bytes=40_000 * 48 * 4).vectors
+    assert bounded.shape == (40_000, 48)
+    assert np.array_equal(bounded, fit_quality(docs, labels, n_slots=40_000).vectors)
+
+
 def test_pooling_in_blocks_covers_the_whole_text(monkeypatch):
     vectors, texts = np.random.default_rng(0).normal(size=(64, 4)).astype("f"), [made_up_text(1, 100).encode(), b""]
     at_once = pool(vectors, texts)
