@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Fields, resolve, resolve_key
 from tallymill.plans.limits import shuffle_partitions
 
+# A task packs so many bytes of rows at a time: enough to compress well, and little to hold in memory.
+_PACK_BYTES = 32 * 1024 * 1024
+
 
 def bucket_of(key: Sequence[Column], n_buckets: int) -> Column:
     """A key's bucket, from 0. It is the partition that ``partition_by_hash`` sends the key to."""
@@ -18,9 +24,21 @@ def bucket_of(key: Sequence[Column], n_buckets: int) -> Column:
     return F.pmod(F.hash(*key), F.lit(n_buckets))
 
 
-def partition_by_hash(df: DataFrame, key: Fields, n_partitions: int | None = None) -> DataFrame:
-    """Bring the rows of each key into one partition. ``profile_key`` tells how even that will be."""
-    return df.repartition(n_partitions or shuffle_partitions(df.sparkSession), *resolve_key(df, key))
+def partition_by_hash(
+    df: DataFrame, key: Fields, n_partitions: int | None = None, *, packed: bool = False
+) -> DataFrame:
+    """Bring the rows of each key into one partition. ``profile_key`` tells how even that will be.
+
+    One task has to fetch all rows of a hot key. With ``packed`` they travel in blocks that are compressed
+    column by column, which gives the same partitions for fewer bytes. That pays if partitions are few.
+    """
+    n_partitions, key = n_partitions or shuffle_partitions(df.sparkSession), resolve_key(df, key)
+    if not packed:
+        return df.repartition(n_partitions, *key)
+    rows = df.select(F.struct(*key), F.struct("*"), bucket_of(key, n_partitions)).toDF("key", "row", "bucket")
+    blocks = rows.mapInArrow(_pack, rows.selectExpr("key", "binary(NULL) AS _block").schema).select("key.*", "_block")
+    blocks = blocks.repartition(n_partitions, *resolve(blocks, range(len(key))))
+    return blocks.select("_block").mapInArrow(_unpack, rows.select("row").schema).select("row.*")
 
 
 def rebalance(df: DataFrame, n_partitions: int | None = None) -> DataFrame:
@@ -74,6 +92,35 @@ def profile_key(df: DataFrame, key: Fields, n_partitions: int) -> DataFrame:
     return _every_partition(counts, n_partitions)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of rows that share a bucket. Each is addressed by one of its keys, as all lead to the same partition."""
+    for table in _in_portions(batches):
+        by_bucket, start = table.sort_by("bucket"), 0
+        for end in pc.run_end_encode(by_bucket["bucket"].combine_chunks()).run_ends.to_pylist():
+            rows, block, start = by_bucket[start:end], pa.BufferOutputStream(), end
+            pq.write_table(rows.select(["row"]), block, compression="zstd", write_statistics=False)
+            address = rows.select(["key"]).take([0])
+            yield from address.append_column("_block", pa.array([block.getvalue().to_pybytes()])).to_batches()
+
+
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _PACK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch["_block"]:
+            yield from pq.ParquetFile(pa.BufferReader(block.as_buffer())).iter_batches(use_threads=False)
+
+
 def _every_partition(counts: DataFrame, n_partitions: int) -> DataFrame:
     """Fill in zeros and add totals. The window is over one row per partition."""
     units = counts.columns[1:]

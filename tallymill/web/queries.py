@@ -226,7 +226,7 @@ def locally_sorted_ranks(spark: SparkSession, data_dir: str, n_partitions: int =
 
 def rebalanced_visits(spark: SparkSession, data_dir: str, n_partitions: int = 16) -> DataFrame:
     """Partition sizes after visits that lay together by country have been spread evenly."""
-    by_country = partitioning.partition_by_hash(_visits(spark, data_dir), "country_code", n_partitions)
+    by_country = partitioning.partition_by_hash(_visits(spark, data_dir), "country_code", n_partitions, packed=True)
     # Unless they are observed, Spark skips a layout that is replaced at once, and moves rows without their columns.
     by_country = by_country.observe(Observation(), F.expr("count(*) AS n_rows"))
     spread = partitioning.rebalance(by_country, n_partitions).observe(Observation(), F.expr("bit_xor(xxhash64(*))"))

@@ -130,6 +130,23 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(df: DataFrame) -> list[tuple[str, int, int]]:
+    """Run ``df`` and return the partitioning, rows and bytes of each shuffle in its plan."""
+    df.collect()
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            sizes = [node.metrics().apply(f"shuffle{unit}Written").value() for unit in ("Records", "Bytes")]
+            found.append((node.outputPartitioning().toString(), *sizes))
+        nodes += [node.children().apply(position) for position in range(node.children().size())]
+    return found
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.replace(tzinfo=None)

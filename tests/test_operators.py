@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallymill.operators import partitioning
 from tallymill.operators.aggregates import aggregate, distinct_by, first_per_group
 from tallymill.operators.co_occurrence import count_together, meetings
 from tallymill.operators.joins import anti_join, join_pairs, lookup, project_pairs, semi_join
@@ -163,6 +164,26 @@ def test_key_profile_predicts_the_real_layout(left):
         partition_by_hash(left, [])
 
 
+def test_packed_rows_arrive_unchanged_in_the_same_partitions(spark, left, monkeypatch):
+    monkeypatch.setattr(partitioning, "_PACK_BYTES", 1000)
+    df = left.selectExpr(
+        "*",
+        "array(0D, double('-0.0'), double('NaN'), 1.5D)[a % 4] AS x",
+        "array('', 'é', NULL)[a % 3] AS `odd.name`",
+        "array(k, a) AS both",
+        "timestamp_micros(a) AS time",
+    )
+
+    def layout(table, key, packed):
+        placed = partition_by_hash(table, key, 7, packed=packed).select("*", F.spark_partition_id())
+        return Counter(map(repr, rows(placed)))
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        for key in ("k", ["odd.name", 1], F.col("a") % 3):
+            assert layout(df, key, packed=True) == layout(df, key, packed=False)
+        assert not layout(df.where("a < 0"), "k", packed=True)
+
+
 def test_rebalance_evens_out_partitions(spark):
     sizes = count_per_partition(rebalance(spark.range(0, 4000, 1, 4).where("id < 1000"), 5))
     assert rows(sizes) == [(number, 200, 1000) for number in range(5)]

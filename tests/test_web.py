@@ -14,6 +14,7 @@ from tests.support import (
     plan_of,
     rows,
     run_sql,
+    shuffles_of,
     table_of,
     text_file,
     written_lines,
@@ -103,6 +104,27 @@ def test_layout_profiles(spark, tables):
     assert (sum(row[1] for row in uneven), sum(row[2] for row in uneven)) == (n_rows, n_keys)
 
 
+def test_a_dominant_country_is_fetched_in_a_fraction_of_the_bytes_of_its_rows(spark, tmp_path):
+    # The visits are made up for the test.
+    spark.range(0, 40_000, 1, 2).selectExpr(
+        "concat('192.0.2.', pmod(hash(id, 1), 250)) AS source_ip",
+        "concat('http://site.example/', pmod(hash(id, 2), 2000)) AS url",
+        "string(date_add('2006-01-01', pmod(hash(id, 3), 900))) AS visit_date",
+        "pmod(hash(id, 4), 500) / 100 AS ad_revenue",
+        "concat('Agent/', pmod(hash(id, 5), 90)) AS user_agent",
+        "if(id % 10 = 0, concat('X', id % 7), 'XAA') AS country_code",
+        "'qaa' AS language_code",
+        "string(NULL) AS search_word",
+        "pmod(hash(id, 6), 300) AS duration_s",
+    ).write.parquet(str(tmp_path / "web_visits.parquet"))
+    even = queries.rebalanced_visits(spark, str(tmp_path))
+    shuffles = shuffles_of(even)
+    [by_country] = [n_bytes for layout, _, n_bytes in shuffles if "country_code" in layout]
+    [row_by_row] = [n_bytes for layout, _, n_bytes in shuffles if "RoundRobin" in layout]
+    assert by_country < row_by_row / 3
+    assert all(total == 40_000 and abs(n - 2500) <= 16 for _, n, total in even.collect())
+
+
 def test_visitor_estimates_are_close(spark):
     sql = f"""WITH {DATED} SELECT country_code, period, count(*), count(DISTINCT source_ip)
         FROM (SELECT *, unnest([visit_date[:4], 'all']) AS period FROM dated)
