@@ -1,9 +1,9 @@
 """Suggesting new edges, with a model learned by hiding some of the existing ones.
 
 Every vertex gets its best partners among *all* unlinked vertices two hops away. Pairs that share an
-ordinary neighbour are listed. A *hub* is never expanded into its pairs: partners that a vertex meets
-only through hubs differ only in their set of hubs and their degree, so they can be ranked once for
-all vertices with the same hubs, and each vertex needs just the top of that ranking.
+ordinary neighbour are listed, and shuffled once. A *hub* is never expanded into its pairs: partners that
+a vertex meets only through hubs differ only in their set of hubs and their degree, so they can be ranked
+once for all vertices with the same hubs, and each vertex needs just the top of that ranking.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from tallymill.operators.aggregates import first_per_group
 from tallymill.operators.co_occurrence import meetings
 from tallymill.operators.joins import lookup
 from tallymill.operators.sorted_groups import running_sums
-from tallymill.plans.limits import tile_size
-from tallymill.plans.snapshot import Snapshot
+from tallymill.plans.limits import shuffle_partitions, tile_size
+from tallymill.plans.snapshot import Snapshot, at_most
 
 # Resource is passed in whole units, so that its sums do not depend on the order of adding.
 _UNITS = 2**40
 _PAIR = ["vertex", "degree", "partner", "partner_degree", "shared", "units"]
+_QUEUE = ["of_hub", "queue"]
+# So many two-hop paths can be counted and ranked in a task's memory.
+_PATHS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -55,11 +58,11 @@ class LinkModel:
         counted on a grid of the three measures, so the learner sees a small weighted table.
         """
         is_hidden = F.expr(f"pmod(xxhash64(v1, v2), {hide_one_in}) = 0")
-        hidden = graph.edges.where(is_hidden).selectExpr("v1", "v2", "1.0D AS label")
+        hidden = graph.edges.where(is_hidden).selectExpr("v1 AS vertex", "v2 AS partner")
         known = Graph(graph.edges.where(~is_hidden))
-        pairs = _listed_pairs(known, _with_hubs(known, hub_degree), hub_degree).join(hidden, ["v1", "v2"], "left")
-        features = f"array(ln(shared), rint(8 * ln(units / {_UNITS})) / 8, rint(8 * ln(degree1 * degree2)) / 8)"
-        cells = pairs.groupBy(F.expr(f"{features} AS features"), F.expr("coalesce(label, 0) AS label")).count()
+        pairs = _listed_pairs(known, _with_hubs(known, hub_degree), hub_degree, "vertex < partner", hidden)
+        features = f"array(ln(shared), rint(8 * ln(units / {_UNITS})) / 8, rint(8 * ln(degree * partner_degree)) / 8)"
+        cells = pairs.groupBy(F.expr(f"{features} AS features"), F.expr("double(is_hidden) AS label")).count()
         examples = Snapshot(cells, n_positive="count_if(label = 1)")
         if not 0 < examples.metrics["n_positive"] < examples.n_rows:
             return cls()
@@ -76,8 +79,7 @@ class LinkModel:
         """
         hub_degree = tile_size(graph.edges.sparkSession)
         vertices = _with_hubs(graph, hub_degree)
-        both_ways = "stack(2, v1, degree1, v2, degree2, v2, degree2, v1, degree1)"
-        pairs = _listed_pairs(graph, vertices, hub_degree).selectExpr(both_ways, "shared", "units").toDF(*_PAIR)
+        pairs = _listed_pairs(graph, vertices, hub_degree).select(_PAIR)
         if graph.degrees.metrics["max_degree"] > hub_degree:
             # A listed pair may come again with only its hubs counted; the listed row is the complete one.
             pairs = self._best(pairs, count).select(_PAIR).union(self._through_hubs(graph, vertices.df, count))
@@ -98,26 +100,24 @@ class LinkModel:
         """At least the ``count`` best unlinked partners of each vertex if only shared hubs counted.
 
         A *circle* is the vertices with one set of hubs. In its ranking a vertex has to pass over at
-        most itself and its neighbours, which bounds how far down it must look.
+        most itself and its neighbours, which bounds how far down it must look. The ranking is merged
+        from the heads of *queues*: the neighbours of a hub, or the members of a circle, best degree first.
         """
         members = vertices.where("size(hubs) > 0").withColumn("reach", F.col("degree") + count + 1)
         summaries = F.expr("min(vertex) AS circle"), F.expr("max(reach) AS reach"), F.expr("count(*) AS size")
         circles = Snapshot(members.groupBy("hubs").agg(*summaries))
-        members = lookup(members, circles.select("hubs", "circle"), "hubs").drop("hubs")
+        members = Snapshot(lookup(members, circles.select("hubs", "circle"), "hubs"))
+
+        by_hub = members.df.selectExpr("true AS of_hub", "explode(hubs.hub) AS queue", "vertex", "degree")
+        by_circle = members.df.where("size(hubs) > 1").selectExpr("false", "circle", "vertex", "degree")
         order = [(self.degree_weight * F.log("degree")).desc(), "vertex"]
-        members = Snapshot(running_sums(members, "circle", order, rank=F.lit(1)))
-
-        around = circles.df.selectExpr("inline(hubs)", "circle", "reach", "size")
-        around = around.selectExpr("hub", "struct(circle, reach, size, units) AS member")
-        offers = (
-            meetings(around, "hub", "member")
-            .union(around.select("hub", "member", "member"))
-            .groupBy("first.circle", "first.reach", F.expr("second.circle AS other"), "second.size")
-            .agg(F.expr("count(*) AS shared"), F.expr("sum(first.units) AS units"))
-            .selectExpr("*", "explode(sequence(1L, least(reach, size))) AS rank")
-        )
-        partners = members.select("circle AS other", "rank", "vertex AS partner", "degree AS partner_degree")
-        offers = Snapshot(lookup(offers, partners, ["other", "rank"]).drop("other", "rank", "size")).df
+        queues = Snapshot(running_sums(by_hub.union(by_circle), _QUEUE, order, rank=F.lit(1)))
+        partners = queues.select(*_QUEUE, "rank", "vertex AS partner", "degree AS partner_degree")
+
+        offers = _queues_in_reach(circles.df).selectExpr("*", "explode(sequence(1L, least(reach, size))) AS rank")
+        offers = lookup(offers, partners, [*_QUEUE, "rank"]).groupBy("circle", "reach", "partner", "partner_degree")
+        # Whoever is in reach in a hub's queue is also in reach in its circle's, where all shared hubs count.
+        offers = Snapshot(offers.agg(F.expr("max(shared) AS shared"), F.expr("max(units) AS units"))).df
         ranking = running_sums(offers, "circle", [self._affinity().desc(), "partner"], rank=F.lit(1))
         wanted = members.df.selectExpr("vertex", "degree", "circle", "explode(sequence(1L, reach)) AS rank")
         pairs = lookup(wanted, ranking.where("rank <= reach").drop("reach"), ["circle", "rank"])
@@ -125,34 +125,87 @@ class LinkModel:
         return pairs.where("v1 != v2").join(graph.edges, ["v1", "v2"], "left_anti").select(_PAIR)
 
 
+def _queues_in_reach(circles: DataFrame) -> DataFrame:
+    """``circle, reach, of_hub, queue, size, shared, units``: the queues in which each circle finds its partners.
+
+    Those that share one hub are in that hub's queue. Two circles that share more have one in common that
+    is not their largest, so the many circles around a dominant hub never meet there.
+    """
+    around = circles.selectExpr("circle", "reach", "size", "element_at(hubs, -1).hub AS largest", "inline(hubs)")
+    around = Snapshot(around.withColumn("units", F.expr(f"{_UNITS} DIV degree")))
+    members = around.df.selectExpr("hub", "struct(circle, reach, size, units, largest) AS member")
+    overlaps = Snapshot(
+        meetings(members, "hub", "member", second_if="hub != member.largest")
+        .union(members.where("hub != member.largest").select("hub", "member", "member"))
+        .groupBy("first.circle", "first.reach", F.expr("second.circle AS queue"), "second.size", "second.largest")
+        .agg(F.expr("count(*) AS shared"), F.expr("sum(first.units) AS units"))
+    )
+    uncounted = around.select("circle", "hub AS largest", "units AS more")
+    measures = "shared + nvl2(more, 1, 0) AS shared", "units + nvl(more, 0) AS units"
+    of_circles = lookup(overlaps.df, uncounted, ["circle", "largest"], "left")
+    of_circles = of_circles.selectExpr("circle", "reach", "false AS of_hub", "queue", "size", *measures)
+    of_hubs = around.df.selectExpr("circle", "reach", "true", "hub", "degree", "1L", "units")
+    return of_circles.where("shared > 1").union(of_hubs)
+
+
 def _with_hubs(graph: Graph, hub_degree: int) -> Snapshot:
-    """``vertex, degree, hubs``: each vertex's neighbours of over ``hub_degree`` edges, with their resource."""
-    hubs = graph.degrees.where(f"degree > {hub_degree}").select("vertex AS neighbour", f"{_UNITS} DIV degree AS units")
-    lists = graph.attach(graph.arcs, hubs, "neighbour").groupBy("vertex")
-    lists = lists.agg(F.expr("sort_array(collect_list(struct(neighbour AS hub, units))) AS hubs"))
-    return Snapshot(graph.degrees.df.join(lists, "vertex", "left").withColumn("hubs", F.expr("nvl(hubs, array())")))
-
-
-def _listed_pairs(graph: Graph, vertices: Snapshot, hub_degree: int) -> DataFrame:
-    """The unlinked ``v1 < v2`` that share a neighbour other than a hub, with all their measures."""
-    ordinary = graph.degrees.where(f"degree <= {hub_degree}").select("vertex AS neighbour", "degree")
-    members = graph.attach(graph.arcs, ordinary, "neighbour").selectExpr("struct(neighbour, degree) AS via", "vertex")
-    pairs = (
-        meetings(members, "via", "vertex", largest_group=hub_degree)
-        .where("first < second")
-        .groupBy(F.expr("first AS v1"), F.expr("second AS v2"))
-        .agg(F.expr("count(*) AS shared"), F.expr(f"sum({_UNITS} DIV via.degree) AS units"))
-        .join(graph.edges, ["v1", "v2"], "left_anti")
+    """``vertex, degree, hubs``: each vertex's neighbours of over ``hub_degree`` edges, by rising degree.
+
+    The metric ``n_paths`` is the number of two-hop paths through the other vertices.
+    """
+    hubs = graph.degrees.df.where(f"degree > {hub_degree}").selectExpr("vertex AS neighbour", "degree")
+    lists = graph.attach(graph.arcs, at_most(graph.degrees.n_bytes, hubs), "neighbour").groupBy("vertex")
+    lists = lists.agg(F.expr("sort_array(collect_list(struct(degree, neighbour AS hub))) AS hubs"))
+    return Snapshot(
+        graph.degrees.df.join(lists, "vertex", "left").withColumn("hubs", F.expr("nvl(hubs, array())")),
+        n_paths=f"nvl(sum(if(degree <= {hub_degree}, degree * (degree - 1), 0)), 0)",
+    )
+
+
+def _listed_pairs(
+    graph: Graph, vertices: Snapshot, hub_degree: int, which: str = "true", hidden: DataFrame | None = None
+) -> DataFrame:
+    """The unlinked ``vertex, partner`` that share a neighbour other than a hub, with all their measures.
+
+    Pairs come in both orders unless the condition ``which`` picks one. ``is_hidden`` marks those in ``hidden``.
+
+    Pairs far outnumber edges, so nothing is joined to them by a shuffle of their own: the ends bring their
+    degrees and hubs to the meeting, and edges are counted along with the paths. The pairs of an ordinary
+    vertex end in one task, where they can be cut to the best few; those of a hub are spread over all tasks.
+    """
+    width = max(shuffle_partitions(graph.edges.sparkSession), math.ceil(vertices.metrics["n_paths"] / _PATHS_PER_TASK))
+    hubs = at_most(vertices.n_bytes, vertices.df.where(f"degree > {hub_degree}"))
+    ordinary = graph.degrees.where(f"degree <= {hub_degree}").select("vertex AS neighbour", "degree AS via_degree")
+    # A hub's own list has no bound, so it is looked up later instead of being copied along each of its edges.
+    members = graph.attach(graph.attach(graph.arcs, ordinary, "neighbour"), vertices, "vertex").selectExpr(
+        "struct(neighbour, via_degree) AS via",
+        f"struct(vertex, degree, if(degree <= {hub_degree}, hubs, array()) AS hubs) AS member",
     )
-    for end in "12":
-        columns = f"vertex AS v{end}", f"degree AS degree{end}", f"hubs AS hubs{end}"
-        pairs = graph.attach(pairs, vertices.select(*columns), f"v{end}")
-    both = "if(size(hubs1) = 0, hubs1, if(size(hubs2) = 0, hubs2, array_intersect(hubs1, hubs2)))"
-    return pairs.withColumn("both", F.expr(both)).selectExpr(
-        "v1",
-        "v2",
-        "degree1",
-        "degree2",
-        "shared + size(both) AS shared",
-        "aggregate(both, units, (total, hub) -> total + hub.units) AS units",
+    paths = meetings(members, "via", "member", largest_group=hub_degree, n_partitions=width)
+    paths = paths.select("via.via_degree", "first.*", "second.*")
+    paths = paths.toDF("via_degree", "vertex", "degree", "hubs", "partner", "partner_degree", "partner_hubs")
+    edges = graph.arcs.selectExpr("vertex", "neighbour AS partner", "true AS is_known")
+    if hidden is not None:
+        edges = edges.union(hidden.selectExpr("vertex", "partner", "false"))
+    rows = paths.unionByName(edges, allowMissingColumns=True).where(which)
+    rows = graph.attach(rows, hubs.select("vertex AS partner", "hubs AS of_partner"), "partner", "left")
+    rows = graph.attach(rows, hubs.select("vertex", "hubs AS of_vertex"), "vertex", "left")
+    own, other = "nvl(of_vertex, hubs)", "nvl(of_partner, partner_hubs)"
+    both = f"if(size({own}) > 0 AND size({other}) > 0, array_intersect({own}, {other}), array())"
+    rows = rows.withColumn("both", F.expr(both)).selectExpr(
+        *_PAIR[:4],
+        "size(both) AS n_hubs",
+        f"aggregate(both, 0L, (total, hub) -> total + {_UNITS} DIV hub.degree) AS hub_units",
+        "nvl2(of_vertex, partner, NULL) AS part",
+        "is_known",
+        "via_degree",
     )
+    measures = [
+        "max(degree) AS degree",
+        "max(partner_degree) AS partner_degree",
+        "count(via_degree) + max(n_hubs) AS shared",
+        f"sum({_UNITS} DIV via_degree) + max(hub_units) AS units",
+        "max(is_known) AS is_known",
+    ]
+    pairs = rows.repartition(width, "vertex", "part").groupBy("vertex", "part", "partner").agg(*map(F.expr, measures))
+    return pairs.where("shared > 0 AND is_known IS NOT TRUE").selectExpr(*_PAIR, "is_known IS FALSE AS is_hidden")

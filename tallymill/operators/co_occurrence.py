@@ -33,21 +33,24 @@ def meetings(
     *,
     second_if: str = "true",
     largest_group: int | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """``group, first, second`` for two different members of a group, in both orders.
 
     Repeated memberships count once, and a null is no group. Only those that satisfy ``second_if``
     appear as ``second``. A known bound on the group sizes can save the pass that measures them.
+    ``n_partitions`` tasks make the pairs, by default as many as the session's shuffle width.
     """
+    width = n_partitions or shuffle_partitions(memberships.sparkSession)
     memberships = memberships.where(f"{group} IS NOT NULL")
     may_be_large = largest_group is None or largest_group > tile_size(memberships.sparkSession)
     large = Snapshot(large_groups(memberships, group, n_second_tiles=second_if)) if may_be_large else None
     if large and large.n_rows:
         to_tile = Snapshot(lookup(memberships, large.where("n_second_tiles > 0"), group)).df
-        blocks = _whole_groups(lookup(memberships, large, group, "left_anti"), group, member, second_if)
-        blocks = blocks.union(_tile_grid(to_tile, group, member, second_if))
+        blocks = _whole_groups(lookup(memberships, large, group, "left_anti"), group, member, second_if, width)
+        blocks = blocks.union(_tile_grid(to_tile, group, member, second_if, width))
     else:
-        blocks = _whole_groups(memberships, group, member, second_if)
+        blocks = _whole_groups(memberships, group, member, second_if, width)
     return (
         blocks.selectExpr(group, "explode(firsts) AS first", "seconds")
         .selectExpr(group, "first", "explode(seconds) AS second")
@@ -63,16 +66,16 @@ def count_together(
     return pairs.groupBy("first", "second").agg(F.expr("count(*) AS together"))
 
 
-def _whole_groups(memberships: DataFrame, group: str, member: str, second_if: str) -> DataFrame:
+def _whole_groups(memberships: DataFrame, group: str, member: str, second_if: str, width: int) -> DataFrame:
     # A fixed width, because adaptive execution would size tasks by the members, not by their pairs.
-    spread = memberships.repartition(shuffle_partitions(memberships.sparkSession), group)
+    spread = memberships.repartition(width, group)
     return spread.groupBy(group).agg(
         F.expr(f"collect_set({member}) AS firsts"),
         F.expr(f"collect_set(if({second_if}, {member}, NULL)) AS seconds"),
     )
 
 
-def _tile_grid(memberships: DataFrame, group: str, member: str, second_if: str) -> DataFrame:
+def _tile_grid(memberships: DataFrame, group: str, member: str, second_if: str, width: int) -> DataFrame:
     """Each tile of a group's firsts next to each tile of its seconds."""
     cell = [group, "row", "column"]
 
@@ -81,7 +84,7 @@ def _tile_grid(memberships: DataFrame, group: str, member: str, second_if: str)
             rows.groupBy(group, n_other, F.expr(f"pmod(hash({member}), {n_own}) AS {own}"))
             .agg(F.expr(f"collect_set({member}) AS {name}"))
             .selectExpr(group, own, name, f"explode(sequence(0, {n_other} - 1)) AS {other}")
-            .repartition(shuffle_partitions(rows.sparkSession), *cell)
+            .repartition(width, *cell)
         )
 
     firsts = copies(memberships, "firsts", "row", "n_tiles", "column", "n_second_tiles")

@@ -14,9 +14,10 @@ from tallymill.graphs.graph import Graph
 from tallymill.graphs.link_prediction import LinkModel
 from tallymill.graphs.peeling import k_core, k_truss
 from tallymill.graphs.ranking import vertex_ranks
+from tallymill.plans import limits
 from tallymill.sources.quarantine import BadLineError
 from tallymill.sources.tables import read_table
-from tests.support import assert_rows, data_dir, rows, table_of, text_file, written_lines
+from tests.support import assert_rows, data_dir, rows, settings, shuffles_of, table_of, text_file, written_lines
 
 
 def sample_edges():
@@ -224,6 +225,28 @@ def test_a_hub_is_not_expanded_into_its_pairs(spark, monkeypatch):
     assert suggested.count() == 3 * 20_000 and sum(pairs.count() for pairs in made) == 0
 
 
+def test_sets_of_hubs_do_not_meet_around_a_hub_that_they_all_have(spark, monkeypatch):
+    made, meetings = [], link_prediction.meetings
+
+    def recorded(*arguments, **options):
+        made.append(meetings(*arguments, **options))
+        return made[-1]
+
+    monkeypatch.setattr(link_prediction, "meetings", recorded)
+    edges, model = [(v, hub) for v in range(320) for hub in (1000, 2000 + v % 40)], LinkModel(0.71, 0.43, -0.29, -1)
+    with settings(spark, {limits.TILE_SIZE: "6"}):
+        suggested = model.suggest(Graph.from_edge_list(edge_list(spark, edges)))
+        assert_rows(suggested, best_partners(neighbours_of(edges), model))
+        assert sum(pairs.count() for pairs in made) == 2 * 320
+
+
+def test_pairs_are_shuffled_once_when_the_vertices_are_too_many_to_broadcast(spark):
+    stars = Graph.from_edge_list(spark.range(500).selectExpr("id", "1000 + id % 5"))
+    with settings(spark, {limits.BROADCAST_BYTES: "10000"}):
+        shuffles = shuffles_of(LinkModel().suggest(stars))
+    assert sum(n_rows >= 5 * math.comb(100, 2) for _, n_rows, _ in shuffles) == 1
+
+
 def test_the_model_recovers_more_held_out_edges_than_shared_neighbours_do(sample_graph):
     is_held_out = F.expr("pmod(hash(v1, v2), 10) = 0")
     held_out, known = set(rows(sample_graph.edges.where(is_held_out))), Graph(sample_graph.edges.where(~is_held_out))
