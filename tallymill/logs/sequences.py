Stop rereading all requests in each pass (frequent_page_sequences)

Symptom: frequent_page_sequences read 12.6 million rows for a log of 808,000 lines.
Evidence: For each sequence length it scanned and shuffled all 643,442 request blocks again, and ran the join of sessions to their pages twice.
Fix: Carry forward only what a pass needs. Rare pages go once sessions are formed, longer sequences come from pairs with a shared prefix without a join, and only revisited pages are looked up again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1046 -> 928 s, shuffle 3.43 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.94 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 235 -> 187 MB; at 6 GB of input CPU 3368 -> 2763 s, shuffle 21.34 -> 9.70 GB, spill 0.00 -> 0.00 GB, read 22.92 -> 18.07 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 537 -> 747 MB; with hot keys, at 1 GB of input CPU 1052 -> 883 s, shuffle 3.43 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.94 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 235 -> 187 MB.

@@ -1,8 +1,11 @@
 """The ordered sequences of pages that many sessions go through, with other requests in between.
 
 Sequences grow by one page per pass (Pei et al., 2001). For each frequent sequence, a session keeps
-only the earliest point at which it has been through it. A session is never one row or one task: its
-requests for a page stay in the blocks in which they were read.
+only the earliest point at which it has been through it, and its last request for the final page.
+A longer sequence can be frequent only if it combines two that differ in their final page alone, or
+repeats the final page of one (Zaki, 2001), so each pass works from what the one before has kept.
+
+A session is never one row or one task: its requests for a page stay in the blocks in which they were read.
 """
 
 from __future__ import annotations
@@ -33,30 +36,31 @@ def mine_sequences(requests: DataFrame, support: float = 0.01, gap_seconds: int
     """
     if not support > 0:
         raise ValueError("support must be positive")
-    blocks, n_sessions = _request_blocks(requests, gap_seconds)
+    blocks, n_sessions = _request_blocks(requests, support, gap_seconds)
 
     def frequent(holders: DataFrame) -> Snapshot:
         counts = holders.groupBy("urls").agg(F.expr("count(*) AS frequency"))
         return Snapshot(counts.where(reaches_support("frequency", n_sessions, support)))
 
-    visited = blocks.df.groupBy("session", F.expr("array(url) AS urls"))
+    visited = blocks.df.groupBy("session", "url")
     visited = Snapshot(visited.agg(F.expr("min(array_min(times)) AS at"), F.expr("max(array_max(times)) AS last")))
-    found = [frequent(visited.df)]
-    popular = lookup(visited.df, found[0], "urls", "left_semi")
-    last_views, reached = snapshots(
-        popular.groupBy("session").agg(F.expr("collect_list(struct(urls[0] AS url, last)) AS pages")),
-        popular.drop("last"),
+    single_pages = visited.df.withColumn("urls", F.array("url"))
+    found = [frequent(single_pages)]
+    popular = lookup(single_pages, found[0], "urls", "left_semi")
+    revisits, reached = snapshots(
+        blocks.df.join(popular.where("last > at"), ["session", "url"], "left_semi"), _by_prefix(popular)
     )
     while True:
-        longer = reached.df.join(last_views.df, "session").selectExpr("session", "urls", "at", "inline(pages)")
-        longer = longer.where("last > at").withColumn("urls", F.array_append("urls", F.col("url")))
+        longer = _one_page_longer(reached.df)
         found.append(frequent(longer))
         if not found[-1].n_rows:
             break
-        steps = lookup(longer, found[-1], "urls", "left_semi").join(blocks.df, ["session", "url"])
-        next_view = F.expr("min(array_min(filter(times, time -> time > at))) AS at")
-        reached = reached.replaced_by(Snapshot(steps.groupBy("session", "urls").agg(next_view)))
-    for table in blocks, visited, last_views, reached:
+        steps = lookup(longer, found[-1], "urls", "left_semi").join(revisits.df, ["session", "url"], "left")
+        # A page without revisits was requested once, so its last request is also the next.
+        next_view = F.expr("coalesce(min(array_min(filter(times, time -> time > at))), last) AS at")
+        holders = steps.groupBy("session", "url", "urls", "last").agg(next_view)
+        reached = reached.replaced_by(Snapshot(_by_prefix(holders)))
+    for table in blocks, visited, revisits, reached:
         table.discard()
     return union_all(*[level.df for level in found]).selectExpr(
         r"array_join(urls, '\n') AS urls", "size(urls) AS n_steps", "frequency", f"frequency / {n_sessions} AS support"
@@ -74,18 +78,42 @@ def run_page_sequences(spark: SparkSession, log_path: str, output: str, support:
     write_delimited(found.orderBy("n_steps", F.desc("frequency"), "urls"), output, SEQUENCE_DIALECT)
 
 
-def _request_blocks(requests: DataFrame, gap_seconds: int) -> tuple[Snapshot, int]:
-    """``session, url, times``, in a row for each task that read some of them, and the number of sessions."""
+def _by_prefix(holders: DataFrame) -> DataFrame:
+    """``session, prefix, endings``: a session's sequences that differ only in their final page.
+
+    A row has at most one ending per frequent page. A lone ending whose page is not requested again cannot grow.
+    """
+    groups = holders.groupBy("session", F.expr("slice(urls, 1, size(urls) - 1) AS prefix"))
+    groups = groups.agg(F.expr("collect_list(struct(url, at, last)) AS endings"))
+    return groups.where("size(endings) > 1 OR endings[0].last > endings[0].at")
+
+
+def _one_page_longer(reached: DataFrame) -> DataFrame:
+    """Follow each ending of a prefix, reached at ``at``, by each ending's ``url`` that is requested after that."""
+    pairs = reached.withColumn("step", F.explode("endings")).withColumn("next", F.explode("endings"))
+    return pairs.where("next.last > step.at").selectExpr(
+        "session", "concat(prefix, array(step.url, next.url)) AS urls", "step.at", "next.url", "next.last"
+    )
+
+
+def _request_blocks(requests: DataFrame, support: float, gap_seconds: int) -> tuple[Snapshot, int]:
+    """``session, url, times``, in a row for each task that read some of them, and the number of sessions.
+
+    Pages with too few requests to reach the support are left out, once they have served to form the sessions.
+    """
     stored = Snapshot(requests.select("host", "requested_at", "line_id", "url"))
     views = stored.df.where("url IS NOT NULL")
     slots = F.collect_list(time_slot("started_at", gap_seconds)).alias("slots")
     sessions = group_into_sessions(bursts(views, gap_seconds), gap_seconds).agg(slots)
     sessions = Snapshot(sessions.select("host", "slots", F.monotonically_increasing_id().alias("session")))
 
+    common = views.groupBy("url").count().where(reaches_support("count", sessions.n_rows, support))
+    common = Snapshot(common.select("url"))
     views = views.withColumns({"slot": time_slot("requested_at", gap_seconds), "block": F.spark_partition_id()})
+    views = lookup(views, common, "url", "left_semi")
     placed = lookup(views, sessions.df.selectExpr("host", "explode(slots) AS slot", "session"), ["host", "slot"])
     times = F.expr("collect_list(struct(unix_seconds(requested_at) AS second, line_id)) AS times")
     blocks = Snapshot(placed.groupBy("session", "url", "block").agg(times).drop("block"))
-    for table in stored, sessions:
+    for table in stored, sessions, common:
         table.discard()
     return blocks, sessions.n_rows

@@ -16,11 +16,12 @@ from tallymill.logs.checksum import checksum
 from tallymill.logs.estimates import heavy_urls
 from tallymill.logs.loading import load_requests
 from tallymill.logs.parsing import parse_requests
-from tallymill.logs.sequences import SEQUENCE_DIALECT, SEQUENCES, run_page_sequences
+from tallymill.logs.sequences import SEQUENCE_DIALECT, SEQUENCES, mine_sequences, run_page_sequences
 from tallymill.logs.sessions import count_transitions, find_sessions
 from tallymill.logs.sql import LOADED_REQUESTS
 from tallymill.logs.targets import count_routes, decode_paths, list_parameters
 from tallymill.logs.url_counts import run_url_counts, run_url_counts_merge, stored_url_counts
+from tallymill.plans.snapshot import Snapshot
 from tallymill.sources import store
 from tallymill.sources.delimited import read_delimited
 from tests.support import (
@@ -32,6 +33,7 @@ from tests.support import (
     rows,
     run_sql,
     settings,
+    table_of,
     text_file,
     written_lines,
 )
@@ -156,6 +158,37 @@ def test_page_sequences_match_brute_force(spark, tmp_path, any_scale):
     assert_rows(read_delimited(spark, f"{tmp_path}/out", SEQUENCES, SEQUENCE_DIALECT).strict(), expected)
 
 
+def requests_of(spark, records):
+    return table_of(spark, records, "host string, requested_at timestamp, line_id bigint, url string")
+
+
+def test_page_sequences_do_not_read_the_requests_again_for_each_length(spark, monkeypatch):
+    stored, reads, make = [], Counter(), Snapshot.__init__
+
+    def record(snapshot, df, **metrics):
+        reads.update(df.inputFiles())
+        make(snapshot, df, **metrics)
+        stored.extend(snapshot.df.inputFiles() if snapshot.n_rows else [])
+
+    monkeypatch.setattr(Snapshot, "__init__", record)
+    records = [(f"h{n}", at(step), step, url) for n in range(10) for step, url in enumerate([*"abcde", f"rare{n}"])]
+    assert mine_sequences(requests_of(spark, records), 0.5).count() == 2**5 - 1
+    assert max(reads[file] for file in stored) <= 3
+
+
+def test_page_sequences_with_nulls_repeated_ids_and_revisits_in_several_blocks(spark, any_scale):
+    repeated = [("h1", at(0), 1, "a"), ("h1", at(0), 1, "a"), ("h1", at(0), 1, "b")]
+    null_id_first = [("h2", at(0), 2, "a"), ("h2", at(0), None, "b")]
+    bridged_by_a_rare_page = [("h3", at(0), 3, "a"), ("h3", at(1800), 4, "rare"), ("h3", at(3600), 5, "b")]
+    revisited = [(host, at(step), step, url) for host in ("h4", "h5") for step, url in enumerate("aaba")]
+    incomplete = [(None, at(0), 6, "a"), ("h6", None, 7, "a"), ("h7", at(0), 8, None)]
+    requests = requests_of(spark, repeated + null_id_first + bridged_by_a_rare_page + revisited + incomplete)
+    held = {"a": 5, "b": 5, "aa": 2, "ab": 3, "ba": 3, "aaa": 2, "aab": 2, "aba": 2, "aaba": 2}
+    expected = [("\n".join(urls), len(urls), n, n / 7) for urls, n in held.items()]
+    assert_rows(mine_sequences(requests.repartition(4), 0.25), expected)
+    assert mine_sequences(requests, 1.5).isEmpty() and mine_sequences(requests_of(spark, [])).isEmpty()
+
+
 def test_paths_routes_and_parameters(spark):
     urls = ["/a%2520b+%zz%4?x", "/%C3%a9/12?a=1&&a=&b&=c=d?", "/%ff/٣7"]
     lines = line_table(spark, [*(log_line(url=url) for url in urls), "junk?a=b"])
