Shuffle the visits only once (join_pairs_text)

Symptom: The cost of join_pairs_text jumped as soon as the ranks outgrew the broadcast limit.
Evidence: Past that limit, all nine visit columns were scanned, and the visits shuffled, sorted and joined, once for the files and again for the returned text.
Fix: Run the shuffled join once, on the four columns it needs, and keep its text for both uses. A broadcast join is still simply repeated.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 581 -> 329 s, shuffle 1.97 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.64 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 337 -> 35 MB; at 6 GB of input CPU 2310 -> 1285 s, shuffle 11.92 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 9.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 337 -> 35 MB; with hot keys, at 1 GB of input CPU 523 -> 357 s, shuffle 1.93 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 337 -> 35 MB.

@@ -185,11 +185,18 @@ def url_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_visit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each rank with each visit of its page as nested tuple text, and return that text."""
-    pairs = join_pairs(measure(_ranks(spark, data_dir)), _visits(spark, data_dir), "url", "url")
+    ranked = measure(_ranks(spark, data_dir))
+    visits = _visits(spark, data_dir)
+    # Splitting a hot key hashes whole records, so Spark cannot leave unused columns unread by itself.
+    pairs = join_pairs(ranked, visits.select("source_ip", "url", "visit_date", "duration_s"), "url", "url")
     pairs = pairs.withColumn("second", F.struct("second.source_ip", "second.visit_date", "second.duration_s"))
-    write_records(pairs, scratch_path(spark, "rank-visit-pairs"))
+    text = pairs.select(render_record(pairs).alias("rendered"))
+    if not ranked.fits_broadcast:
+        # The text is used twice. A broadcast join is cheap to repeat, but a shuffle is not.
+        text = Snapshot(text).df
+    write_records(text, scratch_path(spark, "rank-visit-pairs"))
     # Tuple text has no escapes, so a value with a line break could not be read back from the files.
-    return pairs.select(render_record(pairs).alias("rendered"))
+    return text
 
 
 def reimported_documents(spark: SparkSession, data_dir: str) -> DataFrame:

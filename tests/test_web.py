@@ -192,6 +192,34 @@ def test_pair_text_keeps_nulls_and_line_breaks(spark, tmp_path):
     assert rows(queries.rank_visit_pairs(spark, str(tmp_path))) == [("((41, u, None), (a\nb, None, 9))",)]
 
 
+def exported_pairs(spark, folder, monkeypatch, ranked, visits):
+    table_of(spark, ranked, RANKS).write.parquet(f"{folder}/web_ranks.parquet")
+    visits_of(spark, *visits).write.parquet(f"{folder}/web_visits.parquet")
+    monkeypatch.setattr(queries, "scratch_path", lambda *_: f"{folder}/out")
+    return queries.rank_visit_pairs(spark, str(folder))
+
+
+def test_pair_text_does_not_repeat_a_shuffled_join(spark, tmp_path, monkeypatch, cluster_scale):
+    text = exported_pairs(spark, tmp_path, monkeypatch, [(41, "u", 2)], [{"url": "u"}])
+    assert "Join" not in plan_of(text)
+    assert [line for (line,) in rows(text)] == written_lines(tmp_path / "out") == ["((41, u, 2), (None, None, None))"]
+
+
+def test_pair_text_with_repeats_nulls_and_a_hot_page(spark, tmp_path, monkeypatch, any_scale):
+    ranked = [(41, "u", None), (41, "u", None), (None, "", 1), (1, None, 1), (2, "unvisited", 2)]
+    visits = [{"url": "u", "duration_s": n % 7} for n in range(60)]
+    visits += [{"url": "", "source_ip": "a\nb", "visit_date": ""}, {"source_ip": "c"}, {"url": "U"}]
+    expected = [f"((41, u, None), (None, None, {n % 7}))" for n in range(60)] * 2 + ["((None, , 1), (a\nb, , None))"]
+    assert_rows(exported_pairs(spark, tmp_path, monkeypatch, ranked, visits), zip(expected))
+    assert sorted(written_lines(tmp_path / "out")) == sorted("\n".join(expected).split("\n"))
+
+
+@pytest.mark.parametrize("visits", [[], [{"source_ip": "c"}]], ids=["no visits", "no urls"])
+def test_pair_text_without_pairs(spark, tmp_path, monkeypatch, any_scale, visits):
+    assert rows(exported_pairs(spark, tmp_path, monkeypatch, [(41, "u", 2)], visits)) == []
+    assert written_lines(tmp_path / "out") == []
+
+
 def test_an_empty_number_in_a_raw_file_is_a_null_and_low_ranks_are_not_staged(spark, tmp_path, written):
     documents = text_file(tmp_path / "documents", "u| editors oscillations ")
     ranked, visits = text_file(tmp_path / "ranks", "41|u|", "|u|1", "40|u|1"), text_file(tmp_path / "visits", "|" * 8)
