Join visits to ranks without sorting them (join_pairs_text)

Symptom: Past the broadcast limit, the CPU time of join_pairs_text still grew faster than its input.
Evidence: Each join task sorted all its visits by URL to meet a few thousand ranks. That stage took half the CPU time and the most memory.
Fix: join_pairs hashes the side passed as small if it has no hot key and its share per partition is within the broadcast limit. Otherwise it sorts as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 581 -> 329 s, shuffle 1.97 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.64 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 337 -> 35 MB; at 6 GB of input CPU 2310 -> 1285 s, shuffle 11.92 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 9.90 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 337 -> 35 MB; with hot keys, at 1 GB of input CPU 523 -> 357 s, shuffle 1.93 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 337 -> 35 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Fields, as_list, resolve_key
+from tallymill.plans.limits import broadcast_bytes, shuffle_partitions
 from tallymill.plans.sizing import Sized, is_small, rows_of
 from tallymill.plans.skew import copy_hot_rows, hot_keys, split_hot_rows
 from tallymill.plans.snapshot import Snapshot
@@ -25,11 +26,13 @@ def salted_join(
     *,
     hot_left: DataFrame | None = None,
     hot_right: DataFrame | None = None,
+    hashed: Literal["left", "right"] | None = None,
 ) -> DataFrame:
     """A join that splits the rows of the given ``hot_keys`` over tasks and copies their partners.
 
     Adaptive execution splits skewed partitions only if both sides come straight from a shuffle,
     which an aggregate below the join prevents. Only an inner join can split its right side.
+    If a side is ``hashed``, each task holds its share of that side in memory, and neither is sorted.
     """
     if hot_right is not None and how != "inner":
         raise ValueError("Only an inner join can split its right side.")
@@ -42,6 +45,10 @@ def salted_join(
         salts.append("_right_part")
         left = copy_hot_rows(left, hot_right, on, "_right_part")
         right = split_hot_rows(right, hot_right, on, "_right_part")
+    if hashed == "left":
+        left = left.hint("shuffle_hash")
+    elif hashed == "right":
+        right = right.hint("shuffle_hash")
     return left.join(right, on + salts, how).drop(*salts)
 
 
@@ -99,7 +106,8 @@ def join_pairs(
 
     A key is one or more names, positions or expressions; nulls match nothing. Pass a side that is
     expected to be small as ``measure(side)``: it is broadcast if it really is. Otherwise the join
-    is a shuffle in which the hot keys of both sides are split.
+    is a shuffle in which the hot keys of both sides are split. The other side then passes unsorted
+    as long as the measured one has no hot key and a partition's share of it is within the broadcast limit.
     """
     _require_same_width(first_key, second_key)
     left, right = _keyed(rows_of(first), first_key, "first"), _keyed(rows_of(second), second_key, "second")
@@ -109,10 +117,15 @@ def join_pairs(
     elif is_small(first):
         pairs = F.broadcast(left).join(right, on)
     else:
-        if isinstance(first, Sized) or isinstance(second, Sized):
+        hot_left, hot_right, hashed = hot_keys(left, on), hot_keys(right, on), None
+        if hot_right is None and _is_small_per_task(second, beside=first):
+            hashed = "right"
+        elif hot_left is None and _is_small_per_task(first, beside=second):
+            hashed = "left"
+        elif isinstance(first, Sized) or isinstance(second, Sized):
             # Spark's estimate from compressed files must not overrule the measurement.
             right = right.hint("merge")
-        pairs = salted_join(left, right, on, hot_left=hot_keys(left, on), hot_right=hot_keys(right, on))
+        pairs = salted_join(left, right, on, hot_left=hot_left, hot_right=hot_right, hashed=hashed)
     return pairs.select("first", "second")
 
 
@@ -137,6 +150,14 @@ def _by_match(df: DataFrame, other: DataFrame, key: Fields, other_key: Fields |
     return lookup(keyed, wanted, wanted.columns, how).drop(*wanted.columns)
 
 
+def _is_small_per_task(side: DataFrame | Sized, beside: DataFrame | Sized) -> bool:
+    """Whether only this side was passed as the small one, and an even share of it is within the broadcast limit."""
+    if not isinstance(side, Sized) or isinstance(beside, Sized):
+        return False
+    spark = side.df.sparkSession
+    return side.n_bytes <= broadcast_bytes(spark) * shuffle_partitions(spark)
+
+
 def _require_same_width(first_key: Fields, second_key: Fields) -> None:
     if len(as_list(first_key)) != len(as_list(second_key)):
         raise ValueError("Both keys need the same number of fields.")

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -64,6 +65,27 @@ def test_a_measured_side_is_broadcast_only_if_it_is_small(spark, left, right):
         assert "SortMergeJoin" in plan_of(join_pairs(left, measure(right), 0, 0))
 
 
+@pytest.mark.parametrize("hot_key_rows", ["10", "1000"], ids=["salted", "plain"])
+def test_a_side_that_is_small_per_task_is_joined_without_sorting(spark, left, hot_key_rows):
+    records = [(k, k % 3 or None) for k in range(30)] + [(0, None), (None, 1)]
+    small = measure(table_of(spark, records, "k int, b int"))
+    expected = [(a, b) for a in LEFT for b in records if a[0] == b[0] is not None]
+    limits = {"spark.tallymill.broadcastBytes": str(small.n_bytes // 2), "spark.tallymill.hotKeyRows": hot_key_rows}
+    with settings(spark, limits):
+        built = {"Right": join_pairs(left, small, 0, 0), "Left": join_pairs(small, left, 0, 0)["second", "first"]}
+    for side, pairs in built.items():
+        assert re.search(f"ShuffledHashJoin .* Build{side}", plan_of(pairs)) and "Sort" not in plan_of(pairs)
+        assert_rows(pairs, expected)
+
+
+def test_a_measured_side_with_a_hot_key_is_not_held_in_memory(spark, left, right):
+    skewed = measure(right)
+    limits = {"spark.tallymill.broadcastBytes": str(skewed.n_bytes // 2), "spark.tallymill.hotKeyRows": "10"}
+    with settings(spark, limits):
+        for pairs in join_pairs(left, skewed, 0, 0), join_pairs(skewed, left, 0, 0):
+            assert "ShuffledHashJoin" not in plan_of(pairs)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(any_scale, left, right, how):
     table = right.groupBy("k").count()
