@@ -185,6 +185,24 @@ def test_no_visits_give_no_totals_but_a_full_calendar(spark):
     assert rows(calendar) == [(0, date(2008, 2, 29), 0, 0.0), (1, date(2008, 3, 1), 0, 0.0)]
 
 
+def test_distinct_visits_shuffle_fewer_bytes_than_a_plain_distinct(spark, tables):
+    [(_, n_rows, n_bytes)] = shuffles_of(queries.distinct_visits(spark, tables))
+    [(_, plain_rows, plain_bytes)] = shuffles_of(spark.read.parquet(f"{tables}/web_visits.parquet").distinct())
+    assert n_rows == plain_rows and n_bytes < plain_bytes
+
+
+def test_distinct_visits_compare_every_column_exactly(spark, tmp_path):
+    odd = {"string": ["", "a", "A", "a ", "\u00e9", "e\u0301"], "double": [0.0, -0.0, float("nan")], "int": [0]}
+    records = [{}, *({name: value} for name, kind in visits_of(spark).dtypes for value in odd[kind])]
+    visits = visits_of(spark, *records * 3)
+    visits.write.parquet(f"{tmp_path}/odd/web_visits.parquet")
+    found = queries.distinct_visits(spark, f"{tmp_path}/odd")
+    assert found.dtypes == visits.dtypes and found.count() == len(records) - 1  # The two zeros are equal.
+    assert sorted(map(repr, rows(found))) == sorted(map(repr, rows(visits.distinct())))
+    visits_of(spark).write.parquet(f"{tmp_path}/empty/web_visits.parquet")
+    assert queries.distinct_visits(spark, f"{tmp_path}/empty").isEmpty()
+
+
 def test_pair_text_keeps_nulls_and_line_breaks(spark, tmp_path):
     table_of(spark, [(41, "u", None), (1, None, 1)], RANKS).write.parquet(f"{tmp_path}/web_ranks.parquet")
     visits = visits_of(spark, {"url": "u", "source_ip": "a\nb", "duration_s": 9}, {"source_ip": "c"})
